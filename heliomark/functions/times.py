@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Times in CSV exports look like `2022-06-01 12:05:00+10:00`.
-ZONED_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]([01]\d|2[0-3]):[0-5]\d\z"
+ZONED_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 # The day key of reports and file names, such as `22-06-01`.
 SHORT_DAY_FORMAT = "yy-MM-dd"
@@ -82,13 +82,18 @@ def to_utc(local: Column | str, zone: Column | str) -> Column:
 
 def parse_wall_clock(text: Column) -> Column:
     """The clock time in a zoned time text, without its offset; null unless the text is a real time."""
-    return F.when(text.rlike(ZONED_TIME_PATTERN), text.substr(1, 19).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{ZONED_TIME_PATTERN}\z"), text.substr(1, 19).try_cast("timestamp_ntz"))
+
+
+def parse_offset(text: Column) -> Column:
+    """How far the wall clock in a valid zoned time text is ahead of UTC, as an interval."""
+    size = text.substr(21, 2).try_cast("int") * 60 + text.substr(24, 2).try_cast("int")
+    return minutes(F.when(text.substr(20, 1) == "-", -1).otherwise(1) * size)
 
 
 def parse_utc(text: Column) -> Column:
     """The UTC time of a zoned time text; null unless the text is a real time."""
-    offset = text.substr(21, 2).try_cast("int") * 60 + text.substr(24, 2).try_cast("int")
-    return parse_wall_clock(text) - minutes(F.when(text.substr(20, 1) == "-", -offset).otherwise(offset))
+    return parse_wall_clock(text) - parse_offset(text)
 
 
 def format_zoned(local: Column, utc: Column) -> Column:

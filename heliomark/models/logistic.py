@@ -6,8 +6,10 @@ the executors sum the loss, gradient and Hessian of every unfinished model, and
 leave the cluster.
 """
 
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -26,6 +28,9 @@ from heliomark.session import cached, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
+# Maps standardized rows, their labels and weights, and a model's coefficients to numbers that add up over rows.
+Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -40,7 +45,9 @@ class Model:
         return linear.model_row(scaling.features, scaling.center, scaling.spread, self.descent.coefficients)
 
 
-def _partition_terms(training_sets: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_sums(
+    statistic: Statistic, training_sets: list[tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for groups, center, spread, trials in training_sets:
@@ -49,38 +56,56 @@ def _partition_terms(training_sets: list[tuple], batches: Iterator[pa.RecordBatc
                 design = design_matrix(rows["values"].flatten().to_numpy().reshape(rows.num_rows, -1), center, spread)
                 labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
                 for index, coefficients in trials.items():
-                    sums[index] = sums.get(index, 0.0) + loss_terms(design, labels, weights, coefficients)
+                    sums[index] = sums.get(index, 0.0) + statistic(design, labels, weights, coefficients)
     if sums:
-        yield pa.record_batch({"model": list(sums), "terms": list(sums.values())})
+        yield pa.record_batch({"model": list(sums), "sums": list(sums.values())})
+
+
+def _sum_over_examples(examples: DataFrame, statistic: Statistic, models: Mapping[int, Model]) -> dict[int, np.ndarray]:
+    """One pass: for each model, the sum of a statistic of its current coefficients over the rows of its groups."""
+    # Models with the same rows and scaling share the work of selecting and standardizing them.
+    shared: dict[tuple[tuple, Scaling], dict[int, np.ndarray]] = {}
+    for index, model in models.items():
+        shared.setdefault((model.groups, model.scaling), {})[index] = model.descent.coefficients
+    training_sets = [(groups, scaling.center, scaling.spread, trials) for (groups, scaling), trials in shared.items()]
+    totals = (
+        examples.mapInArrow(partial(_partition_sums, statistic, training_sets), "model long, sums array<double>")
+        .groupBy("model")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+        .toArrow()
+    )
+    return dict(zip(totals["model"].to_pylist(), totals["sums"].to_numpy(), strict=True))
 
 
-def fit(days: DataFrame, group: str, models: Sequence[Model], weight: str | None = None) -> None:
-    """Fit `models`, which share their features, each on the complete `days` whose `group` it names."""
-    if not models:
-        return
-    examples = days.select(
+@contextmanager
+def examples_of(days: DataFrame, features: Sequence[str], group: str, weight: str | None = None) -> Iterator[DataFrame]:
+    """Complete days in the form that `fit` reads, cached for the length of a `with` block."""
+    packed = days.select(
         F.col(group).alias("group"),
         F.col(TARGET).alias("label"),
         (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
-        feature_array(models[0].scaling.features).alias("values"),
+        feature_array(features).alias("values"),
     )
+    with cached(packed):
+        yield packed
+
+
+def fit(examples: DataFrame, models: Sequence[Model]) -> None:
+    """Fit each model to the examples of its groups."""
+    descend(
+        [model.descent for model in models],
+        lambda pending: _sum_over_examples(examples, loss_terms, {index: models[index] for index in pending}),
+    )
+
+
+def _hits_and_rows(design: np.ndarray, labels: np.ndarray, _: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    return np.array([np.sum((design @ coefficients > 0) == labels), len(labels)], dtype=float)
 
-    def one_pass(pending: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        # Models with the same rows and scaling share the work of selecting and standardizing them.
-        shared: dict[tuple[tuple, Scaling], dict[int, np.ndarray]] = {}
-        for index, coefficients in pending.items():
-            shared.setdefault((models[index].groups, models[index].scaling), {})[index] = coefficients
-        training_sets = [(groups, scaling.center, scaling.spread, trials) for (groups, scaling), trials in shared.items()]
-        sums = (
-            examples.mapInArrow(partial(_partition_terms, training_sets), "model long, terms array<double>")
-            .groupBy("model")
-            .agg(vector_to_array(Summarizer.sum(array_to_vector("terms"))).alias("terms"))
-            .toArrow()
-        )
-        return dict(zip(sums["model"].to_pylist(), sums["terms"].to_numpy(), strict=True))
 
-    with cached(examples):
-        descend([model.descent for model in models], one_pass)
+def accuracies(examples: DataFrame, models: Sequence[Model]) -> list[Fraction]:
+    """Each model's exact, unweighted accuracy on the examples of its groups, from one pass."""
+    counts = _sum_over_examples(examples, _hits_and_rows, dict(enumerate(models)))
+    return [Fraction(*map(round, counts[index])) for index in range(len(models))]
 
 
 def predict(days: DataFrame, group: str, models: Mapping[Hashable, Model], features: Sequence[str]) -> DataFrame:
@@ -121,7 +146,8 @@ class Trainer:
             for key, groups in training_groups.items()
             if self.has_both_classes(groups)
         }
-        fit(self.days, self.group, list(models.values()))
+        with examples_of(self.days, self.features, self.group) as examples:
+            fit(examples, list(models.values()))
         return models
 
     def fit_one(self, groups: Sequence, scaling: Scaling | None = None) -> Model | None:

@@ -99,14 +99,14 @@ class Descent:
         self.converged = promised <= self._tolerance * objective
 
 
-def descend(descents: Sequence[Descent], evaluate: Callable[[dict[int, np.ndarray]], Mapping[int, np.ndarray]]) -> None:
+def descend(descents: Sequence[Descent], evaluate: Callable[[list[int]], Mapping[int, np.ndarray]]) -> None:
     """Take all descents to their minimum together.
 
-    `evaluate` is one pass over the data: it maps the coefficients of the unfinished descents, by
-    index, to their `loss_terms`.
+    `evaluate` is one pass over the data. It is given the indexes of the unfinished descents and
+    returns, by index, the `loss_terms` at their coefficients.
     """
     for _ in range(MAX_PASSES):
-        pending = {index: descent.coefficients for index, descent in enumerate(descents) if not descent.converged}
+        pending = [index for index, descent in enumerate(descents) if not descent.converged]
         if not pending:
             return
         for index, terms in evaluate(pending).items():

@@ -18,6 +18,7 @@ from heliomark.models.newton import Descent, Penalty
 from heliomark.operators.scaling import Scaling
 from heliomark.operators.weather import SEASON, WEATHER_FEATURES
 from heliomark.schemas import SITE_DAY
+from heliomark.session import checkpointed
 
 N_COEFFICIENTS = len(WEATHER_FEATURES) + 1
 
@@ -56,18 +57,19 @@ class Belief:
 
 
 def score_then_learn(belief: Belief, days: DataFrame) -> tuple[DataFrame, Belief]:
-    """Predict cached, complete training days and then learn from them; return the predictions and the new belief.
+    """Predict complete training days and then learn from them; return the predictions and the new belief.
 
     Days that span several months, as after a long stop, are taken month by month. No day is ever
     predicted by a model that has seen it or a later day. `n_learned` tells how many it had seen.
     """
-    days = days.withColumn("month", month_start("date"))
+    days = checkpointed(days.withColumn("month", month_start("date")))
     predictors, n_learned = {}, F.lit(None).cast("long")
-    for month, n_days in sorted(days.groupBy("month").count().collect()):
-        predictors[month] = belief.as_model()
-        n_learned = F.when(F.col("month") == month, belief.n_learned).otherwise(n_learned)
-        updated = belief.as_model((month,))
-        logistic.fit(days.where(F.col("month") == month), "month", [updated])
-        belief = Belief(updated.descent.coefficients, updated.descent.hessian, belief.n_learned + n_days)
+    with logistic.examples_of(days, WEATHER_FEATURES, "month") as examples:
+        for month, n_days in sorted(examples.groupBy("group").count().collect()):
+            predictors[month] = belief.as_model()
+            n_learned = F.when(F.col("month") == month, belief.n_learned).otherwise(n_learned)
+            updated = belief.as_model((month,))
+            logistic.fit(examples.where(F.col("group") == month), [updated])
+            belief = Belief(updated.descent.coefficients, updated.descent.hessian, belief.n_learned + n_days)
     predictions = logistic.predict(days, "month", predictors, WEATHER_FEATURES)
     return predictions.select(*SITE_DAY, "actual", "probability", "predicted", n_learned.alias("n_learned")), belief

@@ -25,7 +25,7 @@ def _fit_site(features: Sequence[str], values: np.ndarray, labels: np.ndarray) -
     center, spread = np.where(varies, values.mean(axis=0), values[0]), np.where(varies, values.std(axis=0), 1.0)
     design, weights = design_matrix(values, center, spread), np.ones(len(labels))
     descent = Descent(Penalty.elastic_net(len(features)))
-    descend([descent], lambda pending: {0: loss_terms(design, labels, weights, pending[0])})
+    descend([descent], lambda _: {0: loss_terms(design, labels, weights, descent.coefficients)})
     return model_row(features, center, spread, descent.coefficients)
 
 

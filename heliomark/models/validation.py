@@ -4,12 +4,12 @@ Each function fits all of its models in the same passes over the data.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import product
+from itertools import batched, cycle, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomark.functions.times import month_start
@@ -89,6 +89,13 @@ class GridSearch:
     scores: DataFrame
     model: DataFrame
 
+    @classmethod
+    def of(cls, spark: SparkSession, scores: Sequence[dict] = (), model: Sequence[dict] = ()) -> "GridSearch":
+        return cls(
+            small_table(spark, scores, "l1_percent int, c_step int, c double, mean_accuracy double, chosen boolean"),
+            small_table(spark, model, f"l1_percent int, c double, {linear.MODEL_COLUMNS}"),
+        )
+
 
 def search_elastic_net(
     table: DataFrame,
@@ -101,47 +108,35 @@ def search_elastic_net(
     The best mean accuracy wins; ties go to the least L1, then the strongest penalty. If a fold
     lacks a class there is nothing to choose by, and both results are empty.
     """
-    spark, features = table.sparkSession, training.feature_names(table)
+    spark, features, folds = table.sparkSession, training.feature_names(table), tuple(range(n_folds))
     folded = training.complete_days(table).withColumn("fold", training.stratified_fold(n_folds))
     # A pass costs a Hessian per model and row, so even a small table is worth spreading over every core.
     days = checkpointed(folded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *SITE_DAY))
     trainer = Trainer(days, features, "fold")
-    settings, refitted = [], []
-    if all(trainer.has_both_classes([fold]) for fold in range(n_folds)):
-        weighted, scaling = training.with_balanced_weight(days), trainer.scaling(trainer.groups)
-        settings = [
-            {"l1_percent": percent, "c_step": step, "c": c}
-            for percent, (step, c) in product(sorted(l1_percents), enumerate(sorted(c_values)))
-        ]
-        penalties = [Penalty.elastic_net(len(features), setting["c"], setting["l1_percent"] / 100) for setting in settings]
-        models = {
-            (fold, number): Model(tuple(other for other in trainer.groups if other != fold), scaling, Descent(penalty))
-            for fold, (number, penalty) in product(trainer.groups, enumerate(penalties))
-        }
-        logistic.fit(weighted, "fold", list(models.values()), "weight")
-
-        accuracies = _mean_fold_accuracies(days, features, models)
-        best = accuracies.index(max(accuracies))
-        for number, setting in enumerate(settings):
-            setting.update(mean_accuracy=accuracies[number], chosen=number == best)
-
-        start = np.mean([models[fold, best].descent.coefficients for fold in trainer.groups], axis=0)
-        final = Model(tuple(trainer.groups), scaling, Descent(penalties[best], start))
-        logistic.fit(weighted, "fold", [final], "weight")
-        refitted = [settings[best] | final.as_row()]
-    return GridSearch(
-        small_table(spark, settings, "l1_percent int, c_step int, c double, mean_accuracy double, chosen boolean"),
-        small_table(spark, refitted, f"l1_percent int, c double, {linear.MODEL_COLUMNS}"),
-    )
-
-
-def _mean_fold_accuracies(days: DataFrame, features: Sequence[str], models: Mapping[tuple[int, int], Model]) -> list[float]:
-    """By setting number, the mean over the folds of the accuracy of the model that did not see the fold."""
-    rows = ({"fold": fold, "setting": number, **model.as_row()} for (fold, number), model in models.items())
-    by_fold = small_table(days.sparkSession, rows, f"fold int, setting int, {linear.MODEL_COLUMNS}")
-    predictions = linear.predict(days.join(F.broadcast(by_fold), "fold"), features).withColumnRenamed(TARGET, "actual")
-    accuracies: dict[int, list[float]] = {}
-    for setting, _, accuracy in sorted(predictions.groupBy("setting", "fold").agg(metrics.accuracy()).collect()):
-        accuracies.setdefault(setting, []).append(accuracy)
-    # Equal means must compare as equal, whichever folds made them up.
-    return [round(sum(folds) / len(folds), 14) for folds in accuracies.values()]
+    if not all(trainer.has_both_classes([fold]) for fold in folds):
+        return GridSearch.of(spark)
+
+    scaling = trainer.scaling(folds)
+    settings = [
+        {"l1_percent": percent, "c_step": step, "c": c}
+        for percent, (step, c) in product(sorted(l1_percents), enumerate(sorted(c_values)))
+    ]
+
+    def new_model(setting: dict, without_fold: int | None, start: np.ndarray | None = None) -> Model:
+        penalty = Penalty.elastic_net(len(features), setting["c"], setting["l1_percent"] / 100)
+        return Model(tuple(fold for fold in folds if fold != without_fold), scaling, Descent(penalty, start))
+
+    with logistic.examples_of(training.with_balanced_weight(days), features, "fold", "weight") as examples:
+        models = [new_model(setting, fold) for setting in settings for fold in folds]
+        logistic.fit(examples, models)
+        held_out = [replace(model, groups=(fold,)) for model, fold in zip(models, cycle(folds))]
+        means = [sum(scores) / n_folds for scores in batched(logistic.accuracies(examples, held_out), n_folds)]
+
+        best = means.index(max(means))
+        final = new_model(settings[best], without_fold=None, start=models[best * n_folds].descent.coefficients)
+        logistic.fit(examples, [final])
+    scores = [
+        setting | {"mean_accuracy": float(means[number]), "chosen": number == best}
+        for number, setting in enumerate(settings)
+    ]
+    return GridSearch.of(spark, scores, [settings[best] | final.as_row()])

@@ -2,7 +2,7 @@
 
 An export is comma-separated and unquoted, with LF or CRLF line ends and its header first. A
 leading byte-order mark and empty lines are ignored; nothing is trimmed and case matters. Each
-header is resolved to field positions once per file, and no step shuffles the lines.
+header is turned into field positions and one pattern for its lines, and no step shuffles them.
 """
 
 from dataclasses import dataclass
@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliomark.functions.times import parse_utc, parse_wall_clock
+from heliomark.functions.times import ZONED_TIME_PATTERN, parse_utc, parse_wall_clock
 from heliomark.operators.telemetry import is_pv_channel
 from heliomark.schemas import MEASURES
 
-INTEGER_PATTERN = r"\A-?\d+\z"
-DECIMAL_PATTERN = r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"
+DECIMAL_PATTERN = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
 MISSING_TEXTS = ("", "NaN")
 
 # The columns that exports spell differently from the tables.
@@ -35,12 +34,13 @@ EMPTY_FILE = "empty_file"
 class Layout:
     """What one kind of export must hold besides the UTC `time`.
 
-    `numbers` names its numeric columns; `None` takes every named column that is not a time.
+    `numbers` names its numeric columns; `None` takes every named column that is not a time. With
+    `solar_only`, all of them are checked but only the solar channels are read, and a file needs one.
     """
 
     numbers: tuple[str, ...] | None = None
     has_wall_clock: bool = False
-    needs_pv_channel: bool = False
+    solar_only: bool = False
 
     @property
     def times(self) -> tuple[str, ...]:
@@ -48,7 +48,7 @@ class Layout:
 
 
 TELEMETRY = Layout(has_wall_clock=True)
-GENERATION = Layout(has_wall_clock=True, needs_pv_channel=True)
+GENERATION = Layout(has_wall_clock=True, solar_only=True)
 FORECAST = Layout(numbers=tuple(FORECAST_HEADERS.get(measure, measure) for measure in MEASURES))
 
 
@@ -70,7 +70,14 @@ def _file_problem(layout: Layout) -> Column:
         .when(F.size(F.array_except(required, header)) > 0, "missing_column")
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
     )
-    return problem.when(~F.exists(header, is_pv_channel), "no_pv_channel") if layout.needs_pv_channel else problem
+    return problem.when(~F.exists(header, is_pv_channel), "no_pv_channel") if layout.solar_only else problem
+
+
+def _line_pattern(numeric: Column) -> Column:
+    """A pattern for the lines of a file that hold a number, or none, in each of its `numeric` columns."""
+    number = f"(?:{DECIMAL_PATTERN}|{'|'.join(MISSING_TEXTS)})"
+    fields = F.transform("header", lambda name: F.when(F.array_contains(numeric, name), number).otherwise("[^,]*+"))
+    return F.concat(F.lit(r"\A"), F.array_join(fields, ","), F.lit(r"\z"))
 
 
 def parse(exports: DataFrame, layout: Layout) -> DataFrame:
@@ -84,15 +91,21 @@ def parse(exports: DataFrame, layout: Layout) -> DataFrame:
     * `names`, `numbers`: the numeric columns of a good line and their values, null where missing.
     """
     keys = [name for name in exports.columns if name != "csv_text"]
-    header = F.col("header")
-    names = F.lit(list(layout.numbers)) if layout.numbers else F.array_except(header, F.lit(["", *layout.times]))
+    header, fields = F.col("header"), F.col("fields")
+    numeric = F.lit(list(layout.numbers)) if layout.numbers else F.array_except(header, F.lit(["", *layout.times]))
+    names = F.filter(numeric, is_pv_channel) if layout.solar_only else numeric
 
     def position(name: Column | str) -> Column:
         return (F.array_position(header, name) - 1).cast("int")
 
+    def number_at(place: Column) -> Column:
+        text = F.get(fields, place)
+        return F.when(~text.isin(*MISSING_TEXTS), text.try_cast("double"))
+
     files = _with_lines(exports).select(
         *keys,
         _file_problem(layout).alias("file_problem"),
+        _line_pattern(numeric).alias("pattern"),
         F.size(header).alias("width"),
         names.alias("names"),
         F.transform(names, position).alias("numbers_at"),
@@ -100,36 +113,34 @@ def parse(exports: DataFrame, layout: Layout) -> DataFrame:
         position("dates").alias("dates_at"),
         F.slice("lines", 2, F.array_size("lines")).alias("body"),
     )
-    fields = F.col("fields")
     wall_clock = parse_wall_clock(F.get(fields, "dates_at")) if layout.has_wall_clock else F.lit(None)
     lines = (
         files.select("*", F.posexplode_outer("body").alias("index", "line"))
         .withColumn("fields", F.split("line", ","))
-        .withColumns(
-            {
-                "utc_time": parse_utc(F.get(fields, "time_at")),
-                "dates": wall_clock.cast("timestamp_ntz"),
-                "texts": F.transform("numbers_at", lambda at: F.get(fields, at)),
-            }
-        )
+        .withColumns({"utc_time": parse_utc(F.get(fields, "time_at")), "dates": wall_clock.cast("timestamp_ntz")})
     )
     line_problem = (
-        F.when(F.size(fields) != F.col("width"), "field_count")
+        F.when(fields.isNull(), None)
+        .when(F.size(fields) != F.col("width"), "field_count")
         .when(F.col("utc_time").isNull() | (F.col("dates").isNull() & layout.has_wall_clock), "bad_time")
-        .when(~F.forall("texts", lambda text: text.isin(*MISSING_TEXTS) | text.rlike(DECIMAL_PATTERN)), "bad_number")
+        # Unlike `rlike`, this keeps a pattern compiled for as long as consecutive rows share it.
+        .when(F.regexp_instr("line", F.col("pattern")) == 0, "bad_number")
     )
-    numbers = F.transform("texts", lambda text: F.when(~text.isin(*MISSING_TEXTS), text.try_cast("double")))
-    verdict = F.struct(
-        F.when(F.col("line").isNotNull(), line_problem).alias("line_problem"),
+    verdict = F.struct("file_problem", line_problem.alias("line_problem"), "utc_time", "dates")
+    # Going through a generator keeps later filters from being pushed down, where they would parse the text again.
+    judged = lines.select(*keys, "index", "line", "names", "numbers_at", fields, F.inline(F.array(verdict)))
+    is_bad = F.col("line_problem").isNotNull()
+    return judged.select(
+        *keys,
+        "file_problem",
+        "line_problem",
+        (F.col("index") + 1).alias("line_no"),
+        F.when(is_bad, F.col("line")).alias("line"),
         "utc_time",
         "dates",
-        numbers.alias("numbers"),
+        "names",
+        F.when(~is_bad, F.transform("numbers_at", number_at)).alias("numbers"),
     )
-    # Going through a generator keeps later filters from being pushed down, where they would parse each line again.
-    judged = lines.select(
-        *keys, "file_problem", (F.col("index") + 1).alias("line_no"), "line", "names", F.inline(F.array(verdict))
-    )
-    return judged.withColumn("line", F.when(F.col("line_problem").isNotNull(), F.col("line")))
 
 
 def is_good_line() -> Column:
@@ -155,9 +166,8 @@ def channel_readings(lines: DataFrame) -> DataFrame:
 
 
 def generation_readings(lines: DataFrame) -> DataFrame:
-    """From parsed telemetry, the good lines that have all their file's solar channels, totalled as `pv_all`."""
-    counted = F.zip_with("names", "numbers", lambda name, number: F.when(is_pv_channel(name), number).otherwise(0.0))
-    total = F.aggregate(counted, F.lit(0.0), lambda so_far, number: so_far + number)
+    """From lines parsed as `GENERATION`, the good ones that have all their solar channels, totalled as `pv_all`."""
+    total = F.aggregate("numbers", F.lit(0.0), lambda so_far, number: so_far + number)
     readings = lines.where(is_good_line()).select("site_id", "utc_time", "dates", total.alias("pv_all"))
     return readings.where(F.col("pv_all").isNotNull())
 
@@ -204,23 +214,30 @@ def column_catalog(exports: DataFrame) -> DataFrame:
         .select("file_id", "header", "is_data", F.posexplode("fields").alias("index", "text"))
     )
     text = F.col("text")
-    is_missing = F.col("is_data") & text.isin(*MISSING_TEXTS)
-    is_value = F.col("is_data") & ~text.isin(*MISSING_TEXTS)
-    fits = {
-        "integer": text.rlike(INTEGER_PATTERN),
-        "double": text.rlike(DECIMAL_PATTERN),
-        "timestamp": parse_wall_clock(text).isNotNull(),
-    }
-    columns = cells.groupBy(
-        "file_id", (F.col("index") + 1).alias("column_no"), F.get("header", "index").alias("column_name")
-    ).agg(
-        F.count_if(is_value).alias("n_values"),
-        F.count_if(is_missing).alias("n_missing"),
-        *(F.bool_and(F.when(is_value, test)).alias(f"all_{kind}") for kind, test in fits.items()),
+    kind = (
+        F.when(~F.col("is_data"), "header")
+        .when(text.isin(*MISSING_TEXTS), "missing")
+        .when(text.contains(":"), F.when(parse_wall_clock(text).isNotNull(), "timestamp").otherwise("string"))
+        .when(~text.rlike(rf"\A{DECIMAL_PATTERN}\z"), "string")
+        .when(text.contains(".") | F.lower(text).contains("e"), "double")
+        .otherwise("integer")
+    )
+    column = ["file_id", (F.col("index") + 1).alias("column_no"), F.get("header", "index").alias("column_name")]
+    columns = (
+        cells.withColumn("kind", kind)
+        .groupBy(*column)
+        .agg(
+            F.count_if(~F.col("kind").isin("header", "missing")).alias("n_values"),
+            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("missing", "integer", "double", "timestamp")),
+        )
+    )
+    n_values = F.col("n_values")
+    inferred_type = (
+        F.when(n_values == 0, "empty")
+        .when(n_values == F.col("n_integer"), "integer")
+        .when(n_values == F.col("n_integer") + F.col("n_double"), "double")
+        .when(n_values == F.col("n_timestamp"), "timestamp")
     )
-    inferred_type = F.when(F.col("n_values") == 0, "empty")
-    for kind in fits:
-        inferred_type = inferred_type.when(F.col(f"all_{kind}"), kind)
     name = F.col("column_name")
     role = F.when(name == "", "index").when(name.isin(*TELEMETRY.times), "time").when(is_pv_channel(name), "pv")
     return columns.select(

@@ -3,12 +3,13 @@
 Each summary here can be combined with one made from other rows, so streams keep them as their state.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliomark.functions.numeric import is_present
 from heliomark.functions.times import bucket_start, hours, whole_seconds
 from heliomark.operators.forecasts import valid_time, within_horizon
+from heliomark.operators.skew import lookup
 from heliomark.operators.telemetry import complete_readings
 
 # Readings further apart than this have an outage between them.
@@ -58,17 +59,13 @@ def arrival_marks(deliveries: DataFrame) -> DataFrame:
     and the newest of all earlier instants. They are kept apart because more rows of that last
     instant may yet come, and rows of one instant do not count against each other.
     """
-    instants = deliveries.groupBy("site_id", "received_at").agg(F.max("utc_time").alias("utc_time"))
-    marks = instants.withColumn("hour", bucket_start("received_at", 60))
-    # Reducing each hour first keeps the window over a whole site small.
-    for keys in (["site_id", "hour"], ["site_id"]):
-        is_last = F.col("received_at") == F.max("received_at").over(Window.partitionBy(*keys))
-        marks = (
-            marks.withColumn("is_last", is_last)
-            .groupBy(*keys, "is_last")
-            .agg(F.max("received_at").alias("received_at"), F.max("utc_time").alias("utc_time"))
-        )
-    return marks.drop("is_last")
+    last_arrivals = deliveries.groupBy("site_id").agg(F.max("received_at").alias("last_arrival"))
+    return (
+        lookup(deliveries, last_arrivals, ["site_id"], "inner")
+        .groupBy("site_id", (F.col("received_at") == F.col("last_arrival")).alias("is_last"))
+        .agg(F.max("received_at").alias("received_at"), F.max("utc_time").alias("utc_time"))
+        .drop("is_last")
+    )
 
 
 def arrival_lags(deliveries: DataFrame, earlier_marks: DataFrame | None = None) -> DataFrame:
@@ -117,41 +114,28 @@ def add_up_lags(lags: DataFrame) -> DataFrame:
     )
 
 
-def generation_and_irradiance(telemetry: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Complete readings and 24-hour forecasts on one timeline: rows with a `moment` and either `pv_all` or `ghi`."""
-    readings = complete_readings(telemetry).select("site_id", F.col("utc_time").alias("moment"), "pv_all")
-    usable = forecasts.where(within_horizon() & is_present("ghi"))
-    return readings.unionByName(usable.select("site_id", valid_time().alias("moment"), "ghi"), allowMissingColumns=True)
-
+def hourly_contributions(telemetry: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """What each complete reading and each 24-hour forecast adds to the counts and sums of its site and UTC hour."""
 
-def hour_totals(timeline: DataFrame) -> DataFrame:
-    """Per site and UTC hour of `generation_and_irradiance`, the count and sum of each side."""
-    return timeline.groupBy("site_id", bucket_start("moment", 60).alias("hour_start")).agg(
-        F.count("pv_all").alias("n_readings"),
-        F.sum("pv_all").alias("sum_pv"),
-        F.count("ghi").alias("n_forecasts"),
-        F.sum("ghi").alias("sum_ghi"),
-    )
+    def side(rows: DataFrame, moment: Column, count: str, total: Column) -> DataFrame:
+        hour = bucket_start(moment, 60).alias("hour_start")
+        return rows.select("site_id", hour, F.lit(1).cast("long").alias(count), total)
 
+    readings = side(complete_readings(telemetry), F.col("utc_time"), "n_readings", F.col("pv_all").alias("sum_pv"))
+    usable = forecasts.where(within_horizon() & is_present("ghi"))
+    sunshine = side(usable, valid_time(), "n_forecasts", F.col("ghi").alias("sum_ghi"))
+    return readings.unionByName(sunshine, allowMissingColumns=True)
 
-def add_up_hours(totals: DataFrame) -> DataFrame:
-    """Combine several rows of `hour_totals` for the same site and hour."""
-    return totals.groupBy("site_id", "hour_start").agg(
-        *(F.sum(name).alias(name) for name in ("n_readings", "sum_pv", "n_forecasts", "sum_ghi"))
-    )
 
+def add_up_hours(contributions: DataFrame) -> DataFrame:
+    """Per site and hour, the totals and means of both sides, and an `alert` where a sunny hour produced nothing.
 
-def hours_with_alerts(totals: DataFrame) -> DataFrame:
-    """The `hour_totals` that have both sides, as means, with an `alert` where a sunny hour produced nothing."""
+    A side that has not arrived is null. The result can be added up again with new contributions.
+    """
     return (
-        totals.where((F.col("n_readings") > 0) & (F.col("n_forecasts") > 0))
-        .select(
-            "site_id",
-            "hour_start",
-            "n_readings",
-            (F.col("sum_pv") / F.col("n_readings")).alias("mean_pv"),
-            "n_forecasts",
-            (F.col("sum_ghi") / F.col("n_forecasts")).alias("mean_ghi"),
-        )
+        contributions.groupBy("site_id", "hour_start")
+        .agg(*(F.sum(name).alias(name) for name in ("n_readings", "sum_pv", "n_forecasts", "sum_ghi")))
+        .withColumn("mean_pv", F.col("sum_pv") / F.col("n_readings"))
+        .withColumn("mean_ghi", F.col("sum_ghi") / F.col("n_forecasts"))
         .withColumn("alert", (F.col("mean_ghi") >= SUNNY_IRRADIANCE) & (F.col("mean_pv") <= 0))
     )

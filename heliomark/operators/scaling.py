@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliomark.functions.numeric import NOISE, without_noise
+from heliomark.functions.numeric import without_noise
 from heliomark.functions.times import month_start
 from heliomark.operators.training import one_row_per_feature
 
@@ -34,11 +34,8 @@ class Scaling:
         ]
 
     def apply(self, table: DataFrame) -> DataFrame:
-        """`table` with its features standardized, and noise next to the center given as 0."""
-        scaled = {
-            name: f"IF(abs({value}) < {NOISE}D, 0D, {value}) AS {name}"
-            for name, value in zip(self.features, self.sql(), strict=True)
-        }
+        """`table` with its features standardized."""
+        scaled = {name: f"{value} AS {name}" for name, value in zip(self.features, self.sql(), strict=True)}
         return table.selectExpr(*(scaled.get(name, name) for name in table.columns))
 
 

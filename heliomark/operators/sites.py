@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomark.functions.numeric import measured
 from heliomark.functions.times import to_local
 from heliomark.operators.skew import lookup
+from heliomark.session import small_table
 
 # Stands in for the zone of a site that is unlisted or names no real one.
 DEFAULT_TIME_ZONE = "Australia/Melbourne"
@@ -23,32 +24,38 @@ _FALLBACKS = {"time_zone": DEFAULT_TIME_ZONE, "region_code": UNKNOWN_REGION, "li
 
 
 @cache
-def _iana_names_sql() -> str:
-    return ", ".join(f"'{name}'" for name in sorted(zoneinfo.available_timezones()))
+def _iana_names() -> str:
+    return ",".join(sorted(zoneinfo.available_timezones()))
 
 
-def _real_time_zone() -> Column:
-    # The second test leaves out the few names that Python knows and the JVM does not.
-    return F.expr(
-        f"IF(time_zone IN ({_iana_names_sql()})"
-        " AND try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone) IS NOT NULL, time_zone, NULL)"
+def _zones_in_use(sites: DataFrame) -> list[str]:
+    """The default zone and the exact IANA names among the sites' zones, of which there are about 600."""
+    zone = F.col("time_zone")
+    # Python knows a few names that the JVM does not.
+    is_real = (F.find_in_set(zone, F.lit(_iana_names())) > 0) & F.expr(
+        "try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone) IS NOT NULL"
     )
+    return sorted({DEFAULT_TIME_ZONE, *(name for (name,) in sites.select(zone).where(is_real).distinct().collect())})
 
 
 def _region_key() -> Column:
     return F.upper(F.trim("region_code"))
 
 
-_ATTRIBUTES = {
-    "listed": lambda: F.lit(True),
-    "time_zone": _real_time_zone,
-    "latitude": lambda: measured("latitude"),
-    "longitude": lambda: measured("longitude"),
-    "capacity_w": lambda: F.when(measured("capacity_w") > 0, F.col("capacity_w")),
-    "region_code": lambda: F.nullif(_region_key(), F.lit("")),
-    "holiday_region": _region_key,
-    "postcode": lambda: F.nullif(F.trim("postcode"), F.lit("")),
-}
+def _attach(rows: DataFrame, sites: DataFrame, attributes: Sequence[str], zones: Sequence[str]) -> DataFrame:
+    cleaners = {
+        "listed": lambda: F.lit(True),
+        "time_zone": lambda: F.when(F.col("time_zone").isin(*zones), F.col("time_zone")),
+        "latitude": lambda: measured("latitude"),
+        "longitude": lambda: measured("longitude"),
+        "capacity_w": lambda: F.when(measured("capacity_w") > 0, F.col("capacity_w")),
+        "region_code": lambda: F.nullif(_region_key(), F.lit("")),
+        "holiday_region": _region_key,
+        "postcode": lambda: F.nullif(F.trim("postcode"), F.lit("")),
+    }
+    cleaned = sites.select("site_id", *(cleaners[name]().alias(name) for name in attributes))
+    fallbacks = {name: F.coalesce(name, F.lit(_FALLBACKS[name])) for name in attributes if name in _FALLBACKS}
+    return lookup(rows, cleaned, ["site_id"]).withColumns(fallbacks)
 
 
 def with_site(rows: DataFrame, sites: DataFrame, *attributes: str) -> DataFrame:
@@ -61,14 +68,12 @@ def with_site(rows: DataFrame, sites: DataFrame, *attributes: str) -> DataFrame:
     * `latitude`, `longitude`, `postcode`: null when missing.
     * `capacity_w`: null unless it is a positive number.
     """
-    cleaned = sites.select("site_id", *(_ATTRIBUTES[name]().alias(name) for name in attributes))
-    fallbacks = {name: F.coalesce(name, F.lit(_FALLBACKS[name])) for name in attributes if name in _FALLBACKS}
-    return lookup(rows, cleaned, ["site_id"]).withColumns(fallbacks)
+    return _attach(rows, sites, attributes, _zones_in_use(sites) if "time_zone" in attributes else [])
 
 
-def _weekly_offsets(sites: DataFrame) -> DataFrame:
-    """The UTC offset of each zone in use, for the weeks without a clock change: at most 600 zones by 800 weeks."""
-    zones = sites.select(F.explode(F.array(_real_time_zone(), F.lit(DEFAULT_TIME_ZONE))).alias("time_zone")).distinct()
+def _weekly_offsets(spark: SparkSession, zone_names: Sequence[str]) -> DataFrame:
+    """The UTC offset of each zone in the weeks without a clock change: at most 600 zones by 800 weeks."""
+    zones = small_table(spark, ({"time_zone": name} for name in zone_names), "time_zone string")
     mondays = F.sequence(*map(F.lit, TABULATED_WEEKS), F.expr("INTERVAL 7 DAYS"))
     opens, closes = (F.date_add("week", days).cast("timestamp_ntz") for days in (0, 7))
     return (
@@ -85,10 +90,11 @@ def with_local_time(rows: DataFrame, sites: DataFrame, utc: str, *attributes: st
     much as reading the row. So rows look their offset up, and only those in the week of a clock
     change are converted.
     """
+    zones = _zones_in_use(sites)
     return (
-        with_site(rows, sites, "time_zone", *attributes)
+        _attach(rows, sites, ["time_zone", *attributes], zones)
         .withColumn("week", F.trunc(F.to_date(utc), "week"))
-        .join(F.broadcast(_weekly_offsets(sites)), ["time_zone", "week"], "left")
+        .join(F.broadcast(_weekly_offsets(rows.sparkSession, zones)), ["time_zone", "week"], "left")
         .withColumn("local_time", F.coalesce(F.col(utc) + F.col("utc_offset"), to_local(utc, "time_zone")))
         .drop("time_zone", "week", "utc_offset")
     )

@@ -79,8 +79,7 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: str, amount
     """
     ranges = checkpointed(rows.repartitionByRange(*group, order).withColumn("range_no", F.spark_partition_id()))
     range_key = [*group, "range_no"]
-    # The constant gives the window a partition key even when there is no group.
-    across_ranges = Window.partitionBy(*group, F.lit(0)).orderBy("range_no")
+    across_ranges = Window.partitionBy(*group).orderBy("range_no")
     offsets = (
         ranges.groupBy(*range_key)
         .agg(F.sum(amount).alias("range_total"))

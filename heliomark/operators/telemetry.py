@@ -108,9 +108,9 @@ def resample(telemetry: DataFrame, interval_minutes: int = INTERVAL_MINUTES) ->
 def fetch_ranges(requests: DataFrame, telemetry: DataFrame, now: datetime | None = None) -> DataFrame:
     """For each request, its site's readings from `start_time` until before `end_time`.
 
-    A null start is the start of history and a null end is now. Each request is first cut into
-    the days on which its site has readings, so an open-ended range stays finite and a reading
-    is compared only with the requests that touch its day.
+    A null start is the start of history and a null end is now. Each request is clipped to the
+    span in which its site reports, so an open-ended range stays finite, and then cut into days,
+    so a reading is compared only with the requests that touch its day.
     """
     ranges = requests.select(
         "request_id",
@@ -124,7 +124,7 @@ def fetch_ranges(requests: DataFrame, telemetry: DataFrame, now: datetime | None
     last_day = F.least(F.to_date("end_time"), "last_day")
     range_days = (
         ranges.join(reporting, "site_id")
-        .where(first_day <= last_day)
+        .where((F.col("start_time") < F.col("end_time")) & (first_day <= last_day))
         .select(*ranges.columns, F.explode(F.sequence(first_day, last_day)).alias("day"))
     )
     return (

@@ -59,14 +59,9 @@ def one_row_per_feature(table: DataFrame, features: Sequence[str], *keys: Column
     )
 
 
-def has_all(features: Sequence[str]) -> Column:
-    """Whether none of the named columns is null."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in features))
-
-
 def complete_days(table: DataFrame) -> DataFrame:
-    """The rows of a training table that a model can use: those with every feature."""
-    return table.where(has_all(feature_names(table)))
+    """The rows of a weather or training table that a model can use: those with every feature."""
+    return table.dropna(subset=feature_names(table))
 
 
 def is_training() -> Column:

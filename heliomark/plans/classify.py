@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomark.models import linear
+from heliomark.models.linear import MODEL_COLUMNS
 from heliomark.models.logistic import Trainer
 from heliomark.operators import forecasts, labels, metrics, temperatures, training, weather
 from heliomark.operators.labels import DEFAULT_RULE, LabelRule
 from heliomark.operators.sites import of_sites
-from heliomark.operators.training import TEST, TRAIN
+from heliomark.operators.training import TARGET, TEST, TRAIN
 from heliomark.plans import datasets
 from heliomark.schemas import MEASURES, SITE_DAY
 from heliomark.session import checkpointed, small_table
@@ -41,7 +42,7 @@ def train_and_report(table: DataFrame, split: Column, output: OutputFolder, *, s
 
     `split` divides the complete days, and the features are scaled by the splits named in
     `scale_on`. If the training days lack a class there is no model and the predictions are null.
-    Returns the stored predictions.
+    Returns the stored predictions, which are made by the model as it reads back from its file.
     """
     days = checkpointed(training.complete_days(table).withColumn("split", split))
     trainer = Trainer(days, training.feature_names(table), "split")
@@ -54,11 +55,12 @@ def train_and_report(table: DataFrame, split: Column, output: OutputFolder, *, s
 
     if model is None:
         log.warning("the training days do not hold both classes, so no model was fitted")
-    saved = [{"model_id": 1, "model_name": "logistic regression", **model.as_row()}] if model else []
-    output.write("model", small_table(output.spark, saved, f"model_id long, model_name string, {linear.MODEL_COLUMNS}"))
+    rows = [{"model_id": 1, "model_name": "logistic regression", **model.as_row()}] if model else []
+    saved = output.write("model", small_table(output.spark, rows, f"model_id long, model_name string, {MODEL_COLUMNS}"))
 
-    scored = trainer.predict({TRAIN: model, TEST: model} if model else {})
-    predictions = output.write("predictions", scored.select(*PREDICTION_COLUMNS))
+    for_each_split = saved.withColumn("split", F.explode(F.lit([TRAIN, TEST])))
+    scored = linear.predict(days.join(F.broadcast(for_each_split), "split", "left"), trainer.features)
+    predictions = output.write("predictions", scored.withColumnRenamed(TARGET, "actual").select(*PREDICTION_COLUMNS))
     output.write("report", metrics.report(predictions.where(~training.is_training())))
     return predictions
 

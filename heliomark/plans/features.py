@@ -6,6 +6,7 @@ with one row per measure, unless they are asked for `wide`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliomark.functions.numeric import without_noise
 from heliomark.operators import forecasts, labels, telemetry, training, weather
 from heliomark.operators.scaling import fit_scaling
 from heliomark.operators.training import TARGET
@@ -85,8 +86,9 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`standardize` with one row per measure."""
-    return weather.one_row_per_measure(standardize(spark, data_dir))
+    """`standardize` with one row per measure, and values that lie on their mean as exactly 0."""
+    rows = weather.one_row_per_measure(standardize(spark, data_dir))
+    return rows.withColumns({name: without_noise(rows[name]) for name, kind in rows.dtypes if kind == "double"})
 
 
 def chronological_split(

@@ -37,7 +37,7 @@ def merge_deliveries(current: VersionedTable, deliveries: DataFrame) -> None:
         "received_at",
         F.col("received_at").alias("first_received_at"),
     )
-    current.merge(one_per_reading(rows), one_per_reading)
+    current.merge_raw(rows, one_per_reading)
 
 
 def telemetry_upsert(

@@ -154,7 +154,7 @@ def midday_generation_regression(
     """Predict from the previous day's forecast what percentage of its capacity a site delivers at midday."""
     tables = FleetTables(spark, data_dir)
     targets = regression.capacity_percent(labels.by_peak_fraction(tables.telemetry), tables.sites)
-    days = datasets.day_ahead_weather(tables).where(training.has_all(WEATHER_FEATURES)).join(targets, SITE_DAY)
+    days = training.complete_days(datasets.day_ahead_weather(tables)).join(targets, SITE_DAY)
     days = checkpointed(days.withColumn("split", training.split_by_date(test_fraction)))
     return regression.with_predicted_percent(days, WEATHER_FEATURES).select(*SITE_DAY, "split", "actual", "predicted")
 

@@ -2,7 +2,7 @@
 SELECT *, pv_1 + pv_2 + shed_pv AS pv_all
 FROM (
     SELECT site_id, utc_time, dates,
-        nullif(COLUMNS(['pv_1', 'pv_2', 'shed_pv', 'pv_3_nc', 'load_1', 'grid_1', 'battery_soc']), 'NaN'::DOUBLE),
+        if(isnan(COLUMNS('pv|load|grid|battery')), NULL, COLUMNS('pv|load|grid|battery')),
         received_at
     FROM telemetry
 )

@@ -5,8 +5,8 @@ SELECT site_id,
     coalesce(nullif(upper(trim(region_code, ' ')), ''), 'UNKNOWN') AS region_code,
     upper(trim(sites.region_code, ' ')) AS holiday_region,
     nullif(trim(postcode, ' '), '') AS postcode,
-    nullif(latitude, 'NaN'::DOUBLE) AS latitude,
-    nullif(longitude, 'NaN'::DOUBLE) AS longitude,
+    if(isnan(latitude), NULL, latitude) AS latitude,
+    if(isnan(longitude), NULL, longitude) AS longitude,
     CASE WHEN capacity_w > 0 AND NOT isnan(capacity_w) THEN capacity_w END AS capacity_w
 FROM (SELECT site_id FROM telemetry UNION SELECT site_id FROM forecasts)
 FULL JOIN sites USING (site_id)

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and model fits run the same plans again and again, and the default keeps only 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python stack per column expression is slow for tables as wide as the training table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -65,6 +67,19 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a session setting a value for the length of a `with` block, unless the user has given it one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def small_table(spark: SparkSession, rows: Iterable[dict], columns: str) -> DataFrame:
     """A table of model parameters or settings. Going through Arrow puts it in the plan, so no task has to build it."""
     schema = StructType.fromDDL(columns)

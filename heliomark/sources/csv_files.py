@@ -1,11 +1,13 @@
 """Folders of CSV exports, laid out as `site_id=<site>/<name>.csv`."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heliomark.session import setting
 from heliomark.sources.object_store import ObjectStore
 
 # Files outside any site folder are taken as one site, so a single installation needs no layout.
@@ -26,6 +28,11 @@ def store_exports(exports: DataFrame, folder: str) -> str:
     return folder
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, folders are listed by one task per core. By default Spark starts one per site folder."""
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+
+
 def _identified(files: DataFrame) -> DataFrame:
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"^(-?\d+)\.csv$", 1).try_cast("long")
@@ -43,7 +50,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     A file's id is its name if that is a number, and else a hash of its path. Files are read
     whole because each has its own header, while Spark's CSV source applies one to them all.
     """
-    return _identified(spark.read.format("text").options(**_WHOLE_CSV_FILES).load(str(folder)))
+    with listing_by_core(spark):
+        return _identified(spark.read.format("text").options(**_WHOLE_CSV_FILES).load(str(folder)))
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -69,4 +77,5 @@ def read_site_csv(spark: SparkSession, base: str, schema: StructType, only: Sequ
     if only is not None and not only:
         return spark.createDataFrame([], schema).limit(0)
     reader = spark.read.schema(schema).option("basePath", base)
-    return reader.csv(list(only or [base]), header=True, enforceSchema=False).to(schema.toNullable())
+    with listing_by_core(spark):
+        return reader.csv(list(only or [base]), header=True, enforceSchema=False).to(schema.toNullable())

@@ -28,6 +28,8 @@ SITE_BUCKETS_SETTING = "spark.heliomark.siteBuckets"
 # How many versions a slow reader may fall behind before a long run clears the files it is reading.
 KEPT_VERSIONS = 10
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class Load(NamedTuple):
     """Names a batch of input, so that a table can tell that it already has it. Numbers rise within a source."""
@@ -96,9 +98,22 @@ class VersionedTable:
         before = self._current.number - 1
         return self._scan(self._version(_version_file(before)).homes.values() if before > 0 else [])
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
         """Add `rows`, which have one row per key; `combine` reduces stored and new rows to one per key again."""
-        self._revise(rows, lambda stored: combine(stored.unionByName(rows, allowMissingColumns=True)), load)
+        self._revise(rows, lambda stored: combine(stored.unionByName(rows)), load)
+
+    def merge_raw(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
+        """Like `merge`, for rows that repeat keys and come straight from a scan.
+
+        They are scanned twice instead of being cached, and shuffled only once, with the stored rows.
+        """
+        if self.has(load):
+            return
+        touched = set()
+        if self.exists:
+            touched = self.partitions_of(rows)
+            rows = self.read(touched).unionByName(rows, allowMissingColumns=True)
+        self.replace(touched, combine(rows), load)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Add `rows`, each in place of any stored row with the same key."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliomark.operators import exports, labels
 from heliomark.schemas import SITE_DAY
 from heliomark.session import cached
-from heliomark.sources.csv_files import store_exports, watch_exports
+from heliomark.sources.csv_files import listing_by_core, store_exports, watch_exports
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load, VersionedTable
@@ -14,8 +14,8 @@ from heliomark.streaming import feeds
 FILES_PER_BATCH = 100_000
 
 
-def _summary(days: DataFrame) -> DataFrame:
-    return days.select(*SITE_DAY, "n_readings", "peak_w", labels.mean_mid_day().alias("mean_mid_day"))
+def _summarize(totals: DataFrame) -> DataFrame:
+    return labels.add_up(totals).withColumn("mean_mid_day", labels.mean_mid_day())
 
 
 def watch_telemetry_folder(
@@ -31,16 +31,16 @@ def watch_telemetry_folder(
     Every file counts once. Files and lines that cannot be used go to `quarantine/batch=<n>`.
     """
     output = OutputFolder(spark, output_dir, "csv-stream")
-    days, summary = VersionedTable(output, "days", "date"), VersionedTable(output, "daily_summary", "date")
+    summary = VersionedTable(output, "daily_summary", "date")
 
     def apply_batch(files: DataFrame, load: Load) -> None:
         with cached(exports.parse(files, exports.GENERATION)) as lines:
             output.write(f"quarantine/batch={load.number}", exports.rejects(lines).hint("rebalance"))
-            days.merge(labels.day_totals(exports.generation_readings(lines)), labels.add_up, load)
-        summary.follow(days, _summary)
+            summary.merge(_summarize(labels.day_totals(exports.generation_readings(lines))), _summarize, load)
 
-    feeds.run(watch_exports(spark, csv_dir, files_per_batch), output, apply_batch, every)
-    return summary.read()
+    with listing_by_core(spark):
+        feeds.run(watch_exports(spark, csv_dir, files_per_batch), output, apply_batch, every)
+    return summary.read().select(*SITE_DAY, "n_readings", "peak_w", "mean_mid_day")
 
 
 def stream_csv_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

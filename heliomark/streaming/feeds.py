@@ -1,7 +1,7 @@
 """Reading feeds, running a stream into tables, and replaying an archive in the order it arrived."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +60,12 @@ def run(
 
 
 def replay(
-    archive: FleetTables,
-    names: Sequence[str],
+    archive: Mapping[str, DataFrame],
     days_per_delivery: int,
     output: OutputFolder,
     catch_up: Callable[[FleetTables], DataFrame],
 ) -> DataFrame:
-    """Deliver archived tables in the order of `received_at`, for jobs whose result depends on that order.
+    """Deliver archived tables, given by name, in the order of `received_at`, for jobs whose result depends on that order.
 
     The tables are cut into deliveries in one pass. Each delivery is then moved into a feed folder
     and `catch_up` is run on the feeds; its last result is returned. A stopped replay goes on with
@@ -74,18 +73,18 @@ def replay(
     """
     if days_per_delivery < 1:
         raise ValueError(f"a delivery must cover at least one day, not {days_per_delivery}")
-    output.pin_settings("replay", archive=archive.data_dir, days_per_delivery=days_per_delivery)
+    output.pin_settings("replay", days_per_delivery=days_per_delivery)
     delivery = F.floor(F.unix_date(F.to_date("received_at")) / days_per_delivery)
     waiting: dict[int, list[str]] = {}
-    for name in names:
+    for name, table in archive.items():
         output.make(f"feeds/{name}.parquet")
         if not output.exists(f"undelivered/{name}/_SUCCESS"):
-            rows = getattr(archive, name).withColumn("delivery", delivery)
-            rows.write.mode("overwrite").partitionBy("delivery").parquet(output.path(f"undelivered/{name}"))
+            writer = table.withColumn("delivery", delivery).write.mode("overwrite").partitionBy("delivery")
+            writer.option("partitionOverwriteMode", "static").parquet(output.path(f"undelivered/{name}"))
         for entry in output.names_in(f"undelivered/{name}"):
             waiting.setdefault(int(entry.removeprefix("delivery=")), []).append(name)
 
-    feeds = FleetTables(archive.spark, output.path("feeds"))
+    feeds = FleetTables(output.spark, output.path("feeds"))
     result = None
     for number in sorted(waiting):
         for name in waiting[number]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heliomark.models import online
 from heliomark.operators import forecasts, labels, telemetry, training, weather
 from heliomark.operators.labels import DEFAULT_RULE
-from heliomark.schemas import MEASURES, SITE_DAY
+from heliomark.schemas import MEASURES, SITE_DAY, TELEMETRY
 from heliomark.session import cached, small_table
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
@@ -81,9 +81,9 @@ class _Learner:
             self.generation.merge(labels.day_totals(readings), labels.add_up, load)
             self.weather.merge(weather.day_totals(weather.day_ahead_samples(batch, self.sites)), weather.add_up, load)
         if progress.first_open_day > progress.next_day or not self.predictions.exists:
-            with cached(self._training_days(progress.next_day, progress.first_open_day)) as days:
-                scored, belief = online.score_then_learn(progress.belief, days)
-                self.predictions.upsert(scored, SITE_DAY, load)
+            days = self._training_days(progress.next_day, progress.first_open_day)
+            scored, belief = online.score_then_learn(progress.belief, days)
+            self.predictions.upsert(scored, SITE_DAY, load)
             progress = replace(progress, next_day=progress.first_open_day, belief=belief)
         self.model.replace((), progress.as_table(batch.sparkSession), load)
 
@@ -100,13 +100,15 @@ class _Learner:
         return training.complete_days(training.join_labels(weather.model_features(self.weather.read()), day_labels))
 
 
+def _daily_issues(raw: DataFrame) -> DataFrame:
+    return forecasts.daily_issues(raw).select("site_id", "received_at", "issue_time", forecasts.LEAD, *MEASURES)
+
+
 def _learn(live: FleetTables, sites: DataFrame, output: OutputFolder, every: str | None) -> DataFrame:
     meters, issues = feeds.telemetry_feed(live, in_order=True), feeds.forecast_feed(live, in_order=True)
     both = (
         meters.select("site_id", "received_at", "dates", telemetry.pv_total(meters).alias("pv_all"))
-        .unionByName(
-            issues.select("site_id", "received_at", "issue_time", forecasts.LEAD, *MEASURES), allowMissingColumns=True
-        )
+        .unionByName(_daily_issues(issues), allowMissingColumns=True)
         .withColumn("is_reading", F.col("issue_time").isNull())
     )
     learner = _Learner(output, sites)
@@ -132,9 +134,14 @@ def stream_online_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days_per_delivery: int = 365
 ) -> DataFrame:
     """Replay the stored telemetry and forecasts in order of arrival through the classifier of `learn_from_feeds`."""
-    archive, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "learning-stream")
+    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "learning-stream")
 
     def catch_up(delivered: FleetTables) -> DataFrame:
-        return _learn(delivered, archive.sites, output, every=None)
-
-    return feeds.replay(archive, ["telemetry", "forecasts"], days_per_delivery, output, catch_up)
+        return _learn(delivered, tables.sites, output, every=None)
+
+    solar_channels = telemetry.pv_channels(TELEMETRY.names)
+    archive = {
+        "telemetry": tables.telemetry.select("site_id", "received_at", "dates", *solar_channels),
+        "forecasts": _daily_issues(tables.forecasts),
+    }
+    return feeds.replay(archive, days_per_delivery, output, catch_up)

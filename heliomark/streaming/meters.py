@@ -35,7 +35,7 @@ def stream_resample_telemetry(
     buckets = VersionedTable(output, "buckets", "bucket_start")
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        readings.merge(telemetry.latest_versions(batch), telemetry.latest_versions, load)
+        readings.merge_raw(batch, telemetry.latest_versions, load)
         buckets.follow(readings, _generation_buckets)
 
     feed = feeds.telemetry_feed(FleetTables(spark, data_dir))
@@ -118,4 +118,5 @@ def stream_out_of_order_arrivals(
     def catch_up(delivered: FleetTables) -> DataFrame:
         return track_arrival_lags(spark, delivered.data_dir, output.location)
 
-    return feeds.replay(FleetTables(spark, data_dir), ["telemetry"], days_per_delivery, output, catch_up)
+    archive = {"telemetry": FleetTables(spark, data_dir).telemetry.select(*READING_KEY, "received_at")}
+    return feeds.replay(archive, days_per_delivery, output, catch_up)

@@ -22,7 +22,7 @@ def stream_latest_forecast(
     current = VersionedTable(output, "current_forecasts", "valid_time")
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        current.merge(forecasts.freshest(batch), forecasts.freshest, load)
+        current.merge_raw(batch, forecasts.freshest, load)
 
     feed = forecasts.with_valid_time(feeds.forecast_feed(FleetTables(spark, data_dir)))
     rows = feed.select("site_id", "valid_time", "issue_time", "received_at", *all_measured(MEASURES))
@@ -69,16 +69,16 @@ def stream_generation_vs_forecast(
 ) -> DataFrame:
     """Keep `hours`: each site's hourly generation beside the forecast, with an alert when sun gives nothing.
 
-    Both feeds add to the same rows of `hour_totals`, so either side may come first and neither
-    multiplies the other.
+    Both feeds add to the same rows, so either side may come first and neither multiplies the
+    other. Returns the hours that have both.
     """
     tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "alert-stream")
-    totals, hours = VersionedTable(output, "hour_totals", "hour_start"), VersionedTable(output, "hours", "hour_start")
+    hours = VersionedTable(output, "hours", "hour_start")
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        totals.merge(feed_health.hour_totals(batch), feed_health.add_up_hours, load)
-        hours.follow(totals, feed_health.hours_with_alerts)
+        hours.merge_raw(batch, feed_health.add_up_hours, load)
 
-    timeline = feed_health.generation_and_irradiance(feeds.telemetry_feed(tables), feeds.forecast_feed(tables))
-    feeds.run(timeline, output, apply_batch, every)
-    return hours.read()
+    both = feed_health.hourly_contributions(feeds.telemetry_feed(tables), feeds.forecast_feed(tables))
+    feeds.run(both, output, apply_batch, every)
+    joined = hours.read().dropna(subset=["n_readings", "n_forecasts"])
+    return joined.select("site_id", "hour_start", "n_readings", "mean_pv", "n_forecasts", "mean_ghi", "alert")
