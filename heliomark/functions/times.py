@@ -32,6 +32,11 @@ def timestamp_literal(moment: datetime | date) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_of_instant(instant: Column | str) -> Column:
+    """The UTC time of a value of Spark's other timestamp type, which marks an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp_literal(date(1970, 1, 1)))
+
+
 def minutes(count: Column | int) -> Column:
     """An interval of `count` minutes."""
     return F.expr("INTERVAL 1 MINUTE") * count

@@ -61,7 +61,9 @@ def one_row_per_feature(table: DataFrame, features: Sequence[str], *keys: Column
 
 def complete_days(table: DataFrame) -> DataFrame:
     """The rows of a weather or training table that a model can use: those with every feature."""
-    return table.dropna(subset=feature_names(table))
+    # Not `dropna`: the optimizer restates a predicate for every combination of its columns' aliases,
+    # and one predicate over 60 columns exhausts the heap.
+    return table.where(" AND ".join(f"{name} IS NOT NULL" for name in feature_names(table)))
 
 
 def is_training() -> Column:

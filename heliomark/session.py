@@ -18,8 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams and model fits run the same plans again and again, and the default keeps only 100 compiled classes.
+    # Streams and model fits run the same plans again and again. By default Spark keeps only 100
+    # compiled classes, and compiles them anew for each stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python stack per column expression is slow for tables as wide as the training table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

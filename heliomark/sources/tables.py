@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliomark.functions.times import utc_of_instant
 from heliomark.schemas import MEASURES, require_columns
 
 
@@ -20,7 +21,7 @@ class FleetTables:
     def _open(self, name: str, *required: str) -> DataFrame:
         table = self.spark.read.parquet(self.path(name))
         require_columns(table, required, name)
-        return table
+        return table.withColumns({column: utc_of_instant(column) for column, kind in table.dtypes if kind == "timestamp"})
 
     @cached_property
     def sites(self) -> DataFrame:

@@ -1,13 +1,18 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from heliomark.session import build_session
+from heliomark.sources.files import Folder
 from tests import fleets
 
 DEFAULT_FLEETS = ["awkward"]
 
+# The tests run many small queries, for which the optimizing compiler costs more than it gains.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -28,9 +33,8 @@ def spark(tmp_path_factory):
         "heliomark tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # The tests run many small queries, for which the optimizing compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -86,6 +90,25 @@ def make_fleet(tmp_path_factory):
     return lambda **tables: fleets.write(tmp_path_factory.mktemp("fleet"), **tables)
 
 
+@pytest.fixture
+def stopping_before(monkeypatch):
+    """Expect a block to fail as if the job were killed just before it commits a file whose path has some text."""
+    create_json = Folder.create_json
+
+    @contextmanager
+    def expect_stop(text):
+        def create_or_stop(folder, name, content):
+            if text in folder.path(name):
+                raise RuntimeError("stopped by the test")
+            create_json(folder, name, content)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_json", create_or_stop)
+            yield
+
+    return expect_stop
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

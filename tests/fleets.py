@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from heliomark.operators.temperatures import LIST_MONTHS
 from heliomark.schemas import CHANNELS, MEASURES, SUN_ANGLES
@@ -45,6 +46,12 @@ def as_table(name, rows):
     return pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
 
 
+def as_frame(spark, name, rows):
+    """`as_table` as a DataFrame, with the zone-less timestamps that the stored tables have."""
+    table = as_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def deliver(folder, name, rows):
     """Add one more file to a table's folder."""
     table_dir = Path(folder) / f"{name}.parquet"
@@ -228,6 +235,8 @@ def awkward():
             for _ in range(rng.choice([0, 1, 1, 1, 2])):
                 temperature = _now_and_then(rng, round(12 + 10 * clearness(day), 1), None, NAN, -2.0, rate=0.1)
                 observations.append((site_id, _now_and_then(rng, day.date(), None), temperature))
+    # A late spike that turns earlier days low, and one reading whose copies are a third of all rows.
+    telemetry.append(reading("2022-10-01 09:30", 6000.0, -1))
     telemetry += [reading("2022-07-01 12:34:56", 812.0, BUSY)] * (len(telemetry) // 2)
 
     return {
