@@ -75,7 +75,7 @@ def score_all(days: DataFrame, models: DataFrame, features: Sequence[str]) -> Da
     a constant feature in slot 0, so even a model without terms reaches every day.
     """
     n_terms = (F.size("terms") + 1).alias("n_terms")
-    intercept_term = F.expr("named_struct('feature', '', 'center', 0D, 'spread', 1D, 'weight', intercept)")
+    intercept_term = F.expr("struct('intercept' AS feature, 0D AS center, 1D AS spread, intercept AS weight)")
     terms = (
         _terms(models, features)
         .where(F.col("slot") > 0)
@@ -96,6 +96,6 @@ def score_all(days: DataFrame, models: DataFrame, features: Sequence[str]) -> Da
 
 def coefficient_table(models: DataFrame, *keys: str) -> DataFrame:
     """One row per term, and one named `intercept`: `feature`, `center`, `spread` and `coefficient`."""
-    intercept = "named_struct('feature', 'intercept', 'center', double(NULL), 'spread', double(NULL), 'weight', intercept)"
+    intercept = "struct('intercept' AS feature, double(NULL) AS center, double(NULL) AS spread, intercept AS weight)"
     rows = models.selectExpr(*keys, f"inline(concat(terms, array({intercept})))")
     return rows.withColumnRenamed("weight", "coefficient")

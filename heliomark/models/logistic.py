@@ -105,7 +105,7 @@ def _hits_and_rows(design: np.ndarray, labels: np.ndarray, _: np.ndarray, coeffi
 def accuracies(examples: DataFrame, models: Sequence[Model]) -> list[Fraction]:
     """Each model's exact, unweighted accuracy on the examples of its groups, from one pass."""
     counts = _sum_over_examples(examples, _hits_and_rows, dict(enumerate(models)))
-    return [Fraction(*map(round, counts[index])) for index in range(len(models))]
+    return [Fraction(*map(int, counts[index])) for index in range(len(models))]
 
 
 def predict(days: DataFrame, group: str, models: Mapping[Hashable, Model], features: Sequence[str]) -> DataFrame:
@@ -136,7 +136,9 @@ class Trainer:
     def scaling(self, groups: Sequence) -> Scaling:
         return self._moments.scaling(self.features, groups)
 
-    def fit_each(self, training_groups: Mapping[Hashable, Sequence], scaling: Scaling | None = None) -> dict[Hashable, Model]:
+    def fit_each(
+        self, training_groups: Mapping[Hashable, Sequence], scaling: Scaling | None = None
+    ) -> dict[Hashable, Model]:
         """For each key, a model on the given groups with the default penalty; none if they lack a class.
 
         Each is scaled by its own training rows unless a `scaling` is given.

@@ -13,14 +13,15 @@ from heliomark.operators.metrics import predicted_class
 from heliomark.operators.scaling import Scaling
 from heliomark.operators.training import RANDOM_SEED, TARGET
 
-HIDDEN_UNITS = 8
+# The size of each hidden layer.
+HIDDEN_UNITS = (8,)
 
 # MLlib's network has no weight penalty; stopping early is what keeps it from fitting noise.
 ITERATIONS = 30
 
 
 def fit(
-    training_days: DataFrame, scaling: Scaling, hidden_units: Sequence[int] = (HIDDEN_UNITS,), iterations: int = ITERATIONS
+    training_days: DataFrame, scaling: Scaling, hidden_units: Sequence[int] = HIDDEN_UNITS, iterations: int = ITERATIONS
 ) -> PipelineModel:
     """Train on complete days of both classes. The result reads the raw feature columns and can be saved."""
     scaled = [f"scaled_{name}" for name in scaling.features]
@@ -48,4 +49,4 @@ def predict(days: DataFrame, model: PipelineModel | None) -> DataFrame:
         scored = days.withColumn("probability", F.lit(None).cast("double"))
     else:
         scored = model.transform(days).withColumn("probability", vector_to_array("class_probabilities")[1])
-    return scored.selectExpr(*days.columns, "probability").withColumn("predicted", predicted_class(F.col("probability")))
+    return scored.select(*days.columns, "probability", predicted_class(F.col("probability")).alias("predicted"))

@@ -19,14 +19,15 @@ RIDGE = 0.05
 def capacity_percent(labels: DataFrame, sites: DataFrame) -> DataFrame:
     """Per labeled day of a site with a known capacity, its midday generation as a percentage of it: `actual`."""
     rated = with_site(labels, sites, "capacity_w").where(F.col("capacity_w").isNotNull())
-    return rated.select(*SITE_DAY, clipped(100 * F.col("mean_mid_day") / F.col("capacity_w"), 0.0, 100.0).alias("actual"))
+    percent = 100 * F.col("mean_mid_day") / F.col("capacity_w")
+    return rated.select(*SITE_DAY, clipped(percent, 0.0, 100.0).alias("actual"))
 
 
 def with_predicted_percent(days: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fit a ridge regression of `actual` to the training rows, in one pass, and add `predicted` to all rows."""
-    vectors = days.withColumn("features", array_to_vector(feature_array(features)))
     if days.where(is_training()).isEmpty():
         return days.withColumn("predicted", F.lit(None).cast("double"))
+    vectors = days.withColumn("features", array_to_vector(feature_array(features)))
     estimator = LinearRegression(labelCol="actual", predictionCol="predicted", regParam=RIDGE, solver="normal")
     predictions = estimator.fit(vectors.where(is_training())).transform(vectors)
     return predictions.withColumn("predicted", clipped(F.col("predicted"), 0.0, 100.0)).drop("features")

@@ -38,13 +38,13 @@ def day_shapes(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def cluster(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
-    """Give each of the `day_shapes` its k-means `cluster`, numbered from dull to bright, and its `distance`
-    from the mean shape of that cluster."""
+    """Give each of the `day_shapes` a k-means `cluster`, from dull to bright, and its `distance` from their mean."""
     shapes = checkpointed(shapes)
     first = shapes.first()
-    vectors = shapes.withColumn("features", array_to_vector("shape"))
     if first is None:
         return shapes.selectExpr(*SITE_DAY, "mean_level", "0 AS cluster", "0D AS distance")
+    vectors = shapes.withColumn("features", array_to_vector("shape"))
+    # With as many seeding steps as clusters, even a very rare kind of day gets a center.
     estimator = KMeans(k=n_clusters, predictionCol="found", initSteps=n_clusters, tol=CENTER_TOLERANCE, maxIter=300)
     assigned = estimator.setSeed(RANDOM_SEED).fit(vectors).transform(vectors)
 

@@ -19,7 +19,7 @@ from heliomark.models.newton import Descent, Penalty
 from heliomark.operators import metrics, training
 from heliomark.operators.training import N_FOLDS, TARGET, TEST, TRAIN
 from heliomark.schemas import SITE_DAY
-from heliomark.session import checkpointed, small_table
+from heliomark.session import checkpointed, small_table, spread
 
 # The elastic-net grid: shares of the L1 penalty, and ten inverse strengths from 0.0001 to 10,000.
 L1_PERCENTS = (10, 50, 90)
@@ -79,7 +79,8 @@ def compare_tables(variants: Mapping[str, DataFrame], test_fraction: float = tra
         for name in variants
     )
     scores = trainer.predict(models).where(~training.is_training()).groupBy("variant").agg(*_scores())
-    return small_table(stacked.sparkSession, sizes, "variant string, n_train long, n_test long").join(scores, "variant", "left")
+    every_variant = small_table(stacked.sparkSession, sizes, "variant string, n_train long, n_test long")
+    return every_variant.join(scores, "variant", "left")
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,7 @@ def search_elastic_net(
     """
     spark, features, folds = table.sparkSession, training.feature_names(table), tuple(range(n_folds))
     folded = training.complete_days(table).withColumn("fold", training.stratified_fold(n_folds))
-    # A pass costs a Hessian per model and row, so even a small table is worth spreading over every core.
-    days = checkpointed(folded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *SITE_DAY))
+    days = checkpointed(spread(folded, *SITE_DAY))
     trainer = Trainer(days, features, "fold")
     if not all(trainer.has_both_classes([fold]) for fold in folds):
         return GridSearch.of(spark)

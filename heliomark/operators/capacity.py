@@ -30,8 +30,8 @@ def level_shifts(
     keep one bad forecast from counting as a change, a t-statistic does the same for a noisy
     spell, and of neighbouring candidates only the sharpest is kept.
 
-    `new_peak_w` is the site's largest reading from `change_date` until its next change: the peak
-    that its label threshold should be reset to.
+    `new_peak_w` is the largest reading of the bright days from `change_date` until the site's next
+    change: the peak that its label threshold should be reset to.
     """
     if hold_days < 2:
         raise ValueError("a level needs at least two days to be told from noise")

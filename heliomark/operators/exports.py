@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliomark.functions.times import ZONED_TIME_PATTERN, parse_utc, parse_wall_clock
+from heliomark.functions.times import parse_utc, parse_wall_clock
 from heliomark.operators.telemetry import is_pv_channel
 from heliomark.schemas import MEASURES
 
@@ -222,13 +222,14 @@ def column_catalog(exports: DataFrame) -> DataFrame:
         .when(text.contains(".") | F.lower(text).contains("e"), "double")
         .otherwise("integer")
     )
+    counted_kinds = ("missing", "integer", "double", "timestamp")
     column = ["file_id", (F.col("index") + 1).alias("column_no"), F.get("header", "index").alias("column_name")]
     columns = (
         cells.withColumn("kind", kind)
         .groupBy(*column)
         .agg(
             F.count_if(~F.col("kind").isin("header", "missing")).alias("n_values"),
-            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("missing", "integer", "double", "timestamp")),
+            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in counted_kinds),
         )
     )
     n_values = F.col("n_values")

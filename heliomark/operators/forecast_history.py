@@ -76,8 +76,8 @@ def gaps_with_fallback(labels: DataFrame, forecasts: DataFrame) -> DataFrame:
     gaps = labels.select(*SITE_DAY, "pv_labeled").join(served, SITE_DAY, "left_anti")
 
     # One issue per site and day is enough to carry the latest one forward over any distance.
-    first_date_after = F.date_add(F.to_date(F.col("issue_time") - opens_after_midnight), 1)
-    last_issues = forecasts.groupBy("site_id", first_date_after.alias("date")).agg(F.max("issue_time").alias("issue_time"))
+    first_date_after = F.date_add(F.to_date(F.col("issue_time") - opens_after_midnight), 1).alias("date")
+    last_issues = forecasts.groupBy("site_id", first_date_after).agg(F.max("issue_time").alias("issue_time"))
     fallbacks = checkpointed(
         gaps.unionByName(last_issues, allowMissingColumns=True)
         .withColumn("issue_time", F.max("issue_time").over(Window.partitionBy("site_id").orderBy("date")))

@@ -45,7 +45,8 @@ def by_recent_peak(telemetry: DataFrame, window_days: int = 30, rule: LabelRule
     recent = Window.partitionBy("site_id").orderBy(F.unix_date("date")).rangeBetween(1 - window_days, 0)
     return (
         labels.counted_days(telemetry, rule)
-        .select(*SITE_DAY, labels.mean_mid_day().alias("mean_mid_day"), F.max("peak_w").over(recent).alias("recent_peak"))
+        .withColumn("recent_peak", F.max("peak_w").over(recent))
+        .select(*SITE_DAY, labels.mean_mid_day().alias("mean_mid_day"), "recent_peak")
         .where(F.col("mean_mid_day").isNotNull())
         .withColumn("pv_labeled", rule.label(F.col("mean_mid_day"), F.col("recent_peak")))
     )
@@ -72,7 +73,7 @@ def rule_sweep(
         .withColumn("site_peak", F.max("peak_w").over(Window.partitionBy("site_id")))
     )
     variants = [
-        F.struct(F.lit(hour).alias("last_hour"), F.lit(percent).alias("peak_percent"), F.col(f"mean_to_{hour}").alias("mean"))
+        F.expr(f"struct({hour:d} AS last_hour, {percent:d} AS peak_percent, mean_to_{hour} AS mean)")
         for hour in last_hours
         for percent in peak_percents
     ]

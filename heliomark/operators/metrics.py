@@ -4,7 +4,7 @@ A table of predictions has `actual` and `predicted` as 0 or 1, and the `probabil
 function scores each `group` of it separately, and first reduces the group to counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,32 +52,41 @@ def with_actuals(scores: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def report(predictions: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support of each class seen, their plain and weighted means, and accuracy.
+def _entry(name: str, precision: Column, recall: Column, f1: Column, support: Column) -> Column:
+    parts = {"entry": F.lit(name), "precision": precision, "recall": recall, "f1": f1, "support": support}
+    return F.struct(*(value.alias(column) for column, value in parts.items()))
 
-    The `accuracy` entry has its value in `f1`. Any 0/0 counts as 0.
-    """
 
-    def class_scores(label: int) -> Column:
-        is_actual, is_predicted = F.col("actual") == label, F.col("predicted") == label
-        hits, support, calls = F.count_if(is_actual & is_predicted), F.count_if(is_actual), F.count_if(is_predicted)
-        scores = share(hits, calls), share(hits, support), share(2 * hits, support + calls)
-        return F.when(support + calls > 0, entry(str(label), *scores, support))
+def _class_entry(label: int) -> Column:
+    """Aggregate: the scores of one class; null if it is neither seen nor predicted."""
+    is_actual, is_predicted = F.col("actual") == label, F.col("predicted") == label
+    hits, support, calls = F.count_if(is_actual & is_predicted), F.count_if(is_actual), F.count_if(is_predicted)
+    scores = share(hits, calls), share(hits, support), share(2 * hits, support + calls)
+    return F.when(support + calls > 0, _entry(str(label), *scores, support))
+
+
+def _mean_entry(name: str, weight_of: Callable[[Column], Column]) -> Column:
+    """The weighted means of the scores in the array `classes`."""
+
+    def total(value_of: Callable[[Column], Column]) -> Column:
+        return F.aggregate("classes", F.lit(0.0), lambda so_far, entry: so_far + value_of(entry))
 
-    def entry(name: str, precision: Column, recall: Column, f1: Column, support: Column) -> Column:
-        parts = {"entry": F.lit(name), "precision": precision, "recall": recall, "f1": f1, "support": support}
-        return F.struct(*(value.alias(column) for column, value in parts.items()))
+    def mean(score: str) -> Column:
+        return total(lambda entry: entry[score] * weight_of(entry)) / total(weight_of)
 
-    def mean_entry(name: str, weight: str) -> Column:
-        total = "aggregate(classes, 0D, (so_far, class) -> so_far + {})".format
-        means = (F.expr(f"{total(f'class.{score} * {weight}')} / {total(weight)}") for score in ("precision", "recall", "f1"))
-        return entry(name, *means, F.col("n_days"))
+    return _entry(name, mean("precision"), mean("recall"), mean("f1"), F.col("n_days"))
 
+
+def report(predictions: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Precision, recall, F1 and support of each class seen, their plain and weighted means, and accuracy.
+
+    The `accuracy` entry has its value in `f1`. Any 0/0 counts as 0.
+    """
     totals = (
         predictions.where(F.col("predicted").isNotNull())
         .groupBy(*group)
         .agg(
-            F.array_compact(F.array(class_scores(0), class_scores(1))).alias("classes"),
+            F.array_compact(F.array(_class_entry(0), _class_entry(1))).alias("classes"),
             F.count("*").alias("n_days"),
             accuracy().alias("accuracy"),
         )
@@ -85,9 +94,9 @@ def report(predictions: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     )
     blank = F.lit(None).cast("double")
     summaries = F.array(
-        entry("accuracy", blank, blank, F.col("accuracy"), F.col("n_days")),
-        mean_entry("macro avg", "1"),
-        mean_entry("weighted avg", "class.support"),
+        _entry("accuracy", blank, blank, F.col("accuracy"), F.col("n_days")),
+        _mean_entry("macro avg", lambda entry: F.lit(1)),
+        _mean_entry("weighted avg", lambda entry: entry["support"]),
     )
     return totals.select(*group, F.inline(F.concat("classes", summaries)))
 

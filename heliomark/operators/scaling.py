@@ -4,11 +4,13 @@ MLlib's scaler divides by the sample deviation and rejects nulls. This one uses
 deviation and lets nulls pass.
 """
 
-from collections.abc import Hashable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from heliomark.functions.numeric import without_noise
@@ -62,33 +64,28 @@ class GroupMoments:
     """
 
     def __init__(self, table: DataFrame, features: Sequence[str], group: Column):
-        self._moments: dict[Hashable, dict[str, tuple[float, ...]]] = {}
-        for row in feature_moments(table, features, group).where(F.col("n_values") > 0).collect():
-            self._moments.setdefault(row.group, {})[row.feature] = row.n_values, row.mean, row.variance, row.low, row.high
+        rows = feature_moments(table, features, group).where(F.col("n_values") > 0).collect()
+        self._moments = {(row.group, row.feature): row for row in rows}
+        self.groups = sorted({row.group for row in rows})
 
-    @property
-    def groups(self) -> list:
-        """The groups that have values, in ascending order."""
-        return sorted(self._moments)
-
-    def _parts(self, feature: str, groups: Sequence) -> np.ndarray:
-        found = [self._moments[group][feature] for group in groups if feature in self._moments.get(group, ())]
-        return np.array(found, dtype=float).reshape(-1, 5).T
+    def _parts(self, feature: str, groups: Sequence) -> list[Row]:
+        return [self._moments[group, feature] for group in groups if (group, feature) in self._moments]
 
     def count(self, feature: str, groups: Sequence) -> int:
-        return int(self._parts(feature, groups)[0].sum())
+        return sum(part.n_values for part in self._parts(feature, groups))
 
     def varies(self, feature: str, groups: Sequence) -> bool:
         """Whether the feature takes more than one value in these groups."""
-        *_, low, high = self._parts(feature, groups)
-        return len(low) > 0 and bool(low.min() < high.max())
+        return len({value for part in self._parts(feature, groups) for value in (part.low, part.high)}) > 1
 
     def _center_and_spread(self, feature: str, groups: Sequence) -> tuple[float, float]:
-        n, mean, variance, low, _ = self._parts(feature, groups)
+        parts = self._parts(feature, groups)
         if not self.varies(feature, groups):
-            return (low[0] if len(low) else 0.0), 1.0
-        center = np.average(mean, weights=n)
-        return center, np.sqrt(np.average(variance + (mean - center) ** 2, weights=n)) or 1.0
+            return (parts[0].low if parts else 0.0), 1.0
+        sizes = [part.n_values for part in parts]
+        center = fmean([part.mean for part in parts], sizes)
+        variance = fmean([part.variance + (part.mean - center) ** 2 for part in parts], sizes)
+        return center, math.sqrt(variance) or 1.0
 
     def scaling(self, features: Sequence[str], groups: Sequence) -> Scaling:
         center, spread = np.array([self._center_and_spread(feature, groups) for feature in features]).T

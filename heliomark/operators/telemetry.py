@@ -32,7 +32,7 @@ def pv_channels(columns: Iterable[str]) -> list[str]:
     """The names of the counted solar channels. Case matters, and having none is an error."""
     found = [name for name in columns if PV_MARKER in name and NOT_COUNTED_MARKER not in name]
     if not found:
-        raise SchemaError(f"telemetry has no PV channel: no column name has '{PV_MARKER}' without '{NOT_COUNTED_MARKER}'")
+        raise SchemaError(f"telemetry has no PV channel: no name has '{PV_MARKER}' without '{NOT_COUNTED_MARKER}'")
     return found
 
 
@@ -69,7 +69,8 @@ def zero_filled(readings: DataFrame) -> DataFrame:
 def with_daylight(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Add `day_flag`: 1 if the sun was up at the site, 0 if not, and null if its place is unknown."""
     flag = daylight_flag(F.col("utc_time"), F.col("latitude"), F.col("longitude"))
-    return with_site(readings, sites, "latitude", "longitude").withColumn("day_flag", flag).drop("latitude", "longitude")
+    located = with_site(readings, sites, "latitude", "longitude")
+    return located.withColumn("day_flag", flag).drop("latitude", "longitude")
 
 
 def clean(telemetry: DataFrame, sites: DataFrame) -> DataFrame:

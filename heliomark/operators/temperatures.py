@@ -19,7 +19,6 @@ LIST_MONTHS = {
     "february": date(2023, 2, 1),
 }
 WINTER_MONTHS = ("june", "july", "august")
-SUMMER_MONTHS = ("december", "january", "february")
 
 OBSERVED, LISTED = "observed", "list"
 

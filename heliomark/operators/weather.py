@@ -5,7 +5,7 @@ that also count for the day's `_mid` statistics. `day_totals` reduces samples to
 and extremes. Those can be added up again, which lets streams revise a day without its rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.functions.calendar import HourWindow, season_features
@@ -23,9 +23,13 @@ AGGREGATES = tuple(f"{measure}_{statistic}" for statistic in STATISTICS for meas
 SEASON = ("sin_doy", "cos_doy")
 WEATHER_FEATURES = (*AGGREGATES, *SEASON)
 
-# For each kind of total, the aggregate that adds up several of them.
-_ADD_UP = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
-_TOTALS = [(measure, kind, span) for measure in MEASURES for kind in _ADD_UP for span in ("", "_mid")]
+# The totals by column name, each with its aggregate function and the value that it aggregates.
+_TOTALS = {
+    f"{measure}_{function}{suffix}": (function, value)
+    for measure in MEASURES
+    for function in ("sum", "count", "max", "min")
+    for suffix, value in [("", measure), ("_mid", f"IF(is_mid, {measure}, NULL)")]
+}
 
 
 def day_samples(forecasts: DataFrame, clock: str, mid_hours: HourWindow = UTC_MID_HOURS) -> DataFrame:
@@ -48,20 +52,18 @@ def day_ahead_samples(forecasts: DataFrame, sites: DataFrame, mid_hours: HourWin
 
 def day_totals(samples: DataFrame) -> DataFrame:
     """Per site and day, each measure's sum, count, maximum and minimum, over all hours and the mid hours."""
-    values = {"": "{}", "_mid": "IF(is_mid, {}, NULL)"}
     return samples.groupBy(*SITE_DAY).agg(
         F.count("*").alias("n_samples"),
         F.sum("hour").alias("hour_sum"),
-        *(F.expr(f"{kind}({values[span].format(measure)}) AS {measure}_{kind}{span}") for measure, kind, span in _TOTALS),
+        *(F.expr(f"{function}({value}) AS {name}") for name, (function, value) in _TOTALS.items()),
     )
 
 
 def add_up(totals: DataFrame) -> DataFrame:
     """Combine several rows of `day_totals` for the same site and day."""
+    extremes = {name: function for name, (function, _) in _TOTALS.items() if function in ("max", "min")}
     return totals.groupBy(*SITE_DAY).agg(
-        F.sum("n_samples").alias("n_samples"),
-        F.sum("hour_sum").alias("hour_sum"),
-        *(F.expr(f"{_ADD_UP[kind]}({measure}_{kind}{span}) AS {measure}_{kind}{span}") for measure, kind, span in _TOTALS),
+        *(F.expr(f"{extremes.get(name, 'sum')}({name}) AS {name}") for name in ("n_samples", "hour_sum", *_TOTALS))
     )
 
 

@@ -14,7 +14,6 @@ quantity behind the label among their features; see `datasets`.
 import logging
 from collections.abc import Sequence
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from heliomark.models import linear
 from heliomark.models.linear import MODEL_COLUMNS
 from heliomark.models.logistic import Trainer
-from heliomark.operators import forecasts, labels, metrics, temperatures, training, weather
+from heliomark.operators import forecasts, labels, metrics, training, weather
 from heliomark.operators.labels import DEFAULT_RULE, LabelRule
 from heliomark.operators.sites import of_sites
 from heliomark.operators.training import TARGET, TEST, TRAIN
@@ -123,24 +122,13 @@ def classify_days_by_temperature(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    labeler: Literal["position", "date", "peak"] = "position",
+    labeler: datasets.Labeler = "position",
 ) -> DataFrame:
     """Classify days that are labeled by temperature: hand-typed and matched by `position`, or observed by `date`.
 
     The labeler `peak` labels by generation instead, for comparison.
     """
-    tables = FleetTables(spark, data_dir)
-    days = labels.counted_days(tables.telemetry)
-    match labeler:
-        case "position":
-            day_labels = labels.by_temperature(days, temperatures.chained_months(tables.temperature_lists))
-        case "date":
-            day_labels = labels.by_temperature(days, temperatures.observed_days(tables.observations))
-        case "peak":
-            day_labels = labels.with_peak_labels(days).select(*labels.LABEL_COLUMNS)
-        case _:
-            raise ValueError(f"unknown labeler: {labeler}")
-    table = training.join_labels(datasets.same_day_weather(tables), day_labels)
+    table = datasets.same_day_training(FleetTables(spark, data_dir), labeler)
     return _on_random_days(checkpointed(table), OutputFolder(spark, output_dir, "classify"))
 
 
@@ -150,12 +138,13 @@ def classify_days_weather_only(
     output_dir: str | None = None,
     *,
     test_fraction: float = training.LATER_TEST_FRACTION,
+    labeler: datasets.Labeler = "peak",
 ) -> DataFrame:
     """Predict high and low days from the previous day's forecast alone, and test on each site's latest days.
 
     The test days have no part in the scaling or the fit.
     """
-    table = checkpointed(datasets.day_ahead_training(FleetTables(spark, data_dir)))
+    table = checkpointed(datasets.day_ahead_training(FleetTables(spark, data_dir), labeler))
     output = OutputFolder(spark, output_dir, "classify")
     return train_and_report(table, training.split_by_date(test_fraction), output, scale_on=[TRAIN])
 

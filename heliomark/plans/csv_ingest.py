@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heliomark.operators import exports
 from heliomark.operators.exports import FILE_KEY, Layout
-from heliomark.session import cached, new_run_folder
+from heliomark.session import cached, new_run_folder, spread
 from heliomark.sources.csv_files import read_exports, store_exports
 from heliomark.sources.object_store import ObjectStore, bucket_and_key, configured_store
 from heliomark.sources.outputs import LoadLog, OutputFolder
@@ -106,4 +106,4 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def csv_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema of every telemetry export, and show which of its columns count as solar channels."""
-    return exports.column_catalog(FleetTables(spark, data_dir).telemetry_files)
+    return exports.column_catalog(spread(FleetTables(spark, data_dir).telemetry_files, "file_id"))

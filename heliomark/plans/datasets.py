@@ -9,14 +9,34 @@ There are two ways to pair weather with labels.
   label. This is the one to judge forecasts by.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from heliomark.operators import exports, forecasts, labels, training, weather
+from heliomark.operators import exports, forecasts, labels, temperatures, training, weather
+from heliomark.schemas import SITE_DAY
 from heliomark.session import cached, checkpointed
 from heliomark.sources.csv_files import read_exports, store_exports
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 
+# Days are labeled by generation against the `peak`, by hand-typed temperatures that are matched to
+# them by `position`, or by the temperatures observed on each `date`.
+Labeler = Literal["peak", "position", "date"]
+
+
+def day_labels(tables: FleetTables, labeler: Labeler = "peak") -> DataFrame:
+    """Each site-day's label, with the columns that it was made from."""
+    if labeler == "peak":
+        return labels.by_peak_fraction(tables.telemetry)
+    if labeler == "position":
+        day_temperatures = temperatures.chained_months(tables.temperature_lists)
+    elif labeler == "date":
+        day_temperatures = temperatures.observed_days(tables.observations)
+    else:
+        raise ValueError(f"unknown labeler: {labeler}")
+    return labels.by_temperature(labels.counted_days(tables.telemetry), day_temperatures)
+
 
 def same_day_weather(tables: FleetTables) -> DataFrame:
     """The 65 features of each day's 16-hour forecast."""
@@ -28,15 +48,14 @@ def day_ahead_weather(tables: FleetTables) -> DataFrame:
     return weather.day_ahead(tables.forecasts, tables.sites)
 
 
-def same_day_training(tables: FleetTables) -> DataFrame:
-    """62 same-day weather features, `mean_mid_day` and the target."""
-    return training.join_labels(same_day_weather(tables), labels.by_peak_fraction(tables.telemetry))
+def same_day_training(tables: FleetTables, labeler: Labeler = "peak") -> DataFrame:
+    """62 same-day weather features, what the label was made from, and the target."""
+    return training.join_labels(same_day_weather(tables), day_labels(tables, labeler))
 
 
-def day_ahead_training(tables: FleetTables) -> DataFrame:
+def day_ahead_training(tables: FleetTables, labeler: Labeler = "peak") -> DataFrame:
     """62 day-ahead weather features and the target."""
-    day_labels = labels.by_peak_fraction(tables.telemetry).drop("mean_mid_day")
-    return training.join_labels(day_ahead_weather(tables), day_labels)
+    return training.join_labels(day_ahead_weather(tables), day_labels(tables, labeler).select(*SITE_DAY, "pv_labeled"))
 
 
 def unpack_exports(tables: FleetTables, output: OutputFolder) -> tuple[str, str]:
@@ -56,9 +75,9 @@ def csv_training(spark: SparkSession, telemetry_dir: str, forecast_dir: str, out
         cached(exports.parse(read_exports(spark, telemetry_dir), exports.GENERATION)) as telemetry_lines,
         cached(exports.parse(read_exports(spark, forecast_dir), exports.FORECAST)) as forecast_lines,
     ):
-        day_labels = labels.label_readings(exports.generation_readings(telemetry_lines))
+        labeled = labels.label_readings(exports.generation_readings(telemetry_lines))
         day_weather = weather.by_valid_day(exports.forecast_rows(forecast_lines))
-        table = checkpointed(training.join_labels(day_weather, day_labels))
+        table = checkpointed(training.join_labels(day_weather, labeled))
         output.write("telemetry_quarantine", exports.rejects(telemetry_lines).hint("rebalance"))
         output.write("forecast_quarantine", exports.rejects(forecast_lines).hint("rebalance"))
     return table

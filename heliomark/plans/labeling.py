@@ -1,5 +1,6 @@
 """Labeling site-days high or low, and reports on the labels."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from heliomark.functions.calendar import HourWindow
 from heliomark.operators import label_reports, label_variants, labels, temperatures
 from heliomark.operators.labels import DEFAULT_RULE, LabelRule
+from heliomark.plans import datasets
 from heliomark.session import checkpointed
 from heliomark.sources.tables import FleetTables
 
@@ -27,17 +29,25 @@ def label_by_peak_fraction(
     return labels.by_peak_fraction(FleetTables(spark, data_dir).telemetry, rule)
 
 
-def label_by_temperature_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each site's first 92 days by its hand-typed winter temperatures: the k-th day gets the k-th value."""
+def label_by_temperature_position(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: Sequence[str] = temperatures.WINTER_MONTHS,
+    first_day: date = DEFAULT_RULE.first_day,
+) -> DataFrame:
+    """Label each site's first 92 days by its hand-typed winter temperatures: the k-th day gets the k-th value.
+
+    For the summer, give its `months` and the `first_day` of the first of them.
+    """
     tables = FleetTables(spark, data_dir)
-    typed = temperatures.chained_months(tables.temperature_lists)
-    return labels.by_temperature(labels.counted_days(tables.telemetry), typed)
+    days = labels.counted_days(tables.telemetry, LabelRule(first_day))
+    return labels.by_temperature(days, temperatures.chained_months(tables.temperature_lists, months))
 
 
 def label_by_temperature_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each site's first 92 days by the temperature that was observed on each date."""
-    tables = FleetTables(spark, data_dir)
-    return labels.by_temperature(labels.counted_days(tables.telemetry), temperatures.observed_days(tables.observations))
+    return datasets.day_labels(FleetTables(spark, data_dir), "date")
 
 
 def label_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,12 +54,20 @@ def telemetry_upsert(
     return current.read()
 
 
-def refresh_labels(store: LabelStore, deliveries: DataFrame, load: Load) -> DataFrame:
-    """Apply new telemetry to stored labels, once per `load`, and return them with what the last refresh changed."""
+def _refreshed(store: LabelStore, deliveries: DataFrame, load: Load) -> DataFrame:
     store.absorb(telemetry.complete_readings(deliveries), load)
     return label_reports.changes(store.labels.read().select(*LABEL_COLUMNS), store.labels.read_previous())
 
 
+def refresh_labels(spark: SparkSession, delivery_dir: str, output_dir: str, load_name: str) -> DataFrame:
+    """Bring the labels in `output_dir` up to date with the new telemetry in `delivery_dir`.
+
+    A `load_name` is applied only once. Returns all labels, with what the last refresh changed.
+    """
+    store = LabelStore(OutputFolder(spark, output_dir, "label-refresh"))
+    return _refreshed(store, FleetTables(spark, delivery_dir).telemetry, Load(load_name))
+
+
 def incremental_label_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: datetime = INITIAL_LOAD_END
 ) -> DataFrame:
@@ -68,11 +76,11 @@ def incremental_label_refresh(
     Late readings can change their own day, and a new peak can flip any day of its site.
     """
     output = OutputFolder(spark, output_dir, "label-refresh")
-    output.pin_settings("loads", cut=cut)
+    output.pin_settings("loads", data_dir=data_dir, cut=cut)
     store = LabelStore(output)
     initial, later = _two_loads(FleetTables(spark, data_dir).telemetry, cut)
-    store.absorb(telemetry.complete_readings(initial), Load("deliveries", 0))
-    return refresh_labels(store, later, Load("deliveries", 1))
+    store.absorb(telemetry.complete_readings(initial), Load("initial"))
+    return _refreshed(store, later, Load("later"))
 
 
 def forecast_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 -- uses: readings, site_holidays
 SELECT r.site_id,
-    CASE WHEN h.site_id IS NOT NULL THEN 'holiday' WHEN isodow(dates) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type,
+    if(h.site_id IS NOT NULL, 'holiday', if(isodow(dates) >= 6, 'weekend', 'weekday')) AS day_type,
     hour(dates)::INT AS local_hour,
     count(*) AS n_readings,
     avg(pv_all) AS mean_pv,

@@ -57,6 +57,11 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, for work that costs far more than the size of the rows suggests."""
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep `table` on the executors for the length of a `with` block. Lost blocks are recomputed."""

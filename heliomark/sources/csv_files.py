@@ -30,7 +30,8 @@ def store_exports(exports: DataFrame, folder: str) -> str:
 
 def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, folders are listed by one task per core. By default Spark starts one per site folder."""
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    n_cores = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_cores)
 
 
 def _identified(files: DataFrame) -> DataFrame:

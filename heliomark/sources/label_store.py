@@ -37,6 +37,8 @@ class LabelStore:
         """
         if self._peaks.has(load):
             return
+        if unfinished := [other for other in self._days.loads if other != load and not self._peaks.has(other)]:
+            raise RuntimeError(f"{unfinished[0]} was stopped part-way; repeat it before {load}")
         with cached(labels.day_totals(labels.counted_readings(readings, self.rule), self.rule.midday)) as new_days:
             new_peaks = _site_peaks(new_days.withColumnRenamed("peak_w", "site_peak"))
             self._days.merge(new_days, labels.add_up, load)

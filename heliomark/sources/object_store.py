@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliomark.session import ship_with_tasks
+from heliomark.session import ship_with_tasks, spread
 from heliomark.sources.files import Folder
 
 ship_with_tasks(__name__)
@@ -69,7 +69,7 @@ def _get(store: fs.FileSystem, path: str) -> str | None:
 
 
 class ObjectStore:
-    """The objects under a base path or URI that all executors can reach."""
+    """The objects under a base path or URI that PyArrow can reach from every executor."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.base_uri = Folder(spark, base).make()
@@ -100,7 +100,5 @@ class ObjectStore:
                     texts = [_get(store, _path_of(root, object_name)) for object_name in rows[into].to_pylist()]
                     yield rows.set_column(rows.schema.get_field_index(into), into, pa.array(texts, pa.string()))
 
-        # Names are tiny next to their objects, so their own size says nothing about how many tasks the reads need.
-        n_tasks = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        named = objects.withColumn(into, name).repartition(n_tasks, into)
+        named = spread(objects.withColumn(into, name), into)
         return named.mapInArrow(get_all, named.schema.toNullable())

@@ -21,7 +21,8 @@ class FleetTables:
     def _open(self, name: str, *required: str) -> DataFrame:
         table = self.spark.read.parquet(self.path(name))
         require_columns(table, required, name)
-        return table.withColumns({column: utc_of_instant(column) for column, kind in table.dtypes if kind == "timestamp"})
+        instants = [column for column, kind in table.dtypes if kind == "timestamp"]
+        return table.withColumns({column: utc_of_instant(column) for column in instants})
 
     @cached_property
     def sites(self) -> DataFrame:

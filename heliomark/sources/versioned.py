@@ -80,6 +80,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._current.number > 0
 
+    @property
+    def loads(self) -> list[Load]:
+        """The latest load from each source."""
+        return [Load(*entry) for entry in self._current.loads.items()]
+
     def has(self, load: Load | None) -> bool:
         """Whether the table already holds the effect of `load`."""
         return load is not None and self._current.loads.get(load.source, -1) >= load.number

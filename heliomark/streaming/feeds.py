@@ -65,7 +65,7 @@ def replay(
     output: OutputFolder,
     catch_up: Callable[[FleetTables], DataFrame],
 ) -> DataFrame:
-    """Deliver archived tables, given by name, in the order of `received_at`, for jobs whose result depends on that order.
+    """Deliver archived tables, by name, in the order of `received_at`, for jobs that depend on that order.
 
     The tables are cut into deliveries in one pass. Each delivery is then moved into a feed folder
     and `catch_up` is run on the feeds; its last result is returned. A stopped replay goes on with

@@ -53,10 +53,12 @@ def as_frame(spark, name, rows):
 
 
 def deliver(folder, name, rows):
-    """Add one more file to a table's folder."""
+    """Add one more file to a table's folder. A running stream sees it whole or not at all."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    file, draft = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet", table_dir / ".draft"
+    pq.write_table(as_table(name, rows), draft)
+    draft.rename(file)
 
 
 def write(folder, **tables):
@@ -126,6 +128,7 @@ def _sun(moment, zone):
 
 
 def _day_of_readings(rng, site_id, zone, day, clearness):
+    backlog_times = [day + 2 * DAY, day + 20 * DAY]
     for hour in range(24):
         offsets = [0, 299.999999, 300, rng.uniform(0, 3600)] if site_id == BUSY and hour % 5 == 0 else [0]
         for seconds in offsets if rng.random() > 0.03 else []:
@@ -141,7 +144,7 @@ def _day_of_readings(rng, site_id, zone, day, clearness):
                 "shed_pv": _now_and_then(rng, 0.0, 9e4 if site_id == 4 else NAN, rate=0.01),
                 "pv_3_nc": rng.choice([None, NAN, 7.0]),
                 "load_1": _now_and_then(rng, rng.uniform(1e-5, 900), None, NAN),
-                "received_at": _now_and_then(rng, taken + MINUTE, taken + HOUR, day + 2 * DAY, day + 20 * DAY, rate=0.1),
+                "received_at": _now_and_then(rng, taken + MINUTE, taken + HOUR, *backlog_times, rate=0.1),
             }
             yield from [row] * _now_and_then(rng, 1, 2, 3)
             if rng.random() < 0.04:
@@ -150,17 +153,28 @@ def _day_of_readings(rng, site_id, zone, day, clearness):
 
 def _day_of_forecasts(rng, site_id, zone, day, clearness):
     daily = day + timedelta(hours=6, minutes=45)
-    others = [daily - MICROSECOND, daily + 5 * MINUTE - MICROSECOND, daily + 5 * MINUTE, daily - 3 * HOUR, day - 2 * MINUTE]
+    too_late = daily + 5 * MINUTE
+    others = [daily - MICROSECOND, too_late - MICROSECOND, too_late, daily - 3 * HOUR, day - 2 * MINUTE]
     for issued in [*_now_and_then(rng, [daily], [], rate=0.15), rng.choice(others)]:
         leads = [*range(10, 1446, 90), *rng.sample([None, -5, 0, 9, 12, 965, 966, 1445, 1446, 1630, 2400], 5)]
         for lead in _now_and_then(rng, leads, leads[:2], rate=0.06):
             local, height = _sun(issued + (lead or 0) * MINUTE, zone)
             clear = clearness(local) * rng.uniform(0.6, 1.4)
             ghi, dni = round(900 * height * clear, 1), round(700 * height * clear**2, 1)
-            values = [8 + 9 * clear + 5 * height, 100 - 75 * clear, ghi * rng.uniform(0.2, 0.4), dni, dni * 0.7]
-            values += [dni * rng.uniform(0.98, 1.5), ghi * rng.uniform(0.5, 0.7), ghi, ghi * rng.uniform(0.6, 1), ghi + 9]
+            values = {
+                "air_temp": 8 + 9 * clear + 5 * height,
+                "cloud_opacity": 100 - 75 * clear,
+                "dhi": ghi * rng.uniform(0.2, 0.4),
+                "dni": dni,
+                "dni10": dni * 0.7,
+                "dni90": dni * rng.uniform(0.98, 1.5),
+                "ebh": ghi * rng.uniform(0.5, 0.7),
+                "ghi": ghi,
+                "ghi10": ghi * rng.uniform(0.6, 1),
+                "ghi90": ghi + 9,
+            }
             row = forecast(issued.isoformat(), lead, site_id=site_id, periodtype="PT90M")
-            row |= {name: _now_and_then(rng, v, None, NAN, -1.0, rate=0.01) for name, v in zip(MEASURES, values, strict=True)}
+            row |= {name: _now_and_then(rng, value, None, NAN, -1.0, rate=0.01) for name, value in values.items()}
             row["received_at"] += _now_and_then(rng, MINUTE, 5 * HOUR + 15 * MINUTE, 3 * DAY, rate=0.1)
             yield from [row] * _now_and_then(rng, 1, 2)
             if rng.random() < 0.03:
@@ -188,7 +202,7 @@ def _telemetry_exports():
     ]
     texts = [
         "\n".join([",dates,pv.east,pv café,time", *lines("{n},{local},{watts},2,{utc}"), *damaged]),
-        "\N{BYTE ORDER MARK}\r\n" + "\r\n".join(["time,PV_limit,a_nc_pv,pv2_NC,dates", *lines("{utc},5,,{watts},{local}"), ""]),
+        "\r\n".join(["\ufeff", "time,PV_limit,a_nc_pv,pv2_NC,dates", *lines("{utc},5,,{watts},{local}"), ""]),
         "\n".join(["dates,load,time", *lines("{local},{watts},{utc}", days=1)]),
         "\n".join(["dates,pv_1,pv_1,time", *lines("{local},1,2,{utc}", days=1)]),
         "\n".join(["Dates,pv_1,time", *lines("{local},1,{utc}", days=1)]),
@@ -279,7 +293,7 @@ def awkward():
             ("VIC", None),
         ],
         "saved_models": [
-            (1, "sun", 0.2, [("ghi_mean_mid", 450.0, 200.0, 1.1), ("ghi_mean_mid", 0.0, 0.0, 1e-4), ("cos_doy", 0, 1, 1)]),
+            (1, "sun", 0.2, [("ghi_mean_mid", 450, 200, 1.1), ("ghi_mean_mid", 0, 0, 1e-4), ("cos_doy", 0, 1, 1)]),
             (2, "no terms", 0.0, []),
             (3, "unknown feature", 0.1, [("ghi_max", 1.0, 1.0, 0.0), ("GHI_MAX", 1.0, 1.0, 1.0)]),
             (4, "null term", 0.1, [None]),

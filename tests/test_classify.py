@@ -3,7 +3,6 @@
 from datetime import date
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from heliomark.operators import training
@@ -31,7 +30,8 @@ def check_run(spark, output_dir, predictions, table, training_percent, scaled_on
     summary = spark.read.parquet(f"{output_dir}/summary").first()
     assert tuple(summary) == (len(all_days), len(all_days) - len(days), train.sum(), (~train).sum())
     accuracy = spark.read.parquet(f"{output_dir}/report").where("entry = 'accuracy'").first()
-    assert (accuracy.f1, accuracy.support) == pytest.approx((np.mean((days.predicted == days.actual)[~train]), (~train).sum()))
+    hits = (days.predicted == days.actual)[~train]
+    assert (accuracy.f1, accuracy.support) == pytest.approx((hits.mean(), len(hits)))
     return days
 
 
@@ -86,6 +86,7 @@ def test_weather_only_tests_on_later_days_and_its_saved_model_scores_alike(spark
 def test_training_days_of_one_class_give_null_predictions(spark, awkward_dir, output_dir):
     predictions = classify.classify_days_from_stores(
         spark, awkward_dir, output_dir, site_ids=[DEAD], first_day=date(2022, 7, 27), end_day=date(2022, 8, 1)
-    ).collect()
-    assert {(row.site_id, row.date.month, row.probability, row.predicted) for row in predictions} == {(DEAD, 7, None, None)}
+    )
+    found = {(row.site_id, row.date.month, row.probability, row.predicted) for row in predictions.collect()}
+    assert found == {(DEAD, 7, None, None)}
     assert spark.read.parquet(f"{output_dir}/report").isEmpty()

@@ -76,6 +76,7 @@ def test_a_stopped_backfill_resumes_and_both_exports_feed_the_classifier(spark,
         acquisition.forecast_backfill(spark, awkward_dir, backfill_dir, horizon_hours=24)
 
     acquisition.export_site_telemetry(spark, awkward_dir, export_dir)
-    predictions = classify.classify_csv_folders(spark, export_dir / "readings", backfill_dir / "forecasts", tmp_path / "out")
+    exported = export_dir / "readings", backfill_dir / "forecasts"
+    predictions = classify.classify_csv_folders(spark, *exported, tmp_path / "out")
     assert predictions.where("probability IS NOT NULL").count() > 100
     assert spark.read.parquet(str(tmp_path / "out" / "telemetry_quarantine")).isEmpty()

@@ -36,10 +36,18 @@ def test_a_time_that_the_session_zone_skips_is_left_alone(evaluate):
         times.format_microseconds(skipped),
         times.parse_own_utc(times.format_utc(skipped)),
         times.whole_seconds(moment("2022-10-02 01:33:11") - skipped),
-    ) == [at("2022-10-02 02:30"), "2022-10-02T02:33:10Z", "2022-10-02 02:33:10.500000", at("2022-10-02 02:33:10.5"), -3599]
+    ) == [
+        at("2022-10-02 02:30"),
+        "2022-10-02T02:33:10Z",
+        "2022-10-02 02:33:10.500000",
+        at("2022-10-02 02:33:10.5"),
+        -3599,
+    ]
 
 
-@pytest.mark.parametrize("text", ["2022-06-01 12:05:00+10:00", "2022-06-01 00:00:00-03:30", "2024-02-29 23:59:59+05:45"])
+@pytest.mark.parametrize(
+    "text", ["2022-06-01 12:05:00+10:00", "2022-06-01 00:00:00-03:30", "2024-02-29 23:59:59+05:45"]
+)
 def test_zoned_text_survives_parsing_and_formatting(evaluate, text):
     local, utc = times.parse_wall_clock(F.lit(text)), times.parse_utc(F.lit(text))
     assert evaluate(utc, times.format_zoned(local, utc)) == [at(text[:19]) - at(text).utcoffset(), text]

@@ -40,6 +40,17 @@ def test_padding_a_short_month_shifts_temperatures_that_dates_would_not(spark, m
     assert [day[2:] for day in days[5:]] == [(10, "0"), (20, "1"), (0, "0"), (30, "1"), (40, "1")]
 
 
+def test_summer_lists_label_the_days_from_december(spark, make_fleet):
+    data_dir = make_fleet(
+        telemetry=[reading(f"2022-{day} 12:00", 1.0) for day in ("11-30", "12-01", "12-02")],
+        temperature_lists=[{"site_id": 1, "december": [35.0], "january": [20.0]}],
+    )
+    summer = labeling.label_by_temperature_position(
+        spark, data_dir, months=["december", "january"], first_day=date(2022, 12, 1)
+    )
+    assert rows(summer, "date", "pv_labeled") == [(date(2022, 12, 1), "1"), (date(2022, 12, 2), "0")]
+
+
 def two_means(values):
     low, high, sides = min(values), max(values), None
     while sides != (sides := [value >= (low + high) / 2 - 1e-9 for value in values]):

@@ -61,7 +61,8 @@ def test_the_fit_agrees_with_mllib(spark):
     days, table, names = simple_table(spark)
     model = Trainer(table, names, "site_id").fit_one([0, 1, 2])
     vectors = model.scaling.apply(table).withColumn("features", array_to_vector(training.feature_array(names)))
-    theirs = LogisticRegression(labelCol=TARGET, regParam=1 / len(days), standardization=False, tol=1e-10).fit(vectors.coalesce(1))
+    estimator = LogisticRegression(labelCol=TARGET, regParam=1 / len(days), standardization=False, tol=1e-10)
+    theirs = estimator.fit(vectors.coalesce(1))
     assert model.descent.coefficients == pytest.approx([*theirs.coefficients, theirs.intercept], abs=1e-5)
 
 
@@ -134,8 +135,9 @@ def test_each_site_is_predicted_by_a_model_that_never_saw_it(spark, awkward_dir,
     found = modeling.new_site_holdout(spark, awkward_dir).collect()
     assert {(row.site_id, row.fold) for row in found} == set(zip(day_ahead.site_id, fold_of, strict=True))
     for site_id, fold, *scores in found:
-        probability = exact_probabilities(day_ahead, WEATHER_FEATURES, fold_of != fold)
-        assert scores == held_out_scores(day_ahead, probability, fold_of != fold, day_ahead.site_id.to_numpy() == site_id)
+        train, test = fold_of != fold, day_ahead.site_id.to_numpy() == site_id
+        probability = exact_probabilities(day_ahead, WEATHER_FEATURES, train)
+        assert scores == held_out_scores(day_ahead, probability, train, test)
 
 
 def test_each_feature_set_is_fitted_on_its_own(spark, awkward_dir, same_day, day_ahead):
@@ -154,7 +156,8 @@ def test_each_feature_set_is_fitted_on_its_own(spark, awkward_dir, same_day, day
 
 def test_each_site_gets_its_own_model_or_is_reported(spark, awkward_dir, output_dir, day_ahead):
     found = modeling.per_site_classifiers(spark, awkward_dir, output_dir).toPandas().sort_values(SITE_DAY)
-    expected = [exact_probabilities(site, WEATHER_FEATURES, earlier_days(site)) for _, site in day_ahead.groupby("site_id")]
+    by_site = day_ahead.groupby("site_id")
+    expected = [exact_probabilities(site, WEATHER_FEATURES, earlier_days(site)) for _, site in by_site]
     assert list(found.probability) == pytest.approx(np.concatenate(expected), abs=1e-4, nan_ok=True)
     without_model = rows(spark.read.parquet(f"{output_dir}/sites_without_model"), "site_id")
     assert DEAD in without_model
@@ -170,7 +173,7 @@ def test_the_network_keeps_up_with_the_logistic_model_on_later_days(spark, sampl
     assert np.mean((found.predicted == found.actual).to_numpy()[~train]) >= logistic_hits[~train].mean() - 0.08
 
     reloaded = neural.predict(spark.createDataFrame(days), PipelineModel.load(f"{output_dir}/model"))
-    assert [probability for *_, probability in rows(reloaded, *SITE_DAY, "probability")] == pytest.approx(list(found.probability))
+    assert list(reloaded.toPandas().sort_values(SITE_DAY).probability) == pytest.approx(list(found.probability))
 
 
 def test_the_regression_beats_the_training_mean_on_later_days(spark, sample_dir):
@@ -179,7 +182,8 @@ def test_the_regression_beats_the_training_mean_on_later_days(spark, sample_dir)
     assert list(days.split == "train") == list(train)
     assert days.predicted.between(0, 100).all() and days.actual.between(0, 100).all()
     later = days[~train]
-    assert (later.predicted - later.actual).abs().mean() <= 0.7 * (days.actual[train].mean() - later.actual).abs().mean()
+    error_of_mean = (days.actual[train].mean() - later.actual).abs().mean()
+    assert (later.predicted - later.actual).abs().mean() <= 0.7 * error_of_mean
 
 
 def test_shape_clusters_are_tight_ordered_and_settled(spark, sample_dir):
@@ -202,14 +206,18 @@ def test_shape_clusters_are_tight_ordered_and_settled(spark, sample_dir):
     assert list(found.distance) == pytest.approx(distances[np.arange(len(found)), found.cluster])
     assert np.mean(distances.argmin(axis=1) == found.cluster) >= 0.98
     quartile = pd.qcut(found.mean_level.rank(method="first"), 4, labels=False)
-    assert (found.distance**2).sum() <= 1.05 * ((curves - curves.groupby(quartile).transform("mean")) ** 2).to_numpy().sum()
+    from_quartile_mean = (curves - curves.groupby(quartile).transform("mean")).to_numpy()
+    assert (found.distance**2).sum() <= 1.05 * (from_quartile_mean**2).sum()
 
 
 @pytest.mark.parametrize("levels", [[0.0, 1e-4, 2e-4, 1.0], [0.2, 0.7], [0.5]])
 def test_few_shapes_get_a_cluster_each_however_rare(spark, levels):
     level = F.coalesce(F.get(F.lit(levels), F.col("id").cast("int")), F.lit(levels[0]))
     days = spark.range(300).select(
-        F.col("id").alias("site_id"), F.expr("DATE '2022-06-01' AS date"), F.array(level, level).alias("shape"), level.alias("mean_level")
+        F.col("id").alias("site_id"),
+        F.expr("DATE '2022-06-01' AS date"),
+        F.array(level, level).alias("shape"),
+        level.alias("mean_level"),
     )
     found = shapes.cluster(days).collect()
     assert {(row.cluster, row.mean_level) for row in found} == set(enumerate(levels))

@@ -52,7 +52,7 @@ def test_scoring_pairs_days_with_models_without_a_cross_join(plan_of):
 @pytest.mark.parametrize(
     ("name", "columns", "pushed"),
     [
-        ("label_by_peak_fraction", {"site_id", "dates", "pv_1", "pv_2", "shed_pv"}, "GreaterThanOrEqual(dates,2022-06-01"),
+        ("label_by_peak_fraction", {"site_id", "dates", "pv_1", "pv_2", "shed_pv"}, "LessThan(dates,2023-08-30"),
         ("calendar_parts", {"site_id", "issue_time", "forecasttimeoffset"}, "IsNotNull(forecasttimeoffset)"),
         (
             "temperature_forecast_error",

@@ -14,7 +14,7 @@ from heliomark.sources.outputs import OutputFolder, SettingsMismatch
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load, VersionedTable
 from tests.checks import assert_same_rows, defined_result, rows
-from tests.fleets import at, forecast
+from tests.fleets import at, forecast, reading
 
 JUNE, JULY = date(2022, 6, 15), date(2022, 7, 15)
 
@@ -79,7 +79,7 @@ def test_a_derived_table_drops_a_partition_that_became_empty(spark, folder):
     assert rows(derived.read(), "date") == [JUNE]
 
 
-def test_a_stopped_upsert_leaves_a_readable_table_and_any_rerun_completes_it(spark, awkward_dir, folder, stopping_before):
+def test_a_stopped_upsert_stays_readable_and_any_rerun_completes_it(spark, awkward_dir, folder, stopping_before):
     with stopping_before("versions/0000000002"):
         maintenance.telemetry_upsert(spark, awkward_dir, folder.location)
     (latest,) = VersionedTable(folder, "current_telemetry").read().agg(F.max("received_at")).first()
@@ -99,6 +99,18 @@ def test_a_label_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, output
         maintenance.incremental_label_refresh(spark, awkward_dir, output_dir, cut=at("2022-07-01"))
 
 
+def test_a_stopped_label_load_must_be_finished_before_the_next(spark, make_fleet, output_dir, stopping_before):
+    june = make_fleet(telemetry=[reading("2022-06-01 12:00", 100.0)])
+    july = make_fleet(telemetry=[reading("2022-07-01 12:00", 900.0)])
+    with stopping_before("labels/versions"):
+        maintenance.refresh_labels(spark, june, output_dir, "june")
+    with pytest.raises(RuntimeError, match="stopped part-way"):
+        maintenance.refresh_labels(spark, july, output_dir, "july")
+    maintenance.refresh_labels(spark, june, output_dir, "june")
+    refreshed = maintenance.refresh_labels(spark, july, output_dir, "july")
+    assert rows(refreshed, "mean_mid_day", "change") == [(100.0, "flipped"), (900.0, "new")]
+
+
 @pytest.mark.parametrize("job", [maintenance.temperature_lists_merge, features.training_table])
 def test_a_rerun_changes_nothing(spark, awkward_dir, output_dir, job):
     job(spark, awkward_dir, output_dir)

@@ -1,6 +1,9 @@
 """Streams fed in several deliveries, and killed between two of their writes, end with the batch result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +16,7 @@ from heliomark.sources.versioned import VersionedTable
 from heliomark.streaming import csv_arrivals, feeds, learning, meters, outlook
 from tests import fleets
 from tests.checks import assert_same_rows, defined_result, rows
-from tests.fleets import at, reading
+from tests.fleets import reading
 
 FEEDS = ("telemetry", "forecasts")
 
@@ -55,6 +58,23 @@ def test_a_new_peak_relabels_days_of_other_months(spark, make_fleet, output_dir)
     assert labeled == [(1, 1000.0, "0"), (2, 100.0, "1")]
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, make_fleet, output_dir):
+    data_dir = make_fleet(telemetry=[reading("2022-06-01 08:00", 1.0)])
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(meters.stream_telemetry_gaps, spark, data_dir, output_dir, every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            fleets.deliver(data_dir, "telemetry", [reading("2022-06-01 10:00", 1.0)])
+            while query.isActive and sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows(job.result(), "gap_seconds") == [7200]
+
+
 def test_a_backlog_is_taken_in_bounded_batches_and_late_readings_close_a_gap(spark, tmp_path, output_dir, configure):
     configure(feeds.BATCH_BYTES_SETTING, 1)
     for clocks in (["08:00", "11:00", "12:00:01"], ["09:00", "10:00"]):
@@ -63,8 +83,11 @@ def test_a_backlog_is_taken_in_bounded_batches_and_late_readings_close_a_gap(spa
     assert len(list(Path(output_dir).glob("gaps/versions/*.json"))) == 2
 
 
-def test_arrival_lags_survive_a_cut_inside_one_instant(spark, awkward_dir, tables, make_fleet, output_dir, stopping_before):
-    arrivals = sorted(tables["telemetry"], key=lambda row: (row["received_at"], row["site_id"], at("2030-01-01") - row["utc_time"]))
+def test_arrival_lags_survive_a_cut_inside_one_instant(
+    spark, awkward_dir, tables, make_fleet, output_dir, stopping_before
+):
+    newest_first = sorted(tables["telemetry"], key=itemgetter("utc_time"), reverse=True)
+    arrivals = sorted(newest_first, key=itemgetter("received_at", "site_id"))
     cut = next(
         place
         for place, (before, after) in enumerate(zip(arrivals, arrivals[1:], strict=False), start=1)

@@ -37,7 +37,7 @@ def test_weights_balance_the_classes_that_are_present(spark, targets, weights):
 
 
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
-    table = spark.sql("VALUES (1D, 0.1D, double(NULL)), (2, 0.1, NULL), (3, 0.1, NULL), (NULL, NULL, NULL) AS t(a, b, c)")
+    table = spark.sql("SELECT *, double(NULL) AS c FROM VALUES (1D, 0.1D), (2, 0.1), (3, 0.1), (NULL, NULL) AS t(a, b)")
     scaled = rows(fit_scaling(table, "abc").apply(table), *"abc")
     edge = 1.5**0.5
     assert scaled == [(None,) * 3, (pytest.approx(-edge), 0, None), (0, 0, None), (pytest.approx(edge), 0, None)]
