@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.functions.numeric import is_present, measured
-from heliomark.schemas import SITE_DAY, require_columns
+from heliomark.schemas import require_columns
 
 # The month that each list column describes.
 LIST_MONTHS = {
@@ -71,9 +71,3 @@ def chained_months(lists: DataFrame, months: Sequence[str] = WINTER_MONTHS) -> D
     return lists.select("site_id", F.posexplode(chain).alias("index", "entry")).select(
         "site_id", (F.col("index") + 1).alias("day_no"), F.coalesce(measured("entry"), F.lit(0.0)).alias("temperature")
     )
-
-
-def prefer_observed(days: DataFrame) -> DataFrame:
-    """Of the observed and listed rows for a site and date, keep one; an observed one if there is any."""
-    best = F.max(F.struct((F.col("source") == OBSERVED).alias("is_observed"), "temperature", "source"))
-    return days.groupBy(*SITE_DAY).agg(best.alias("best")).select(*SITE_DAY, "best.temperature", "best.source")

@@ -9,7 +9,7 @@ from heliomark.functions.numeric import all_measured
 from heliomark.functions.times import timestamp_literal
 from heliomark.operators import label_reports, quality, telemetry, temperatures
 from heliomark.operators.labels import LABEL_COLUMNS
-from heliomark.schemas import FORECASTS, require_schema
+from heliomark.schemas import FORECASTS, SITE_DAY, require_schema
 from heliomark.sources.label_store import LabelStore
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
@@ -101,6 +101,6 @@ def temperature_lists_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Keep `temperatures`, with one value per site and day: the observed one, or failing that the hand-typed one."""
     tables = FleetTables(spark, data_dir)
     stored = VersionedTable(OutputFolder(spark, output_dir, "temperature-merge"), "temperatures", "date")
-    stored.merge(temperatures.observed_days(tables.observations), temperatures.prefer_observed)
-    stored.merge(temperatures.listed_days(tables.temperature_lists), temperatures.prefer_observed)
+    stored.upsert(temperatures.observed_days(tables.observations), SITE_DAY)
+    stored.insert_missing(temperatures.listed_days(tables.temperature_lists), SITE_DAY)
     return stored.read()

@@ -124,6 +124,10 @@ class VersionedTable:
         """Add `rows`, each in place of any stored row with the same key."""
         self._revise(rows, lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")), load)
 
+    def insert_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
+        """Add those of `rows` whose key is not stored yet."""
+        self._revise(rows, lambda stored: stored.unionByName(rows.join(stored, list(key), "left_anti")), load)
+
     def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with a table that is partitioned alike, by deriving anew the partitions that changed there."""
         load = Load(source.name, source._current.number)
