@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from heliomark.functions.numeric import quoted
-from heliomark.session import checkpointed
+from heliomark.session import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.heliomark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 ROWS_PER_LANE_SETTING = "spark.heliomark.rowsPerLane"
-DEFAULT_ROWS_PER_LANE = 500_000
+DEFAULT_ROWS_PER_LANE = 100_000
 
 # Bounds the broadcast list of hot keys. A key that is not on it holds under 1/100,000 of the rows.
 HEAVIEST_KEYS = 100_000
 
+# Lanes are hashed to partitions, and with this many for each a key is already spread evenly over all of them.
+LANES_PER_PARTITION = 8
+
 LANE = "lane"
 
 
@@ -61,7 +64,8 @@ def split_hot_keys(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -
         .orderBy(F.desc("n_lanes"))
         .limit(HEAVIEST_KEYS)
     )
-    n_lanes = F.coalesce("n_lanes", F.lit(1))
+    enough_lanes = LANES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    n_lanes = F.least(F.coalesce("n_lanes", F.lit(1)), F.lit(enough_lanes))
     one_lane = F.pmod(F.spark_partition_id(), n_lanes)
     every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
     return (

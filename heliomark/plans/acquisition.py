@@ -95,7 +95,7 @@ def forecast_backfill(
         fetched = forecasts.for_days(days, tables.forecasts.where(issued), anchor_hour, horizon_hours)
         rows = forecasts.formatted(fetched, tables.sites, tables.holidays, keys=SITE_DAY)
         lines = rows.withColumn("valid_time", format_utc(F.col("valid_time"))).withColumnsRenamed(FORECAST_HEADERS)
-        write_site_csv(lines, loads.open_path("forecasts"), order="time")
+        write_site_csv(checkpointed(lines), loads.open_path("forecasts"), order="time", split_sites=True)
         loads.write("days", days)
         loads.finish()
     return _read_backfill(loads)

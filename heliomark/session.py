@@ -57,9 +57,13 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all shuffle partitions, for work that costs far more than the size of the rows suggests."""
-    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return table.repartition(shuffle_partitions(table.sparkSession), *keys)
 
 
 @contextmanager

@@ -13,6 +13,9 @@ from heliomark.sources.object_store import ObjectStore
 # Files outside any site folder are taken as one site, so a single installation needs no layout.
 LONE_SITE_ID = 0
 
+# Keeps a written file small enough for `read_exports` to take whole.
+ROWS_PER_FILE = 200_000
+
 _WHOLE_CSV_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
@@ -62,15 +65,19 @@ def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     return _identified(reader.option("maxFileAge", "36500d").load(str(folder)))
 
 
-def write_site_csv(rows: DataFrame, folder: str, order: str, rows_per_file: int = 200_000) -> None:
+def write_site_csv(rows: DataFrame, folder: str, order: str, *, split_sites: bool = False) -> None:
     """Write CSV files with headers, one folder per site, in place of what an earlier run wrote there.
 
-    A small site gets one file. A large one is spread over several tasks and files, each sorted
-    by `order` and small enough for `read_exports`.
+    Each file is sorted by `order`. One task writes a site, which suits rows that the calendar
+    bounds. For any others pass `split_sites`, and a large site is cut into ranges.
     """
-    arranged = rows.hint("rebalance", "site_id").sortWithinPartitions("site_id", order)
-    writer = arranged.write.mode("overwrite").partitionBy("site_id")
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file).csv(folder, header=True)
+    if split_sites:
+        # The partition that a row comes from breaks the ties between copies.
+        arranged = rows.repartitionByRange("site_id", order, F.spark_partition_id())
+    else:
+        arranged = rows.repartition("site_id")
+    writer = arranged.sortWithinPartitions("site_id", order).write.mode("overwrite").partitionBy("site_id")
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, header=True)
 
 
 def read_site_csv(spark: SparkSession, base: str, schema: StructType, only: Sequence[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ does. A table has one writer at a time; a second one fails instead of undoing th
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,10 +38,33 @@ class Load(NamedTuple):
     number: int = 0
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Partitioning(NamedTuple):
+    column: str | None
     period: str
     site_buckets: int
+
+    @classmethod
+    def configured(cls, spark: SparkSession, column: str | None) -> "_Partitioning":
+        period = spark.conf.get(PERIOD_SETTING, "month")
+        if period not in ("day", "week", "month"):
+            raise ValueError(f"{PERIOD_SETTING} must be day, week or month, not {period}")
+        return cls(column, period, int(spark.conf.get(SITE_BUCKETS_SETTING, "4")))
+
+    def value(self) -> Column:
+        if self.column is None:
+            return F.lit("all")
+        if self.column == "site_id":
+            return F.pmod(F.xxhash64("site_id"), F.lit(self.site_buckets)).cast("string")
+        day = F.to_date(self.column)
+        return (day if self.period == "day" else F.trunc(day, self.period)).cast("string")
+
+    def is_as_fine_as(self, other: "_Partitioning") -> bool:
+        return (self.period, self.site_buckets) == (other.period, other.site_buckets)
+
+
+@dataclass(frozen=True)
+class _Version:
+    partitioning: _Partitioning
     number: int = 0
     schema: dict | None = None
     homes: dict[str, str] = field(default_factory=dict)
@@ -52,27 +75,23 @@ def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
-def _empty_version(spark: SparkSession) -> _Version:
-    period = spark.conf.get(PERIOD_SETTING, "month")
-    if period not in ("day", "week", "month"):
-        raise ValueError(f"{PERIOD_SETTING} must be day, week or month, not {period}")
-    return _Version(period, int(spark.conf.get(SITE_BUCKETS_SETTING, "4")))
-
-
 class VersionedTable:
     """The table `name` in the folder `parent`.
 
     `partition_by` names a never-null part of its key: a date or time, cut into periods, or
-    `site_id`, hashed into buckets. It may be left out to read, and for a table of a few rows.
+    `site_id`, hashed into buckets. A table of a few rows needs none, and a table that exists
+    keeps the partitioning it was made with.
     """
 
     def __init__(self, parent: Folder, name: str, partition_by: str | None = None):
         self.name = name
         self._spark = parent.spark
         self._folder = Folder(parent.spark, parent.path(name))
-        self._partition_by = partition_by
-        committed = self._folder.names_in("versions")
-        self._current = self._version(f"versions/{committed[-1]}") if committed else _empty_version(parent.spark)
+        if committed := self._folder.names_in("versions"):
+            self._current = self._version(f"versions/{committed[-1]}")
+        else:
+            self._current = _Version(_Partitioning.configured(parent.spark, partition_by))
+        self._partitioning = self._current.partitioning
         self._written_here: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
@@ -91,7 +110,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to. The calendar or the bucket count bounds their number."""
-        return {part for (part,) in rows.select(self._partition()).distinct().collect()}
+        return {part for (part,) in rows.select(self._partitioning.value()).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
@@ -133,8 +152,8 @@ class VersionedTable:
         load = Load(source.name, source._current.number)
         if self.has(load):
             return
-        if source._current.period != self._current.period:
-            raise ValueError(f"{self.name} and {source.name} are partitioned by different periods")
+        if not self._partitioning.is_as_fine_as(source._partitioning):
+            raise ValueError(f"{self.name} and {source.name} were made with different partition settings")
         first_unseen = f"data/{self._current.loads.get(source.name, 0) + 1:010d}"
         changed = {part for part, home in source._current.homes.items() if home >= first_unseen}
         self.replace(changed, derive(source.read(changed)), load)
@@ -146,11 +165,11 @@ class VersionedTable:
         before = self._current
         data = f"data/{before.number + 1:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        arranged = rows.withColumn("part", self._partition()).hint("rebalance", "part")
+        arranged = rows.withColumn("part", self._partitioning.value()).hint("rebalance", "part")
         arranged.write.partitionBy("part").parquet(self._folder.path(data))
         written = {name.removeprefix("part="): f"{data}/{name}" for name in self._folder.names_in(data)}
-        after = replace(
-            before,
+        after = _Version(
+            self._partitioning,
             number=before.number + 1,
             schema=rows.schema.jsonValue(),
             homes={part: home for part, home in before.homes.items() if part not in partitions} | written,
@@ -177,16 +196,9 @@ class VersionedTable:
                 self._folder.remove(name)
                 self._written_here.remove(name)
 
-    def _partition(self) -> Column:
-        if self._partition_by is None:
-            return F.lit("all")
-        if self._partition_by == "site_id":
-            return F.pmod(F.xxhash64("site_id"), F.lit(self._current.site_buckets)).cast("string")
-        day = F.to_date(self._partition_by)
-        return (day if self._current.period == "day" else F.trunc(day, self._current.period)).cast("string")
-
     def _version(self, file: str) -> _Version:
-        return _Version(**self._folder.read_json(file))
+        stored = self._folder.read_json(file)
+        return _Version(_Partitioning(*stored.pop("partitioning")), **stored)
 
     def _scan(self, homes: Collection[str]) -> DataFrame:
         if not self.exists:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from heliomark.cli import jobs
 from heliomark.operators import skew
 from heliomark.operators.quantiles import exact_percentile
+from heliomark.session import shuffle_partitions
+from heliomark.sources.csv_files import write_site_csv
 from tests.checks import assert_same_rows, defined_result, rows
 
 
@@ -27,6 +29,20 @@ def test_identical_rows_are_dealt_over_lanes_and_only_their_partners_are_copied(
     assert rows(partners, "key", skew.LANE) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (2, 0)]
 
 
+def test_partners_are_not_copied_to_more_lanes_than_the_partitions_can_use(spark, configure):
+    configure(skew.ROWS_PER_LANE_SETTING, 1)
+    one_key = spark.range(5000).select((F.col("id") * 0).alias("key"))
+    _, partners = skew.split_hot_keys(one_key, spark.range(1).toDF("key"), ["key"])
+    assert partners.count() == skew.LANES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def test_copies_of_one_row_are_written_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", "false")
+    copies = spark.range(0, 4000, numPartitions=4).selectExpr("id * 0 AS site_id", "string(id * 0) AS time")
+    write_site_csv(copies, str(tmp_path), order="time", split_sites=True)
+    assert [len(file.read_text().splitlines()) for file in tmp_path.glob("site_id=0/*.csv")] == [1001] * 4
+
+
 def test_a_dimension_is_broadcast_only_while_its_bytes_fit(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(skew.BROADCAST_BYTES_SETTING, 1000)
