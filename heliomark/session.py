@@ -32,6 +32,10 @@ def build_session(app_name: str = "heliomark", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -40,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _on_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="heliomark-"))
     return context.getCheckpointDir()
@@ -61,9 +65,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def useful_tasks(spark: SparkSession) -> int:
+    """How many tasks keep every core busy. A cluster may still grow to match its shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _on_one_machine(spark) else max(cores, shuffle_partitions(spark))
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions, for work that costs far more than the size of the rows suggests."""
-    return table.repartition(shuffle_partitions(table.sparkSession), *keys)
+    """Deal rows over all cores, for work that costs far more than the size of the rows suggests."""
+    return table.repartition(useful_tasks(table.sparkSession), *keys)
 
 
 @contextmanager

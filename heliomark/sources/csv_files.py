@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heliomark.session import setting
+from heliomark.session import setting, useful_tasks
 from heliomark.sources.object_store import ObjectStore
 
 # Files outside any site folder are taken as one site, so a single installation needs no layout.
@@ -33,8 +33,7 @@ def store_exports(exports: DataFrame, folder: str) -> str:
 
 def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, folders are listed by one task per core. By default Spark starts one per site folder."""
-    n_cores = spark.sparkContext.defaultParallelism
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_cores)
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", useful_tasks(spark))
 
 
 def _identified(files: DataFrame) -> DataFrame:
