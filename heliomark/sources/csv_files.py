@@ -71,8 +71,9 @@ def write_site_csv(rows: DataFrame, folder: str, order: str, *, split_sites: boo
     bounds. For any others pass `split_sites`, and a large site is cut into ranges.
     """
     if split_sites:
-        # The partition that a row comes from breaks the ties between copies.
-        arranged = rows.repartitionByRange("site_id", order, F.spark_partition_id())
+        # The partition that a row comes from breaks the ties between copies. The number of ranges is
+        # fixed because Spark would merge them by compressed size, and copies compress to almost nothing.
+        arranged = rows.repartitionByRange(useful_tasks(rows.sparkSession), "site_id", order, F.spark_partition_id())
     else:
         arranged = rows.repartition("site_id")
     writer = arranged.sortWithinPartitions("site_id", order).write.mode("overwrite").partitionBy("site_id")

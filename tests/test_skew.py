@@ -11,7 +11,7 @@ from heliomark.cli import jobs
 from heliomark.operators import skew
 from heliomark.operators.quantiles import exact_percentile
 from heliomark.session import shuffle_partitions
-from heliomark.sources.csv_files import write_site_csv
+from heliomark.sources import csv_files
 from tests.checks import assert_same_rows, defined_result, rows
 
 
@@ -36,10 +36,10 @@ def test_partners_are_not_copied_to_more_lanes_than_the_partitions_can_use(spark
     assert partners.count() == skew.LANES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def test_copies_of_one_row_are_written_by_several_tasks(spark, configure, tmp_path):
-    configure("spark.sql.adaptive.enabled", "false")
+def test_copies_of_one_row_are_written_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_files, "useful_tasks", lambda session: 8)
     copies = spark.range(0, 4000, numPartitions=4).selectExpr("id * 0 AS site_id", "string(id * 0) AS time")
-    write_site_csv(copies, str(tmp_path), order="time", split_sites=True)
+    csv_files.write_site_csv(copies, str(tmp_path), order="time", split_sites=True)
     assert [len(file.read_text().splitlines()) for file in tmp_path.glob("site_id=0/*.csv")] == [1001] * 4
 
 
