@@ -45,8 +45,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if _size_in_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    facts, dimension = split_hot_keys(facts, dimension, keys)
-    return facts.join(dimension, [*keys, LANE], how).drop(LANE)
+    return salted_join(facts, dimension, keys, how)
+
+
+def salted_join(facts: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join in which the facts of a hot key are split over several tasks. It reads the facts twice."""
+    facts, partners = split_hot_keys(facts, partners, keys)
+    return facts.join(partners, [*keys, LANE], how).drop(LANE)
 
 
 def split_hot_keys(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

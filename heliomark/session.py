@@ -33,7 +33,7 @@ def build_session(app_name: str = "heliomark", settings: dict[str, str] | None =
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
