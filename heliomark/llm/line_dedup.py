@@ -50,6 +50,15 @@ def _positions_to_drop(docs: DataFrame, min_documents: int, min_length: int) ->
     )
 
 
+def _reassembled(lines: str, dropped_positions: str) -> Column:
+    def kept_text(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped_positions)
+        return F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
+
+    # As a lambda's argument the text is split once, even where a pushed-down filter inlines the column.
+    return F.transform(F.array(lines), kept_text)[0]
+
+
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
     """One row per input row: `document`, a struct of its columns with the shortened text, `n_lines` and `n_dropped`.
 
@@ -65,9 +74,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 2, min_length: in
     rows = docs.select(F.struct("*").alias("document"))
     text = whole_text("document.text")
     same_row = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
-    kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
-    reassembled = F.array_join(F.transform(kept_positions, lambda position: F.col("lines")[position]), "\n")
-    new_text = F.when(F.col("positions").isNull(), F.col("document.text")).otherwise(reassembled)
+    new_text = F.when(F.col("positions").isNull(), F.col("document.text")).otherwise(_reassembled("lines", "positions"))
     return (
         rows.join(dropped, same_row, "left")
         .withColumn("lines", _lines(text))
