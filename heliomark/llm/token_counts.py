@@ -20,6 +20,7 @@ from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts
 from heliomark.llm.tokenizer import WordEncoder, broadcast_vocabulary
 
 WORDS_PER_LEAF = 16
+MAX_MERGED_CHARACTERS = 256
 
 INDEX = "doc_id long, text string, tree binary, n_tokens long"
 
@@ -59,11 +60,11 @@ class SegmentTree:
     def replace(self, first: int, last: int, leaves: np.ndarray) -> None:
         """Put `leaves` in place of the leaf nodes `first` to `last`.
 
-        One leaf too many is merged into its neighbour. For more, the tree is laid out anew from
-        the counts that it has, which encodes nothing.
+        One leaf too many is merged into its neighbour if that stays small. Otherwise the tree is
+        laid out anew from the counts that it has, which encodes nothing.
         """
         nodes, room = self.nodes, last - first + 1
-        if len(leaves) == room + 1:
+        if len(leaves) == room + 1 and leaves[-2:, CHARACTERS].sum() <= MAX_MERGED_CHARACTERS:
             leaves = np.vstack([leaves[:-2], leaves[-2] + leaves[-1]])
         if len(leaves) > room:
             leaves = np.vstack([nodes[len(nodes) // 2 : first], leaves, nodes[last + 1 :]])
