@@ -12,7 +12,6 @@ and then only those cells that the stopping test cannot rule out.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
