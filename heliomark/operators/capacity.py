@@ -1,79 +1,131 @@
-"""Finding the dates on which a site starts to produce more or less from the same weather."""
+"""Finding the dates on which a site starts to produce more or less from the same weather.
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+A site's *response* is its midday watts per forecast W/m². It has at most one per calendar day, so
+each site's series is cut into levels inside one task, and the sites are worked on side by side.
+"""
+
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from heliomark.operators.labels import mean_mid_day
 from heliomark.schemas import SITE_DAY
+from heliomark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# A new level must last this many bright days, and is compared with as many before it.
-HOLD_DAYS = 5
+# A level must last this many bright days.
+HOLD_DAYS = 3
 # Under this forecast midday irradiance, in W/m², the ratio of output to irradiance is mostly noise.
 BRIGHT_IRRADIANCE = 150.0
-# A shift must amount to this share of the higher level, and to this many standard errors.
-MIN_SHIFT = 0.35
-MIN_STANDARD_ERRORS = 4.0
+# However quiet a site is, a shift must amount to this share of the higher level.
+MIN_SHIFT = 0.12
+# A cut must save this many times the site's own noise variance, per logarithm of the number of days.
+CUT_PENALTY = 5.0
+# A day's peak is a spike if it is this many times the upper quartile of the peaks of its level.
+SPIKE_FACTOR = 1.5
+
+CHANGES = (
+    "change_date date, direction string, level_before double, level_after double,"
+    " relative_change double, new_peak_w double"
+)
+
+
+def _in_units_of_noise(responses: np.ndarray, hold_days: int) -> np.ndarray:
+    """The responses on a scale on which day-to-day noise is 1, without excursions shorter than `hold_days`."""
+    # Noise grows with the level, which the logarithm undoes. The offset keeps an outage finite.
+    values = np.log(responses + 0.2 * np.median(responses[responses > 0]))
+    # The median absolute step of normal noise is 0.954 deviations, and a few shifts hardly move it.
+    producing = (responses[1:] > 0) & (responses[:-1] > 0)
+    noise = max(np.median(np.abs(np.diff(values))[producing]) / 0.954 if producing.any() else 0, 0.01)
+    surroundings = np.median(sliding_window_view(values, 2 * hold_days - 1), axis=1)
+    surroundings = np.pad(surroundings, hold_days - 1, mode="edge")
+    return np.where(np.abs(values - surroundings) > 3 * noise, surroundings, values) / noise
+
+
+def _best_cuts(values: np.ndarray, hold_days: int) -> list[int]:
+    """The bounds of the levels, of any length from `hold_days`, with the least squared error plus penalty.
+
+    This is the optimal partitioning of Jackson et al. (2005).
+    """
+    sums, penalty = np.append(0, np.cumsum(values - values.mean())), CUT_PENALTY * np.log(len(values))
+    cost, previous = np.append(0, np.full(len(values), np.inf)), np.zeros(len(values) + 1, int)
+    for end in range(hold_days, len(values) + 1):
+        starts = np.arange(end - hold_days + 1)
+        costs = cost[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts) + penalty
+        previous[end], cost[end] = costs.argmin(), costs.min()
+    bounds = [len(values)]
+    while bounds[0]:
+        bounds.insert(0, previous[bounds[0]])
+    return bounds
+
 
+def _relative_change(before: float, after: float) -> float:
+    return (after - before) / (max(before, after) or 1)
 
-def _median(window: WindowSpec, n_rows: int) -> Column:
-    ordered = F.array_sort(F.collect_list("response").over(window))
-    return (F.get(ordered, (n_rows - 1) // 2) + F.get(ordered, n_rows // 2)) / 2
+
+def _levels(responses: np.ndarray, hold_days: int, min_shift: float) -> tuple[list[int], list[float]]:
+    """The bounds and medians of a site's levels. Neighbours that differ by less than `min_shift` are one."""
+    can_change = len(responses) >= 2 * hold_days and responses.any()
+    bounds = _best_cuts(_in_units_of_noise(responses, hold_days), hold_days) if can_change else [0, len(responses)]
+    while True:
+        medians = [np.median(responses[begin:end]) for begin, end in pairwise(bounds)]
+        shifts = [abs(_relative_change(*neighbours)) for neighbours in pairwise(medians)]
+        if min(shifts, default=min_shift) >= min_shift:
+            return bounds, medians
+        del bounds[np.argmin(shifts) + 1]
+
+
+def _peak_without_spikes(peaks: np.ndarray) -> float:
+    usual = np.quantile(peaks, 0.75, method="lower")
+    return peaks[peaks <= max(SPIKE_FACTOR * usual, usual)].max()
 
 
 def level_shifts(
     days: DataFrame, weather: DataFrame, hold_days: int = HOLD_DAYS, min_shift: float = MIN_SHIFT
 ) -> DataFrame:
-    """One row per lasting change in a site's response: its midday watts per forecast W/m².
+    """One row per lasting change in a site's response, judged against that site's own noise.
 
     `days` are generation totals and `weather` has `ghi_mean_mid`, both over the same midday
-    hours. At each bright day, the days from it on are compared with those before it. Medians
-    keep one bad forecast from counting as a change, a t-statistic does the same for a noisy
-    spell, and of neighbouring candidates only the sharpest is kept.
+    hours. The longer a level lasts, the smaller the shift that can be told from noise.
 
-    `new_peak_w` is the largest reading of the bright days from `change_date` until the site's next
-    change: the peak that its label threshold should be reset to.
+    `new_peak_w` is the largest reading, spikes aside, of the bright days from `change_date` until
+    the site's next change: the peak that its label threshold should be reset to.
     """
     if hold_days < 2:
         raise ValueError("a level needs at least two days to be told from noise")
-    by_date = Window.partitionBy("site_id").orderBy("date")
-    before, after = by_date.rowsBetween(-hold_days, -1), by_date.rowsBetween(0, hold_days - 1)
+    schema = StructType([days.schema["site_id"], *StructType.fromDDL(CHANGES)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def changes_of_site(site_days: pa.Table) -> pa.Table:
+        site_days = site_days.sort_by("date")
+        bounds, medians = _levels(site_days["response"].to_numpy(), hold_days, min_shift)
+        changes = [
+            {
+                "site_id": site_days["site_id"][0].as_py(),
+                "change_date": site_days["date"][begin].as_py(),
+                "direction": "drop" if after < before else "rise",
+                "level_before": before,
+                "level_after": after,
+                "relative_change": _relative_change(before, after),
+                "new_peak_w": _peak_without_spikes(site_days["peak_w"].to_numpy()[begin:end]),
+            }
+            for (begin, end), (before, after) in zip(pairwise(bounds[1:]), pairwise(medians), strict=True)
+        ]
+        return pa.Table.from_pylist(changes, arrow_schema)
+
     bright = weather.select(*SITE_DAY, "ghi_mean_mid").where(F.col("ghi_mean_mid") >= BRIGHT_IRRADIANCE)
-    responses = (
+    response = F.greatest(mean_mid_day(), F.lit(0.0)) / F.col("ghi_mean_mid")
+    return (
         days.where(F.col("n_mid") > 0)
         .join(bright, SITE_DAY)
-        .withColumn("response", F.greatest(mean_mid_day(), F.lit(0.0)) / F.col("ghi_mean_mid"))
-    )
-    compared = responses.withColumns(
-        {
-            "level_before": _median(before, hold_days),
-            "level_after": _median(after, hold_days),
-            "jump": F.avg("response").over(after) - F.avg("response").over(before),
-            "error": F.sqrt((F.var_samp("response").over(before) + F.var_samp("response").over(after)) / hold_days),
-            "n_compared": F.count("*").over(before) + F.count("*").over(after),
-        }
-    ).withColumn(
-        "relative_change",
-        F.try_divide(F.col("level_after") - F.col("level_before"), F.greatest("level_before", "level_after")),
-    )
-    is_candidate = (
-        (F.col("n_compared") == 2 * hold_days)
-        & (F.abs("relative_change") >= min_shift)
-        & (F.abs("jump") >= MIN_STANDARD_ERRORS * F.col("error"))
-    )
-    nearby = by_date.rowsBetween(1 - hold_days, hold_days - 1)
-    sharpest_date = F.max_by("date", F.when(is_candidate, F.abs("jump"))).over(nearby)
-    return (
-        compared.withColumn("is_change", sharpest_date == F.col("date"))
-        .withColumn("era", F.count_if("is_change").over(by_date))
-        .withColumn("new_peak_w", F.max("peak_w").over(Window.partitionBy("site_id", "era")))
-        .where("is_change")
-        .select(
-            "site_id",
-            F.col("date").alias("change_date"),
-            F.when(F.col("relative_change") < 0, "drop").otherwise("rise").alias("direction"),
-            "level_before",
-            "level_after",
-            "relative_change",
-            "new_peak_w",
-        )
+        .select(*SITE_DAY, "peak_w", response.alias("response"))
+        .groupBy("site_id")
+        .applyInArrow(changes_of_site, schema)
     )

@@ -108,6 +108,8 @@ def coverage_totals(sketches: DataFrame) -> DataFrame:
 
     return (
         sketches.withColumn("year_month", F.date_format("month_start", "yyyy-MM"))
+        # A sketch that was never merged estimates from the order of its input, which repeated rows can change.
+        .withColumns({name: F.hll_union(name, name) for name in ("sites", "slots")})
         .cube("region_code", "year_month")
         .agg(F.sum("n_readings").alias("n_readings"), distinct("sites"), distinct("slots"))
         .fillna(EVERYTHING, ["region_code", "year_month"])

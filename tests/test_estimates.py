@@ -7,8 +7,9 @@ import pytest
 
 from heliomark.plans import analysis, monitoring
 from heliomark.sql_definitions import definition
+from tests import fleets
 from tests.checks import defined_result, rows, run_sql
-from tests.fleets import DAY, NAN, at, forecast, reading
+from tests.fleets import DAY, MINUTE, NAN, at, forecast, reading
 
 
 def assert_near_rank(values, estimate, quantile, error):
@@ -61,13 +62,20 @@ def test_fleet_coverage(spark, fleet_dir):
         assert row[3:] == pytest.approx(expected[3:], rel=0.05, abs=2)
 
 
-def test_capacity_changes_are_told_from_weather_and_from_single_bad_days(spark, make_fleet):
-    capacity_on_day = {
-        1: lambda day: 1.0 if day < 30 else 0.5,
-        2: lambda day: 0.0 if 20 <= day < 28 else 1.0,
-        3: lambda day: {15: 0.0, 16: 0.0, 40: 9.0, 45: NAN}.get(day, 1.0),
-        4: lambda day: 0.0,
-    }
+def test_repeated_rows_change_no_coverage_estimate(spark, make_fleet):
+    moments = [str(at("2022-06-01 10:00") + 5 * n * MINUTE) for n in range(14_000)]
+    readings = [reading(moment, 1.0) for moment in moments]
+    data_dir = make_fleet()
+    fleets.deliver(data_dir, "telemetry", readings)
+    once = rows(monitoring.approx_fleet_coverage(spark, data_dir), "region_code", "year_month", "n_sites", "n_slots")
+    fleets.deliver(data_dir, "telemetry", readings[::-1])
+    twice = rows(monitoring.approx_fleet_coverage(spark, data_dir), "region_code", "year_month", "n_sites", "n_slots")
+    assert once == twice
+    assert [n_slots for *_, n_slots in once] == pytest.approx([8640, 5360, 14_000] * 2, rel=0.05)
+
+
+def sixty_days(capacity_on_day):
+    """Noisy noon readings and their forecasts, with a dull fortnight, for sites with the given shares of capacity."""
     rng, first_day = random.Random(5), at("2022-06-01 12:00")
     readings, issues = [], []
     for site_id, capacity in capacity_on_day.items():
@@ -76,6 +84,39 @@ def test_capacity_changes_are_told_from_weather_and_from_single_bad_days(spark,
             noon = first_day + day * DAY
             readings += [reading(str(noon), 5 * sun * capacity(day) * rng.uniform(0.9, 1.1), site_id)] * 2
             issues.append(forecast(f"{(noon - DAY).date()} 06:45", 19 * 60 + 15, sun, site_id))
+    return readings, issues
+
+
+def test_a_failed_string_and_a_short_outage_are_found_and_a_spike_is_no_peak(spark, make_fleet):
+    readings, issues = sixty_days(
+        {
+            1: lambda day: 1.0 if day < 30 else 0.8,
+            2: lambda day: 1.0 if day < 30 else 2 / 3,
+            3: lambda day: 0.0 if 20 <= day < 23 else 1.0,
+            **dict.fromkeys(range(4, 40), lambda day: 1.0),
+        }
+    )
+    data_dir = make_fleet(telemetry=[*readings, reading("2022-07-25 09:00", 60_000.0, 2)], forecasts=issues)
+    changes = analysis.capacity_change_detection(spark, data_dir)
+    found = rows(changes, "site_id", "change_date", "relative_change", "new_peak_w")
+    assert [change[:3] for change in found] == [
+        (1, date(2022, 7, 1), pytest.approx(-0.2, abs=0.05)),
+        (2, date(2022, 7, 1), pytest.approx(-1 / 3, abs=0.05)),
+        (3, date(2022, 6, 21), -1.0),
+        (3, date(2022, 6, 24), 1.0),
+    ]
+    assert found[1][3] == max(row["pv_1"] for row in readings if row["site_id"] == 2 and row["dates"].month > 6)
+
+
+def test_capacity_changes_are_told_from_weather_and_from_single_bad_days(spark, make_fleet):
+    readings, issues = sixty_days(
+        {
+            1: lambda day: 1.0 if day < 30 else 0.5,
+            2: lambda day: 0.0 if 20 <= day < 28 else 1.0,
+            3: lambda day: {15: 0.0, 16: 0.0, 40: 9.0, 45: NAN}.get(day, 1.0),
+            4: lambda day: 0.0,
+        }
+    )
     changes = analysis.capacity_change_detection(spark, make_fleet(telemetry=readings, forecasts=issues))
     found = rows(changes, "site_id", "change_date", "direction", "relative_change", "new_peak_w")
     assert [change[:4] for change in found] == [
