@@ -6,6 +6,7 @@ Commands, options and help texts are taken from the signatures and docstrings of
 import argparse
 import inspect
 import logging
+import re
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -26,6 +27,7 @@ from heliomark.plans import (
     scoring,
     steps,
 )
+from heliomark.schemas import SiteId
 from heliomark.session import build_session
 from heliomark.streaming import csv_arrivals, learning, meters, outlook
 
@@ -61,7 +63,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _site_id(text: str) -> SiteId:
+    return int(text) if re.fullmatch(r"0|-?[1-9]\d*", text) else text
+
+
 def _argument_options(annotation: object) -> dict:
+    if annotation == SiteId:
+        return {"type": _site_id}
     origin, arguments = typing.get_origin(annotation), typing.get_args(annotation)
     if origin is types.UnionType:
         return _argument_options(arguments[0])

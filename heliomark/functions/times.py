@@ -12,7 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Times in CSV exports look like `2022-06-01 12:05:00+10:00`.
-ZONED_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-](?:[01]\d|2[0-3]):[0-5]\d"
+CLOCK_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+OFFSET_PATTERN = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+FRACTION_PATTERN = r"(?:\.\d{1,9})?"
+
+# Other tools may write a `T` or a `Z`, or leave out the zone, the seconds or the clock. The groups
+# are the wall clock and the offset's sign, hours and minutes.
+ANY_TIME_PATTERN = (
+    rf"\A(\d{{4}}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d(?::\d\d{FRACTION_PATTERN})?))"
+    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
+)
 
 # The day key of reports and file names, such as `22-06-01`.
 SHORT_DAY_FORMAT = "yy-MM-dd"
@@ -85,20 +94,35 @@ def to_utc(local: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), local)
 
 
-def parse_wall_clock(text: Column) -> Column:
-    """The clock time in a zoned time text, without its offset; null unless the text is a real time."""
-    return F.when(text.rlike(rf"\A{ZONED_TIME_PATTERN}\z"), text.substr(1, 19).try_cast("timestamp_ntz"))
+def parse_wall_clock(text: Column, fractions: bool = False) -> Column:
+    """The clock time in a zoned time text, without its offset; null unless the text is a real time.
+
+    Fractions of a second are accepted only if `fractions` is set.
+    """
+    pattern = rf"\A{CLOCK_PATTERN}{FRACTION_PATTERN if fractions else ''}{OFFSET_PATTERN}\z"
+    clock = F.left(text, F.length(text) - 6) if fractions else text.substr(1, 19)
+    return F.when(text.rlike(pattern), clock.try_cast("timestamp_ntz"))
+
+
+def _offset(sign: Column, whole_hours: Column, more_minutes: Column) -> Column:
+    size = whole_hours.try_cast("int") * 60 + more_minutes.try_cast("int")
+    return minutes(F.when(sign == "-", -1).otherwise(1) * size)
 
 
 def parse_offset(text: Column) -> Column:
     """How far the wall clock in a valid zoned time text is ahead of UTC, as an interval."""
-    size = text.substr(21, 2).try_cast("int") * 60 + text.substr(24, 2).try_cast("int")
-    return minutes(F.when(text.substr(20, 1) == "-", -1).otherwise(1) * size)
+    return _offset(text.substr(-6, 1), text.substr(-5, 2), text.substr(-2, 2))
 
 
-def parse_utc(text: Column) -> Column:
+def parse_utc(text: Column, fractions: bool = False) -> Column:
     """The UTC time of a zoned time text; null unless the text is a real time."""
-    return parse_wall_clock(text) - parse_offset(text)
+    return parse_wall_clock(text, fractions) - parse_offset(text)
+
+
+def parse_any_time(text: Column) -> Column:
+    """The UTC time of a text of `ANY_TIME_PATTERN`, which is UTC if it names no zone; null unless it is a real time."""
+    clock, sign, *digits = (F.regexp_extract(text, ANY_TIME_PATTERN, group) for group in (1, 2, 3, 4))
+    return clock.try_cast("timestamp_ntz") - _offset(sign, *(F.lpad(part, 2, "0") for part in digits))
 
 
 def format_zoned(local: Column, utc: Column) -> Column:

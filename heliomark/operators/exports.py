@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heliomark.functions.times import parse_utc, parse_wall_clock
 from heliomark.operators.telemetry import is_pv_channel
-from heliomark.schemas import MEASURES
+from heliomark.schemas import MEASURES, SchemaError
 
 DECIMAL_PATTERN = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
 MISSING_TEXTS = ("", "NaN")
@@ -29,6 +29,9 @@ FORECAST_HEADERS = {
 FILE_KEY = ["file_id", "site_id"]
 EMPTY_FILE = "empty_file"
 
+# The widest table that `all_columns` makes.
+MAX_COLUMNS = 2000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -36,11 +39,13 @@ class Layout:
 
     `numbers` names its numeric columns; `None` takes every named column that is not a time. With
     `solar_only`, all of them are checked but only the solar channels are read, and a file needs one.
+    With `fractions`, times may have fractions of a second, as those of the forecast backfill can.
     """
 
     numbers: tuple[str, ...] | None = None
     has_wall_clock: bool = False
     solar_only: bool = False
+    fractions: bool = False
 
     @property
     def times(self) -> tuple[str, ...]:
@@ -83,14 +88,16 @@ def _line_pattern(numeric: Column) -> Column:
 def parse(exports: DataFrame, layout: Layout) -> DataFrame:
     """One row per line after the header, or a single row with a null `line_no` for a file that has none.
 
-    The columns of `exports` other than `csv_text` are kept, and these are added:
+    A `path_problem` among the columns of `exports` overrules what the text says. The columns other
+    than that and `csv_text` are kept, and these are added:
 
     * `file_problem`, `line_problem`: why the file or the line cannot be used; null if it can.
     * `line_no`, `line`: the line's place among those lines, from 1, and its text if it is bad.
     * `utc_time`, `dates`: the line's times; `dates` is the wall clock as written.
     * `names`, `numbers`: the numeric columns of a good line and their values, null where missing.
     """
-    keys = [name for name in exports.columns if name != "csv_text"]
+    keys = [name for name in exports.columns if name not in ("csv_text", "path_problem")]
+    path_problem = F.col("path_problem") if "path_problem" in exports.columns else F.lit(None)
     header, fields = F.col("header"), F.col("fields")
     numeric = F.lit(list(layout.numbers)) if layout.numbers else F.array_except(header, F.lit(["", *layout.times]))
     names = F.filter(numeric, is_pv_channel) if layout.solar_only else numeric
@@ -104,7 +111,7 @@ def parse(exports: DataFrame, layout: Layout) -> DataFrame:
 
     files = _with_lines(exports).select(
         *keys,
-        _file_problem(layout).alias("file_problem"),
+        F.coalesce(path_problem, _file_problem(layout)).alias("file_problem"),
         _line_pattern(numeric).alias("pattern"),
         F.size(header).alias("width"),
         names.alias("names"),
@@ -113,11 +120,12 @@ def parse(exports: DataFrame, layout: Layout) -> DataFrame:
         position("dates").alias("dates_at"),
         F.slice("lines", 2, F.array_size("lines")).alias("body"),
     )
-    wall_clock = parse_wall_clock(F.get(fields, "dates_at")) if layout.has_wall_clock else F.lit(None)
+    wall_clock = parse_wall_clock(F.get(fields, "dates_at"), layout.fractions) if layout.has_wall_clock else F.lit(None)
+    utc_time = parse_utc(F.get(fields, "time_at"), layout.fractions)
     lines = (
         files.select("*", F.posexplode_outer("body").alias("index", "line"))
         .withColumn("fields", F.split("line", ","))
-        .withColumns({"utc_time": parse_utc(F.get(fields, "time_at")), "dates": wall_clock.cast("timestamp_ntz")})
+        .withColumns({"utc_time": utc_time, "dates": wall_clock.cast("timestamp_ntz")})
     )
     line_problem = (
         F.when(fields.isNull(), None)
@@ -154,6 +162,7 @@ def rejects(lines: DataFrame) -> DataFrame:
     first_of_file = F.coalesce("line_no", F.lit(1)) == 1
     return lines.where(F.when(bad_file, first_of_file).otherwise(F.col("line_problem").isNotNull())).select(
         *FILE_KEY,
+        "path",
         F.coalesce("file_problem", "line_problem").alias("reason"),
         *(F.when(~bad_file, F.col(name)).alias(name) for name in ("line_no", "line")),
     )
@@ -165,6 +174,27 @@ def channel_readings(lines: DataFrame) -> DataFrame:
     return lines.where(is_good_line()).select(*FILE_KEY, "utc_time", "dates", F.inline(readings))
 
 
+def all_columns(lines: DataFrame, layout: Layout) -> DataFrame:
+    """From parsed and checkpointed exports, the good lines with a column for every name in any usable header.
+
+    A column that a line's own file lacks is null.
+    """
+    usable = lines.where(F.col("file_problem").isNull() & (F.coalesce("line_no", F.lit(1)) == 1))
+    names = sorted(name for (name,) in usable.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1))
+    if len(names) > MAX_COLUMNS:
+        raise SchemaError(f"the files have over {MAX_COLUMNS} column names; ingest them as rows instead")
+    return (
+        lines.where(is_good_line())
+        .withColumn("value_of", F.map_from_arrays("names", "numbers"))
+        .select(
+            *FILE_KEY,
+            "utc_time",
+            *(["dates"] if layout.has_wall_clock else []),
+            *(F.try_element_at("value_of", F.lit(name)).alias(name) for name in names),
+        )
+    )
+
+
 def generation_readings(lines: DataFrame) -> DataFrame:
     """From lines parsed as `GENERATION`, the good ones that have all their solar channels, totalled as `pv_all`."""
     total = F.aggregate("numbers", F.lit(0.0), lambda so_far, number: so_far + number)

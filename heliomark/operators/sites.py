@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from heliomark.functions.numeric import measured
 from heliomark.functions.times import to_local
 from heliomark.operators.skew import lookup
+from heliomark.schemas import SiteId
 from heliomark.session import small_table
 
 # Stands in for the zone of a site that is unlisted or names no real one.
@@ -25,7 +26,9 @@ _FALLBACKS = {"time_zone": DEFAULT_TIME_ZONE, "region_code": UNKNOWN_REGION, "li
 
 @cache
 def _iana_names() -> str:
-    return ",".join(sorted(zoneinfo.available_timezones()))
+    if not (names := zoneinfo.available_timezones()):
+        raise RuntimeError("Python finds no time-zone database; install tzdata where the job is submitted")
+    return ",".join(sorted(names))
 
 
 def _zones_in_use(sites: DataFrame) -> list[str]:
@@ -108,6 +111,6 @@ def with_holiday_flag(rows: DataFrame, holidays: DataFrame, local_date: Column)
     return flagged.withColumn("is_holiday", F.col("is_holiday").isNotNull()).drop(*keys)
 
 
-def of_sites(rows: DataFrame, site_ids: Sequence[int] | None) -> DataFrame:
+def of_sites(rows: DataFrame, site_ids: Sequence[SiteId] | None) -> DataFrame:
     """The rows of the given sites; with `None`, all rows."""
     return rows if site_ids is None else rows.where(F.col("site_id").isin(list(site_ids)))

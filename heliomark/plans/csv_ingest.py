@@ -1,52 +1,84 @@
 """Loading CSV exports into tables, and inspecting them first."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomark.operators import exports
 from heliomark.operators.exports import FILE_KEY, Layout
-from heliomark.session import cached, new_run_folder, spread
-from heliomark.sources.csv_files import read_exports, store_exports
+from heliomark.session import cached, checkpointed, new_run_folder, spread
+from heliomark.sources.csv_files import ExportFolder, by_site, has_text_ids, store_exports
 from heliomark.sources.object_store import ObjectStore, bucket_and_key, configured_store
 from heliomark.sources.outputs import LoadLog, OutputFolder
 from heliomark.sources.tables import FleetTables
+from heliomark.sources.typed_csv import read_typed_csv
 
 
 def _ingest(
-    files: DataFrame, layout: Layout, to_rows: Callable[[DataFrame], DataFrame], output: OutputFolder, table: str
+    csv_dir: str,
+    layout: Layout,
+    to_rows: Callable[[DataFrame], DataFrame],
+    output: OutputFolder,
+    table: str,
+    text_ids: bool,
 ) -> DataFrame:
-    """Add the files that `loaded_files` does not list yet to `table` and `quarantine`, as one load."""
-    loads = LoadLog(output)
-    new_files = files.join(loads.read("loaded_files", like=files.select(*FILE_KEY)), FILE_KEY, "left_anti")
-    with cached(exports.parse(new_files, layout)) as lines:
+    """Open the files whose paths `loaded_files` does not list yet, and add them to `table` and `quarantine`."""
+    folder, loads = ExportFolder(output.spark, csv_dir), LoadLog(output)
+    files = folder.files()
+    if loads.n_finished:
+        text_ids = ("site_id", "string") in output.spark.read.parquet(loads.finished_paths("loaded_files")[0]).dtypes
+    else:
+        text_ids = text_ids or has_text_ids(files)
+    loaded = loads.read("loaded_files", like=files.select("path"))
+    new_files = by_site(files.join(loaded, "path", "left_anti"), text_ids)
+    with cached(exports.parse(folder.read(new_files), layout)) as lines:
         rows = to_rows(lines)
         loads.write(table, rows)
         loads.write("quarantine", exports.rejects(lines).hint("rebalance"))
-        loads.write("loaded_files", lines.select(*FILE_KEY).distinct())
+        loads.write("loaded_files", new_files.select(*FILE_KEY, "path"))
         loads.finish()
     return loads.read(table, like=rows)
 
 
-def ingest_telemetry_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_telemetry_folder(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    *,
+    text_ids: bool = False,
+    fractional_seconds: bool = False,
+) -> DataFrame:
     """Load a folder of telemetry exports, whatever their channels, as one row per line and channel.
 
-    Good lines go to `readings`, and bad lines and files to `quarantine` with a reason. A file
-    that an earlier run loaded is skipped. Returns all the readings loaded so far.
+    Good lines go to `readings`, and bad lines and files to `quarantine` with a reason. A path
+    that an earlier run loaded is not opened again. Returns all the readings loaded so far.
+
+    The first load settles the type of the site ids: text if it has any that is not a whole number
+    or `text_ids` is set. Later files that do not fit are quarantined.
     """
     output = OutputFolder(spark, output_dir, "telemetry-ingest")
-    return _ingest(read_exports(spark, csv_dir), exports.TELEMETRY, exports.channel_readings, output, "readings")
+    layout = replace(exports.TELEMETRY, fractions=fractional_seconds)
+    return _ingest(csv_dir, layout, exports.channel_readings, output, "readings", text_ids)
 
 
-def ingest_forecast_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of forecast exports into one typed table, matching columns by name.
+def ingest_forecast_folder(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    *,
+    text_ids: bool = False,
+    fractional_seconds: bool = False,
+) -> DataFrame:
+    """Load a folder of forecast exports into the typed table `forecasts`, matching columns by name.
 
-    Good lines go to `forecasts`, and bad lines and files to `quarantine` with a reason. A file
-    that an earlier run loaded is skipped. Returns all the forecasts loaded so far.
+    It works like `ingest_telemetry_folder`. The files of `forecast_backfill` need `fractional_seconds`.
     """
     output = OutputFolder(spark, output_dir, "forecast-ingest")
-    return _ingest(read_exports(spark, csv_dir), exports.FORECAST, exports.forecast_rows, output, "forecasts")
+    layout = replace(exports.FORECAST, fractions=fractional_seconds)
+    return _ingest(csv_dir, layout, exports.forecast_rows, output, "forecasts", text_ids)
 
 
 def telemetry_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,11 +129,27 @@ def object_store_scan(spark: SparkSession, data_dir: str, *, store_dir: str | No
     return exports.forecast_rows(exports.parse(objects, exports.FORECAST))
 
 
+def import_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read any CSV file, or a folder of files with one header, with every column as the type that its values have.
+
+    Fields may be quoted. Times without a zone are taken as UTC, and an unnamed index column is dropped.
+    """
+    return read_typed_csv(spark, csv_path)
+
+
+def scan_export_folder(spark: SparkSession, csv_dir: str, kind: Literal["telemetry", "forecast"]) -> DataFrame:
+    """Read the good lines of exports whose headers differ as one table, with every column of any of them, typed."""
+    folder, layout = ExportFolder(spark, csv_dir), Layout(has_wall_clock=kind == "telemetry", fractions=True)
+    files = folder.files()
+    lines = checkpointed(exports.parse(folder.read(by_site(files, has_text_ids(files))), layout))
+    return exports.all_columns(lines, layout)
+
+
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the archived telemetry exports and read each line's total generation straight from the CSV files."""
+    """Unpack the archived forecast exports and read all their columns, optional ones too, with `scan_export_folder`."""
     output = OutputFolder(spark, output_dir, "csv-scan")
-    csv_dir = store_exports(FleetTables(spark, data_dir).telemetry_files, output.path("telemetry_csv"))
-    return exports.generation_readings(exports.parse(read_exports(spark, csv_dir), exports.GENERATION))
+    csv_dir = store_exports(FleetTables(spark, data_dir).forecast_files, output.path("forecast_csv"))
+    return scan_export_folder(spark, csv_dir, "forecast")
 
 
 def csv_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,18 @@ There are two ways to pair weather with labels.
   label. This is the one to judge forecasts by.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliomark.operators import exports, forecasts, labels, temperatures, training, weather
+from heliomark.operators.labels import DEFAULT_RULE, LabelRule
+from heliomark.operators.telemetry import complete_readings
 from heliomark.schemas import SITE_DAY
 from heliomark.session import cached, checkpointed
-from heliomark.sources.csv_files import read_exports, store_exports
+from heliomark.sources.csv_files import ExportFolder, by_site, has_text_ids, store_exports
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 
@@ -25,17 +29,32 @@ from heliomark.sources.tables import FleetTables
 Labeler = Literal["peak", "position", "date"]
 
 
-def day_labels(tables: FleetTables, labeler: Labeler = "peak") -> DataFrame:
-    """Each site-day's label, with the columns that it was made from."""
+def labeling(
+    labeler: Labeler, tables: FleetTables | None, rule: LabelRule = DEFAULT_RULE
+) -> Callable[[DataFrame], DataFrame]:
+    """The step from complete readings to day labels. The temperature labelers find their input in `tables`."""
     if labeler == "peak":
-        return labels.by_peak_fraction(tables.telemetry)
+        return lambda readings: labels.label_readings(readings, rule)
+    if tables is None:
+        raise ValueError(f"the labeler {labeler} needs a folder with the temperature tables")
     if labeler == "position":
         day_temperatures = temperatures.chained_months(tables.temperature_lists)
     elif labeler == "date":
         day_temperatures = temperatures.observed_days(tables.observations)
     else:
         raise ValueError(f"unknown labeler: {labeler}")
-    return labels.by_temperature(labels.counted_days(tables.telemetry), day_temperatures)
+
+    def by_temperature(readings: DataFrame) -> DataFrame:
+        site_id = day_temperatures["site_id"].try_cast(readings.schema["site_id"].dataType)
+        days = labels.day_totals(labels.counted_readings(readings, rule), rule.midday)
+        return labels.by_temperature(days, day_temperatures.withColumn("site_id", site_id))
+
+    return by_temperature
+
+
+def day_labels(tables: FleetTables, labeler: Labeler = "peak", rule: LabelRule = DEFAULT_RULE) -> DataFrame:
+    """Each site-day's label, with the columns that it was made from."""
+    return labeling(labeler, tables, rule)(complete_readings(tables.telemetry))
 
 
 def same_day_weather(tables: FleetTables) -> DataFrame:
@@ -53,9 +72,10 @@ def same_day_training(tables: FleetTables, labeler: Labeler = "peak") -> DataFra
     return training.join_labels(same_day_weather(tables), day_labels(tables, labeler))
 
 
-def day_ahead_training(tables: FleetTables, labeler: Labeler = "peak") -> DataFrame:
+def day_ahead_training(tables: FleetTables, labeler: Labeler = "peak", rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """62 day-ahead weather features and the target."""
-    return training.join_labels(day_ahead_weather(tables), day_labels(tables, labeler).select(*SITE_DAY, "pv_labeled"))
+    bare_labels = day_labels(tables, labeler, rule).select(*SITE_DAY, "pv_labeled")
+    return training.join_labels(day_ahead_weather(tables), bare_labels)
 
 
 def unpack_exports(tables: FleetTables, output: OutputFolder) -> tuple[str, str]:
@@ -66,16 +86,31 @@ def unpack_exports(tables: FleetTables, output: OutputFolder) -> tuple[str, str]
     )
 
 
-def csv_training(spark: SparkSession, telemetry_dir: str, forecast_dir: str, output: OutputFolder) -> DataFrame:
-    """The same-day training table, checkpointed, from two folders of CSV exports that are each parsed once.
+def read_site_exports(spark: SparkSession, *csv_dirs: str) -> list[DataFrame]:
+    """The exports of each folder, with their text. Site ids are text in all of them if any is not a whole number."""
+    folders = [ExportFolder(spark, csv_dir) for csv_dir in csv_dirs]
+    listings = [folder.files() for folder in folders]
+    text_ids = any(map(has_text_ids, listings))
+    return [folder.read(by_site(files, text_ids)) for folder, files in zip(folders, listings, strict=True)]
+
+
+def csv_training(
+    telemetry_exports: DataFrame,
+    forecast_exports: DataFrame,
+    output: OutputFolder,
+    label: Callable[[DataFrame], DataFrame] = labels.label_readings,
+    *,
+    fractions: bool = False,
+) -> DataFrame:
+    """The same-day training table, checkpointed, from two tables of CSV exports that are each parsed once.
 
     What cannot be used is written to `telemetry_quarantine` and `forecast_quarantine`.
     """
     with (
-        cached(exports.parse(read_exports(spark, telemetry_dir), exports.GENERATION)) as telemetry_lines,
-        cached(exports.parse(read_exports(spark, forecast_dir), exports.FORECAST)) as forecast_lines,
+        cached(exports.parse(telemetry_exports, replace(exports.GENERATION, fractions=fractions))) as telemetry_lines,
+        cached(exports.parse(forecast_exports, replace(exports.FORECAST, fractions=fractions))) as forecast_lines,
     ):
-        labeled = labels.label_readings(exports.generation_readings(telemetry_lines))
+        labeled = label(exports.generation_readings(telemetry_lines))
         day_weather = weather.by_valid_day(exports.forecast_rows(forecast_lines))
         table = checkpointed(training.join_labels(day_weather, labeled))
         output.write("telemetry_quarantine", exports.rejects(telemetry_lines).hint("rebalance"))

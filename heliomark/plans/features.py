@@ -66,8 +66,8 @@ def training_table_from_csv(
 ) -> DataFrame:
     """Store `training_table` from the archived CSV exports, with what had to be set aside beside it."""
     output = OutputFolder(spark, output_dir, "csv-training-table")
-    telemetry_dir, forecast_dir = datasets.unpack_exports(FleetTables(spark, data_dir), output)
-    table = datasets.csv_training(spark, telemetry_dir, forecast_dir, output)
+    csv_dirs = datasets.unpack_exports(FleetTables(spark, data_dir), output)
+    table = datasets.csv_training(*datasets.read_site_exports(spark, *csv_dirs), output)
     return _shaped(output.write("training_table", table), wide)
 
 

@@ -1,7 +1,7 @@
--- uses: csv_scan, good_export_cells
+-- uses: export_generation, good_export_cells
 WITH counted AS (
     SELECT *, max(pv_all) OVER (PARTITION BY site_id) AS peak
-    FROM csv_scan
+    FROM export_generation
     WHERE dates >= '2022-06-01' AND dates < '2023-08-30'
 ),
 day_labels AS (

@@ -1,4 +1,4 @@
--- uses: sum_channels, csv_scan
+-- uses: sum_channels, export_generation
 SELECT *, 'table' AS source FROM sum_channels
 UNION ALL
-SELECT *, 'export' FROM csv_scan
+SELECT *, 'export' FROM export_generation

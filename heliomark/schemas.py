@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+SiteId = int | str
+
 SITE_DAY = ["site_id", "date"]
 
 # What a meter reports: three counted arrays, one that is not counted, load, grid and battery.

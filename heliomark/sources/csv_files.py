@@ -1,33 +1,34 @@
-"""Folders of CSV exports, laid out as `site_id=<site>/<name>.csv`."""
+"""Folders of CSV exports, laid out as `site_id=<site>/<any path>.csv` or as `<location>/<name>`.
+
+A table of exports has one row per file: its relative `path`, `file_id`, `site_id`, and a
+`path_problem` if the path alone rules the file out. Reading adds `csv_text`. Files are read whole
+because each has its own header, while Spark's CSV source applies one to them all.
+"""
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliomark.session import setting, useful_tasks
-from heliomark.sources.object_store import ObjectStore
+from heliomark.sources.object_store import ObjectStore, unescaped
 
 # Files outside any site folder are taken as one site, so a single installation needs no layout.
 LONE_SITE_ID = 0
 
-# Keeps a written file small enough for `read_exports` to take whole.
+# Keeps a written file small enough to be read whole.
 ROWS_PER_FILE = 200_000
 
-_WHOLE_CSV_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+# What writers leave beside their files: success marks, checksums and unfinished output.
+BOOKKEEPING = r"(\A|/)(_SUCCESS\z|\.[^/]*\.crc\z|\.draft-[^/]*\z|_temporary/)"
 
 
 def store_exports(exports: DataFrame, folder: str) -> str:
-    """Write each row's `csv_text` as the file `site_id=<site>/<file_id>.csv`, and return the folder.
-
-    Spark's file sources skip files of no bytes. An export without text is therefore stored as
-    one line end, so that readers can report it as empty.
-    """
-    name = F.format_string("site_id=%d/%d.csv", "site_id", "file_id")
-    text = F.coalesce(F.nullif("csv_text", F.lit("")), F.lit("\n"))
-    ObjectStore(exports.sparkSession, folder).put(exports, name, text)
+    """Write each row's `csv_text`, or nothing, as the file `site_id=<site>/<file_id>.csv`, and return the folder."""
+    name = F.format_string("site_id=%s/%s.csv", "site_id", "file_id")
+    ObjectStore(exports.sparkSession, folder).put(exports, name, F.coalesce("csv_text", F.lit("")))
     return folder
 
 
@@ -36,46 +37,93 @@ def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", useful_tasks(spark))
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"^(-?\d+)\.csv$", 1).try_cast("long")
-    site = F.regexp_extract(path, r".*/site_id=(-?\d+)/", 1).try_cast("long")
-    return files.select(
-        F.coalesce(number, F.xxhash64(path)).alias("file_id"),
-        F.coalesce(site, F.lit(LONE_SITE_ID)).alias("site_id"),
-        F.col("value").alias("csv_text"),
-    )
+def _whole_number(text: Column) -> Column:
+    """The number that a text spells in the usual way. `007` is none, since it must not become the same as `7`."""
+    return F.when(text.try_cast("long").cast("string") == text, text.try_cast("long"))
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file under `folder`: `file_id`, `site_id` and `csv_text`.
+def _site_text() -> Column:
+    folder = F.regexp_extract("path", r"(?s)(?:\A|.*/)site_id=([^/]+)/", 1)
+    return F.when(folder == "", str(LONE_SITE_ID)).otherwise(unescaped(folder))
 
-    A file's id is its name if that is a number, and else a hash of its path. Files are read
-    whole because each has its own header, while Spark's CSV source applies one to them all.
-    """
-    with listing_by_core(spark):
-        return _identified(spark.read.format("text").options(**_WHOLE_CSV_FILES).load(str(folder)))
 
+def _identified(files: DataFrame, site_id: Column, problem: Column) -> DataFrame:
+    number = _whole_number(F.regexp_extract("path", r"\Asite_id=[^/]+/([^/]+)\.csv\z", 1))
+    ids = {"file_id": F.coalesce(number, F.xxhash64("path")), "site_id": site_id, "path_problem": problem}
+    return files.withColumns(ids).drop("size")
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_exports` as a stream, which takes each file once."""
-    reader = spark.readStream.format("text").options(**_WHOLE_CSV_FILES, maxFilesPerTrigger=files_per_batch)
-    # A late export may carry an old modification time; by default Spark would ignore it after a week.
-    return _identified(reader.option("maxFileAge", "36500d").load(str(folder)))
+
+def has_text_ids(files: DataFrame) -> bool:
+    """Whether any of the listed files lies in a site folder whose id is not a whole number."""
+    return not files.where(_whole_number(_site_text()).isNull()).isEmpty()
+
+
+def by_site(files: DataFrame, text_ids: bool = False) -> DataFrame:
+    """Listed files as exports of the site folders that they lie in, whose ids are whole numbers unless `text_ids`.
+
+    A file's id is its name if it is `site_id=<site>/<number>.csv`, and else a hash of its path.
+    """
+    site_id = _site_text() if text_ids else _whole_number(_site_text())
+    problem = F.when(~F.lower("path").endswith(".csv"), "not_a_csv_file").when(site_id.isNull(), "site_id_not_a_number")
+    return _identified(files, site_id, problem)
+
+
+def by_location(files: DataFrame, min_depth: int = 1) -> DataFrame:
+    """Listed files as exports whose `site_id` is the name of their folder, if that lies at least `min_depth` deep."""
+    segments = F.split("path", "/")
+    folder = F.when(F.size(segments) > min_depth, F.nullif(unescaped(F.try_element_at(segments, F.lit(-2))), F.lit("")))
+    return _identified(files, folder, F.when(folder.isNull(), "no_location"))
+
+
+class ExportFolder:
+    """A folder of exports, on a file system that PyArrow can reach from every executor."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._store = spark, ObjectStore(spark, str(location))
+
+    def files(self) -> DataFrame:
+        """The `path` and `size` of every file, at any depth. No file is opened."""
+        return self._store.files().where(~F.col("path").rlike(BOOKKEEPING))
+
+    def read(self, exports: DataFrame) -> DataFrame:
+        """Add `csv_text` to a table of this folder's exports. Only those without a `path_problem` are opened."""
+        return self._store.read_files(exports, F.when(F.col("path_problem").isNull(), F.col("path")), "csv_text")
+
+    def watch(self, files_per_batch: int, text_ids: bool) -> DataFrame:
+        """The exports `by_site`, with their text, as a stream that takes each file once."""
+        reader = self._spark.readStream.options(
+            wholetext=True,
+            recursiveFileLookup=True,
+            pathGlobFilter="*.[cC][sS][vV]",
+            maxFilesPerTrigger=files_per_batch,
+            # A late export may carry an old modification time; by default Spark would ignore it after a week.
+            maxFileAge="36500d",
+        )
+        depth = len([segment for segment in self._store.base_uri.split("/") if segment])
+        path = unescaped(F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", ""))
+        files = reader.format("text").load(self._store.base_uri)
+        return by_site(files.select(path.alias("path"), F.col("value").alias("csv_text")), text_ids)
+
+    def unwatched(self, text_ids: bool) -> DataFrame:
+        """The exports that Spark keeps from `watch`: files of no bytes, of other kinds, or with hidden names."""
+        is_hidden = F.col("path").rlike(r"(\A|/)(\.|_[^=/]*(/|\z))")
+        passed_over = self.files().where((F.col("size") == 0) | is_hidden | ~F.lower("path").endswith(".csv"))
+        problem = F.coalesce("path_problem", F.when(is_hidden, "hidden_name"))
+        return by_site(passed_over, text_ids).withColumns({"path_problem": problem, "csv_text": F.lit("")})
 
 
 def write_site_csv(rows: DataFrame, folder: str, order: str, *, split_sites: bool = False) -> None:
     """Write CSV files with headers, one folder per site, in place of what an earlier run wrote there.
 
-    Each file is sorted by `order`. One task writes a site, which suits rows that the calendar
-    bounds. For any others pass `split_sites`, and a large site is cut into ranges.
+    Each file is sorted by `order`. A site is split over tasks by its shuffled size, which suits
+    distinct rows. Where there may be many copies pass `split_sites`, and sites are cut into ranges.
     """
     if split_sites:
         # The partition that a row comes from breaks the ties between copies. The number of ranges is
         # fixed because Spark would merge them by compressed size, and copies compress to almost nothing.
         arranged = rows.repartitionByRange(useful_tasks(rows.sparkSession), "site_id", order, F.spark_partition_id())
     else:
-        arranged = rows.repartition("site_id")
+        arranged = rows.hint("rebalance", "site_id")
     writer = arranged.sortWithinPartitions("site_id", order).write.mode("overwrite").partitionBy("site_id")
     writer.options(partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, header=True)
 

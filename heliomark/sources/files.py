@@ -1,7 +1,9 @@
 """Folder listings and small marker files, on any file system that the session's Hadoop settings reach."""
 
 import json
+import time
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,9 @@ class Folder:
     def make(self, name: str = "") -> str:
         """Create a subfolder, or this folder, and return its full URI."""
         self._file_system.mkdirs(self._resolve(name))
+        return self.uri(name)
+
+    def uri(self, name: str = "") -> str:
         return self._file_system.makeQualified(self._resolve(name)).toString()
 
     def names_in(self, name: str) -> list[str]:
@@ -37,6 +42,15 @@ class Folder:
         entries = (status.getPath().getName() for status in self._file_system.listStatus(self._resolve(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._file_system.getContentSummary(self._resolve(name)).getLength()
+
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files modification times a second apart, rising in the given order and ending now."""
+        for second, name in enumerate(names, start=int(time.time()) - len(names) + 1):
+            self._file_system.setTimes(self._resolve(name), 1000 * second, -1)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder. Nothing is ever replaced."""
         if self.exists(new_name):

@@ -1,13 +1,16 @@
 """Text objects addressed by bucket and key, written and read by the executors.
 
-A table of keys drives the work, so nothing has to list the store, and objects that Spark's file
-sources pass over (empty ones, and names that begin with `_` or `.`) are handled like any other.
+A table of keys drives the work, and the executors also do the listing, so no process holds all
+names. Objects that Spark's file sources pass over (empty ones, and names that begin with `_` or
+`.`) are handled like any other.
 """
 
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import reduce
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliomark.session import ship_with_tasks, spread
+from heliomark.session import checkpointed, ship_with_tasks, small_table, spread
 from heliomark.sources.files import Folder
 
 ship_with_tasks(__name__)
@@ -25,6 +28,12 @@ STORE_VARIABLE = "HELIOMARK_OBJECT_STORE"
 # How many objects a reading task holds at a time.
 OBJECTS_IN_MEMORY = 64
 
+# After this many entries, a listing task hands the folders that it has not opened on to other tasks.
+ENTRIES_PER_WALK = 10_000
+
+# Segments that a file system would resolve are escaped, so that no name leaves the store.
+ESCAPES = {"": "%", ".": "%2E", "..": "%2E%2E"}
+
 
 def configured_store() -> str | None:
     """The base location that the environment names, if any."""
@@ -45,9 +54,28 @@ def _connect(base_uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _path_of(root: str, name: str) -> str:
-    """Where an object lies. Segments that a file system would resolve are escaped, so no name leaves the store."""
-    escapes = {"": "%", ".": "%2E", "..": "%2E%2E"}
-    return "/".join([root, *(escapes.get(segment, segment.replace("%", "%25")) for segment in name.split("/"))])
+    return "/".join([root, *(ESCAPES.get(segment, segment.replace("%", "%25")) for segment in name.split("/"))])
+
+
+def unescaped(segment: Column) -> Column:
+    """The part of an object's name that a segment of its path stands for."""
+    return F.when(segment == "%", "").otherwise(
+        F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+    )
+
+
+def _walk(store: fs.FileSystem, root: str, top: str) -> Iterator[dict]:
+    """The files under a folder with their sizes, and without a size the folders that were left unopened."""
+    folders, n_entries = deque([top]), 0
+    while folders and n_entries < ENTRIES_PER_WALK:
+        folder = folders.popleft()
+        for entry in store.get_file_info(fs.FileSelector(posixpath.join(root, folder))):
+            n_entries += 1
+            if entry.is_file:
+                yield {"path": posixpath.join(folder, entry.base_name), "size": entry.size}
+            elif entry.type == fs.FileType.Directory:
+                folders.append(posixpath.join(folder, entry.base_name))
+    yield from ({"path": folder} for folder in folders)
 
 
 def _put(store: fs.FileSystem, path: str, text: str) -> None:
@@ -72,11 +100,28 @@ class ObjectStore:
     """The objects under a base path or URI that PyArrow can reach from every executor."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.base_uri = Folder(spark, base).make()
+        self.spark, self.base_uri = spark, Folder(spark, base).uri()
+
+    def files(self) -> DataFrame:
+        """The relative `path` and the `size` of every file in the store, as it is now."""
+        base_uri, schema = self.base_uri, pa.schema({"path": pa.string(), "size": pa.int64()})
+
+        def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = _connect(base_uri)
+            for batch in batches:
+                for folder in batch["path"].to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(_walk(store, root, folder)), schema)
+
+        found, folders = [], small_table(self.spark, [{"path": ""}], "path string")
+        while True:
+            found.append(checkpointed(folders.mapInArrow(walk_all, "path string, size long")))
+            if (unopened := found[-1].where("size IS NULL")).isEmpty():
+                return reduce(DataFrame.union, found).where("size IS NOT NULL")
+            folders = spread(unopened, "path")
 
     def put(self, objects: DataFrame, name: Column, text: Column) -> None:
         """Store each row's text as UTF-8 under its name. A null text stores nothing."""
-        base_uri = self.base_uri
+        base_uri = Folder(self.spark, self.base_uri).make()
 
         def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, root = _connect(base_uri)
@@ -90,6 +135,13 @@ class ObjectStore:
 
     def read(self, objects: DataFrame, name: Column, into: str) -> DataFrame:
         """Add the column `into`: each row's named object as UTF-8 text, or null if there is no such object."""
+        return self._read(objects, name, into, _path_of)
+
+    def read_files(self, files: DataFrame, path: Column, into: str) -> DataFrame:
+        """Like `read`, for paths as `files` lists them. A null path opens nothing."""
+        return self._read(files, path, into, posixpath.join)
+
+    def _read(self, objects: DataFrame, name: Column, into: str, locate: Callable[[str, str], str]) -> DataFrame:
         base_uri = self.base_uri
 
         def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +149,7 @@ class ObjectStore:
             for batch in batches:
                 for start in range(0, batch.num_rows, OBJECTS_IN_MEMORY):
                     rows = batch.slice(start, OBJECTS_IN_MEMORY)
-                    texts = [_get(store, _path_of(root, object_name)) for object_name in rows[into].to_pylist()]
+                    texts = [each and _get(store, locate(root, each)) for each in rows[into].to_pylist()]
                     yield rows.set_column(rows.schema.get_field_index(into), into, pa.array(texts, pa.string()))
 
         named = spread(objects.withColumn(into, name), into)

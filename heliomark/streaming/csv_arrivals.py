@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliomark.operators import exports, labels
 from heliomark.schemas import SITE_DAY
 from heliomark.session import cached
-from heliomark.sources.csv_files import listing_by_core, store_exports, watch_exports
+from heliomark.sources.csv_files import ExportFolder, listing_by_core, store_exports
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load, VersionedTable
@@ -25,21 +25,32 @@ def watch_telemetry_folder(
     *,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Keep `daily_summary`: each site-day's readings, peak and midday mean, as exports arrive in a folder.
 
-    Every file counts once. Files and lines that cannot be used go to `quarantine/batch=<n>`.
+    Every file counts once. Files and lines that cannot be used go to `quarantine/batch=<n>`, and
+    files that no batch takes, such as those of no bytes, to `quarantine/batch=-1`. Site ids must
+    be whole numbers unless `text_ids` is set.
     """
-    output = OutputFolder(spark, output_dir, "csv-stream")
+    output, folder = OutputFolder(spark, output_dir, "csv-stream"), ExportFolder(spark, csv_dir)
+    output.pin_settings("sites", text_ids=text_ids)
     summary = VersionedTable(output, "daily_summary", "date")
 
+    def report_unwatched() -> None:
+        lines = exports.parse(folder.unwatched(text_ids), exports.GENERATION)
+        output.write("quarantine/batch=-1", exports.rejects(lines))
+
     def apply_batch(files: DataFrame, load: Load) -> None:
         with cached(exports.parse(files, exports.GENERATION)) as lines:
             output.write(f"quarantine/batch={load.number}", exports.rejects(lines).hint("rebalance"))
-            summary.merge(_summarize(labels.day_totals(exports.generation_readings(lines))), _summarize, load)
+            summary.merge(labels.day_totals(exports.generation_readings(lines)), _summarize, load)
+        if every:
+            report_unwatched()
 
     with listing_by_core(spark):
-        feeds.run(watch_exports(spark, csv_dir, files_per_batch), output, apply_batch, every)
+        feeds.run(folder.watch(files_per_batch, text_ids), output, apply_batch, every)
+    report_unwatched()
     return summary.read().select(*SITE_DAY, "n_readings", "peak_w", "mean_mid_day")
 
 

@@ -1,9 +1,12 @@
 """Independent answers to compare results with, and the comparison itself."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from heliomark.sql_definitions import definition
@@ -46,6 +49,11 @@ def rows(table, *columns):
     return found if len(columns) > 1 else [value for (value,) in found]
 
 
+def rows_on_disk(folder):
+    """The rows of all Parquet files under a folder, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def standardized(values, by):
     """`values` scaled by the population moments of the rows `by`, constants as 0."""
     varies = by.min(axis=0) < by.max(axis=0)

@@ -40,10 +40,10 @@ COLUMNS = {
 }
 
 
-def as_table(name, rows):
+def as_table(name, rows, **other_types):
     """Rows of the named table, given as dicts or as tuples in column order. What is left out is null."""
     records = [row if isinstance(row, dict) else dict(zip(COLUMNS[name], row, strict=False)) for row in rows]
-    return pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
+    return pa.Table.from_pylist(records, pa.schema(COLUMNS[name] | other_types))
 
 
 def as_frame(spark, name, rows):
@@ -52,12 +52,12 @@ def as_frame(spark, name, rows):
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
-def deliver(folder, name, rows):
+def deliver(folder, name, rows, **other_types):
     """Add one more file to a table's folder. A running stream sees it whole or not at all."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     file, draft = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet", table_dir / ".draft"
-    pq.write_table(as_table(name, rows), draft)
+    pq.write_table(as_table(name, rows, **other_types), draft)
     draft.rename(file)
 
 

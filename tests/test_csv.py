@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from heliomark.plans import acquisition, classify, csv_ingest
+from heliomark.plans import acquisition, classify, csv_ingest, labeling
+from heliomark.sources import object_store
+from heliomark.sources.csv_files import ExportFolder
 from heliomark.sources.object_store import STORE_VARIABLE
 from heliomark.sources.outputs import SettingsMismatch
 from tests.checks import assert_same_rows, defined_result, rows
@@ -42,6 +44,66 @@ def test_a_file_is_loaded_once_even_across_a_stop(spark, tmp_path, output_dir, s
         assert rows(loaded, "site_id", "reading") == [(0, 1.0), (7, 2.0), (7, 2.0)]
 
 
+def write_exports(csv_dir, readings_by_path):
+    for path, watts in readings_by_path.items():
+        (csv_dir / path).parent.mkdir(parents=True, exist_ok=True)
+        (csv_dir / path).write_text(f"dates,pv,time\n{LINE.format(watts)}" if watts else "")
+    return csv_dir
+
+
+def test_every_file_is_loaded_or_quarantined_and_never_opened_again(spark, tmp_path, output_dir, monkeypatch):
+    first = {"site_id=7/2022/06.csv": 1, "site_id=7/A.CSV": 2, "site_id=7/_b 5%.csv": 3, "empty.csv": None, "a.txt": 9}
+    csv_dir = write_exports(tmp_path / "csv", first | {"_SUCCESS": None, "_temporary/0/part.csv": 9})
+    csv_ingest.ingest_telemetry_folder(spark, csv_dir, output_dir)
+
+    opened, read = [], ExportFolder.read
+    monkeypatch.setattr(ExportFolder, "read", lambda self, new: opened.extend(rows(new, "path")) or read(self, new))
+    write_exports(csv_dir, later := {"site_id=7/2023/06.csv": 4, "site_id=aa-bb/06.csv": 9})
+    loaded = csv_ingest.ingest_telemetry_folder(spark, csv_dir, output_dir)
+    assert opened == list(later)
+    assert rows(loaded, "site_id", "reading") == [(7, 1.0), (7, 2.0), (7, 3.0), (7, 4.0)]
+    assert len(set(rows(loaded, "file_id"))) == 4
+    assert rows(spark.read.parquet(f"{output_dir}/quarantine"), "path", "reason") == [
+        ("a.txt", "not_a_csv_file"),
+        ("empty.csv", "empty_file"),
+        ("site_id=aa-bb/06.csv", "site_id_not_a_number"),
+    ]
+
+
+def test_text_site_ids_stay_apart_in_a_folder_that_many_tasks_list(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(object_store, "ENTRIES_PER_WALK", 1)
+    sites = {"007": 1, "7": 2, "aa-bb": 3, "cc-dd": 4}
+    csv_dir = write_exports(tmp_path / "csv", {f"site_id={site}/2022/06.csv": watts for site, watts in sites.items()})
+    assert dict(rows(csv_ingest.ingest_telemetry_folder(spark, csv_dir, output_dir), "site_id", "reading")) == sites
+
+
+def test_a_scan_returns_every_column_of_every_header(spark, tmp_path, sample_dir):
+    write_exports(tmp_path, {"a.csv": 1})
+    (tmp_path / "b.csv").write_text(f",dates,pv.east,load,time\n0,{LINE.format('2.5,NaN')}")
+    scanned = csv_ingest.scan_export_folder(spark, tmp_path, "telemetry")
+    assert scanned.dtypes[3:] == [("dates", "timestamp_ntz"), *((name, "double") for name in ("load", "pv", "pv.east"))]
+    assert rows(scanned, "pv", "`pv.east`", "load") == [(None, 2.5, None), (1.0, None, None)]
+
+    forecasts, ingested = csv_ingest.csv_scan(spark, sample_dir), defined_result(sample_dir, "forecast_csv_ingest")
+    assert {"cloudOpacity", "zenith", "Is_Holiday"} < set(forecasts.columns)
+    assert (Counter(rows(forecasts, "ghi")) & Counter(ingested["ghi"].to_pylist())).total() > 0.99 * ingested.num_rows
+
+
+def test_a_foreign_file_reads_back_with_types_that_fit_all_its_values(spark, tmp_path):
+    header = ",small,large,number,moment,note.1,mixed,void\n"
+    (tmp_path / "a.csv").write_text(f'{header}0,1,1,2,2022-10-02 02:30:00.25," é, ""b""\nc ",1,\n')
+    (tmp_path / "b.csv").write_text(f"{header}0,NaN,5000000000,1e-05,2022-06-01T16:45-03:30,,2022-02-30,NaN\n")
+    table = csv_ingest.import_csv(spark, tmp_path)
+    assert " ".join(kind for _, kind in table.dtypes) == "int bigint double timestamp_ntz string string double"
+    assert [tuple(row) for row in table.orderBy("large").collect()] == [
+        (1, 1, 2.0, at("2022-10-02 02:30:00.25"), ' é, "b"\nc ', "1", None),
+        (None, 5_000_000_000, 1e-05, at("2022-06-01 20:15"), None, "2022-02-30", None),
+    ]
+    (tmp_path / "c.csv").write_text(f"{header.replace('small,large', 'large,small')}0,1,1,1,,,,\n")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        csv_ingest.import_csv(spark, tmp_path)
+
+
 def test_objects_lie_under_bucket_and_key_and_never_outside_the_store(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setenv(STORE_VARIABLE, str(tmp_path / "the store"))
     csv_ingest.object_store_csv_audit(spark, awkward_dir)
@@ -79,4 +141,12 @@ def test_a_stopped_backfill_resumes_and_both_exports_feed_the_classifier(spark,
     exported = export_dir / "readings", backfill_dir / "forecasts"
     predictions = classify.classify_csv_folders(spark, *exported, tmp_path / "out")
     assert predictions.where("probability IS NOT NULL").count() > 100
-    assert spark.read.parquet(str(tmp_path / "out" / "telemetry_quarantine")).isEmpty()
+    for kind in ("telemetry", "forecast"):
+        assert spark.read.parquet(str(tmp_path / "out" / f"{kind}_quarantine")).isEmpty()
+    ingested = csv_ingest.ingest_forecast_folder(spark, exported[1], tmp_path / "ingest", fractional_seconds=True)
+    assert ingested.count() == expected.num_rows
+
+    by_date = labeling.label_by_temperature_date(spark, awkward_dir).where(f"site_id = {BUSY}")
+    days = classify.classify_csv_folders(spark, *exported, labeler="date", temperature_dir=awkward_dir)
+    assert set(rows(days.join(by_date, ["site_id", "date"]), "actual", "pv_labeled")) == {(0.0, "0"), (1.0, "1")}
+    assert set(rows(classify.classify_csv_folders(spark, *exported, peak_fraction=-1.0), "actual")) == {1.0}
