@@ -6,6 +6,7 @@ model that a job saves can be scored like any row of `saved_models`.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from heliomark.functions.numeric import sigmoid
 from heliomark.operators.metrics import predicted_class
-from heliomark.operators.skew import lookup
 from heliomark.operators.training import feature_array
 from heliomark.schemas import SITE_DAY
 from heliomark.session import ship_with_tasks
@@ -22,6 +22,9 @@ ship_with_tasks(__name__)
 
 MODEL_COLUMNS = "intercept double, terms array<struct<feature string, center double, spread double, weight double>>"
 
+# About 5 MB of models.
+TERMS_PER_PARCEL = 100_000
+
 
 def model_row(features: Sequence[str], center: np.ndarray, spread: np.ndarray, coefficients: np.ndarray) -> dict:
     """A model in the shape of `MODEL_COLUMNS`, from its scaling and its coefficients, the intercept last."""
@@ -50,48 +53,56 @@ def predict(days_with_model: DataFrame, features: Sequence[str]) -> DataFrame:
     return _with_prediction(days_with_model, log_odds).drop("intercept", "terms")
 
 
-def _terms(models: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per term, with the `slot` of its feature in `features`, from 1; 0 or null for an unknown one."""
+def _slot(term: Column, features: Sequence[str]) -> Column:
+    """The place of a term's feature in `features`, from 0; null for an unknown one."""
     known = F.split(F.lit(",".join(features)), ",")
-    return models.select("model_id", F.posexplode("terms").alias("index", "term"), "terms").withColumn(
-        "slot", F.array_position(known, F.col("term.feature"))
-    )
+    return (F.nullif(F.array_position(known, term["feature"]), F.lit(0)) - 1).cast("int")
 
 
 def unknown_terms(models: DataFrame, features: Sequence[str]) -> DataFrame:
     """The terms that name none of `features`. Their models can score nothing."""
     return (
-        _terms(models, features)
-        .where(F.coalesce("slot", F.lit(0)) == 0)
+        models.select("model_id", F.posexplode("terms").alias("index", "term"))
+        .where(_slot(F.col("term"), features).isNull())
         .select("model_id", (F.col("index") + 1).alias("term_no"), "term.feature")
     )
 
 
+def evaluate_all(days: DataFrame, models: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """For every model, named by its `keys`, and every site-day: the sum of intercept and terms, as `score`.
+
+    The days stay where they are. The models are measured and sent to them in parcels of bounded
+    size, and each day folds a model's terms over its feature array.
+    """
+    n_terms = models.agg(F.sum(F.size("terms") + 1)).first()[0] or 0
+    n_parcels = n_terms // TERMS_PER_PARCEL + 1
+    placed = F.transform("terms", lambda term: term.withField("slot", _slot(term, features)).dropFields("feature"))
+    parcel = F.collect_list(F.struct(*keys, "intercept", placed.alias("terms")))
+
+    def evaluated(model: Column) -> Column:
+        def add(so_far: Column, term: Column) -> Column:
+            return so_far + _contribution(term, F.get("values", term["slot"]))
+
+        score = F.aggregate(model["terms"], model["intercept"], add)
+        return F.struct(*(model[key].alias(key) for key in keys), score.alias("score"))
+
+    def with_parcel(number: int) -> DataFrame:
+        some_models = models.where(F.pmod(F.xxhash64(*keys), F.lit(n_parcels)) == number).agg(parcel).scalar()
+        return (
+            days.select(*SITE_DAY, feature_array(features).alias("values"), some_models.alias("models"))
+            .select(*SITE_DAY, F.inline(F.transform("models", evaluated)))
+            .select(*keys, *SITE_DAY, "score")
+        )
+
+    return reduce(DataFrame.union, map(with_parcel, range(n_parcels)))
+
+
 def score_all(days: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """The `probability` and `predicted` class of every model for every site-day.
 
-    Both are null if the model has an unknown term, or if a value that it needs is missing. Days
-    meet models in an equi-join of feature values to terms. The intercept takes part as a term on
-    a constant feature in slot 0, so even a model without terms reaches every day.
+    Both are null if the model has an unknown term, or if a value that it needs is missing.
     """
-    n_terms = (F.size("terms") + 1).alias("n_terms")
-    intercept_term = F.expr("struct('intercept' AS feature, 0D AS center, 1D AS spread, intercept AS weight)")
-    terms = (
-        _terms(models, features)
-        .where(F.col("slot") > 0)
-        .select("model_id", n_terms, "slot", "term")
-        .unionByName(models.select("model_id", n_terms, F.lit(0).alias("slot"), intercept_term.alias("term")))
-        .select("model_id", "n_terms", F.col("slot").cast("int"), "term.center", "term.spread", "term.weight")
-    )
-    slots = F.concat(F.array(F.lit(1.0)), feature_array(features))
-    values = days.select(*SITE_DAY, F.posexplode(slots).alias("slot", "value"))
-    contribution = _contribution(F.struct("center", "spread", "weight"), F.col("value"))
-    sums = (
-        lookup(values, terms, ["slot"], "inner")
-        .groupBy("model_id", *SITE_DAY)
-        .agg(F.when(F.count(contribution) == F.max("n_terms"), F.sum(contribution)).alias("log_odds"))
-    )
-    return _with_prediction(sums, F.col("log_odds")).drop("log_odds")
+    return _with_prediction(evaluate_all(days, models, features, ["model_id"]), F.col("score")).drop("score")
 
 
 def coefficient_table(models: DataFrame, *keys: str) -> DataFrame:

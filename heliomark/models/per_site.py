@@ -20,19 +20,20 @@ from heliomark.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def _fit_site(features: Sequence[str], values: np.ndarray, labels: np.ndarray) -> dict:
-    varies = values.min(axis=0) < values.max(axis=0)
-    center, spread = np.where(varies, values.mean(axis=0), values[0]), np.where(varies, values.std(axis=0), 1.0)
+def _fit_site(features: Sequence[str], values: np.ndarray, labels: np.ndarray, scale_by: np.ndarray) -> dict:
+    varies = scale_by.min(axis=0) < scale_by.max(axis=0)
+    center, spread = np.where(varies, scale_by.mean(axis=0), values[0]), np.where(varies, scale_by.std(axis=0), 1.0)
     design, weights = design_matrix(values, center, spread), np.ones(len(labels))
     descent = Descent(Penalty.elastic_net(len(features)))
     descend([descent], lambda _: {0: loss_terms(design, labels, weights, descent.coefficients)})
     return model_row(features, center, spread, descent.coefficients)
 
 
-def fit_site_models(days: DataFrame, features: Sequence[str]) -> DataFrame:
+def fit_site_models(days: DataFrame, features: Sequence[str], *, scale_on_all: bool = False) -> DataFrame:
     """Per site of the complete, split `days`: `n_train`, and the `intercept` and `terms` fitted to those rows.
 
-    A site whose training rows lack a class has a null model.
+    Features are scaled by the site's training rows, or by all its rows. A site whose training rows
+    lack a class has a null model.
     """
     schema = StructType([days.schema["site_id"], *StructType.fromDDL(f"n_train long, {MODEL_COLUMNS}")])
     arrow_schema = to_arrow_schema(schema)
@@ -42,7 +43,9 @@ def fit_site_models(days: DataFrame, features: Sequence[str]) -> DataFrame:
         labels = training["label"].to_numpy()
         row = {"site_id": site_days["site_id"][0].as_py(), "n_train": len(labels)}
         if len(np.unique(labels)) == 2:
-            row |= _fit_site(features, np.stack(training["values"].to_numpy()), labels)
+            values = np.stack(training["values"].to_numpy())
+            scale_by = np.stack(site_days.sort_by("date")["values"].to_numpy()) if scale_on_all else values
+            row |= _fit_site(features, values, labels, scale_by)
         return pa.Table.from_pylist([row], arrow_schema)
 
     examples = days.select(

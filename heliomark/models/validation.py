@@ -94,7 +94,7 @@ class GridSearch:
     def of(cls, spark: SparkSession, scores: Sequence[dict] = (), model: Sequence[dict] = ()) -> "GridSearch":
         return cls(
             small_table(spark, scores, "l1_percent int, c_step int, c double, mean_accuracy double, chosen boolean"),
-            small_table(spark, model, f"l1_percent int, c double, {linear.MODEL_COLUMNS}"),
+            small_table(spark, model, f"l1_percent int, c_step int, c double, {linear.MODEL_COLUMNS}"),
         )
 
 

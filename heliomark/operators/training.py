@@ -3,7 +3,7 @@
 Keys and label travel with each row, so no step depends on row order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from heliomark.operators.weather import WEATHER_FEATURES
 from heliomark.schemas import SITE_DAY
 
 TARGET = "labeled_target"
-TRAIN, TEST = "train", "test"
+TRAIN, TEST, DROPPED = "train", "test", "dropped"
 
 # A random split tests on a quarter of the days; a split by date on the last 15%, or on all after day 149.
 RANDOM_TEST_FRACTION = 0.25
@@ -59,47 +59,59 @@ def one_row_per_feature(table: DataFrame, features: Sequence[str], *keys: Column
     )
 
 
+def _is_complete(table: DataFrame) -> Column:
+    # Not as `dropna` tests it: the optimizer restates a predicate for every combination of its columns'
+    # aliases, and one predicate over 60 columns exhausts the heap.
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feature_names(table)))
+
+
 def complete_days(table: DataFrame) -> DataFrame:
     """The rows of a weather or training table that a model can use: those with every feature."""
-    # Not `dropna`: the optimizer restates a predicate for every combination of its columns' aliases,
-    # and one predicate over 60 columns exhausts the heap.
-    return table.where(" AND ".join(f"{name} IS NOT NULL" for name in feature_names(table)))
+    return table.where(_is_complete(table))
+
+
+def with_split(table: DataFrame, split: Callable[..., Column]) -> DataFrame:
+    """Add `split`: `dropped` for the days that lack a feature, and for the others what a function below gives."""
+    among_complete = F.when(F.col("is_complete"), split(per=["site_id", "is_complete"])).otherwise(DROPPED)
+    return table.withColumn("is_complete", _is_complete(table)).withColumn("split", among_complete).drop("is_complete")
 
 
 def is_training() -> Column:
     return F.col("split") == TRAIN
 
 
-def _first_rows_train(order: Sequence[Column | str], n_training: Column | int) -> Column:
-    place = F.row_number().over(Window.partitionBy("site_id").orderBy(*order))
+def _first_rows_train(per: Sequence[str], order: Sequence[Column | str], n_training: Column | int) -> Column:
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return F.when(place <= n_training, TRAIN).otherwise(TEST)
 
 
-def _training_rows_of_site(test_fraction: float) -> Column:
+def _n_training_rows(per: Sequence[str], test_fraction: float) -> Column:
     """How many of a site's rows train. Whole-number arithmetic, as (1 - 0.3) * 90 is not 63 in floating point."""
     if not 0 <= test_fraction <= 1:
         raise ValueError(f"the test fraction must lie between 0 and 1, not {test_fraction}")
     kept = 1 - Fraction(test_fraction).limit_denominator(1_000_000)
-    return F.floor(F.count("*").over(Window.partitionBy("site_id")) * kept.numerator / kept.denominator)
+    return F.floor(F.count("*").over(Window.partitionBy(*per)) * kept.numerator / kept.denominator)
 
 
-def random_split(test_fraction: float = RANDOM_TEST_FRACTION, seed: int = RANDOM_SEED) -> Column:
+def random_split(
+    test_fraction: float = RANDOM_TEST_FRACTION, seed: int = RANDOM_SEED, per: Sequence[str] = ("site_id",)
+) -> Column:
     """`train` or `test`, drawn per site with an exact test share (the count is taken up to a whole row).
 
     Days are shuffled by a hash of seed, site and date, so the draw is the same on any cluster.
     """
     draw = F.md5(F.concat_ws(":", F.lit(seed), "site_id", "date"))
-    return _first_rows_train([draw, "date"], _training_rows_of_site(test_fraction))
+    return _first_rows_train(per, [draw, "date"], _n_training_rows(per, test_fraction))
 
 
-def split_by_date(test_fraction: float = LATER_TEST_FRACTION) -> Column:
+def split_by_date(test_fraction: float = LATER_TEST_FRACTION, per: Sequence[str] = ("site_id",)) -> Column:
     """`train` for each site's earlier days and `test` for the last `test_fraction` of them."""
-    return _first_rows_train(["date"], _training_rows_of_site(test_fraction))
+    return _first_rows_train(per, ["date"], _n_training_rows(per, test_fraction))
 
 
-def split_after(training_days: int = FIXED_TRAINING_DAYS) -> Column:
+def split_after(training_days: int = FIXED_TRAINING_DAYS, per: Sequence[str] = ("site_id",)) -> Column:
     """`train` for each site's first `training_days` days and `test` for the rest."""
-    return _first_rows_train(["date"], training_days)
+    return _first_rows_train(per, ["date"], training_days)
 
 
 def stratified_fold(n_folds: int = N_FOLDS) -> Column:

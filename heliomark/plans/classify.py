@@ -12,22 +12,26 @@ quantity behind the label among their features; see `datasets`.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliomark.models import linear
+from heliomark.functions.calendar import HourWindow
+from heliomark.models import linear, per_site
 from heliomark.models.linear import MODEL_COLUMNS
 from heliomark.models.logistic import Trainer
 from heliomark.operators import forecasts, labels, metrics, training, weather
 from heliomark.operators.labels import DEFAULT_RULE, LabelRule
 from heliomark.operators.sites import of_sites
-from heliomark.operators.training import TARGET, TEST, TRAIN
+from heliomark.operators.training import DROPPED, TARGET, TEST, TRAIN
 from heliomark.plans import datasets
-from heliomark.schemas import MEASURES, SITE_DAY
+from heliomark.schemas import MEASURES, SITE_DAY, SiteId
 from heliomark.session import checkpointed, small_table
+from heliomark.sources.csv_files import ExportFolder, by_location
+from heliomark.sources.object_store import ObjectStore, bucket_and_key
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 
@@ -35,20 +39,39 @@ log = logging.getLogger(__name__)
 
 PREDICTION_COLUMNS = [*SITE_DAY, "split", "actual", "probability", "predicted"]
 
+# A new location is studied with a shorter midday and a higher bar.
+NEW_LOCATION_RULE = LabelRule(midday=HourWindow(11, 13), peak_fraction=0.5)
 
-def train_and_report(table: DataFrame, split: Column, output: OutputFolder, *, scale_on: Sequence[str]) -> DataFrame:
-    """Fit one logistic regression to a stored or checkpointed training table, and write all results.
+
+def predict_with_saved(days: DataFrame, model: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Split days with their `actual` class and the prediction of a table of one model, or nulls if it is empty."""
+    for_each_split = model.withColumn("split", F.explode(F.lit([TRAIN, TEST])))
+    scored = linear.predict(days.join(F.broadcast(for_each_split), "split", "left"), features)
+    return scored.withColumnRenamed(TARGET, "actual")
+
+
+def write_predictions(predictions: DataFrame, output: OutputFolder, report_per: Sequence[str] = ()) -> DataFrame:
+    """Store `predictions` and the `report` on their test days, and return them as stored."""
+    stored = output.write("predictions", predictions)
+    output.write("report", metrics.report(stored.where(~training.is_training()), report_per))
+    return stored
+
+
+def train_and_report(
+    table: DataFrame, split: Callable[..., Column], output: OutputFolder, *, scale_on: Sequence[str]
+) -> DataFrame:
+    """Fit one logistic regression to a training table, which is computed once, and write all results.
 
     `split` divides the complete days, and the features are scaled by the splits named in
     `scale_on`. If the training days lack a class there is no model and the predictions are null.
     Returns the stored predictions, which are made by the model as it reads back from its file.
     """
-    days = checkpointed(training.complete_days(table).withColumn("split", split))
+    days = checkpointed(training.with_split(table, split))
     trainer = Trainer(days, training.feature_names(table), "split")
     model = trainer.fit_one([TRAIN], trainer.scaling(scale_on))
 
-    n_days, n_train, n_test = table.count(), trainer.count([TRAIN]), trainer.count([TEST])
-    counts = {"n_days": n_days, "n_dropped": n_days - n_train - n_test, "n_train": n_train, "n_test": n_test}
+    counts = {f"n_{name}": trainer.count([name]) for name in (DROPPED, TRAIN, TEST)}
+    counts = {"n_days": sum(counts.values())} | counts
     log.info("dropped %(n_dropped)d of %(n_days)d days for null features; %(n_train)d train, %(n_test)d test", counts)
     output.write("summary", small_table(output.spark, [counts], ", ".join(f"{name} long" for name in counts)))
 
@@ -56,34 +79,114 @@ def train_and_report(table: DataFrame, split: Column, output: OutputFolder, *, s
         log.warning("the training days do not hold both classes, so no model was fitted")
     rows = [{"model_id": 1, "model_name": "logistic regression", **model.as_row()}] if model else []
     saved = output.write("model", small_table(output.spark, rows, f"model_id long, model_name string, {MODEL_COLUMNS}"))
-
-    for_each_split = saved.withColumn("split", F.explode(F.lit([TRAIN, TEST])))
-    scored = linear.predict(days.join(F.broadcast(for_each_split), "split", "left"), trainer.features)
-    predictions = output.write("predictions", scored.withColumnRenamed(TARGET, "actual").select(*PREDICTION_COLUMNS))
-    output.write("report", metrics.report(predictions.where(~training.is_training())))
-    return predictions
+    scored = predict_with_saved(days.where(F.col("split") != DROPPED), saved, trainer.features)
+    return write_predictions(scored.select(*PREDICTION_COLUMNS), output)
 
 
 def _on_random_days(table: DataFrame, output: OutputFolder) -> DataFrame:
-    return train_and_report(table, training.random_split(), output, scale_on=[TRAIN, TEST])
+    return train_and_report(table, training.random_split, output, scale_on=[TRAIN, TEST])
 
 
 def classify_csv_folders(
-    spark: SparkSession, telemetry_dir: str, forecast_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    telemetry_dir: str,
+    forecast_dir: str,
+    output_dir: str | None = None,
+    *,
+    labeler: datasets.Labeler = "peak",
+    temperature_dir: str | None = None,
+    first_day: date = DEFAULT_RULE.first_day,
+    end_day: date = DEFAULT_RULE.end_day,
+    first_hour: int = DEFAULT_RULE.midday.first,
+    last_hour: int = DEFAULT_RULE.midday.last,
+    peak_fraction: float = DEFAULT_RULE.peak_fraction,
+    whole_seconds: bool = False,
 ) -> DataFrame:
     """Classify the days in a folder of telemetry exports, with the weather in a folder of forecast exports.
 
-    Files and lines that cannot be used are written to two quarantines beside the results.
+    Site ids may be numbers or text. The labelers `position` and `date` read `temperature_lists` and
+    `observations` from `temperature_dir`. Files and lines that cannot be used are written to two
+    quarantines beside the results; with `whole_seconds`, so are lines whose times have fractions.
     """
     output = OutputFolder(spark, output_dir, "classify")
-    return _on_random_days(datasets.csv_training(spark, telemetry_dir, forecast_dir, output), output)
+    rule = LabelRule(first_day, end_day, HourWindow(first_hour, last_hour), peak_fraction)
+    label = datasets.labeling(labeler, temperature_dir and FleetTables(spark, temperature_dir), rule)
+    files = datasets.read_site_exports(spark, telemetry_dir, forecast_dir)
+    return _on_random_days(datasets.csv_training(*files, output, label, fractions=not whole_seconds), output)
 
 
 def classify_days_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the archived exports into CSV files and classify their days with `classify_csv_folders`."""
     output = OutputFolder(spark, output_dir, "classify")
     telemetry_dir, forecast_dir = datasets.unpack_exports(FleetTables(spark, data_dir), output)
-    return classify_csv_folders(spark, telemetry_dir, forecast_dir, output.location)
+    return classify_csv_folders(spark, telemetry_dir, forecast_dir, output.location, whole_seconds=True)
+
+
+def classify_location_folders(
+    spark: SparkSession,
+    telemetry_dir: str,
+    forecast_dir: str,
+    output_dir: str | None = None,
+    *,
+    labeler: datasets.Labeler = "peak",
+    temperature_dir: str | None = None,
+    first_day: date = NEW_LOCATION_RULE.first_day,
+    end_day: date = NEW_LOCATION_RULE.end_day,
+    first_hour: int = NEW_LOCATION_RULE.midday.first,
+    last_hour: int = NEW_LOCATION_RULE.midday.last,
+    peak_fraction: float = NEW_LOCATION_RULE.peak_fraction,
+    min_depth: int = 1,
+    whole_seconds: bool = False,
+) -> DataFrame:
+    """Study each location on its own: label, scale, split, fit and report as `classify_csv_folders` would.
+
+    A file's location is the name of its folder, which must lie at least `min_depth` folders deep;
+    other files are quarantined. `summary` tells for each location how many days were dropped for
+    lacking a feature and whether it got one of the `models`, which takes training days of both classes.
+    """
+    output = OutputFolder(spark, output_dir, "locations")
+    rule = LabelRule(first_day, end_day, HourWindow(first_hour, last_hour), peak_fraction)
+    label = datasets.labeling(labeler, temperature_dir and FleetTables(spark, temperature_dir), rule)
+    folders = [ExportFolder(spark, csv_dir) for csv_dir in (telemetry_dir, forecast_dir)]
+    listings = [by_location(folder.files(), min_depth) for folder in folders]
+    files = map(ExportFolder.read, folders, listings)
+    table = datasets.csv_training(*files, output, label, fractions=not whole_seconds)
+
+    features, days = training.feature_names(table), checkpointed(training.with_split(table, training.random_split))
+    usable = days.where(F.col("split") != DROPPED)
+    models = checkpointed(per_site.fit_site_models(usable, features, scale_on_all=True).dropna(subset="intercept"))
+    output.write("models", _of_locations(models))
+    output.write("summary", _of_locations(_location_summary(listings[0].union(listings[1]), days, models)))
+    scored = linear.predict(usable.join(models, "site_id", "left"), features).withColumnRenamed(TARGET, "actual")
+    labeled_by = [name for name in features if name not in weather.WEATHER_FEATURES]
+    predictions = scored.select(*SITE_DAY, *labeled_by, "split", "actual", "probability", "predicted")
+    return write_predictions(_of_locations(predictions), output, report_per=["location_id"])
+
+
+def _of_locations(table: DataFrame) -> DataFrame:
+    return table.withColumnRenamed("site_id", "location_id")
+
+
+def _location_summary(files: DataFrame, days: DataFrame, models: DataFrame) -> DataFrame:
+    sizes = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in (DROPPED, TRAIN, TEST))
+    return (
+        files.select("site_id")
+        .dropna()
+        .distinct()
+        .join(days.groupBy("site_id").agg(F.count("*").alias("n_days"), *sizes), "site_id", "left")
+        .join(models.select("site_id", F.lit(True).alias("has_model")), "site_id", "left")
+        .fillna(0)
+        .fillna(False)
+    )
+
+
+def classify_new_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the archived exports as `<bucket>/<prefix>/<location>/<name>` and run `classify_location_folders`."""
+    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "locations")
+    stores = {output.path("telemetry_csv"): tables.telemetry_files, output.path("forecast_csv"): tables.forecast_files}
+    for store_dir, files in stores.items():
+        ObjectStore(spark, store_dir).put(files, bucket_and_key(), F.coalesce("csv_text", F.lit("")))
+    return classify_location_folders(spark, *stores, output.location, min_depth=3, whole_seconds=True)
 
 
 def classify_days_from_stores(
@@ -91,9 +194,12 @@ def classify_days_from_stores(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    site_ids: Sequence[int] | None = None,
+    site_ids: Sequence[SiteId] | None = None,
     first_day: date = DEFAULT_RULE.first_day,
     end_day: date = DEFAULT_RULE.end_day,
+    first_hour: int = DEFAULT_RULE.midday.first,
+    last_hour: int = DEFAULT_RULE.midday.last,
+    peak_fraction: float = DEFAULT_RULE.peak_fraction,
 ) -> DataFrame:
     """Label the stored telemetry, fetch each labeled day's forecast, and classify the days.
 
@@ -101,7 +207,7 @@ def classify_days_from_stores(
     the same folder takes up after the last one that was finished.
     """
     tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "classify")
-    rule = LabelRule(first_day, end_day)
+    rule = LabelRule(first_day, end_day, HourWindow(first_hour, last_hour), peak_fraction)
     output.pin_settings("stages", data_dir=tables.data_dir, site_ids=site_ids and sorted(site_ids), rule=rule)
 
     def label() -> DataFrame:
@@ -114,7 +220,7 @@ def classify_days_from_stores(
         return fetched.select(*SITE_DAY, "valid_time", *MEASURES)
 
     table = training.join_labels(weather.by_valid_day(output.stage("forecasts", fetch)), day_labels)
-    return _on_random_days(checkpointed(table), output)
+    return _on_random_days(table, output)
 
 
 def classify_days_by_temperature(
@@ -129,7 +235,7 @@ def classify_days_by_temperature(
     The labeler `peak` labels by generation instead, for comparison.
     """
     table = datasets.same_day_training(FleetTables(spark, data_dir), labeler)
-    return _on_random_days(checkpointed(table), OutputFolder(spark, output_dir, "classify"))
+    return _on_random_days(table, OutputFolder(spark, output_dir, "classify"))
 
 
 def classify_days_weather_only(
@@ -139,14 +245,18 @@ def classify_days_weather_only(
     *,
     test_fraction: float = training.LATER_TEST_FRACTION,
     labeler: datasets.Labeler = "peak",
+    first_hour: int = DEFAULT_RULE.midday.first,
+    last_hour: int = DEFAULT_RULE.midday.last,
+    peak_fraction: float = DEFAULT_RULE.peak_fraction,
 ) -> DataFrame:
     """Predict high and low days from the previous day's forecast alone, and test on each site's latest days.
 
     The test days have no part in the scaling or the fit.
     """
-    table = checkpointed(datasets.day_ahead_training(FleetTables(spark, data_dir), labeler))
+    rule = LabelRule(midday=HourWindow(first_hour, last_hour), peak_fraction=peak_fraction)
+    table = datasets.day_ahead_training(FleetTables(spark, data_dir), labeler, rule)
     output = OutputFolder(spark, output_dir, "classify")
-    return train_and_report(table, training.split_by_date(test_fraction), output, scale_on=[TRAIN])
+    return train_and_report(table, partial(training.split_by_date, test_fraction), output, scale_on=[TRAIN])
 
 
 def classify_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

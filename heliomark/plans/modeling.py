@@ -7,13 +7,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliomark.models import linear, neural, per_site, regression, shapes, validation
+from heliomark.models import components, linear, neural, per_site, regression, shapes, validation
 from heliomark.models.logistic import Model, Trainer
 from heliomark.operators import labels, metrics, telemetry, training
 from heliomark.operators.training import TARGET, TRAIN
 from heliomark.operators.weather import WEATHER_FEATURES
 from heliomark.plans import datasets
-from heliomark.plans.classify import PREDICTION_COLUMNS
+from heliomark.plans.classify import PREDICTION_COLUMNS, predict_with_saved, write_predictions
 from heliomark.schemas import SITE_DAY
 from heliomark.session import checkpointed, small_table
 from heliomark.sources.outputs import OutputFolder
@@ -53,16 +53,24 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _publish(search: validation.GridSearch, output: OutputFolder) -> DataFrame:
+    """Save a search's chosen model in the form of `saved_models`, with its setting, and return it as stored."""
+    names = F.lit(1).cast("long").alias("model_id"), F.lit("tuned elastic net").alias("model_name")
+    return output.write("model", search.model.select(*names, "*"))
+
+
 def _search_and_save(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    output = OutputFolder(spark, output_dir, "elastic-net")
     search = validation.search_elastic_net(datasets.same_day_training(FleetTables(spark, data_dir)))
-    coefficients = linear.coefficient_table(search.model, "l1_percent", "c")
-    return search.scores, OutputFolder(spark, output_dir, "elastic-net").write("coefficients", coefficients)
+    coefficients = linear.coefficient_table(_publish(search, output), "l1_percent", "c")
+    return search.scores, output.write("coefficients", coefficients)
 
 
 def elastic_net_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate 30 class-balanced elastic-net settings on four folds, and return each one's accuracy.
 
-    The best is refitted on all days, and its weights and intercept are written to `coefficients`.
+    The best is refitted on all days and saved as `model`, with its weights listed in `coefficients`.
+    It needs the day's own generation; `tune_and_publish_model` tunes one that can score tomorrow.
     """
     scores, _ = _search_and_save(spark, data_dir, output_dir)
     return scores
@@ -74,6 +82,28 @@ def model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | Non
     return coefficients
 
 
+def tune_and_publish_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    training_days: int = training.FIXED_TRAINING_DAYS,
+) -> DataFrame:
+    """Tune a weather-only elastic net on each site's first `training_days`, publish it, and predict all days.
+
+    Writes each setting's accuracy to `settings`, the refitted winner to `model`, from where
+    `score_saved_models` can load it, and the `predictions` and the later days' `report`. If a fold
+    lacks a class there is no model, and the setting and predictions are null.
+    """
+    output, table = OutputFolder(spark, output_dir, "tuning"), datasets.day_ahead_training(FleetTables(spark, data_dir))
+    days = checkpointed(training.complete_days(table).withColumn("split", training.split_after(training_days)))
+    search = validation.search_elastic_net(days.where(training.is_training()).drop("split"))
+    output.write("settings", search.scores)
+    scored = predict_with_saved(days, _publish(search, output), WEATHER_FEATURES)
+    columns = [*SITE_DAY, "split", "actual", "l1_percent", "c_step", "probability", "predicted"]
+    return write_predictions(scored.select(*columns), output)
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining: score each month with a weather-only model of the months before it."""
     return validation.backtest_by_month(datasets.day_ahead_training(FleetTables(spark, data_dir)))
@@ -163,3 +193,30 @@ def daily_shape_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int
     """Group the fleet's days into kinds by the shape of their generation curve, as a finer label than high or low."""
     tables = FleetTables(spark, data_dir)
     return shapes.cluster(shapes.day_shapes(telemetry.complete_readings(tables.telemetry), tables.sites), n_clusters)
+
+
+def _component_scores(days: DataFrame, projection: DataFrame) -> DataFrame:
+    keys = ["component", "variance_share"]
+    return linear.evaluate_all(days, projection, WEATHER_FEATURES, keys).select(*SITE_DAY, *keys, "score")
+
+
+def weather_principal_components(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    variance_kept: float = components.VARIANCE_KEPT,
+) -> DataFrame:
+    """Reduce each complete day's 62 day-ahead features to a few uncorrelated components.
+
+    The scaling and weights are saved as `projection`, which `project_weather` applies to new days.
+    """
+    days = checkpointed(training.complete_days(datasets.day_ahead_weather(FleetTables(spark, data_dir))))
+    projection = components.fit_projection(days, WEATHER_FEATURES, variance_kept)
+    return _component_scores(days, OutputFolder(spark, output_dir, "components").write("projection", projection))
+
+
+def project_weather(spark: SparkSession, data_dir: str, projection_dir: str) -> DataFrame:
+    """Give each complete day its coordinates along the components that `weather_principal_components` saved."""
+    days = training.complete_days(datasets.day_ahead_weather(FleetTables(spark, data_dir)))
+    return _component_scores(days, spark.read.parquet(str(projection_dir)))

@@ -8,11 +8,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliomark.models import linear
-from heliomark.operators import labels, metrics
+from heliomark.models import calibration, linear
+from heliomark.operators import labels, metrics, training
 from heliomark.operators.weather import WEATHER_FEATURES
 from heliomark.plans import datasets
 from heliomark.schemas import SITE_DAY
+from heliomark.session import checkpointed
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import VersionedTable
@@ -45,8 +46,8 @@ def score_saved_models(
     if n_unknown := output.write("unknown_terms", linear.unknown_terms(models, WEATHER_FEATURES)).count():
         log.info("%d model terms name no known feature; see %s", n_unknown, output.path("unknown_terms"))
     scores = linear.score_all(datasets.day_ahead_weather(tables), models, WEATHER_FEATURES)
-    stored = VersionedTable(output, "scores", "date")
-    stored.upsert(scores, key=[*BY_MODEL, *SITE_DAY])
+    stored = VersionedTable(output, "scores", "date", key=[*BY_MODEL, *SITE_DAY])
+    stored.upsert(scores)
     return stored.read()
 
 
@@ -69,3 +70,23 @@ def decision_threshold_sweep(spark: SparkSession, data_dir: str, *, models_dir:
 def model_scorecard(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
     """Give each model's ROC area and Brier score, and compare it with guessing that today equals yesterday."""
     return metrics.scorecard(_scored_labeled_days(spark, data_dir, models_dir), BY_MODEL)
+
+
+def calibrate_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+    test_fraction: float = training.LATER_TEST_FRACTION,
+) -> DataFrame:
+    """Correct each model's probabilities to how often each site's earlier days were really high.
+
+    One rising step function per model is fitted to those days and saved as `curves`. All days,
+    the later ones too, are returned with the value that the saved curve gives them.
+    """
+    days = actual_vs_predicted(spark, data_dir, models_dir=models_dir)
+    split = training.split_by_date(test_fraction, per=[*BY_MODEL, "site_id"])
+    days = checkpointed(days.select(*BY_MODEL, *SITE_DAY, split.alias("split"), "actual", "probability"))
+    curves = calibration.fit_curves(days.where(training.is_training()))
+    return calibration.with_calibrated(days, OutputFolder(spark, output_dir, "calibration").write("curves", curves))

@@ -3,13 +3,16 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from heliomark.operators import training
 from heliomark.operators.training import TARGET
 from heliomark.plans import classify, datasets, features, labeling, scoring
 from heliomark.schemas import SITE_DAY
-from heliomark.sources.outputs import SettingsMismatch
+from heliomark.sources.csv_files import by_site
+from heliomark.sources.outputs import OutputFolder, SettingsMismatch
 from heliomark.sources.tables import FleetTables
 from tests.checks import assert_same_rows, exact_probabilities, rows
 from tests.fleets import BUSY, DEAD
@@ -90,3 +93,30 @@ def test_training_days_of_one_class_give_null_predictions(spark, awkward_dir, ou
     found = {(row.site_id, row.date.month, row.probability, row.predicted) for row in predictions.collect()}
     assert found == {(DEAD, 7, None, None)}
     assert spark.read.parquet(f"{output_dir}/report").isEmpty()
+
+
+def test_each_location_is_studied_on_its_own(spark, sample_dir, make_fleet, output_dir):
+    archives = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in ("telemetry_files", "forecast_files")}
+    exports = {name: archive.to_pylist() for name, archive in archives.items()}
+    strays = [exports["telemetry_files"][0] | {"object_key": key} for key in ("a.csv", "top/a.csv", "top//a.csv")]
+    data_dir = make_fleet(**exports | {"telemetry_files": exports["telemetry_files"] + strays})
+    predictions = classify.classify_new_locations(spark, data_dir, output_dir).toPandas()
+
+    path = F.format_string("site_id=%s/%d.csv", F.split("object_key", "/")[1], "file_id").alias("path")
+    as_sites = (by_site(spark.createDataFrame(each).select(path, "csv_text"), True) for each in archives.values())
+    label = datasets.labeling("peak", None, classify.NEW_LOCATION_RULE)
+    table = datasets.csv_training(*as_sites, OutputFolder(spark, None, "test"), label)
+    all_days = table.toPandas().rename(columns={"site_id": "location_id"})
+    days = all_days.dropna().merge(predictions.drop(columns="mean_mid_day"), how="outer", validate="one_to_one")
+    assert list(days.actual) == list(days[TARGET])
+    for _, location in days.groupby("location_id"):
+        train = (location.split == "train").to_numpy()
+        assert train.sum() == 3 * len(location) // 4
+        expected = exact_probabilities(location, training.feature_names(table), train, scale_by=slice(None))
+        assert list(location.probability) == pytest.approx(expected, abs=1e-4, nan_ok=True)
+
+    summary, modeled = spark.read.parquet(f"{output_dir}/summary"), sorted(set(days.dropna().location_id))
+    assert modeled and rows(summary.where("has_model"), "location_id") == modeled
+    assert sum(rows(summary, "n_dropped")) == len(all_days) - len(days)
+    assert rows(spark.read.parquet(f"{output_dir}/report").where("entry = 'accuracy'"), "location_id") == modeled
+    assert spark.read.parquet(f"{output_dir}/telemetry_quarantine").where("reason = 'no_location'").count() == 3

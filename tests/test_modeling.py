@@ -8,16 +8,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from heliomark.models import neural, shapes, validation
+from heliomark.models import calibration, linear, neural, shapes, validation
 from heliomark.models.logistic import Trainer
 from heliomark.operators import training
 from heliomark.operators.training import TARGET
 from heliomark.operators.weather import WEATHER_FEATURES
-from heliomark.plans import datasets, modeling
+from heliomark.plans import datasets, modeling, scoring
 from heliomark.schemas import SITE_DAY
 from heliomark.sources.tables import FleetTables
 from tests import checks
-from tests.checks import exact_probabilities, rows
+from tests.checks import assert_same_rows, defined_result, exact_probabilities, rows
 from tests.fleets import DEAD
 
 SAME_DAY_FEATURES = [*WEATHER_FEATURES, "mean_mid_day"]
@@ -222,3 +222,81 @@ def test_few_shapes_get_a_cluster_each_however_rare(spark, levels):
     found = shapes.cluster(days).collect()
     assert {(row.cluster, row.mean_level) for row in found} == set(enumerate(levels))
     assert max(row.distance for row in found) < 1e-9
+
+
+def assert_is_tuned_minimum(model, days, features):
+    """The saved model meets the conditions for a minimum of its class-balanced elastic-net objective."""
+    values, labels = days[list(features)].to_numpy(), days[TARGET].to_numpy()
+    scaled, weights = checks.standardized(values, values), np.array([term.weight for term in model.terms])
+    balance = 0.5 / np.where(labels == 1, labels.mean(), 1 - labels.mean())
+    errors = balance * (checks.probabilities(scaled, np.append(weights, model.intercept)) - labels)
+    l1, l2 = model.l1_percent / 100 / model.c, (1 - model.l1_percent / 100) / model.c
+    gradient = errors @ scaled + l2 * weights
+    unbalanced = np.where(weights == 0, np.abs(gradient) - l1, np.abs(gradient + l1 * np.sign(weights)))
+    assert max(unbalanced.max(), abs(errors.sum())) < 1e-3
+
+
+def test_model_coefficients_are_those_of_the_tuned_model(spark, awkward_dir, same_day, output_dir):
+    listed = modeling.model_coefficients(spark, awkward_dir, output_dir)
+    model = spark.read.parquet(f"{output_dir}/model").first()
+    weights = {term.feature: term.weight for term in model.terms}
+    assert dict(rows(listed, "feature", "coefficient")) == weights | {"intercept": model.intercept}
+    assert set(rows(listed, "l1_percent", "c")) == {(model.l1_percent, model.c)}
+    assert_is_tuned_minimum(model, same_day, SAME_DAY_FEATURES)
+
+
+def test_the_published_model_is_tuned_on_the_first_days_and_scores_alike(spark, awkward_dir, day_ahead, output_dir):
+    predictions = modeling.tune_and_publish_model(spark, awkward_dir, output_dir, training_days=40)
+    train = day_ahead.groupby("site_id").cumcount() < 40
+    assert [split == "train" for *_, split in rows(predictions, *SITE_DAY, "split")] == list(train)
+    chosen = rows(spark.read.parquet(f"{output_dir}/settings").where("chosen"), "l1_percent", "c_step")
+    assert set(rows(predictions, "l1_percent", "c_step")) == set(chosen)
+    assert_is_tuned_minimum(spark.read.parquet(f"{output_dir}/model").first(), day_ahead[train], WEATHER_FEATURES)
+    rescored = scoring.actual_vs_predicted(spark, awkward_dir, models_dir=f"{output_dir}/model")
+    assert_same_rows(rescored.drop("model_id", "outcome"), predictions.drop("split", "l1_percent", "c_step"))
+
+    untuned = modeling.tune_and_publish_model(spark, awkward_dir, training_days=2)
+    assert set(rows(untuned, "l1_percent", "c_step", "probability", "predicted")) == {(None,) * 4}
+
+
+def test_principal_components_match_an_eigendecomposition(spark, awkward_dir, make_fleet, output_dir, monkeypatch):
+    found = modeling.weather_principal_components(spark, awkward_dir, output_dir)
+    values = complete_days(datasets.day_ahead_weather(FleetTables(spark, awkward_dir)))[list(WEATHER_FEATURES)]
+    left, singular, _ = np.linalg.svd(checks.standardized(values.to_numpy(), values.to_numpy()), full_matrices=False)
+    shares = singular**2 / (singular**2).sum()
+    n_kept = 1 + (np.cumsum(shares) < 0.95).sum()
+    assert sorted(set(rows(found, "variance_share")), reverse=True) == pytest.approx(shares[:n_kept])
+    scores = found.toPandas().pivot(index=SITE_DAY, columns="component", values="score").sort_index().to_numpy()
+    expected = (left * singular)[:, :n_kept]
+    assert scores == pytest.approx(expected * np.sign((scores * expected).sum(axis=0)), abs=1e-6)
+
+    monkeypatch.setattr(linear, "TERMS_PER_PARCEL", 300)
+    assert_same_rows(modeling.project_weather(spark, awkward_dir, f"{output_dir}/projection"), found)
+    assert modeling.weather_principal_components(spark, make_fleet()).isEmpty()
+
+
+def test_calibration_pools_violators_across_bands_and_steps_without_interpolating(spark):
+    def days(*outcomes):
+        return spark.createDataFrame(outcomes, "model_id long, probability double, actual double")
+
+    taught = days((1, 0.2, 1.0), (1, 0.3, 0.0), (1, 0.4, 0.0), (1, 0.6, 0.0), (1, 0.6 + 1e-12, 1.0), (1, 0.9, 1.0))
+    asked = days(*((1, probability, 0.0) for probability in (0.0, 0.5999, 0.6, 0.8999, 1.0)), (2, 0.5, 0.0))
+    found = calibration.with_calibrated(asked, calibration.fit_curves(taught))
+    calibrated = [value for *_, value in rows(found, "model_id", "probability", "calibrated")]
+    assert calibrated == [1 / 3, 1 / 3, 0.5, 0.5, 1, None]
+
+
+def test_calibrated_values_are_the_isotonic_fit_of_the_earlier_days(spark, awkward_dir):
+    found = scoring.calibrate_saved_models(spark, awkward_dir)
+    scored = defined_result(awkward_dir, "actual_vs_predicted").drop_columns(["predicted", "outcome"])
+    assert_same_rows(found.drop("split", "calibrated"), scored)
+    for _, days in found.toPandas().sort_values(SITE_DAY).groupby("model_id"):
+        assert list(days.split == "train") == list(earlier_days(days))
+        points = days[days.split == "train"].groupby(days.probability.round(9))
+        highs, sizes = (np.append(0, np.cumsum(totals)) for totals in (points.actual.sum(), points.size()))
+        # The isotonic fit at a point is the largest, over all starts, of the smallest mean of a run through it.
+        expected = [
+            ((highs[k + 1 :] - highs[: k + 1, None]) / (sizes[k + 1 :] - sizes[: k + 1, None])).min(axis=1).max()
+            for k in range(points.ngroups)
+        ]
+        assert list(points.calibrated.max()) == pytest.approx(expected)
