@@ -16,7 +16,8 @@ from heliomark.functions.times import format_utc, format_zoned, parse_own_utc, t
 from heliomark.operators import forecast_history, forecasts, labels, telemetry
 from heliomark.operators.exports import FORECAST_HEADERS
 from heliomark.operators.sites import of_sites, with_local_time
-from heliomark.schemas import MEASURES, SITE_DAY, SUN_ANGLES
+from heliomark.operators.skew import lookup
+from heliomark.schemas import MEASURES, SITE_DAY, SUN_ANGLES, SiteId
 from heliomark.session import checkpointed
 from heliomark.sources.csv_files import read_site_csv, write_site_csv
 from heliomark.sources.outputs import LoadLog, OutputFolder
@@ -30,7 +31,7 @@ def export_site_telemetry(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    site_ids: Sequence[int] | None = None,
+    site_ids: Sequence[SiteId] | None = None,
     start: datetime = telemetry.HISTORY_START,
     end: datetime | None = None,
     interval_minutes: int = telemetry.INTERVAL_MINUTES,
@@ -43,17 +44,14 @@ def export_site_telemetry(
     """
     tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "telemetry-export")
     sites = of_sites(tables.sites, site_ids)
-    fetched = telemetry.in_time_range(of_sites(tables.telemetry, site_ids), start, end)
+    in_range = telemetry.in_time_range(of_sites(tables.telemetry, site_ids), start, end)
+    fetched = lookup(in_range, sites.select("site_id"), ["site_id"], "left_semi")
     channels = [quoted(name) for name in telemetry.all_channels(fetched)]
-    lines = (
-        with_local_time(telemetry.resample(fetched, interval_minutes), sites, "utc_time", "listed")
-        .where("listed")
-        .select(
-            "site_id",
-            format_zoned(F.col("local_time"), F.col("utc_time")).alias("dates"),
-            *channels,
-            format_utc(F.col("utc_time")).alias("time"),
-        )
+    lines = with_local_time(telemetry.resample(fetched, interval_minutes), sites, "utc_time").select(
+        "site_id",
+        format_zoned(F.col("local_time"), F.col("utc_time")).alias("dates"),
+        *channels,
+        format_utc(F.col("utc_time")).alias("time"),
     )
     write_site_csv(lines, output.path("readings"), order="time")
     output.write("sites", sites)
@@ -84,6 +82,10 @@ def forecast_backfill(
     loads = LoadLog(output)
     labeled = labels.labeled_days(tables.telemetry)
     pending = checkpointed(labeled.join(loads.read("days", like=labeled), SITE_DAY, "left_anti"))
+    # Only a plan so far: the sites and holidays are measured once, and each load's filters go down to the scan.
+    offered = forecasts.daily_forecasts(tables.forecasts, anchor_hour, horizon_hours)
+    offered = offered.withColumnRenamed("anchor_date", "date")
+    offered = forecasts.formatted(offered, tables.sites, tables.holidays, keys=[*SITE_DAY, "issue_time"])
 
     for first_day, last_day in _date_spans(pending, days_per_load):
         log.info("backfilling forecasts from %s to %s", first_day, last_day)
@@ -92,13 +94,12 @@ def forecast_backfill(
         issued = F.col("issue_time").between(
             timestamp_literal(first_day - timedelta(days=1)), timestamp_literal(last_day + timedelta(days=1))
         )
-        fetched = forecasts.for_days(days, tables.forecasts.where(issued), anchor_hour, horizon_hours)
-        rows = forecasts.formatted(fetched, tables.sites, tables.holidays, keys=SITE_DAY)
+        rows = lookup(offered.where(issued), days, SITE_DAY, "left_semi").drop("issue_time")
         lines = rows.withColumn("valid_time", format_utc(F.col("valid_time"))).withColumnsRenamed(FORECAST_HEADERS)
         write_site_csv(checkpointed(lines), loads.open_path("forecasts"), order="time", split_sites=True)
         loads.write("days", days)
         loads.finish()
-    return _read_backfill(loads)
+    return _read_backfill(loads, dict(labeled.dtypes)["site_id"])
 
 
 def _date_spans(days: DataFrame, length: int) -> list[tuple[date, date]]:
@@ -112,12 +113,12 @@ def _date_spans(days: DataFrame, length: int) -> list[tuple[date, date]]:
     return spans
 
 
-def _read_backfill(loads: LoadLog) -> DataFrame:
+def _read_backfill(loads: LoadLog, site_id_type: str) -> DataFrame:
     numbers = ", ".join(
         f"{FORECAST_HEADERS.get(name, name)} double"
         for name in (*MEASURES, *SUN_ANGLES, "day_sin", "day_cos", "is_holiday")
     )
-    schema = StructType.fromDDL(f"site_id long, date date, time string, {numbers}")
+    schema = StructType.fromDDL(f"site_id {site_id_type}, date date, time string, {numbers}")
     lines = read_site_csv(loads.folder.spark, loads.folder.path("forecasts"), schema, loads.finished_paths("forecasts"))
     table_names = {header: name for name, header in FORECAST_HEADERS.items()}
     return lines.withColumn("time", parse_own_utc(F.col("time"))).withColumnsRenamed(table_names)
