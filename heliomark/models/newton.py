@@ -76,12 +76,12 @@ def _lasso_minimum(hessian: np.ndarray, pull: np.ndarray, l1: np.ndarray, start:
 class Descent:
     """One model's way to its minimum: `coefficients` is the point to evaluate next, and in the end the result."""
 
-    def __init__(self, penalty: Penalty, start: np.ndarray | None = None, tolerance: float = TOLERANCE):
+    def __init__(self, penalty: Penalty, start: np.ndarray | None = None):
         self.coefficients = penalty.center if start is None else start
         self.hessian = penalty.precision
         self.objective = np.inf
         self.converged = False
-        self._penalty, self._tolerance, self._accepted = penalty, tolerance, self.coefficients
+        self._penalty, self._accepted = penalty, self.coefficients
 
     def advance(self, terms: np.ndarray) -> None:
         """Move on, given the `loss_terms` of all rows at `coefficients`. A step that went uphill is halved."""
@@ -96,7 +96,7 @@ class Descent:
         self._accepted, self.objective = point, objective
         self.coefficients = _lasso_minimum(self.hessian, self.hessian @ point - gradient, penalty.l1, point)
         promised = gradient @ (point - self.coefficients) + penalty.l1 @ (np.abs(point) - np.abs(self.coefficients))
-        self.converged = promised <= self._tolerance * objective
+        self.converged = promised <= TOLERANCE * objective
 
 
 def descend(descents: Sequence[Descent], evaluate: Callable[[list[int]], Mapping[int, np.ndarray]]) -> None:

@@ -5,25 +5,30 @@ precision matrix (the Laplace approximation). That belief is the penalty under w
 days are fitted, which gives nearly the model that a refit on all days would.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliomark.functions.times import month_start
 from heliomark.models import logistic
 from heliomark.models.logistic import Model
-from heliomark.models.newton import Descent, Penalty
+from heliomark.models.newton import Descent, Penalty, descend, design_matrix, loss_terms
 from heliomark.operators.scaling import Scaling
 from heliomark.operators.weather import SEASON, WEATHER_FEATURES
 from heliomark.schemas import SITE_DAY
-from heliomark.session import checkpointed
+from heliomark.session import checkpointed, ship_with_tasks, small_table
+
+ship_with_tasks(__name__)
 
 N_COEFFICIENTS = len(WEATHER_FEATURES) + 1
 
-# The belief is approximate anyway, so an update stops well before full convergence.
-UPDATE_TOLERANCE = 0.05
+# Each step depends on the one before. Consecutive small steps, of up to this many days in all, are
+# taken inside one task, which saves some ten passes for each; a larger step is fitted by all executors.
+DAYS_PER_TASK = 50_000
+STEPS_PER_TASK = 100
 
 
 def _typical_center_and_spread(feature: str) -> tuple[float, float]:
@@ -50,26 +55,69 @@ class Belief:
     precision: np.ndarray = field(default_factory=lambda: np.eye(N_COEFFICIENTS))
     n_learned: int = 0
 
-    def as_model(self, groups: tuple = ()) -> Model:
-        """A model that starts at this belief and is drawn back to it when it is fitted."""
-        penalty = Penalty(self.precision, self.coefficients, np.zeros(N_COEFFICIENTS))
-        return Model(groups, _fixed_scaling(), Descent(penalty, tolerance=UPDATE_TOLERANCE))
+    def as_descent(self) -> Descent:
+        """A fit that starts at this belief and is drawn back to it."""
+        return Descent(Penalty(self.precision, self.coefficients, np.zeros(N_COEFFICIENTS)))
+
+    def after(self, descent: Descent, n_days: int) -> "Belief":
+        return Belief(descent.coefficients, descent.hessian, self.n_learned + n_days)
+
+
+def _runs_of_steps(sizes: list[tuple]) -> Iterator[dict]:
+    run = {}
+    for step, n_days in sizes:
+        if run and (sum(run.values()) + n_days > DAYS_PER_TASK or len(run) == STEPS_PER_TASK):
+            yield run
+            run = {}
+        run[step] = n_days
+    if run:
+        yield run
+
+
+def _learn_small_steps(belief: Belief, examples: DataFrame, scaling: Scaling) -> list[Belief]:
+    """The belief after each step of `examples`."""
+    center, spread = scaling.center, scaling.spread
+
+    def learn_one(known: Belief, design: np.ndarray, labels: np.ndarray) -> Belief:
+        descent = known.as_descent()
+        descend([descent], lambda _: {0: loss_terms(design, labels, np.ones(len(labels)), descent.coefficients)})
+        return known.after(descent, len(labels))
+
+    def learn_in_turn(rows: pa.Table) -> pa.Table:
+        design = design_matrix(np.stack(rows["values"].to_numpy()), center, spread)
+        steps, labels, beliefs = rows["group"].to_numpy(), rows["label"].to_numpy(), [belief]
+        for step in np.unique(steps):
+            beliefs.append(learn_one(beliefs[-1], design[steps == step], labels[steps == step]))
+        return pa.Table.from_pylist([vars(each) | {"precision": each.precision.ravel()} for each in beliefs[1:]])
+
+    columns = "coefficients array<double>, precision array<double>, n_learned long"
+    learned = examples.groupBy().applyInArrow(learn_in_turn, columns).toArrow().sort_by("n_learned")
+    return [
+        Belief(coefficients, precision.reshape(N_COEFFICIENTS, -1), int(n_learned))
+        for coefficients, precision, n_learned in zip(*(column.to_numpy() for column in learned.columns))
+    ]
 
 
-def score_then_learn(belief: Belief, days: DataFrame) -> tuple[DataFrame, Belief]:
-    """Predict complete training days and then learn from them; return the predictions and the new belief.
+def score_then_learn(belief: Belief, days: DataFrame, step: str) -> tuple[DataFrame, Belief]:
+    """Predict complete training days and learn from them, in order of `step`; return the predictions and the belief.
 
-    Days that span several months, as after a long stop, are taken month by month. No day is ever
-    predicted by a model that has seen it or a later day. `n_learned` tells how many it had seen.
+    A day is predicted by the model of the earlier steps alone. `n_learned` tells how many days that had seen.
     """
-    days = checkpointed(days.withColumn("month", month_start("date")))
-    predictors, n_learned = {}, F.lit(None).cast("long")
-    with logistic.examples_of(days, WEATHER_FEATURES, "month") as examples:
-        for month, n_days in sorted(examples.groupBy("group").count().collect()):
-            predictors[month] = belief.as_model()
-            n_learned = F.when(F.col("month") == month, belief.n_learned).otherwise(n_learned)
-            updated = belief.as_model((month,))
-            logistic.fit(examples.where(F.col("group") == month), [updated])
-            belief = Belief(updated.descent.coefficients, updated.descent.hessian, belief.n_learned + n_days)
-    predictions = logistic.predict(days, "month", predictors, WEATHER_FEATURES)
-    return predictions.select(*SITE_DAY, "actual", "probability", "predicted", n_learned.alias("n_learned")), belief
+    days, scaling, beliefs = checkpointed(days), _fixed_scaling(), [belief]
+    with logistic.examples_of(days, WEATHER_FEATURES, step) as examples:
+        sizes = sorted(examples.groupBy("group").count().collect())
+        for run in _runs_of_steps(sizes):
+            of_run = examples.where(F.col("group").between(min(run), max(run)))
+            if len(run) > 1:
+                beliefs += _learn_small_steps(beliefs[-1], of_run, scaling)
+            else:
+                model = Model(tuple(run), scaling, beliefs[-1].as_descent())
+                logistic.fit(of_run, [model])
+                beliefs.append(beliefs[-1].after(model.descent, sum(run.values())))
+
+    before = {value: known for (value, _), known in zip(sizes, beliefs)}
+    models = {value: Model((), scaling, known.as_descent()) for value, known in before.items()}
+    counts = ({step: value, "n_learned": known.n_learned} for value, known in before.items())
+    n_learned = small_table(days.sparkSession, counts, f"{step} {dict(days.dtypes)[step]}, n_learned long")
+    predictions = logistic.predict(days, step, models, WEATHER_FEATURES).join(F.broadcast(n_learned), step)
+    return predictions.select(*SITE_DAY, "actual", "probability", "predicted", step, "n_learned"), beliefs[-1]

@@ -11,6 +11,7 @@ from heliomark.functions.times import bucket_start, hours, whole_seconds
 from heliomark.operators.forecasts import valid_time, within_horizon
 from heliomark.operators.skew import lookup
 from heliomark.operators.telemetry import complete_readings
+from heliomark.session import checkpointed
 
 # Readings further apart than this have an outage between them.
 OUTAGE_HOURS = 1
@@ -68,39 +69,47 @@ def arrival_marks(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def arrival_lags(deliveries: DataFrame, earlier_marks: DataFrame | None = None) -> DataFrame:
+def arrival_instants(deliveries: DataFrame) -> DataFrame:
+    """One stand-in delivery per site and instant of arrival, with its newest reading. A whole backlog is one row."""
+    return deliveries.groupBy("site_id", "received_at").agg(F.max("utc_time").alias("utc_time"))
+
+
+def _newest_before(instants: DataFrame) -> DataFrame:
+    """For each instant, the newest reading of its site's earlier ones.
+
+    That running maximum is taken within each hour of arrival and carried across hours from their summaries.
+    """
+    instants = instants.withColumn("hour", bucket_start("received_at", 60))
+
+    def earlier(order: str, *group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(order)
+        return F.max("utc_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    by_hour = instants.groupBy("site_id", "hour").agg(F.max("utc_time").alias("utc_time"))
+    carried = by_hour.select("site_id", "hour", earlier("hour", "site_id").alias("before_hour"))
+    newest = F.greatest("before_hour", earlier("received_at", "site_id", "hour"))
+    return instants.join(carried, ["site_id", "hour"]).select("site_id", "received_at", newest.alias("newest_before"))
+
+
+def arrival_lags(deliveries: DataFrame, instants: DataFrame, earlier_marks: DataFrame | None = None) -> DataFrame:
     """Per site and day of arrival, how many rows came behind the site's newest reading, and by how much.
 
     A row's lag is the newest `utc_time` among its site's strictly earlier arrivals, less its own.
-    That running maximum is taken within each hour of arrival and carried across hours from their
-    summaries. `earlier_marks` are the `arrival_marks` of all that arrived before `deliveries`.
+    Only `instants`, the `arrival_instants` of the deliveries, are sorted; the rows look theirs up.
+    `earlier_marks` are the `arrival_marks` of all that arrived before `deliveries`.
     """
-    rows = deliveries.groupBy("site_id", "received_at", "utc_time").agg(F.count("*").alias("n_rows"))
     if earlier_marks is not None:
-        rows = rows.unionByName(earlier_marks.withColumn("n_rows", F.lit(0)))
-    rows = rows.withColumn("hour", bucket_start("received_at", 60))
-
-    earlier_hours = Window.partitionBy("site_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy("site_id", "hour")
-        .agg(F.max("utc_time").alias("newest"))
-        .select("site_id", "hour", F.max("newest").over(earlier_hours).alias("newest_before_hour"))
-    )
-    newest_within_hour = F.expr(
-        "max(utc_time) OVER (PARTITION BY site_id, hour ORDER BY received_at"
-        " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
-    )
+        instants = arrival_instants(instants.unionByName(earlier_marks))
     lag = F.col("lag")
     return add_up_lags(
-        rows.join(carried, ["site_id", "hour"])
-        .withColumn("lag", F.greatest("utc_time", "newest_before_hour", newest_within_hour) - F.col("utc_time"))
-        .where(F.col("n_rows") > 0)
+        lookup(deliveries, checkpointed(_newest_before(instants)), ["site_id", "received_at"])
+        .withColumn("lag", F.greatest("utc_time", "newest_before") - F.col("utc_time"))
         .select(
             "site_id",
             F.to_date("received_at").alias("received_date"),
-            "n_rows",
-            F.when(lag > hours(0), F.col("n_rows")).otherwise(0).alias("n_behind"),
-            F.when(lag > hours(24), F.col("n_rows")).otherwise(0).alias("n_over_day"),
+            F.lit(1).alias("n_rows"),
+            (lag > hours(0)).cast("int").alias("n_behind"),
+            (lag > hours(24)).cast("int").alias("n_over_day"),
             whole_seconds(lag).alias("max_lag_seconds"),
         )
     )

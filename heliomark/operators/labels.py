@@ -4,6 +4,7 @@ Readings are reduced to one row per site and day before anything else happens. T
 that follow see a site's days, whose number the calendar bounds however often the site reports.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -58,10 +59,12 @@ def counted_readings(readings: DataFrame, rule: LabelRule = DEFAULT_RULE) -> Dat
     return readings.where((local >= timestamp_literal(rule.first_day)) & (local < timestamp_literal(rule.end_day)))
 
 
-def day_totals(readings: DataFrame, midday: HourWindow = DEFAULT_RULE.midday) -> DataFrame:
+def day_totals(
+    readings: DataFrame, midday: HourWindow = DEFAULT_RULE.midday, also_by: Sequence[Column] = ()
+) -> DataFrame:
     """Per site and local date, the count and peak of `pv_all`, and its count and sum in the midday hours."""
     at_midday = F.when(midday.contains("dates"), F.col("pv_all"))
-    return readings.groupBy("site_id", F.to_date("dates").alias("date")).agg(
+    return readings.groupBy("site_id", F.to_date("dates").alias("date"), *also_by).agg(
         F.count("*").alias("n_readings"),
         F.max("pv_all").alias("peak_w"),
         F.count(at_midday).alias("n_mid"),
@@ -69,9 +72,9 @@ def day_totals(readings: DataFrame, midday: HourWindow = DEFAULT_RULE.midday) ->
     )
 
 
-def add_up(totals: DataFrame) -> DataFrame:
+def add_up(totals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Combine several rows of `day_totals` for the same site and day."""
-    return totals.groupBy(*SITE_DAY).agg(
+    return totals.groupBy(*SITE_DAY, *also_by).agg(
         F.sum("n_readings").alias("n_readings"),
         F.max("peak_w").alias("peak_w"),
         F.sum("n_mid").alias("n_mid"),

@@ -5,7 +5,9 @@ that also count for the day's `_mid` statistics. `day_totals` reduces samples to
 and extremes. Those can be added up again, which lets streams revise a day without its rows.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.functions.calendar import HourWindow, season_features
@@ -32,10 +34,13 @@ _TOTALS = {
 }
 
 
-def day_samples(forecasts: DataFrame, clock: str, mid_hours: HourWindow = UTC_MID_HOURS) -> DataFrame:
+def day_samples(
+    forecasts: DataFrame, clock: str, mid_hours: HourWindow = UTC_MID_HOURS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Assign every forecast to the day of its column `clock`."""
     return forecasts.select(
         "site_id",
+        *keep,
         F.to_date(clock).alias("date"),
         F.hour(clock).alias("hour"),
         mid_hours.contains(clock).alias("is_mid"),
@@ -43,26 +48,28 @@ def day_samples(forecasts: DataFrame, clock: str, mid_hours: HourWindow = UTC_MI
     )
 
 
-def day_ahead_samples(forecasts: DataFrame, sites: DataFrame, mid_hours: HourWindow = LOCAL_MID_HOURS) -> DataFrame:
+def day_ahead_samples(
+    forecasts: DataFrame, sites: DataFrame, mid_hours: HourWindow = LOCAL_MID_HOURS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Describe each local day by the 24-hour forecast that was anchored on the day before it."""
     located = with_local_time(daily_forecasts(forecasts, horizon_hours=DEFAULT_HORIZON_HOURS), sites, "valid_time")
     about_tomorrow = F.to_date("local_time") == F.date_add("anchor_date", 1)
-    return day_samples(located.where(about_tomorrow), "local_time", mid_hours)
+    return day_samples(located.where(about_tomorrow), "local_time", mid_hours, keep)
 
 
-def day_totals(samples: DataFrame) -> DataFrame:
+def day_totals(samples: DataFrame, also_by: Sequence[Column] = ()) -> DataFrame:
     """Per site and day, each measure's sum, count, maximum and minimum, over all hours and the mid hours."""
-    return samples.groupBy(*SITE_DAY).agg(
+    return samples.groupBy(*SITE_DAY, *also_by).agg(
         F.count("*").alias("n_samples"),
         F.sum("hour").alias("hour_sum"),
         *(F.expr(f"{function}({value}) AS {name}") for name, (function, value) in _TOTALS.items()),
     )
 
 
-def add_up(totals: DataFrame) -> DataFrame:
+def add_up(totals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Combine several rows of `day_totals` for the same site and day."""
     extremes = {name: function for name, (function, _) in _TOTALS.items() if function in ("max", "min")}
-    return totals.groupBy(*SITE_DAY).agg(
+    return totals.groupBy(*SITE_DAY, *also_by).agg(
         *(F.expr(f"{extremes.get(name, 'sum')}({name}) AS {name}") for name in ("n_samples", "hour_sum", *_TOTALS))
     )
 

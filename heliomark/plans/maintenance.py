@@ -9,7 +9,8 @@ from heliomark.functions.numeric import all_measured
 from heliomark.functions.times import timestamp_literal
 from heliomark.operators import label_reports, quality, telemetry, temperatures
 from heliomark.operators.labels import LABEL_COLUMNS
-from heliomark.schemas import FORECASTS, SITE_DAY, require_schema
+from heliomark.schemas import FORECASTS, require_schema
+from heliomark.session import small_table
 from heliomark.sources.label_store import LabelStore
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
@@ -37,7 +38,7 @@ def merge_deliveries(current: VersionedTable, deliveries: DataFrame) -> None:
         "received_at",
         F.col("received_at").alias("first_received_at"),
     )
-    current.merge_raw(rows, one_per_reading)
+    current.merge(rows, one_per_reading)
 
 
 def telemetry_upsert(
@@ -45,8 +46,8 @@ def telemetry_upsert(
 ) -> DataFrame:
     """Keep `current_telemetry`, with one row per site and time: repeats vanish and corrections win.
 
-    What was received before `cut` is loaded first and the rest is merged in, rewriting only the
-    periods that it touches. Returns the stored table.
+    What was received before `cut` is loaded first and the rest is merged in, writing only the
+    readings that it touches. Returns the stored table.
     """
     current = VersionedTable(OutputFolder(spark, output_dir, "telemetry-upsert"), "current_telemetry", "utc_time")
     for deliveries in _two_loads(FleetTables(spark, data_dir).telemetry, cut):
@@ -101,6 +102,19 @@ def temperature_lists_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Keep `temperatures`, with one value per site and day: the observed one, or failing that the hand-typed one."""
     tables = FleetTables(spark, data_dir)
     stored = VersionedTable(OutputFolder(spark, output_dir, "temperature-merge"), "temperatures", "date")
-    stored.upsert(temperatures.observed_days(tables.observations), SITE_DAY)
-    stored.insert_missing(temperatures.listed_days(tables.temperature_lists), SITE_DAY)
+    stored.upsert(temperatures.observed_days(tables.observations))
+    stored.insert_missing(temperatures.listed_days(tables.temperature_lists))
     return stored.read()
+
+
+def superseded_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List, for each table that jobs merge into in `output_dir`, the old versions' files and folders.
+
+    A run clears only what it wrote itself. These are left from earlier runs, and can be deleted
+    even while a job is writing.
+    """
+    output = OutputFolder(spark, output_dir, "superseded")
+    tables = [name for name in output.names_in("") if output.exists(f"{name}/versions")]
+    paths = {name: VersionedTable(output, name).superseded_paths() for name in tables}
+    found = ({"table": name, "path": path} for name in tables for path in paths[name])
+    return small_table(spark, found, "table string, path string")

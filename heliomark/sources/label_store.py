@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heliomark.operators import labels
 from heliomark.operators.labels import DEFAULT_RULE, LabelRule
 from heliomark.schemas import SITE_DAY
-from heliomark.session import cached
+from heliomark.session import cached, checkpointed
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.versioned import Load, VersionedTable
 
@@ -43,19 +43,22 @@ class LabelStore:
             new_peaks = _site_peaks(new_days.withColumnRenamed("peak_w", "site_peak"))
             self._days.merge(new_days, labels.add_up, load)
             if self._peaks.exists:
-                stale = self._days.partitions_of(new_days) | self._partitions_of_raised_sites(new_peaks)
-                peaks = _site_peaks(self._peaks.read().unionByName(new_peaks))
-                self.labels.replace(stale, self._labeled(self._days.read(stale), peaks), load)
+                old_peaks = self._peaks.matching(new_peaks.select("site_id"))
+                stale = self._stale_days(new_days, new_peaks, old_peaks)
+                self.labels.upsert(self._labeled(stale, _site_peaks(old_peaks.unionByName(new_peaks))), load)
             else:
-                self.labels.replace((), self._labeled(new_days, new_peaks), load)
+                self.labels.upsert(self._labeled(new_days, new_peaks), load)
             self._peaks.merge(new_peaks, _site_peaks, load)
 
-    def _partitions_of_raised_sites(self, new_peaks: DataFrame) -> set[str]:
-        before = self._peaks.read().withColumnRenamed("site_peak", "old_peak")
-        raised = new_peaks.join(before, "site_id").where(F.col("site_peak") > F.col("old_peak"))
+    def _stale_days(self, new_days: DataFrame, new_peaks: DataFrame, old_peaks: DataFrame) -> DataFrame:
+        """The totals of the days with new readings, and of all days of the sites whose peak has risen."""
+        touched = self._days.matching(new_days.select(*SITE_DAY))
+        compared = new_peaks.join(old_peaks.withColumnRenamed("site_peak", "old_peak"), "site_id")
+        raised = checkpointed(compared.where(F.col("site_peak") > F.col("old_peak")).select("site_id"))
         if raised.isEmpty():
-            return set()
-        return self._days.partitions_of(self._days.read().join(raised, "site_id", "left_semi"))
+            return touched
+        of_raised_sites = self._days.read().join(raised, "site_id", "left_semi")
+        return touched.join(raised, "site_id", "left_anti").unionByName(of_raised_sites)
 
     def _labeled(self, days: DataFrame, peaks: DataFrame) -> DataFrame:
         return (

@@ -1,20 +1,24 @@
-"""A Parquet table that jobs merge new rows into, and that stays readable wherever they stop.
+"""A keyed Parquet table that jobs merge new rows into, and that stays readable wherever they stop.
 
-    <folder>/data/<version>-<id>/part=<value>/    the partitions that one version rewrote
-    <folder>/versions/<version>.json              where each partition lives, and the loads applied
+    <folder>/data/<version>-<id>/part=<value>/    a layer: the rows of one partition that a version changed
+    <folder>/versions/<version>.json              each partition's layers, and the loads applied
 
-A change rewrites only the partitions it touches, into a new folder, and takes effect when its
-version file appears. Plain Parquet has no such step, and Spark ships with no table format that
-does. A table has one writer at a time; a second one fails instead of undoing the first.
+A change writes only the keys it touches, as a new layer, and takes effect when its version file
+appears. Readers take each key from the newest layer that has it. Layers of like size are folded
+together now and then, so a row is rewritten a logarithmic number of times. Plain Parquet has no
+such steps, and Spark ships with no table format that does. A table has one writer at a time; a
+second one fails instead of undoing the first.
 """
 
+import operator
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +32,11 @@ SITE_BUCKETS_SETTING = "spark.heliomark.siteBuckets"
 # How many versions a slow reader may fall behind before a long run clears the files it is reading.
 KEPT_VERSIONS = 10
 
+MAX_LAYERS = 8
+
+# Stored with each row: the version that wrote it, and whether it only marks its key as removed.
+WRITTEN_BY, REMOVED = "_version", "_removed"
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -38,60 +47,60 @@ class Load(NamedTuple):
     number: int = 0
 
 
-class _Partitioning(NamedTuple):
-    column: str | None
+@dataclass(frozen=True)
+class _Version:
+    """`layers` has, for each partition, the bytes of each layer's folder, oldest first."""
+
+    partition_by: str | None
     period: str
     site_buckets: int
+    key: Sequence[str] | None
+    number: int = 0
+    schema: dict | None = None
+    layers: dict[str, dict[str, int]] = field(default_factory=dict)
+    loads: dict[str, int] = field(default_factory=dict)
 
-    @classmethod
-    def configured(cls, spark: SparkSession, column: str | None) -> "_Partitioning":
-        period = spark.conf.get(PERIOD_SETTING, "month")
-        if period not in ("day", "week", "month"):
-            raise ValueError(f"{PERIOD_SETTING} must be day, week or month, not {period}")
-        return cls(column, period, int(spark.conf.get(SITE_BUCKETS_SETTING, "4")))
-
-    def value(self) -> Column:
-        if self.column is None:
+    def partition(self) -> Column:
+        if self.partition_by is None:
             return F.lit("all")
-        if self.column == "site_id":
+        if self.partition_by == "site_id":
             return F.pmod(F.xxhash64("site_id"), F.lit(self.site_buckets)).cast("string")
-        day = F.to_date(self.column)
+        day = F.to_date(self.partition_by)
         return (day if self.period == "day" else F.trunc(day, self.period)).cast("string")
 
-    def is_as_fine_as(self, other: "_Partitioning") -> bool:
-        return (self.period, self.site_buckets) == (other.period, other.site_buckets)
-
-
-@dataclass(frozen=True)
-class _Version:
-    partitioning: _Partitioning
-    number: int = 0
-    schema: dict | None = None
-    homes: dict[str, str] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
+    def files(self) -> set[str]:
+        return {_version_file(self.number)}.union(*self.layers.values())
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _worth_folding(layers: dict[str, int]) -> list[str]:
+    """The newest two layers, and each older one that is at most twice as large as all above it."""
+    names, sizes, n_folded = list(layers), list(layers.values()), 2
+    while n_folded < len(sizes) and sizes[-n_folded - 1] <= 2 * sum(sizes[-n_folded:]):
+        n_folded += 1
+    return names[-n_folded:]
+
+
 class VersionedTable:
     """The table `name` in the folder `parent`.
 
-    `partition_by` names a never-null part of its key: a date or time, cut into periods, or
-    `site_id`, hashed into buckets. A table of a few rows needs none, and a table that exists
-    keeps the partitioning it was made with.
+    `partition_by` names a part of its key: a date or time, cut into periods, or `site_id`, hashed
+    into buckets. The `key` is that column and `site_id` unless it is given. Keys are never null,
+    and the rows of one key change together. A table that exists keeps the layout it was made with.
     """
 
-    def __init__(self, parent: Folder, name: str, partition_by: str | None = None):
-        self.name = name
-        self._spark = parent.spark
-        self._folder = Folder(parent.spark, parent.path(name))
+    def __init__(self, parent: Folder, name: str, partition_by: str | None = None, key: Sequence[str] | None = None):
+        self._spark = spark = parent.spark
+        self._folder = Folder(spark, parent.path(name))
         if committed := self._folder.names_in("versions"):
             self._current = self._version(f"versions/{committed[-1]}")
+        elif (period := spark.conf.get(PERIOD_SETTING, "month")) in ("day", "week", "month"):
+            self._current = _Version(partition_by, period, int(spark.conf.get(SITE_BUCKETS_SETTING, "4")), key)
         else:
-            self._current = _Version(_Partitioning.configured(parent.spark, partition_by))
-        self._partitioning = self._current.partitioning
+            raise ValueError(f"{PERIOD_SETTING} must be day, week or month, not {period}")
         self._written_here: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
@@ -108,102 +117,137 @@ class VersionedTable:
         """Whether the table already holds the effect of `load`."""
         return load is not None and self._current.loads.get(load.source, -1) >= load.number
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to. The calendar or the bucket count bounds their number."""
-        return {part for (part,) in rows.select(self._partitioning.value()).distinct().collect()}
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions."""
-        homes = self._current.homes
-        return self._scan([home for part, home in homes.items() if partitions is None or part in partitions])
+    def read(self) -> DataFrame:
+        return self._rows(self._current.layers.values())
 
     def read_previous(self) -> DataFrame:
         """The rows as they were before the last change."""
         before = self._current.number - 1
-        return self._scan(self._version(_version_file(before)).homes.values() if before > 0 else [])
+        return self._rows(self._version(_version_file(before)).layers.values() if before > 0 else [])
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the site buckets, or on the days, of `rows`. Other files and row groups are skipped."""
+        version, column = self._current, self._current.partition_by
+        day = F.lit(None).cast("date") if column in (None, "site_id") else F.to_date(column)
+        touched = rows.groupBy(version.partition()).agg(F.min(day), F.date_add(F.max(day), 1)).collect()
+        stored = self._rows(version.layers[part] for part, _, _ in touched if part in version.layers)
+        spans = [(F.col(column) >= first) & (F.col(column) < end) for _, first, end in touched if first]
+        return stored.where(reduce(operator.or_, spans)) if 0 < len(spans) <= 100 else stored
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of `wanted` in all its columns, which must include `partition_by`."""
+        stored = self.near(wanted)
+        return stored.join(wanted, wanted.columns, "left_semi").to(stored.schema)
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
-        """Add `rows`, which have one row per key; `combine` reduces stored and new rows to one per key again."""
-        self._revise(rows, lambda stored: combine(stored.unionByName(rows)), load)
-
-    def merge_raw(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
-        """Like `merge`, for rows that repeat keys and come straight from a scan.
-
-        They are scanned twice instead of being cached, and shuffled only once, with the stored rows.
-        """
-        if self.has(load):
-            return
-        touched = set()
-        if self.exists:
-            touched = self.partitions_of(rows)
-            rows = self.read(touched).unionByName(rows, allowMissingColumns=True)
-        self.replace(touched, combine(rows), load)
+        """Add `rows`; `combine` reduces them, with any stored rows of the same keys, to what those keys keep."""
+        if not self.exists:
+            self.upsert(combine(rows), load)
+        elif not self.has(load):
+            with cached(combine(rows)) as new:
+                stored = self.matching(new.select(*self._current.key))
+                self.upsert(combine(stored.unionByName(new, allowMissingColumns=True)), load)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
-        """Add `rows`, each in place of any stored row with the same key."""
-        self._revise(rows, lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")), load)
+    def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add `rows` in place of any stored rows with the same keys. Nothing is read."""
+        self._commit(rows.withColumn(REMOVED, F.lit(False)), self._current.layers, load)
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
+    def insert_missing(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add those of `rows` whose key is not stored yet."""
-        self._revise(rows, lambda stored: stored.unionByName(rows.join(stored, list(key), "left_anti")), load)
+        self.upsert(rows.join(self.near(rows), list(self._current.key), "left_anti") if self.exists else rows, load)
 
-    def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Catch up with a table that is partitioned alike, by deriving anew the partitions that changed there."""
-        load = Load(source.name, source._current.number)
-        if self.has(load):
-            return
-        if not self._partitioning.is_as_fine_as(source._partitioning):
-            raise ValueError(f"{self.name} and {source.name} were made with different partition settings")
-        first_unseen = f"data/{self._current.loads.get(source.name, 0) + 1:010d}"
-        changed = {part for part, home in source._current.homes.items() if home >= first_unseen}
-        self.replace(changed, derive(source.read(changed)), load)
-
-    def replace(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None) -> None:
-        """Make `rows` the whole content of `partitions`, and of any other partition they fall in."""
+    def revise(self, scope: DataFrame, rows: DataFrame, load: Load | None = None) -> None:
+        """Put `rows`, one per key, in place of all that are `matching(scope)`. Only the differences are written."""
+        if not self.exists:
+            self.upsert(rows, load)
+        elif not self.has(load):
+            key = list(self._current.key)
+            old = self.matching(scope).select(*key, F.struct(*rows.columns).alias("old"))
+            pairs = rows.select(*key, F.struct("*").alias("new")).join(old, key, "full")
+            values = [name if name in key else F.col("new")[name].alias(name) for name in rows.columns]
+            changes = pairs.where("NOT new <=> old").select(*values, F.col("new").isNull().alias(REMOVED))
+            self._commit(changes, self._current.layers, load)
+
+    def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Make `rows` the whole content."""
+        self._commit(rows.withColumn(REMOVED, F.lit(False)), {}, load)
+
+    def superseded_paths(self) -> list[str]:
+        """What neither the last `KEPT_VERSIONS` versions nor a write in progress can need. It is safe to delete."""
+        versions = [f"versions/{name}" for name in self._folder.names_in("versions")]
+        needed = set().union(*(self._version(file).files() for file in versions[-KEPT_VERSIONS:]))
+        writes = [f"data/{name}" for name in self._folder.names_in("data") if int(name[:10]) <= self._current.number]
+        layers = [f"{write}/{name}" for write in writes for name in self._folder.names_in(write)]
+        return [self._folder.path(name) for name in [*versions, *layers] if name not in needed]
+
+    def _commit(self, changes: DataFrame, below: dict[str, dict[str, int]], load: Load | None) -> None:
         if self.has(load):
             return
         before = self._current
-        data = f"data/{before.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        arranged = rows.withColumn("part", self._partitioning.value()).hint("rebalance", "part")
-        arranged.write.partitionBy("part").parquet(self._folder.path(data))
-        written = {name.removeprefix("part="): f"{data}/{name}" for name in self._folder.names_in(data)}
-        after = _Version(
-            self._partitioning,
+        after = replace(
+            before,
+            key=before.key or [name for name in changes.columns if name in ("site_id", before.partition_by)],
             number=before.number + 1,
-            schema=rows.schema.jsonValue(),
-            homes={part: home for part, home in before.homes.items() if part not in partitions} | written,
+            schema=changes.drop(REMOVED).schema.toNullable().jsonValue(),
+            layers={part: dict(layers) for part, layers in below.items()},
             loads=before.loads | ({load.source: load.number} if load else {}),
         )
+        self._add_layers(after, changes.withColumn(WRITTEN_BY, F.lit(after.number).cast("long")))
+        self._fold(after)
         self._folder.create_json(_version_file(after.number), asdict(after))
+        self._written_here.add(_version_file(after.number))
         self._current = after
-        self._written_here |= {*written.values(), _version_file(after.number)}
-        self._retire({*before.homes.values(), _version_file(before.number)} - set(after.homes.values()))
+        self._retire()
 
-    def _revise(self, rows: DataFrame, with_stored: Callable[[DataFrame], DataFrame], load: Load | None) -> None:
-        if not self.exists:
-            self.replace((), rows, load)
-        elif not self.has(load):
-            with cached(rows):
-                touched = self.partitions_of(rows)
-                self.replace(touched, with_stored(self.read(touched)), load)
+    def _add_layers(self, version: _Version, rows: DataFrame) -> None:
+        data = f"data/{version.number:010d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+        arranged = rows.withColumn("part", version.partition()).hint("rebalance", "part")
+        arranged = arranged.sortWithinPartitions("part", version.partition_by or "part")
+        arranged.write.partitionBy("part").parquet(self._folder.path(data))
+        for name in self._folder.names_in(data):
+            layer = f"{data}/{name}"
+            version.layers.setdefault(name.removeprefix("part="), {})[layer] = self._folder.size(layer)
+            self._written_here.add(layer)
+
+    def _fold(self, version: _Version) -> None:
+        folded = {part: _worth_folding(layers) for part, layers in version.layers.items() if len(layers) > MAX_LAYERS}
+        if not folded:
+            return
+        for part, names in folded.items():
+            version.layers[part] = {name: size for name, size in version.layers[part].items() if name not in names}
+        nothing_below = version.partition().isin([part for part in folded if not version.layers[part]])
+        rows = self._newest(version, [name for names in folded.values() for name in names])
+        self._add_layers(version, rows.where(~(F.col(REMOVED) & nothing_below)))
 
-    def _retire(self, superseded: set[str]) -> None:
+    def _retire(self) -> None:
         """Keep a long run from filling the disk. Only what this object wrote itself is ever removed."""
-        self._superseded.append(superseded & self._written_here)
+        self._superseded.append(self._written_here - self._current.files())
+        self._written_here &= self._current.files()
         if len(self._superseded) > KEPT_VERSIONS:
             for name in self._superseded.popleft():
                 self._folder.remove(name)
-                self._written_here.remove(name)
 
     def _version(self, file: str) -> _Version:
-        stored = self._folder.read_json(file)
-        return _Version(_Partitioning(*stored.pop("partitioning")), **stored)
+        return _Version(**self._folder.read_json(file))
 
-    def _scan(self, homes: Collection[str]) -> DataFrame:
+    def _rows(self, partitions: Iterable[dict[str, int]]) -> DataFrame:
+        """Only the upper layers, which are small beside the bottom one, are sorted to find each key's newest rows."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self._folder.location}")
-        schema = StructType.fromJson(self._current.schema)
-        if not homes:
+        version, stacks = self._current, [list(layers) for layers in partitions]
+        rows = self._scan(version, [name for stack in stacks for name in stack[:1]])
+        if upper := [name for stack in stacks for name in stack[1:]]:
+            unchanged = rows.join(self._scan(version, upper), list(version.key), "left_anti")
+            rows = self._newest(version, upper).unionByName(unchanged)
+        return rows.where(~F.col(REMOVED)).drop(WRITTEN_BY, REMOVED)
+
+    def _newest(self, version: _Version, layers: list[str]) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc(WRITTEN_BY)))
+        return self._scan(version, layers).withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _scan(self, version: _Version, layers: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(REMOVED, "boolean").add(WRITTEN_BY, "long")
+        if not layers:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(self._folder.path, homes))
+        return self._spark.read.schema(schema).parquet(*map(self._folder.path, layers))

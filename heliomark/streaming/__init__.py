@@ -2,7 +2,7 @@
 
 Readings can be a month late and none may be dropped, so no watermark could ever clear Spark's
 state store. The jobs keep their state in tables instead: a micro-batch is reduced to summaries,
-and those are merged into the partitions they touch. Spark's checkpoint remembers which files
+and those are merged into the keys they touch. Spark's checkpoint remembers which files
 make up each batch and each table remembers the last batch it took, so a job that is started
 again on the same `output_dir` neither loses nor doubles input.
 

@@ -2,12 +2,16 @@
 
 import re
 from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from heliomark.schemas import FORECASTS, TELEMETRY
+from heliomark.functions.times import utc_now
+from heliomark.operators.telemetry import pv_channels
+from heliomark.schemas import CHANNELS, FORECASTS, TELEMETRY
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load
@@ -17,27 +21,79 @@ BATCH_BYTES_SETTING = "spark.heliomark.batchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
 
 
-def _feed(tables: FleetTables, name: str, schema: StructType, in_order: bool) -> DataFrame:
-    # A late file may carry an old modification time; by default Spark would ignore it after a week.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    if not in_order:
-        options["maxBytesPerTrigger"] = tables.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    # A stream wants a folder. Written as a pattern, the path may also be a single file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", tables.data_dir)
-    return tables.spark.readStream.schema(schema).options(**options).parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def telemetry_feed(tables: FleetTables, in_order: bool = False) -> DataFrame:
-    """The telemetry table as a stream that takes each of its files once.
-
-    With `in_order`, a batch takes all the files there are, so that no delivery is cut in two.
-    """
-    return _feed(tables, "telemetry", TELEMETRY, in_order)
-
-
-def forecast_feed(tables: FleetTables, in_order: bool = False) -> DataFrame:
-    """The forecasts table as a stream, like `telemetry_feed`."""
-    return _feed(tables, "forecasts", FORECASTS, in_order)
+def _columns_of_files(tables: FleetTables, name: str, since: datetime | None = None) -> StructType | None:
+    """The columns that a feed's files, or those written `since` a time, have between them; none without files."""
+    reader = tables.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+    if since:
+        reader = reader.options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+    try:
+        return reader.parquet(tables.path(name)).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        return None
+
+
+class Feeds:
+    """The tables of a fleet as streams that take each file once, oldest first, for a job that writes to `output`."""
+
+    def __init__(self, tables: FleetTables, output: OutputFolder):
+        self._tables, self._output = tables, output
+        self._channels_checked: datetime | None = None
+
+    def telemetry(self) -> DataFrame:
+        """The meter feed, declared with the solar channels that its files have, or the usual ones if it has none.
+
+        The job is bound to those channels. Totals over different ones cannot be compared, so it
+        refuses to go on when files with other solar channels appear.
+        """
+        found = self._check_channels() or self._pin_channels(TELEMETRY)
+        times = [field for field in TELEMETRY if field.name not in ("site_id", *CHANNELS)]
+        channels = [found[name] for name in pv_channels(found.names)]
+        return self._stream("telemetry", StructType([found["site_id"], *times, *channels]))
+
+    def deliveries(self) -> DataFrame:
+        """The meter feed without its channels: each row's site, and when it was measured and received."""
+        return self._with_site_id("telemetry", [TELEMETRY["utc_time"], TELEMETRY["received_at"]])
+
+    def forecasts(self) -> DataFrame:
+        return self._with_site_id("forecasts", [field for field in FORECASTS if field.name != "site_id"])
+
+    def run(self, feed: DataFrame, apply_batch: Callable[[DataFrame, Load], None], every: str | None) -> None:
+        """`run` a stream that was made from these feeds."""
+
+        def apply_checked(batch: DataFrame, load: Load) -> None:
+            if every and self._channels_checked:
+                self._check_channels()
+            apply_batch(batch, load)
+
+        run(feed, self._output, apply_checked, every)
+
+    def _check_channels(self) -> StructType | None:
+        since, self._channels_checked = self._channels_checked, utc_now() - timedelta(minutes=1)
+        found = _columns_of_files(self._tables, "telemetry", since)
+        return found and self._pin_channels(found)
+
+    def _pin_channels(self, schema: StructType) -> StructType:
+        self._output.pin_settings("feed", solar_channels=sorted(pv_channels(schema.names)))
+        return schema
+
+    def _with_site_id(self, name: str, fields: list[StructField]) -> DataFrame:
+        """Site ids have the type that they have in the files."""
+        site_id = (_columns_of_files(self._tables, name) or TELEMETRY)["site_id"]
+        return self._stream(name, StructType([site_id, *fields]))
+
+    def _stream(self, name: str, schema: StructType) -> DataFrame:
+        spark = self._tables.spark
+        reader = spark.readStream.schema(schema).options(
+            recursiveFileLookup=True,
+            maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+            # A late file may carry an old modification time; by default Spark would ignore it after a week.
+            maxFileAge="36500d",
+        )
+        # A stream wants a folder. Written as a pattern, the path may also be a single file.
+        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._tables.data_dir)
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def run(
@@ -59,6 +115,13 @@ def run(
         apply_batch(feed.sparkSession.createDataFrame([], feed.schema), Load("no input"))
 
 
+def _deliver(output: OutputFolder, waiting: str, delivered: str) -> None:
+    """Move a folder of files into a feed, dated so that a stream takes them in the order of their part numbers."""
+    names = sorted(output.names_in(waiting), key=lambda name: (int(name.split("-")[1]), name))
+    output.date_in_order([f"{waiting}/{name}" for name in names])
+    output.move(waiting, delivered)
+
+
 def replay(
     archive: Mapping[str, DataFrame],
     days_per_delivery: int,
@@ -67,9 +130,9 @@ def replay(
 ) -> DataFrame:
     """Deliver archived tables, by name, in the order of `received_at`, for jobs that depend on that order.
 
-    The tables are cut into deliveries in one pass. Each delivery is then moved into a feed folder
-    and `catch_up` is run on the feeds; its last result is returned. A stopped replay goes on with
-    the deliveries that are left.
+    The tables are sorted into files and cut into deliveries once, so a batch may end after any
+    file. Each delivery is then moved into a feed folder and `catch_up` is run on the feeds; its
+    last result is returned. A stopped replay goes on with the deliveries that are left.
     """
     if days_per_delivery < 1:
         raise ValueError(f"a delivery must cover at least one day, not {days_per_delivery}")
@@ -79,8 +142,12 @@ def replay(
     for name, table in archive.items():
         output.make(f"feeds/{name}.parquet")
         if not output.exists(f"undelivered/{name}/_SUCCESS"):
-            writer = table.withColumn("delivery", delivery).write.mode("overwrite").partitionBy("delivery")
-            writer.option("partitionOverwriteMode", "static").parquet(output.path(f"undelivered/{name}"))
+            # A file without rows shows the feed's columns even before its first delivery.
+            output.write(f"feeds/{name}.parquet/columns", table.limit(0))
+            # The partition that a row comes from spreads a backlog that arrived in a single instant.
+            ordered = table.repartitionByRange("received_at", F.spark_partition_id()).withColumn("delivery", delivery)
+            writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+            writer.partitionBy("delivery").parquet(output.path(f"undelivered/{name}"))
         for entry in output.names_in(f"undelivered/{name}"):
             waiting.setdefault(int(entry.removeprefix("delivery=")), []).append(name)
 
@@ -88,6 +155,6 @@ def replay(
     result = None
     for number in sorted(waiting):
         for name in waiting[number]:
-            output.move(f"undelivered/{name}/delivery={number}", f"feeds/{name}.parquet/delivery-{number}")
+            _deliver(output, f"undelivered/{name}/delivery={number}", f"feeds/{name}.parquet/delivery-{number}")
         result = catch_up(feeds)
     return catch_up(feeds) if result is None else result

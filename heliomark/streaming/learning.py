@@ -1,38 +1,51 @@
-"""The weather-only classifier, learning from the live feeds as days complete."""
+"""The weather-only classifier, learning from the live feeds as days complete.
 
+The classifier moves in steps of one UTC day of arrival. A site's day is `ready_on` the first such
+day by whose end it has a midday reading and every weather feature, and has been over for a day.
+When both feeds have moved past a step, the site-days that were ready on it are labeled from what
+had arrived by then, predicted, and only then learned from.
+
+Everything follows from `received_at`, so the size of the batches changes no prediction, and a site
+whose rows come weeks late is learned when they come.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliomark.functions.numeric import quoted
 from heliomark.models import online
 from heliomark.operators import forecasts, labels, telemetry, training, weather
 from heliomark.operators.labels import DEFAULT_RULE
-from heliomark.schemas import MEASURES, SITE_DAY, TELEMETRY
-from heliomark.session import cached, small_table
+from heliomark.schemas import MEASURES, SITE_DAY
+from heliomark.session import checkpointed, small_table
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load, VersionedTable
-from heliomark.streaming import feeds
+from heliomark.streaming.feeds import Feeds, replay
 
-# A day is complete once both feeds have delivered rows that were received this long after its end.
-GRACE = timedelta(days=1)
+# A day's rows may still be on their way for this many days after it.
+GRACE_DAYS = 1
+
+ARRIVAL_KEY = [*SITE_DAY, "arrived_on"]
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """How far each feed has got, the first day that is not learned yet, and what was learned before it."""
+    """The day of arrival that each feed has reached, the first step not taken yet, and what was learned before it."""
 
     COLUMNS = (
-        "meter_clock timestamp_ntz, forecast_clock timestamp_ntz, next_day date,"
+        "meter_day date, forecast_day date, next_step date,"
         " n_learned long, coefficients array<double>, precision array<array<double>>"
     )
 
-    meter_clock: datetime | None = None
-    forecast_clock: datetime | None = None
-    next_day: date = DEFAULT_RULE.first_day
+    meter_day: date | None = None
+    forecast_day: date | None = None
+    next_step: date | None = None
     belief: online.Belief = field(default_factory=online.Belief)
 
     @classmethod
@@ -41,107 +54,182 @@ class _Progress:
             return cls()
         row = table.read().first()
         belief = online.Belief(np.array(row.coefficients), np.array(row.precision), row.n_learned)
-        return cls(row.meter_clock, row.forecast_clock, row.next_day, belief)
+        return cls(row.meter_day, row.forecast_day, row.next_step, belief)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         row = vars(self) | vars(self.belief) | {"precision": self.belief.precision.tolist()}
         return small_table(spark, [row], self.COLUMNS)
 
     def after(self, batch: DataFrame) -> "_Progress":
-        """This progress with the clocks moved up to the latest arrivals in `batch`."""
-        latest = dict(batch.groupBy("is_reading").agg(F.max("received_at")).collect())
+        """This progress with the feeds moved up to the latest arrivals in `batch`."""
+        latest = dict(batch.groupBy("is_reading").agg(F.to_date(F.max("received_at"))).collect())
         return replace(
             self,
-            meter_clock=max(filter(None, [self.meter_clock, latest.get(True)]), default=None),
-            forecast_clock=max(filter(None, [self.forecast_clock, latest.get(False)]), default=None),
+            meter_day=max(filter(None, [self.meter_day, latest.get(True)]), default=None),
+            forecast_day=max(filter(None, [self.forecast_day, latest.get(False)]), default=None),
         )
 
-    @property
-    def first_open_day(self) -> date:
-        if self.meter_clock is None or self.forecast_clock is None:
-            return self.next_day
-        return max(self.next_day, (min(self.meter_clock, self.forecast_clock) - GRACE).date())
+    def first_open_step(self) -> Column:
+        return F.lit(self.next_step).cast("date")
+
+    def is_learned(self) -> Column:
+        return F.coalesce(F.col("ready_on") < self.first_open_step(), F.lit(False))
+
+
+def _first_arrivals(totals: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """For each of `counts`, the day of arrival if it brought anything."""
+    return totals.select(*SITE_DAY, *(F.when(F.col(name) > 0, F.col("arrived_on")).alias(name) for name in counts))
+
+
+def _readiness(arrivals: DataFrame) -> DataFrame:
+    """Per site-day, when each thing that it needs first arrived, and the step that it is `ready_on`, if any."""
+    needs = [name for name in arrivals.columns if name not in (*SITE_DAY, "ready_on")]
+    has_all = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needs))
+    return (
+        arrivals.groupBy(*SITE_DAY)
+        .agg(*(F.min(name).alias(name) for name in needs))
+        .withColumn("ready_on", F.when(has_all, F.greatest(F.date_add("date", GRACE_DAYS), *needs)))
+    )
 
 
 class _Learner:
-    def __init__(self, output: OutputFolder, sites: DataFrame):
-        self.sites = sites
-        self.generation = VersionedTable(output, "days", "date")
-        self.weather = VersionedTable(output, "weather_totals", "date")
+    def __init__(self, output: OutputFolder):
+        self.spark = output.spark
+        self.generation = VersionedTable(output, "generation_totals", "date", ARRIVAL_KEY)
+        self.weather = VersionedTable(output, "weather_totals", "date", ARRIVAL_KEY)
+        self.days = VersionedTable(output, "days", "date")
+        self.peaks = VersionedTable(output, "peaks", "site_id")
         self.predictions = VersionedTable(output, "predictions", "date")
         self.model = VersionedTable(output, "model")
 
-    def apply_batch(self, batch: DataFrame, load: Load) -> None:
-        """The model is written last, so a batch that is repeated is scored by the same model again."""
-        if self.model.has(load):
-            return
-        with cached(batch):
-            progress = _Progress.load(self.model).after(batch)
-            readings = labels.counted_readings(batch.where(F.col("pv_all").isNotNull()))
-            self.generation.merge(labels.day_totals(readings), labels.add_up, load)
-            self.weather.merge(weather.day_totals(weather.day_ahead_samples(batch, self.sites)), weather.add_up, load)
-        if progress.first_open_day > progress.next_day or not self.predictions.exists:
-            days = self._training_days(progress.next_day, progress.first_open_day)
-            scored, belief = online.score_then_learn(progress.belief, days)
-            self.predictions.upsert(scored, SITE_DAY, load)
-            progress = replace(progress, next_day=progress.first_open_day, belief=belief)
-        self.model.replace((), progress.as_table(batch.sparkSession), load)
-
-    def _training_days(self, first_day: date, end_day: date) -> DataFrame:
-        """The complete days in a range, labeled against the peak that their site had reached by then."""
-        peak_so_far = F.max("peak_w").over(Window.partitionBy("site_id").orderBy("date"))
-        day_labels = (
-            self.generation.read()
-            .where(F.col("date") < end_day)
-            .withColumn("pv_labeled", DEFAULT_RULE.label(labels.mean_mid_day(), peak_so_far))
-            .where((F.col("date") >= first_day) & (F.col("n_mid") > 0))
-            .select(*SITE_DAY, "pv_labeled")
+    def absorb(self, readings: DataFrame, samples: DataFrame, progress: _Progress, load: Load) -> None:
+        """Add to the totals. Rows that belong to a step already taken count for the next one."""
+        arrived_on = F.greatest(F.to_date("received_at"), progress.first_open_step()).alias("arrived_on")
+        generation = checkpointed(labels.day_totals(readings, also_by=[arrived_on]))
+        forecast = checkpointed(weather.day_totals(samples, also_by=[arrived_on]))
+        self.generation.merge(generation, lambda totals: labels.add_up(totals, ["arrived_on"]), load)
+        self.weather.merge(forecast, lambda totals: weather.add_up(totals, ["arrived_on"]), load)
+
+        arrivals = _first_arrivals(generation, ["n_mid"]).unionByName(
+            _first_arrivals(forecast, [f"{measure}_count_mid" for measure in MEASURES]), allowMissingColumns=True
         )
-        return training.complete_days(training.join_labels(weather.model_features(self.weather.read()), day_labels))
+        self.days.merge(arrivals, _readiness, load)
+
+        def running_peaks(peaks: DataFrame) -> DataFrame:
+            """A site keeps one row for all the steps taken, and one for each step to come."""
+            step = F.greatest("arrived_on", progress.first_open_step()).alias("arrived_on")
+            return peaks.groupBy("site_id", step).agg(F.max("peak_w").alias("peak_w"))
+
+        self.peaks.merge(generation, running_peaks, load)
+
+    def advance(self, progress: _Progress, end_step: date | None, load: Load) -> None:
+        """Take the steps before `end_step`. The model is written last, so a repeated batch is scored alike."""
+        end_step = max(filter(None, [end_step, progress.next_step]), default=None)
+        if end_step != progress.next_step or not self.predictions.exists:
+            after = replace(progress, next_step=end_step)
+            due = self.days.read().where(after.is_learned() & ~progress.is_learned()).select(*SITE_DAY, "ready_on")
+            scored, belief = online.score_then_learn(progress.belief, self._training_days(due), "ready_on")
+            self.predictions.upsert(scored, load)
+            progress = replace(after, belief=belief)
+        self.model.overwrite(progress.as_table(self.spark), load)
+
+    def _training_days(self, due: DataFrame) -> DataFrame:
+        """The `due` days as they were known on their step, labeled against the peak that their site had by then."""
+        due = checkpointed(due)
+
+        def known(table: VersionedTable, key: list[str]) -> DataFrame:
+            return table.near(due).join(due, key).where(F.col("arrived_on") <= F.col("ready_on"))
+
+        peaks = known(self.peaks, ["site_id"]).groupBy(*due.columns).agg(F.max("peak_w").alias("site_peak"))
+        label = DEFAULT_RULE.label(labels.mean_mid_day(), F.col("site_peak")).alias("pv_labeled")
+        day_labels = labels.add_up(known(self.generation, SITE_DAY)).join(peaks, SITE_DAY).select(*due.columns, label)
+        return training.join_labels(weather.model_features(weather.add_up(known(self.weather, SITE_DAY))), day_labels)
 
 
 def _daily_issues(raw: DataFrame) -> DataFrame:
     return forecasts.daily_issues(raw).select("site_id", "received_at", "issue_time", forecasts.LEAD, *MEASURES)
 
 
-def _learn(live: FleetTables, sites: DataFrame, output: OutputFolder, every: str | None) -> DataFrame:
-    meters, issues = feeds.telemetry_feed(live, in_order=True), feeds.forecast_feed(live, in_order=True)
+def _within(day: Column, first_day: date | None, end_day: date | None) -> Column:
+    return day.isNotNull() & (first_day is None or day >= first_day) & (end_day is None or day < end_day)
+
+
+def _learn(
+    live: FleetTables, sites: DataFrame, output: OutputFolder, every: str | None, *day_range: date | None
+) -> DataFrame:
+    output.pin_settings("learning", day_range=day_range)
+    feeds, learner = Feeds(live, output), _Learner(output)
+
+    def apply_batch(batch: DataFrame, load: Load) -> None:
+        if learner.model.has(load):
+            return
+        progress = _Progress.load(learner.model).after(batch)
+        readings = batch.where(F.col("pv_all").isNotNull() & _within(F.to_date("dates"), *day_range))
+        samples = weather.day_ahead_samples(batch, sites, keep=["received_at"])
+        learner.absorb(readings, samples.where(_within(F.col("date"), *day_range)), progress, load)
+        reached = [progress.meter_day, progress.forecast_day]
+        learner.advance(progress, min(reached) if all(reached) else None, load)
+
+    meters = feeds.telemetry()
     both = (
         meters.select("site_id", "received_at", "dates", telemetry.pv_total(meters).alias("pv_all"))
-        .unionByName(_daily_issues(issues), allowMissingColumns=True)
+        .unionByName(_daily_issues(feeds.forecasts()), allowMissingColumns=True)
         .withColumn("is_reading", F.col("issue_time").isNull())
     )
-    learner = _Learner(output, sites)
-    feeds.run(both, output, learner.apply_batch, every)
+    feeds.run(both, apply_batch, every)
     return learner.predictions.read()
 
 
 def learn_from_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    first_day: date | None = None,
+    end_day: date | None = None,
 ) -> DataFrame:
-    """Keep a weather-only classifier learning from feeds that deliver in order of arrival.
+    """Keep a weather-only classifier learning from the feeds, on all days or those from `first_day` to `end_day`.
 
-    When a day completes it is labeled, predicted by the model as it stands, and only then
+    When a site's day completes it is labeled, predicted by the model as it stands, and only then
     learned from, so `predictions` is an honest record of the model's skill. `model` holds what
     it has learned. A day is used once; readings that come later still count toward the peak
-    that labels later days.
+    that labels later days. `open_days` lists the days that are not used yet.
     """
     tables = FleetTables(spark, data_dir)
-    return _learn(tables, tables.sites, OutputFolder(spark, output_dir, "learning-stream"), every)
+    return _learn(tables, tables.sites, OutputFolder(spark, output_dir, "learning-stream"), every, first_day, end_day)
+
+
+def open_days(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The site-days that the classifier in `output_dir` has heard of but not scored, and what each is waiting for."""
+    learner = _Learner(OutputFolder(spark, output_dir, "learning-stream"))
+    waiting_for = F.when(F.col("n_mid").isNull(), "midday_readings").when(F.col("ready_on").isNull(), "forecast")
+    days = learner.days.read().where(~_Progress.load(learner.model).is_learned())
+    return days.select(*SITE_DAY, waiting_for.otherwise("end_of_step").alias("waiting_for"))
 
 
 def stream_online_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days_per_delivery: int = 365
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days_per_delivery: int = 365,
+    first_day: date | None = None,
+    end_day: date | None = None,
 ) -> DataFrame:
-    """Replay the stored telemetry and forecasts in order of arrival through the classifier of `learn_from_feeds`."""
-    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "learning-stream")
+    """Replay the stored telemetry and forecasts in order of arrival through the classifier of `learn_from_feeds`.
 
-    def catch_up(delivered: FleetTables) -> DataFrame:
-        return _learn(delivered, tables.sites, output, every=None)
-
-    solar_channels = telemetry.pv_channels(TELEMETRY.names)
+    Nothing more comes after the archive, so its last steps are taken too.
+    """
+    tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "learning-stream")
+    solar_channels = map(quoted, telemetry.pv_channels(tables.telemetry.columns))
     archive = {
         "telemetry": tables.telemetry.select("site_id", "received_at", "dates", *solar_channels),
         "forecasts": _daily_issues(tables.forecasts),
     }
-    return feeds.replay(archive, days_per_delivery, output, catch_up)
+    replay(archive, days_per_delivery, output, lambda fed: _learn(fed, tables.sites, output, None, first_day, end_day))
+
+    learner = _Learner(output)
+    (last_step,) = learner.days.read().agg(F.max("ready_on")).first()
+    learner.advance(_Progress.load(learner.model), last_step and last_step + timedelta(days=1), Load("end of archive"))
+    return learner.predictions.read()

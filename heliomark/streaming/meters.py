@@ -1,23 +1,33 @@
 """Streams over the meter feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomark.functions.times import bucket_start
 from heliomark.operators import feed_health, telemetry
+from heliomark.operators.labels import DEFAULT_RULE, LabelRule
+from heliomark.operators.skew import lookup
 from heliomark.operators.telemetry import READING_KEY
-from heliomark.session import cached
+from heliomark.session import cached, checkpointed
 from heliomark.sources.label_store import LabelStore
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load, VersionedTable
-from heliomark.streaming import feeds
+from heliomark.streaming.feeds import Feeds, replay
+
+BUCKET_KEY = ["site_id", "bucket_start"]
+
+
+def _bucket() -> Column:
+    return bucket_start("utc_time", telemetry.INTERVAL_MINUTES).alias("bucket_start")
 
 
 def _generation_buckets(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("pv_all").isNotNull())
-        .groupBy("site_id", bucket_start("utc_time", telemetry.INTERVAL_MINUTES).alias("bucket_start"))
+        .groupBy(*BUCKET_KEY)
         .agg(F.count("*").alias("n_readings"), F.avg("pv_all").alias("mean_pv"), F.max("pv_all").alias("max_pv"))
     )
 
@@ -28,30 +38,38 @@ def stream_resample_telemetry(
     """Keep `buckets`: each site's generation per five minutes, with repeats ignored and corrections applied.
 
     A correction can lower a maximum or void a reading, so the latest version of every reading is
-    kept in `readings`, and the buckets of the periods that a batch touched are derived again.
+    kept in `readings`, and the buckets that a batch touched are derived again.
     """
     output = OutputFolder(spark, output_dir, "resample-stream")
     readings = VersionedTable(output, "readings", "utc_time")
     buckets = VersionedTable(output, "buckets", "bucket_start")
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        readings.merge_raw(batch, telemetry.latest_versions, load)
-        buckets.follow(readings, _generation_buckets)
-
-    feed = feeds.telemetry_feed(FleetTables(spark, data_dir))
-    versions = feed.select(*READING_KEY, "received_at", telemetry.pv_total(feed).alias("pv_all"))
-    feeds.run(versions, output, apply_batch, every)
+        readings.merge(batch, telemetry.latest_versions, load)
+        with cached(batch.select("site_id", _bucket()).distinct()) as touched:
+            nearby = readings.near(touched.withColumnRenamed("bucket_start", "utc_time")).select("*", _bucket())
+            buckets.revise(touched, _generation_buckets(lookup(nearby, touched, BUCKET_KEY, "left_semi")), load)
+
+    feeds = Feeds(FleetTables(spark, data_dir), output)
+    meters = feeds.telemetry()
+    versions = meters.select(*READING_KEY, "received_at", telemetry.pv_total(meters).alias("pv_all"))
+    feeds.run(versions, apply_batch, every)
     return buckets.read()
 
 
 def stream_day_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    every: str | None = None,
+    first_day: date = DEFAULT_RULE.first_day,
+    end_day: date = DEFAULT_RULE.end_day,
 ) -> DataFrame:
     """Keep `labels` current after every batch, relabeling a site's past days when its peak rises."""
     output = OutputFolder(spark, output_dir, "label-stream")
-    store = LabelStore(output)
-    readings = telemetry.complete_readings(feeds.telemetry_feed(FleetTables(spark, data_dir)))
-    feeds.run(readings.select("site_id", "dates", "pv_all"), output, store.absorb, every)
+    store, feeds = LabelStore(output, LabelRule(first_day, end_day)), Feeds(FleetTables(spark, data_dir), output)
+    feeds.run(telemetry.complete_readings(feeds.telemetry()).select("site_id", "dates", "pv_all"), store.absorb, every)
     return store.labels.read()
 
 
@@ -60,27 +78,29 @@ def stream_telemetry_gaps(
 ) -> DataFrame:
     """Keep `gaps`: each site's outages of over an hour, shortened or withdrawn as backlogged readings come in.
 
-    The state is only `spans`, the stretches between the outages.
+    The state is only `spans`, the stretches between the outages. A batch looks at those of its own
+    sites, and writes just the spans and gaps that change.
     """
     output = OutputFolder(spark, output_dir, "gap-stream")
-    spans, gaps = VersionedTable(output, "spans", "site_id"), VersionedTable(output, "gaps", "site_id")
+    spans = VersionedTable(output, "spans", "site_id", ["site_id", "first_time"])
+    gaps = VersionedTable(output, "gaps", "site_id", ["site_id", "gap_start"])
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        spans.merge(feed_health.reporting_spans(batch), feed_health.join_spans, load)
-        gaps.follow(spans, feed_health.outages)
-
-    readings = telemetry.complete_readings(feeds.telemetry_feed(FleetTables(spark, data_dir)))
-    feeds.run(readings.select(*READING_KEY), output, apply_batch, every)
+        with cached(feed_health.reporting_spans(batch)) as new:
+            sites = new.select("site_id")
+            joined = feed_health.join_spans(spans.matching(sites).unionByName(new)) if spans.exists else new
+            spans.revise(sites, joined, load)
+            gaps.revise(sites, feed_health.outages(joined), load)
+
+    feeds = Feeds(FleetTables(spark, data_dir), output)
+    feeds.run(telemetry.complete_readings(feeds.telemetry()).select(*READING_KEY), apply_batch, every)
     return gaps.read()
 
 
-def _require_arrival_order(batch: DataFrame, marks: DataFrame) -> None:
-    first_arrivals = batch.groupBy("site_id").agg(F.min("received_at").alias("arrived"))
-    if early := first_arrivals.join(marks, "site_id").where(F.col("arrived") < F.col("received_at")).first():
-        raise ValueError(
-            f"the feed is not in order of arrival: site {early.site_id} has a row received at {early.arrived}"
-            f" in a later batch than one received at {early.received_at}"
-        )
+def _with_misplaced_flag(batch: DataFrame, marks: DataFrame) -> DataFrame:
+    last_arrivals = marks.groupBy("site_id").agg(F.max("received_at").alias("last_arrival"))
+    misplaced = F.coalesce(F.col("received_at") < F.col("last_arrival"), F.lit(False))
+    return lookup(batch, last_arrivals, ["site_id"]).select(*batch.columns, misplaced.alias("misplaced"))
 
 
 def track_arrival_lags(
@@ -88,8 +108,10 @@ def track_arrival_lags(
 ) -> DataFrame:
     """Keep `lags`: per site and day of arrival, how far deliveries came behind the site's newest reading.
 
-    The feed must deliver each site's rows in the order of `received_at`. The state is two rows
-    per site, in `marks`. They are written last, so a repeated batch is judged by the same ones.
+    The feed's files should come in the order of `received_at`. A row that was received before one
+    of its site in an earlier batch can no longer be judged, and goes to `quarantine/batch=<n>`.
+    The state is two rows per site, in `marks`. They are written last, so a repeated batch is judged
+    by the same ones.
     """
     output = OutputFolder(spark, output_dir, "lag-stream")
     lags, marks = VersionedTable(output, "lags", "received_date"), VersionedTable(output, "marks", "site_id")
@@ -97,15 +119,19 @@ def track_arrival_lags(
     def apply_batch(batch: DataFrame, load: Load) -> None:
         if marks.has(load):
             return
-        with cached(batch):
-            earlier = marks.read() if marks.exists else None
-            if earlier is not None:
-                _require_arrival_order(batch, earlier)
-            lags.merge(feed_health.arrival_lags(batch, earlier), feed_health.add_up_lags, load)
-            marks.merge(feed_health.arrival_marks(batch), feed_health.arrival_marks, load)
-
-    feed = feeds.telemetry_feed(FleetTables(spark, data_dir), in_order=True)
-    feeds.run(feed.select(*READING_KEY, "received_at"), output, apply_batch, every)
+        earlier = None
+        if marks.exists:
+            earlier = checkpointed(marks.matching(batch.select("site_id").distinct()))
+            judged = _with_misplaced_flag(batch, earlier)
+            set_aside = judged.where("misplaced").select(*batch.columns, F.lit("out_of_arrival_order").alias("reason"))
+            output.write(f"quarantine/batch={load.number}", set_aside)
+            batch = judged.where("NOT misplaced").drop("misplaced")
+        with cached(feed_health.arrival_instants(batch)) as instants:
+            lags.merge(feed_health.arrival_lags(batch, instants, earlier), feed_health.add_up_lags, load)
+            marks.merge(instants, feed_health.arrival_marks, load)
+
+    feeds = Feeds(FleetTables(spark, data_dir), output)
+    feeds.run(feeds.deliveries(), apply_batch, every)
     return lags.read()
 
 
@@ -119,4 +145,4 @@ def stream_out_of_order_arrivals(
         return track_arrival_lags(spark, delivered.data_dir, output.location)
 
     archive = {"telemetry": FleetTables(spark, data_dir).telemetry.select(*READING_KEY, "received_at")}
-    return feeds.replay(archive, days_per_delivery, output, catch_up)
+    return replay(archive, days_per_delivery, output, catch_up)

@@ -8,10 +8,11 @@ from heliomark.models import linear
 from heliomark.operators import feed_health, forecasts, weather
 from heliomark.operators.sites import with_site
 from heliomark.schemas import MEASURES
+from heliomark.session import cached
 from heliomark.sources.outputs import OutputFolder
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load, VersionedTable
-from heliomark.streaming import feeds
+from heliomark.streaming.feeds import Feeds
 
 
 def stream_latest_forecast(
@@ -22,11 +23,12 @@ def stream_latest_forecast(
     current = VersionedTable(output, "current_forecasts", "valid_time")
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        current.merge_raw(batch, forecasts.freshest, load)
+        current.merge(batch, forecasts.freshest, load)
 
-    feed = forecasts.with_valid_time(feeds.forecast_feed(FleetTables(spark, data_dir)))
+    feeds = Feeds(FleetTables(spark, data_dir), output)
+    feed = forecasts.with_valid_time(feeds.forecasts())
     rows = feed.select("site_id", "valid_time", "issue_time", "received_at", *all_measured(MEASURES))
-    feeds.run(rows, output, apply_batch, every)
+    feeds.run(rows, apply_batch, every)
     return current.read()
 
 
@@ -50,17 +52,21 @@ def stream_regional_outlook(
     """Keep `outlook`: per saved model, region and date, how many sites are expected to have a high day.
 
     Each site-day's forecasts add up in `weather_totals`, in whichever batches they come, and the
-    periods that a batch touched are scored again.
+    dates that a batch touched are scored again.
     """
     tables, output = FleetTables(spark, data_dir), OutputFolder(spark, output_dir, "outlook-stream")
-    totals, outlook = VersionedTable(output, "weather_totals", "date"), VersionedTable(output, "outlook", "date")
+    totals = VersionedTable(output, "weather_totals", "date")
+    outlook = VersionedTable(output, "outlook", "date", key=["date"])
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        totals.merge(weather.day_totals(weather.day_ahead_samples(batch, tables.sites)), weather.add_up, load)
-        outlook.follow(totals, lambda days: _regional_outlook(days, tables.saved_models, tables.sites))
-
-    feed = feeds.forecast_feed(tables).select("site_id", "issue_time", forecasts.LEAD, *MEASURES)
-    feeds.run(feed, output, apply_batch, every)
+        with cached(weather.day_totals(weather.day_ahead_samples(batch, tables.sites))) as new:
+            totals.merge(new, weather.add_up, load)
+            days = totals.matching(F.broadcast(new.select("date").distinct()))
+            outlook.upsert(_regional_outlook(days, tables.saved_models, tables.sites), load)
+
+    feeds = Feeds(tables, output)
+    feed = feeds.forecasts().select("site_id", "issue_time", forecasts.LEAD, *MEASURES)
+    feeds.run(feed, apply_batch, every)
     return outlook.read()
 
 
@@ -76,9 +82,9 @@ def stream_generation_vs_forecast(
     hours = VersionedTable(output, "hours", "hour_start")
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        hours.merge_raw(batch, feed_health.add_up_hours, load)
+        hours.merge(batch, feed_health.add_up_hours, load)
 
-    both = feed_health.hourly_contributions(feeds.telemetry_feed(tables), feeds.forecast_feed(tables))
-    feeds.run(both, output, apply_batch, every)
+    feeds = Feeds(tables, output)
+    feeds.run(feed_health.hourly_contributions(feeds.telemetry(), feeds.forecasts()), apply_batch, every)
     joined = hours.read().dropna(subset=["n_readings", "n_forecasts"])
     return joined.select("site_id", "hour_start", "n_readings", "mean_pv", "n_forecasts", "mean_ghi", "alert")

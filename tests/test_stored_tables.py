@@ -1,6 +1,7 @@
 """Tables that jobs keep current: what a merge rewrites, and what a stop or a rerun leaves."""
 
-from datetime import date
+import shutil
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from heliomark.sources import versioned
 from heliomark.sources.outputs import OutputFolder, SettingsMismatch
 from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import Load, VersionedTable
-from tests.checks import assert_same_rows, defined_result, rows
+from tests.checks import assert_same_rows, defined_result, rows, rows_on_disk
 from tests.fleets import at, forecast, reading
 
 JUNE, JULY = date(2022, 6, 15), date(2022, 7, 15)
@@ -32,16 +33,14 @@ def add_up(table):
     return table.groupBy("date").agg(F.sum("n").alias("n"))
 
 
-def test_a_merge_rewrites_only_its_partitions_and_a_load_counts_once(spark, folder):
+def test_a_merge_writes_only_its_keys_and_a_load_counts_once(spark, folder):
     VersionedTable(folder, "t", "date").merge(counts(spark, JUNE, JULY), add_up, Load("feed", 0))
     table = VersionedTable(folder, "t", "date")
-    before = set(table.read().inputFiles())
     for number in (0, 1, 1):
         table.merge(counts(spark, JULY), add_up, Load("feed", number))
     assert rows(table.read(), "date", "n") == [(JUNE, 1), (JULY, 2)]
     assert rows(table.read_previous(), "date", "n") == [(JUNE, 1), (JULY, 1)]
-    (kept,) = before & set(table.read().inputFiles())
-    assert "2022-06-01" in kept
+    assert rows_on_disk(folder.location) == 3
 
 
 def test_a_table_keeps_the_partitioning_it_was_made_with(spark, folder, configure):
@@ -50,7 +49,9 @@ def test_a_table_keeps_the_partitioning_it_was_made_with(spark, folder, configur
     table = VersionedTable(folder, "t")
     table.merge(counts(spark, JUNE), add_up)
     assert rows(table.read(), "date", "n") == [(JUNE, 2)]
-    assert VersionedTable(folder, "new", "date").partitions_of(counts(spark, JUNE)) == {"2022-06-15"}
+    VersionedTable(folder, "new", "date").upsert(counts(spark, JUNE))
+    parts = {(path.parts[-4], path.name) for path in Path(folder.location).glob("*/data/*/part=*")}
+    assert parts == {("t", "part=2022-06-01"), ("new", "part=2022-06-15")}
 
 
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, folder):
@@ -63,20 +64,41 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, folder):
 
 def test_a_run_clears_only_the_old_versions_that_it_wrote_itself(spark, folder, monkeypatch):
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
-    VersionedTable(folder, "t").replace((), counts(spark, JUNE))
+    VersionedTable(folder, "t").overwrite(counts(spark, JUNE))
     table = VersionedTable(folder, "t")
     for _ in range(3):
-        table.replace((), counts(spark, JUNE))
+        table.overwrite(counts(spark, JUNE))
     with_data = sorted(int(path.parent.name[:10]) for path in Path(folder.path("t")).glob("data/*/part=*"))
     assert with_data == [1, 3, 4]
 
+    listed = [Path(path) for path in rows(maintenance.superseded_files(spark, folder.location), "path")]
+    assert sorted(int(path.parent.name[:10]) for path in listed if path.is_dir()) == [1, 3]
+    for path in filter(Path.is_dir, listed):
+        shutil.rmtree(path)
+    assert rows(VersionedTable(folder, "t").read(), "date") == [JUNE]
+
 
-def test_a_derived_table_drops_a_partition_that_became_empty(spark, folder):
-    source, derived = VersionedTable(folder, "source", "date"), VersionedTable(folder, "derived", "date")
-    for days in ([JUNE, JULY], [JULY]):
-        source.merge(counts(spark, *days), add_up)
-        derived.follow(source, lambda table: table.where("n = 1"))
-    assert rows(derived.read(), "date") == [JUNE]
+def test_folding_small_layers_spares_the_large_one_and_remembers_removals(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 2)
+    table = VersionedTable(folder, "t", "date")
+    fleet = spark.range(20_000).select(F.col("id").alias("site_id"), F.lit(JUNE).alias("date"), F.lit(0).alias("n"))
+    table.upsert(fleet)
+    table.revise(fleet.where("site_id < 2").drop("n"), fleet.where("site_id = 1"))
+    for n in (1, 2, 3):
+        table.upsert(fleet.where(F.col("site_id").isin(2, 2 + n)).withColumn("n", F.lit(n)))
+    assert rows(table.read().where("site_id < 7"), "site_id", "n") == [(1, 0), (2, 3), (3, 1), (4, 2), (5, 3), (6, 0)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert rows_on_disk(folder.location) < 20_030
+
+
+def test_a_partition_can_be_emptied_and_filled_again(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 1)
+    table = VersionedTable(folder, "t", "date")
+    table.upsert(counts(spark, JUNE, JULY))
+    table.revise(counts(spark, JULY).drop("n"), counts(spark))
+    assert rows(table.read(), "date") == [JUNE]
+    table.merge(counts(spark, JULY, JULY + timedelta(days=1), JULY), add_up)
+    assert rows(table.read(), "date", "n") == [(JUNE, 1), (JULY, 2), (JULY + timedelta(days=1), 1)]
 
 
 def test_a_stopped_upsert_stays_readable_and_any_rerun_completes_it(spark, awkward_dir, folder, stopping_before):

@@ -3,20 +3,26 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from heliomark.models import online
+from heliomark.operators import feed_health, labels, skew, telemetry, training
+from heliomark.plans import datasets, labeling
 from heliomark.schemas import SITE_DAY
-from heliomark.sources.outputs import OutputFolder
+from heliomark.sources.outputs import OutputFolder, SettingsMismatch
+from heliomark.sources.tables import FleetTables
 from heliomark.sources.versioned import VersionedTable
 from heliomark.streaming import csv_arrivals, feeds, learning, meters, outlook
 from tests import fleets
-from tests.checks import assert_same_rows, defined_result, rows
-from tests.fleets import reading
+from tests.checks import assert_same_rows, defined_result, rows, rows_on_disk
+from tests.fleets import DAY, MINUTE, at, forecast, reading
 
 FEEDS = ("telemetry", "forecasts")
 
@@ -50,6 +56,41 @@ def test_order_batches_and_stops_do_not_matter(
     assert_same_rows(job(spark, data_dir, output_dir), defined_result(awkward_dir, job.__name__))
 
 
+@pytest.mark.parametrize(
+    ("job", "most_rows"),
+    [
+        (meters.stream_resample_telemetry, 2),
+        (meters.stream_telemetry_gaps, 3),
+        (outlook.stream_latest_forecast, 1),
+        (outlook.stream_generation_vs_forecast, 2),
+    ],
+)
+def test_a_delivery_of_one_row_writes_only_the_rows_that_it_changes(spark, make_fleet, output_dir, job, most_rows):
+    moments = [str(at("2022-06-02") + 90 * n * MINUTE) for n in range(400)]
+    data_dir = make_fleet(
+        telemetry=[reading(moment, 5.0) for moment in moments], forecasts=[forecast(moment, 10) for moment in moments]
+    )
+    job(spark, data_dir, output_dir)
+    n_before = rows_on_disk(output_dir)
+    fleets.deliver(data_dir, "telemetry", [reading("2022-06-09 00:10", 7.0)])
+    fleets.deliver(data_dir, "forecasts", [forecast("2022-06-09 00:20", 10)])
+    job(spark, data_dir, output_dir)
+    assert 0 < rows_on_disk(output_dir) - n_before <= most_rows
+
+
+def test_a_stream_takes_its_feeds_channels_and_ids_and_refuses_a_new_channel(spark, tmp_path, output_dir):
+    readings = [reading(f"2031-06-0{day} 12:00", 10.0, "aa-bb", pv_4=watts) for day, watts in [(1, 0.0), (2, 90.0)]]
+    fleets.deliver(tmp_path, "telemetry", readings, site_id=pa.string(), pv_4=pa.float64())
+    dates = {"first_day": date(2031, 1, 1), "end_day": date(2032, 1, 1)}
+    labeled = meters.stream_day_labels(spark, tmp_path, output_dir, **dates)
+    assert rows(labeled, "site_id", "mean_mid_day", "pv_labeled") == [("aa-bb", 10.0, "0"), ("aa-bb", 100.0, "1")]
+    assert_same_rows(labeled.select(*labels.LABEL_COLUMNS), labeling.label_by_peak_fraction(spark, tmp_path, **dates))
+
+    fleets.deliver(tmp_path, "telemetry", readings, site_id=pa.string(), pv_4=pa.float64(), pv_5=pa.float64())
+    with pytest.raises(SettingsMismatch, match="pv_5"):
+        meters.stream_day_labels(spark, tmp_path, output_dir, **dates)
+
+
 def test_a_new_peak_relabels_days_of_other_months(spark, make_fleet, output_dir):
     data_dir = make_fleet(telemetry=[reading("2022-06-01 12:00", 100.0, site_id) for site_id in (1, 2)])
     assert rows(meters.stream_day_labels(spark, data_dir, output_dir), "pv_labeled") == ["1", "1"]
@@ -102,8 +143,30 @@ def test_arrival_lags_survive_a_cut_inside_one_instant(
     assert_same_rows(lags, defined_result(awkward_dir, "stream_out_of_order_arrivals"))
 
     fleets.deliver(data_dir, "telemetry", arrivals[:1])
-    with pytest.raises(Exception, match="not in order of arrival"):
-        meters.track_arrival_lags(spark, data_dir, output_dir)
+    fleets.deliver(data_dir, "telemetry", arrivals[-1:])
+    assert sum(rows(meters.track_arrival_lags(spark, data_dir, output_dir), "n_rows")) == len(arrivals) + 1
+    set_aside = rows(spark.read.parquet(f"{output_dir}/quarantine"), "received_at", "reason")
+    assert set_aside == [(arrivals[0]["received_at"], "out_of_arrival_order")]
+
+
+def test_a_replay_in_bounded_batches_keeps_the_order_of_arrival(spark, awkward_dir, output_dir, configure):
+    configure(feeds.BATCH_BYTES_SETTING, 1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 3)
+    lags = meters.stream_out_of_order_arrivals(spark, awkward_dir, output_dir, days_per_delivery=100_000)
+    assert_same_rows(lags, defined_result(awkward_dir, "stream_out_of_order_arrivals"))
+    assert len(list(Path(output_dir).glob("lags/versions/*.json"))) >= 3
+
+
+def test_a_backlog_that_arrives_in_one_instant_is_not_sorted(spark, configure):
+    configure(skew.BROADCAST_BYTES_SETTING, 0)
+    configure(skew.ROWS_PER_LANE_SETTING, 100)
+    newest = reading("2022-06-30 12:00", 1.0)
+    backlog = [reading(str(at("2022-06-01") + n * MINUTE), 1.0, received_at=at("2022-07-01")) for n in range(2000)]
+    deliveries = fleets.as_frame(spark, "telemetry", [newest, *backlog])
+    instants = feed_health.arrival_instants(deliveries)
+    assert instants.count() == 2
+    assert rows(feed_health.arrival_lags(deliveries, instants), "n_rows", "n_over_day") == [(1, 0), (2000, 2000)]
 
 
 def test_each_export_counts_once_as_files_arrive(spark, awkward_dir, tables, tmp_path, output_dir, stopping_before):
@@ -118,7 +181,9 @@ def test_each_export_counts_once_as_files_arrive(spark, awkward_dir, tables, tmp
         csv_arrivals.watch_telemetry_folder(spark, csv_dir, output_dir, files_per_batch=5)
     summary = csv_arrivals.watch_telemetry_folder(spark, csv_dir, output_dir, files_per_batch=5)
     assert_same_rows(summary, defined_result(awkward_dir, "stream_csv_arrivals"))
-    assert spark.read.parquet(f"{output_dir}/quarantine").where("reason = 'no_pv_channel'").count() == 1
+    quarantine = rows(spark.read.parquet(f"{output_dir}/quarantine"), "reason", "path")
+    assert ("no_pv_channel", "site_id=20/2.csv") in quarantine
+    assert [reason for reason, _ in quarantine].count("empty_file") == 3
 
 
 def test_the_online_classifier_scores_before_it_learns_and_resumes(spark, sample_dir, output_dir, stopping_before):
@@ -126,11 +191,33 @@ def test_the_online_classifier_scores_before_it_learns_and_resumes(spark, sample
         learning.stream_online_classifier(spark, sample_dir, output_dir)
     days = learning.stream_online_classifier(spark, sample_dir, output_dir).toPandas().sort_values("date")
     assert not days.duplicated(SITE_DAY).any()
-    assert len(days) > 0.9 * defined_result(sample_dir, "stratified_folds").num_rows
+    fleet = FleetTables(spark, sample_dir)
+    with_midday = labels.day_totals(telemetry.complete_readings(fleet.telemetry)).where("n_mid > 0")
+    usable = training.complete_days(datasets.day_ahead_weather(fleet)).join(with_midday, SITE_DAY)
+    assert sorted(zip(days.site_id, days.date, strict=True)) == rows(usable, *SITE_DAY)
+    assert set(rows(learning.open_days(spark, output_dir), "waiting_for")) == {"midday_readings", "forecast"}
     assert rows(VersionedTable(OutputFolder(spark, output_dir, "test"), "model").read(), "n_learned") == [len(days)]
 
-    n_earlier_days = days.date.rank(method="min") - 1
-    assert (days.n_learned <= n_earlier_days).all()
+    assert (days.ready_on > days.date).all()
+    assert (days.n_learned == days.ready_on.rank(method="min") - 1).all()
     assert set(days.probability[days.n_learned == 0]) == {0.5}
     taught = days[days.n_learned > 0]
     assert np.mean(taught.predicted == taught.actual) > max(taught.actual.mean(), 1 - taught.actual.mean()) + 0.1
+
+
+def test_deliveries_change_no_online_prediction_and_a_late_site_is_learned(spark, make_fleet, tmp_path, monkeypatch):
+    rng, readings, issues = random.Random(3), [], []
+    for site_id, delay in [(1, MINUTE), (2, 6 * DAY)]:
+        for noon in (at("2031-06-01 12:00") + n * DAY for n in range(4)):
+            sun = rng.uniform(50, 900)
+            readings.append(reading(str(noon), sun, site_id, received_at=noon + delay))
+            readings.append(reading(str(noon + MINUTE), 5 * sun, site_id, received_at=noon + delay + 2 * DAY))
+            issues.append(forecast(f"{(noon - DAY).date()} 06:45", 19 * 60 + 15, sun, site_id))
+    data_dir = make_fleet(telemetry=readings, forecasts=[*issues, forecast("2031-06-08 06:45", 10, site_id=3)])
+    at_once = learning.stream_online_classifier(spark, data_dir, tmp_path / "at once", days_per_delivery=100_000)
+    assert rows(at_once, "site_id") == [1] * 4 + [2] * 4
+
+    monkeypatch.setattr(online, "DAYS_PER_TASK", 1)
+    days_to_june_9 = (date(2031, 6, 9) - date(1970, 1, 1)).days
+    in_two = learning.stream_online_classifier(spark, data_dir, tmp_path / "in two", days_per_delivery=days_to_june_9)
+    assert_same_rows(in_two, at_once)
