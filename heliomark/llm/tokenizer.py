@@ -25,8 +25,9 @@ from heliomark.llm.text import string_column, utf8_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The pattern by which byte-level vocabularies split a text into pre-tokens.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern by which byte-level vocabularies split a text into pre-tokens. Taking white space in
+# blocks changes no match, and keeps a run of a million spaces from overflowing the matcher's stack.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"""
 
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
