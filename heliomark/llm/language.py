@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import binary_column, bounds_of, owners, ranges, sums
+from heliomark.llm.stages import settled
 from heliomark.llm.text import chunks, per_text, utf8_bytes, whole_text
 
 UNDETERMINED = "und"
@@ -153,32 +154,32 @@ def _build_automaton(segments: pa.Table) -> pa.Table:
     )
 
 
-def _first_by_hash(rows: DataFrame, column: str, per_language: int) -> DataFrame:
-    """Up to 1000 rows per language, Spark applies this limit within each partition before it shuffles."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(column)))
-    return rows.withColumn("place", place).where(F.col("place") <= per_language)
-
-
 def train(
     docs: DataFrame, docs_per_language: int = 1000, bytes_per_language: int = 1 << 16, total_bytes: int = 1 << 19
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of documents; rows where either is null or empty teach nothing.
 
-    A language's sample is made of distinct segments, chosen by hash from at most
+    A language's sample is made of distinct segments, chosen by hash from about
     `docs_per_language` of its documents. It has at most `bytes_per_language` bytes, and all
     samples together at most `total_bytes`, which bounds the size of the broadcast.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"), "doc_id")
-    labelled = labelled.where(F.col("lang").isNotNull())
-    n_languages = labelled.select("lang").distinct().count()
+    sizes = settled(labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().coalesce(1))
+    n_languages = sizes.count()
     n_segments = min(bytes_per_language, total_bytes // max(n_languages, 1)) // SEGMENT_BYTES
     if not n_segments:
         raise ValueError(f"the samples of {n_languages} languages need at least {SEGMENT_BYTES} bytes each")
 
-    chosen = _first_by_hash(labelled, "doc_id", docs_per_language).select("lang", "text")
-    segments = chosen.mapInArrow(_cut_into_segments, "lang string, segment binary").distinct()
+    # Up to 1000 rows per group, Spark applies such a limit within each partition before it shuffles.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("segment")))
     built = sorted(
-        _first_by_hash(segments, "segment", n_segments)
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(F.pmod(F.xxhash64("doc_id"), "count") < docs_per_language)
+        .select("lang", "text")
+        .mapInArrow(_cut_into_segments, "lang string, segment binary")
+        .distinct()
+        .withColumn("place", place)
+        .where(F.col("place") <= n_segments)
         .groupBy("lang")
         .applyInArrow(_build_automaton, "lang string, symbols binary, n_states long, moves binary, sample_bytes long")
         .collect()
