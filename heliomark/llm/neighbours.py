@@ -30,6 +30,8 @@ SAMPLE_ROWS_PER_CELL = 8
 # The sample is cut down further where its vectors would have more components than this in all.
 SAMPLE_COMPONENTS = 1 << 22
 
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
+
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """By bisection on the series of the lower incomplete gamma function."""
@@ -72,11 +74,12 @@ class _Space:
 
     def search(self, shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         """Each query's `k` nearest in the shard, among those within the `radius` that it already has."""
-        shard = shard.sort_by("vec_id")
+        found = {"query_id": [], "vec_id": [], "distance": []}
+        if not len(queries):
+            return pa.table(found, FOUND)
         ids, first_rows = np.unique(shard["vec_id"].to_numpy(), return_index=True)
         vectors, targets = self.matrix(shard["embedding"])[first_rows], self.matrix(queries["embedding"])
         tree = KdTree(self.project(vectors))
-        found = {"query_id": [], "vec_id": [], "distance": []}
         for query_id, radius, target, point in zip(
             queries["query_id"].to_pylist(), queries["radius"].to_pylist(), targets, self.project(targets)
         ):
@@ -94,7 +97,7 @@ class _Space:
             found["query_id"] += [query_id] * len(best)
             found["vec_id"] += best_ids.tolist()
             found["distance"] += best.tolist()
-        return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()}))
+        return pa.table(found, FOUND)
 
 
 class _Index:
