@@ -85,26 +85,27 @@ def place_pieces(
 ) -> DataFrame:
     """Set `sequence_id`, from 0, and `offset` on rows that have `doc_id`, `piece` and `length`.
 
-    Other columns pass through. More `n_groups` waste less by rounding and take longer to plan.
-    Pieces of equal length take their places in order of id, however many of them there are.
+    Other columns pass through, and are shuffled once. More `n_groups` waste less by rounding and
+    take longer to plan. Pieces of equal length take their places in order of id, however many of
+    them there are.
     """
-    pieces = settled(pieces.select("length", F.struct("*").alias("row")))
-    counts = dict(pieces.groupBy("length").count().collect())
+    rows = settled(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")))
+    keys = settled(rows.select("row_no", "row.length", F.struct("row.doc_id", "row.piece", "row_no").alias("order")))
+    counts = dict(keys.groupBy("length").count().collect())
     slots = small_table(pieces.sparkSession, _slots(plan_sequences(counts, capacity, n_groups, small_share)), SLOTS)
-    ordered = pieces.withColumns({"order": F.struct("row.doc_id", "row.piece"), "one": F.lit(1)})
     place = F.col("total_before") - F.col("first_rank")
     in_slot = (F.col("length") == F.col("slot_length")) & (place >= 0) & (place < F.col("n_pieces"))
-    placed = (
-        F.col("row")
-        .withField("sequence_id", F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence")))
-        .withField("offset", F.col("first_offset") + place % F.col("per_sequence") * F.col("length"))
-    )
-    return (
-        with_running_total(ordered, ["length"], "order", "one")
+    places = (
+        with_running_total(keys.withColumn("one", F.lit(1)), ["length"], "order", "one")
         .join(F.broadcast(slots), in_slot)
-        .select(placed.alias("row"))
-        .select("row.*")
+        .select(
+            "row_no",
+            (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
+            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+        )
     )
+    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return rows.join(places, "row_no").select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -74,14 +74,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2048 tokens, with a checksum in place of its ids."""
-    return place_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `packing_layout` of all documents."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
