@@ -10,9 +10,10 @@ with its `labels` and `benchmark` tables. All but the last return the columns th
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliomark.llm import decontamination, line_dedup, near_duplicates, toxicity
-from heliomark.llm.queries import packing_layout, read_labels, read_table
+from heliomark.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
+from heliomark.llm.queries import read_labels, read_table
 from heliomark.sources.outputs import OutputFolder
 
 
@@ -38,8 +39,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and offset. A null or empty text is one end token."""
-    return packing_layout(docs)
+    """One row per piece of a document: its token ids, their checksum, and its sequence and offset.
+
+    A null or empty text is one end token. `packing.assemble_sequences` joins the pieces of each sequence.
+    """
+    return packing.place_pieces(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
