@@ -26,8 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from heliomark.llm.arrays import HashIndex, mix, owners, ranges, run_bounds
-from heliomark.llm.stages import without_ids
+from heliomark.llm.stages import settled
 from heliomark.llm.text import chunks, ids_and_texts, shingles, split_words, string_column, utf8_bytes, whole_text
+from heliomark.operators.skew import lookup
 
 N_BLOCKS = 5
 BLOCK_BITS = 13
@@ -208,4 +209,5 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose id has no leak. Rows without an id stay."""
-    return without_ids(docs, leaks)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return lookup(rows, settled(leaks.select("doc_id")), ["doc_id"], "left_anti").select("row.*")
