@@ -180,7 +180,9 @@ def duplicate_classes(
         raise ValueError("the threshold must lie above 0 and at most at 1")
     threshold -= ROUNDING
     vectors = shingle_vectors(docs, shingle_words, threshold)
-    contents = F.concat("keys", "weights", F.col("private_weight").cast("string").cast("binary"))
+    # A vector with private shingles equals no other, whatever it shares.
+    own_mark = F.when(F.col("private_weight") > 0, F.col("doc_id").cast("string")).otherwise("")
+    contents = F.concat("keys", "weights", own_mark.cast("binary"))
     digests = vectors.select("doc_id", F.unhex(F.md5(contents)).alias("digest"))
     copies = settled(with_group_minimum(digests, "digest", F.col("doc_id"), "original").drop("digest"))
     originals = copies.where(F.col("doc_id") == F.col("original")).select("doc_id")
