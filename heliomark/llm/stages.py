@@ -11,7 +11,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 def settled(table: DataFrame) -> DataFrame:
     """Checkpoint a table and have Spark free the shuffles behind it at once, since nothing will read them again."""
     with setting(table.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
-        return checkpointed(table)
+        # A DataFrame reads this setting when it is made, not when it is run.
+        return checkpointed(table.alias("settled"))
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
