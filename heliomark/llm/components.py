@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliomark.llm.stages import settled, with_group_minimum
+from heliomark.llm.stages import settling_for, with_group_minimum
+
+LINKS_PER_TASK = 200_000
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -35,12 +37,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """For a table of two id columns: each `node` with the smallest id of its component as `root`.
+    """For a checkpointed table of two id columns: each `node` with the smallest id of its component as `root`.
 
     The roots themselves get no row. No step gathers a component, or a node's neighbours, in one task.
     """
     ends = F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("root")
-    links = settled(pairs.select(*ends).where(F.col("node") != F.col("root")).distinct())
+    settle = settling_for(pairs, LINKS_PER_TASK)
+    links = settle(pairs.select(*ends).where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = settled(_large_star(settled(_small_star(links))))
+        links = settle(_large_star(settle(_small_star(links))))
     return links

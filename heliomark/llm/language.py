@@ -164,7 +164,7 @@ def train(
     samples together at most `total_bytes`, which bounds the size of the broadcast.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"), "doc_id")
-    sizes = settled(labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().coalesce(1))
+    sizes = settled(labelled.where(F.col("lang").isNotNull()).groupBy("lang").count())
     n_languages = sizes.count()
     n_segments = min(bytes_per_language, total_bytes // max(n_languages, 1)) // SEGMENT_BYTES
     if not n_segments:

@@ -9,7 +9,8 @@ which settles nearly everything. What remains are pairs from different classes;
 exact bounds cannot rule out are compared as well, so no link within a bucket is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 from heliomark.llm.arrays import mix
 from heliomark.llm.components import connected_components
 from heliomark.llm.shingle_weights import shingle_vectors
-from heliomark.llm.stages import one_row_per_id, settled, with_group_minimum, without_ids
+from heliomark.llm.stages import one_row_per_id, settling_for, with_group_minimum
 from heliomark.operators.skew import salted_join
-from heliomark.session import spread
 
 # A similarity that equals the threshold must not miss it by a rounding error.
 ROUNDING = 1e-9
 
+VECTORS_PER_TASK = 2000
+
 
 class WeightedSampler:
     """Draws consistent weighted samples from vectors.
@@ -94,20 +96,8 @@ def _buckets(vectors: DataFrame, bands: int, band_width: int) -> DataFrame:
     return vectors.mapInArrow(sign, "doc_id long, shared_weight double, private_weight double, bucket long")
 
 
-def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact `similarity` of each pair of `doc_id` and `partner`."""
-
-    def similarities(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array([_weighted_jaccard(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)], pa.float64())
-
-    pairs = settled(pairs.select("doc_id", "partner").distinct())
-    if pairs.isEmpty():
-        return pairs.withColumn("similarity", F.lit(0.0))
-    vector = F.struct("keys", "weights", "shared_weight", "private_weight")
-    for side in ("doc_id", "partner"):
-        pairs = salted_join(pairs, vectors.select(F.col("doc_id").alias(side), vector.alias(f"{side}_vector")), [side])
-    similarity = F.arrow_udf(similarities, "double")("doc_id_vector", "partner_vector")
-    return settled(pairs.select("doc_id", "partner", similarity.alias("similarity")))
+def _similarities(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    return pa.array([_weighted_jaccard(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)], pa.float64())
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, member: str) -> DataFrame:
@@ -122,48 +112,65 @@ def _may_be_similar(one: Column, other: Column, threshold: float) -> Column:
     return by_weight & (F.abs(one["similarity"] - other["similarity"]) <= 1 - threshold)
 
 
-def _unsettled_pairs(members: DataFrame, to_pivots: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs within a bucket whose classes differ. One side always lies outside the bucket's largest class."""
-    members = settled(_with_class(members, classes, "doc_id"))
-    mixed_buckets = settled(
-        members.groupBy("bucket", "class_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest_class"), F.count("*").alias("n_classes"))
-        .where(F.col("n_classes") > 1)
-    )
-    if mixed_buckets.isEmpty():
-        return to_pivots.limit(0)
-    mixed = settled(
-        salted_join(members, mixed_buckets, ["bucket"])
-        .join(to_pivots, ["doc_id", "partner"], "left")
-        .fillna({"similarity": 1.0})
-    )
-    member = F.struct("doc_id", "class_id", "shared_weight", "private_weight", "similarity")
-    outsiders = mixed.where(F.col("class_id") != F.col("largest_class")).select("bucket", member.alias("other"))
-    one, other = F.col("one"), F.col("other")
-    ids = one["doc_id"], other["doc_id"]
-    return (
-        salted_join(mixed.select("bucket", member.alias("one")), outsiders, ["bucket"])
-        .where((one["class_id"] != other["class_id"]) & _may_be_similar(one, other, threshold))
-        .select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("partner"))
-    )
-
-
-def _link(vectors: DataFrame, threshold: float, bands: int, band_width: int) -> DataFrame:
-    """The components of the distinct `vectors`, as `node` and `root`."""
-    # The member with the least text of its own is the likeliest original of the others.
-    originality = F.col("private_weight") / F.col("shared_weight")
-    members = settled(
-        with_group_minimum(
-            settled(_buckets(vectors, bands, band_width)), "bucket", F.struct(originality, "doc_id"), "partner"
-        ).withColumn("partner", F.col("partner.doc_id"))
-    )
-    is_link = F.col("similarity") >= threshold
-    to_pivots = _compare(members.where(F.col("doc_id") != F.col("partner")), vectors)
-    classes = connected_components(to_pivots.where(is_link).drop("similarity"))
-    more_links = _compare(_unsettled_pairs(members, to_pivots, classes, threshold), vectors).where(is_link)
-    return classes if more_links.isEmpty() else connected_components(classes.union(more_links.drop("similarity")))
+@dataclass(frozen=True)
+class _Linker:
+    """Finds the components of distinct, checkpointed `vectors`."""
+
+    vectors: DataFrame
+    threshold: float
+    settle: Callable[[DataFrame], DataFrame]
+
+    def components(self, buckets: DataFrame) -> DataFrame:
+        # The member with the least text of its own is the likeliest original of the others.
+        originality = F.struct(F.col("private_weight") / F.col("shared_weight"), "doc_id")
+        with_pivot = with_group_minimum(buckets, "bucket", originality, "partner")
+        members = self.settle(with_pivot.withColumn("partner", F.col("partner.doc_id")))
+        to_pivots = self._compare(members.where(F.col("doc_id") != F.col("partner")))
+        classes = connected_components(self._links(to_pivots))
+        if (mixed := self._mixed_buckets(members, classes)) is None:
+            return classes
+        more_links = self._links(self._compare(self._unsettled_pairs(mixed, to_pivots)))
+        return connected_components(classes.union(more_links)) if more_links.count() else classes
+
+    def _links(self, compared: DataFrame) -> DataFrame:
+        return compared.where(F.col("similarity") >= self.threshold).drop("similarity")
+
+    def _compare(self, pairs: DataFrame) -> DataFrame:
+        """The exact `similarity` of each pair of `doc_id` and `partner`."""
+        pairs = self.settle(pairs.select("doc_id", "partner").distinct())
+        if pairs.isEmpty():
+            return pairs.withColumn("similarity", F.lit(0.0))
+        for side in ("doc_id", "partner"):
+            vector = F.struct("keys", "weights", "shared_weight", "private_weight").alias(f"{side}_vector")
+            pairs = salted_join(pairs, self.vectors.select(F.col("doc_id").alias(side), vector), [side])
+        similarity = F.arrow_udf(_similarities, "double")("doc_id_vector", "partner_vector")
+        return self.settle(pairs.select("doc_id", "partner", similarity.alias("similarity")))
+
+    def _mixed_buckets(self, members: DataFrame, classes: DataFrame) -> DataFrame | None:
+        """The members of the buckets that hold several classes, if any, with their own and the `largest_class`."""
+        members = self.settle(_with_class(members, classes, "doc_id"))
+        largest = F.max(F.struct("count", "class_id"))["class_id"]
+        mixed = self.settle(
+            members.groupBy("bucket", "class_id")
+            .count()
+            .groupBy("bucket")
+            .agg(largest.alias("largest_class"), F.count("*").alias("n_classes"))
+            .where(F.col("n_classes") > 1)
+        )
+        return None if mixed.isEmpty() else salted_join(members, mixed, ["bucket"])
+
+    def _unsettled_pairs(self, mixed: DataFrame, to_pivots: DataFrame) -> DataFrame:
+        """Pairs within a bucket whose classes differ. One side always lies outside the bucket's largest class."""
+        mixed = self.settle(mixed.join(to_pivots, ["doc_id", "partner"], "left").fillna({"similarity": 1.0}))
+        member = F.struct("doc_id", "class_id", "shared_weight", "private_weight", "similarity")
+        outsiders = mixed.where(F.col("class_id") != F.col("largest_class")).select("bucket", member.alias("other"))
+        one, other = F.col("one"), F.col("other")
+        ids = one["doc_id"], other["doc_id"]
+        return (
+            salted_join(mixed.select("bucket", member.alias("one")), outsiders, ["bucket"])
+            .where((one["class_id"] != other["class_id"]) & _may_be_similar(one, other, self.threshold))
+            .select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("partner"))
+        )
 
 
 def duplicate_classes(
@@ -180,15 +187,17 @@ def duplicate_classes(
         raise ValueError("the threshold must lie above 0 and at most at 1")
     threshold -= ROUNDING
     vectors = shingle_vectors(docs, shingle_words, threshold)
+    settle = settling_for(vectors, VECTORS_PER_TASK)
     # A vector with private shingles equals no other, whatever it shares.
     own_mark = F.when(F.col("private_weight") > 0, F.col("doc_id").cast("string")).otherwise("")
     contents = F.concat("keys", "weights", own_mark.cast("binary"))
     digests = vectors.select("doc_id", F.unhex(F.md5(contents)).alias("digest"))
-    copies = settled(with_group_minimum(digests, "digest", F.col("doc_id"), "original").drop("digest"))
+    copies = settle(with_group_minimum(digests, "digest", F.col("doc_id"), "original").drop("digest"))
     originals = copies.where(F.col("doc_id") == F.col("original")).select("doc_id")
-    distinct = settled(spread(vectors, "doc_id").join(originals, "doc_id", "left_semi"))
+    distinct = settle(vectors.join(originals, "doc_id", "left_semi"))
 
-    classes = _link(distinct, threshold, bands, band_width).withColumnRenamed("node", "original")
+    buckets = settle(_buckets(distinct, bands, band_width))
+    classes = _Linker(distinct, threshold, settle).components(buckets).withColumnRenamed("node", "original")
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct()
     return ids.join(salted_join(copies, classes, ["original"], "left"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "original", "doc_id").alias("class_id")
@@ -197,4 +206,5 @@ def duplicate_classes(
 
 def drop_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of each of the `classes`, that of its smallest id, with all its columns. Rows without an id stay."""
-    return without_ids(one_row_per_id(docs), classes.where(F.col("doc_id") != F.col("class_id")))
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+    return rows.join(classes.where(F.col("doc_id") != F.col("class_id")), "doc_id", "left_anti").select("row.*")

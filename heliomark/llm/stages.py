@@ -1,5 +1,7 @@
 """Spark steps that several operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from heliomark.session import checkpointed, setting, shuffle_partitions
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+EXAMPLES_PER_TASK = 25_000
+
 
 def settled(table: DataFrame) -> DataFrame:
     """Checkpoint a table and have Spark free the shuffles behind it at once, since nothing will read them again."""
@@ -15,12 +19,28 @@ def settled(table: DataFrame) -> DataFrame:
         return checkpointed(table.alias("settled"))
 
 
+def settling_for(table: DataFrame, rows_per_task: int) -> Callable[[DataFrame], DataFrame]:
+    """`settled` for the many steps that follow from a checkpointed `table`, read by as few tasks as its size allows.
+
+    The session's partitions are sized for the corpus, of which such a table is often a small part.
+    They are merged only after the checkpoint: a task that ran many sorts would hold the memory of all.
+    """
+    n_tasks = max(table.count() // rows_per_task + 1, table.sparkSession.sparkContext.defaultParallelism)
+    return lambda derived: settled(derived).coalesce(n_tasks)
+
+
+def for_many_passes(examples: DataFrame) -> DataFrame:
+    """Checkpointed training examples, in partitions large enough that a pass is not all overhead."""
+    examples = settled(examples)
+    return examples.coalesce(examples.count() // EXAMPLES_PER_TASK + 1)
+
+
 def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """Add the smallest `value` among the rows with the same `key`, however many of them there are.
 
     Rows are dealt over lanes by their value, and only one row per lane meets the others of its key.
     """
-    laned = rows.withColumn("lane", F.pmod(F.xxhash64(value), F.lit(4 * shuffle_partitions(rows.sparkSession))))
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows.sparkSession))))
     minima = (
         laned.groupBy(key, "lane")
         .agg(F.min(value).alias(name))
@@ -38,12 +58,6 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return settled(docs.where(has_id).groupBy("doc_id").agg(last).select("row.*").union(docs.where(~has_id)))
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is not in `unwanted`, with their columns in the same order."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
-
-
 def known_labels(labels: DataFrame) -> DataFrame:
     """One 0 or 1 `label` per `doc_id`. Nulls and other values are left out, and of conflicting labels 1 counts."""
     return (
