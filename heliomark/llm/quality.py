@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import matrix_column, mix, owners, run_bounds, sums
-from heliomark.llm.stages import known_labels, sample_labels, settled
+from heliomark.llm.stages import for_many_passes, known_labels, sample_labels
 from heliomark.llm.text import per_text, shingles, split_words, utf8_bytes
 from heliomark.operators.skew import salted_join
-from heliomark.session import spread
 
 # Kinds of ASCII characters whose shares of a text are features.
 CHARACTER_KINDS = ["\n", " \t\r", "0123456789", ".", ",;:", "!?", "|", "#$%&*@^~`\\_=+", "<>{}[]/", "()\"'-"]
@@ -126,9 +125,8 @@ def fit_ranker(features: DataFrame, pairs: DataFrame, penalty: float = 1e-4) ->
     # The loss of a pair is the same from either side, and showing both gives the solver its two classes.
     label = F.explode(F.array(F.lit(0), F.lit(1))).alias("label")
     difference = F.zip_with("winner_features", "loser_features", lambda a, b: (a - b) * (2 * F.col("label") - 1))
-    examples = settled(
-        spread(contests).select("*", label).select("label", array_to_vector(difference).alias("features"))
-    )
+    both_ways = contests.select("*", label)
+    examples = for_many_passes(both_ways.select("label", array_to_vector(difference).alias("features")))
     if examples.isEmpty():
         return Ranker(())
     fitted = LogisticRegression(fitIntercept=False, regParam=penalty, maxIter=60).fit(examples)

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from heliomark.llm.arrays import list_column, owners, run_bounds
-from heliomark.llm.stages import sample_labels, settled
+from heliomark.llm.stages import for_many_passes, sample_labels, settled
 from heliomark.llm.text import chunks, code_points, ids_and_texts, per_text
 from heliomark.session import spread
 
@@ -92,7 +92,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _log_count_ratios(examples: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots whose counts differ most clearly between the classes, sorted, and their log-count ratios."""
+    """The slots that are most clearly commoner in toxic texts, sorted, and their log-count ratios."""
     counts = settled(
         examples.mapInArrow(_class_counts, "slot long, clean int, toxic int")
         .groupBy("slot")
@@ -101,7 +101,7 @@ def _log_count_ratios(examples: DataFrame, n_features: int) -> tuple[np.ndarray,
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     clean = F.col("clean") * ((all_toxic or 1) / (all_clean or 1))
     ratio = F.log((F.col("toxic") + 1) / (clean + 1))
-    evidence = F.greatest("toxic", clean) * ratio * ratio
+    evidence = F.col("toxic") * ratio * F.abs(ratio)
     best = counts.orderBy(evidence.desc(), "slot").limit(n_features).select("slot", ratio.alias("ratio")).toArrow()
     best = best.sort_by("slot")
     return best["slot"].to_numpy(), best["ratio"].to_numpy()
@@ -127,27 +127,30 @@ def _scaled_vectors(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray)
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, examples_per_label: int = 20_000, n_features: int = 4096, penalty: float = 0.2
+    docs: DataFrame, labels: DataFrame, examples_per_label: int = 20_000, n_features: int = 4096, penalty: float = 4.0
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `label`) marks as toxic (1) or clean (0).
 
     At most `examples_per_label` documents of each label are read, and copies of a text count once.
     The model keeps the `n_features` most telling n-grams, which bounds its size. `penalty` is
-    the strength of the L2 penalty against the summed loss.
+    the strength of the L2 penalty against the summed loss, in which both classes weigh the same.
 
     Labels that are null or match no document are left out. Where there is nothing to tell apart,
     every text scores 0, or 1 if all examples are toxic.
     """
     sample = F.broadcast(sample_labels(labels, docs, examples_per_label))
     examples = settled(spread(ids_and_texts(docs).join(sample, "doc_id").drop("doc_id"), "text").distinct())
+    # Each task counts into a table of all slots, so there are no more tasks than cores.
+    examples = examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     class_sizes = dict(examples.groupBy("label").count().collect())
     slots, ratios = _log_count_ratios(examples, n_features)
     if len(class_sizes) < 2 or not len(slots):
         return ToxicityModel(slots[:0], ratios[:0], np.inf if set(class_sizes) == {1} else -np.inf)
 
-    vectors = settled(spread(_scaled_vectors(examples, slots, ratios)))
-    regression = LogisticRegression(regParam=penalty / sum(class_sizes.values()), standardization=False, maxIter=60)
-    fitted = regression.fit(vectors)
+    weight = F.when(F.col("label") == 1, class_sizes[0] / class_sizes[1]).otherwise(1.0)
+    vectors = for_many_passes(_scaled_vectors(examples, slots, ratios).withColumn("weight", weight))
+    strength = penalty / (2 * class_sizes[0])
+    fitted = LogisticRegression(regParam=strength, weightCol="weight", standardization=False, maxIter=60).fit(vectors)
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
