@@ -13,20 +13,21 @@ The filter is broadcast if its measured size allows. Otherwise the probes are sh
 shards, with the same result. Beside it, the exact word counts give a unigram baseline.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.llm import bloom
-from heliomark.llm.arrays import HashIndex, bounds_of, hash_range, list_column, owners, ranges, run_bounds, sums
-from heliomark.llm.parcels import PARCELS, pack, unpack
+from heliomark.llm.arrays import HashIndex, binary_values, bounds_of, hash_range, list_column, ranges, run_bounds, sums
+from heliomark.llm.parcels import PARCELS, Route
 from heliomark.llm.stages import settled
-from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, run_hashes, split_words, utf8_bytes
+from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, run_hashes, split_words
 from heliomark.operators.skew import salted_join
 from heliomark.session import spread
 
@@ -37,9 +38,11 @@ END = np.uint64(0)
 
 # For each order, this much text goes into one shard: about a million n-grams in all.
 TEXT_BYTES_PER_SHARD = 8 << 20
-PROBES_PER_TASK = 1_000_000
+BLOCKS_PER_LANE = 100_000
 
-UNIGRAM_SUMS = "n_tokens long, n_frequent long, frequent_score double, rare_words array<long>"
+EMPTY_SHARD = bytes(8)
+
+SUMS = "doc_id long, score double, n_tokens long, n_frequent long, frequent_score double, rare_words array<long>"
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -55,30 +58,26 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarr
 
 def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     """One row per shard that has n-grams: its filter, and the exact counts of its single tokens."""
+    route = Route(n_shards, 3)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, WORD_CHUNK_BYTES):
             for n, keys in enumerate(_ngram_keys(chunk["text"], order)[0], start=1):
                 keys.sort()
                 runs = run_bounds(keys)
-                parcels = pack(hash_range(keys[runs[:-1]], n_shards), [keys[runs[:-1]], np.diff(runs)])
-                yield parcels.append_column("single", pa.repeat(n == 1, len(parcels)))
-
-    def total_counts(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = unpack(parcels, 2)
-        order_of_keys = np.argsort(keys, kind="stable")
-        runs = run_bounds(keys[order_of_keys])
-        return keys[order_of_keys[runs[:-1]]], sums(counts[order_of_keys], runs)
+                keys = keys[runs[:-1]]
+                yield route.pack(hash_range(keys, n_shards), [keys, np.diff(runs), np.full(len(keys), n)])
 
     def build_shard(parcels: pa.Table) -> pa.Table:
-        words, word_counts = total_counts(parcels.filter(pc.field("single")))
-        ngrams, ngram_counts = total_counts(parcels.filter(~pc.field("single")))
-        bits = bloom.build_shard(np.append(words, ngrams).view(np.uint64), np.append(word_counts, ngram_counts - 1))
-        vocabulary = pa.MapArray.from_arrays([0, len(words)], words, word_counts)
+        keys, counts, lengths = route.unpack(parcels)
+        by_key = np.argsort(keys, kind="stable")
+        runs = run_bounds(keys[by_key])
+        keys, counts, is_word = keys[by_key[runs[:-1]]], sums(counts[by_key], runs), lengths[by_key[runs[:-1]]] == 1
+        bits = bloom.build_shard(keys.view(np.uint64), np.where(is_word, counts, counts - 1))
+        vocabulary = pa.MapArray.from_arrays([0, is_word.sum()], keys[is_word], counts[is_word])
         return pa.table({"shard": parcels["destination"][:1], "bits": [bits.tobytes()], "vocabulary": vocabulary})
 
-    parcels = spread(texts.mapInArrow(send_counts, f"{PARCELS}, single boolean"), "destination")
-    shards = parcels.groupBy("destination")
+    shards = route.deliver(texts.mapInArrow(send_counts, PARCELS))
     return settled(shards.applyInArrow(build_shard, "shard long, bits binary, vocabulary map<long, long>"))
 
 
@@ -106,11 +105,50 @@ class _Smoothing:
         return sums(np.log10(probabilities), bounds)
 
 
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pc.dictionary_encode(keys)
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+@dataclass(frozen=True)
+class _Reader:
+    """Sums up texts, given a broadcast of the sorted hashes and the scores of the frequent words."""
+
+    order: int
+    smoothing: _Smoothing
+    frequent: Broadcast
+
+    def read(
+        self, batches: Iterator[pa.RecordBatch], levels_of: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """Rows of `SUMS`. `levels_of` gives the filter's answers for some keys."""
+        index, word_scores = HashIndex(self.frequent.value[0]), self.frequent.value[1]
+        for chunk in chunks(batches):
+            keys, bounds = _ngram_keys(chunk["text"], self.order)
+            distinct = [_distinct(of_order) for of_order in keys]
+            levels = np.array([levels_of(each)[numbers] for each, numbers in distinct])
+
+            words, numbers = distinct[0]
+            found, places = index.find(words)
+            scores = np.full(len(words), np.nan)
+            scores[found] = word_scores[places]
+            is_rare = np.isnan(scores)[numbers]
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "score": self.smoothing.text_scores(levels, bounds),
+                    "n_tokens": np.diff(bounds),
+                    "n_frequent": sums(~is_rare, bounds),
+                    "frequent_score": sums(np.nan_to_num(scores)[numbers], bounds),
+                    "rare_words": list_column(keys[0][is_rare].view(np.int64), bounds_of(sums(is_rare, bounds))),
+                }
+            )
+
+
 class NgramModel:
     """A model of the `text` of all `docs`. Null texts are empty ones, and repeated rows count each time.
 
@@ -121,9 +159,8 @@ class NgramModel:
         if order < 1 or not 0 <= weight < 1:
             raise ValueError("the order must be 1 or more, and the weight from 0 to under 1")
         texts = ids_and_texts(docs).select("text")
-        n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
         self.spark, self.order = docs.sparkSession, order
-        self.n_shards = order * n_bytes // TEXT_BYTES_PER_SHARD + 1
+        self.n_shards = order * _text_bytes(texts) // TEXT_BYTES_PER_SHARD + 1
         self.shards = _count_ngrams(texts, order, self.n_shards)
         self.vocabulary = self.shards.select(F.explode("vocabulary").alias("word", "count"))
         self.n_tokens, n_words = self.vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -140,14 +177,9 @@ class NgramModel:
         The counts of the `frequent_words` commonest words are broadcast, and the filter if it has
         at most `broadcast_bytes`. The rest is joined; neither limit changes a result.
         """
-        texts = ids_and_texts(docs)
-        if self.filter_bytes <= broadcast_bytes:
-            rows = self._read_texts(texts, frequent_words, with_filter=True)
-            rows = settled(rows.withColumn("row_no", F.monotonically_increasing_id()))
-        else:
-            texts = settled(texts.withColumn("row_no", F.monotonically_increasing_id()))
-            rows = self._read_texts(texts, frequent_words, with_filter=False)
-            rows = settled(rows.join(self._score_at_shards(texts), "row_no"))
+        read = self._read_with_broadcast if self.filter_bytes <= broadcast_bytes else self._read_with_shuffle
+        rows = read(ids_and_texts(docs), self._reader(frequent_words))
+        rows = settled(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
         rare = salted_join(rows.select("row_no", F.explode("rare_words").alias("word")), self.vocabulary, ["word"])
         gain = F.sum(F.log10(1 + F.col("count") / ADDED_COUNT))
@@ -166,83 +198,64 @@ class NgramModel:
             )
         )
 
-    def _whole_filter(self) -> tuple[np.ndarray, np.ndarray]:
-        """The words of all shards and their bounds. A shard without n-grams is one empty word."""
-        numbers = self.spark.range(self.n_shards).toDF("shard")
-        shards = numbers.join(self.shards.select("shard", "bits"), "shard", "left")
-        bits = shards.select("shard", F.coalesce("bits", F.lit(bytes(8))).alias("bits")).toArrow().sort_by("shard")
-        data, bounds = utf8_bytes(bits["bits"].combine_chunks())
-        return data.view(np.uint64), bounds // 8
-
-    def _read_texts(self, texts: DataFrame, frequent_words: int, with_filter: bool) -> DataFrame:
-        """Replace `text` by what broadcasts can tell of it: sums over its frequent words, and perhaps its `score`."""
+    def _reader(self, frequent_words: int) -> _Reader:
         commonest = self.vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
         words = commonest["word"].to_numpy().view(np.uint64)
-        by_hash, order, smoothing = np.argsort(words), self.order, self.smoothing
-        scores = smoothing.unigram_scores(commonest["count"].to_numpy())
-        frequent = self.spark.sparkContext.broadcast((words[by_hash], scores[by_hash]))
-        whole_filter = self.spark.sparkContext.broadcast(self._whole_filter()) if with_filter else None
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, word_scores = HashIndex(frequent.value[0]), frequent.value[1]
-            for chunk in chunks(batches):
-                keys, bounds = _ngram_keys(chunk["text"], order)
-                distinct = [_distinct(of_order) for of_order in keys[: order if with_filter else 1]]
-                found, places = index.find(distinct[0][0])
-                token_scores = np.full(len(distinct[0][0]), np.nan)
-                token_scores[found] = word_scores[places]
-                token_scores = token_scores[distinct[0][1]]
-                is_rare = np.isnan(token_scores)
-                columns = {name: chunk[name] for name in chunk.schema.names if name != "text"} | {
-                    "n_tokens": np.diff(bounds),
-                    "n_frequent": sums(~is_rare, bounds),
-                    "frequent_score": sums(np.where(is_rare, 0, token_scores), bounds),
-                    "rare_words": list_column(keys[0][is_rare].view(np.int64), bounds_of(sums(is_rare, bounds))),
-                }
-                if with_filter:
-                    levels = [bloom.read_levels(each, *whole_filter.value)[numbers] for each, numbers in distinct]
-                    columns["score"] = smoothing.text_scores(np.array(levels), bounds)
-                yield pa.record_batch(columns)
-
-        carried = texts.drop("text").schema.toDDL()
-        return texts.mapInArrow(read, f"{carried}, {UNIGRAM_SUMS}" + (", score double" if with_filter else ""))
-
-    def _score_at_shards(self, texts: DataFrame) -> DataFrame:
-        """The `score` of each `row_no`, from probes that travel to the shards. Busy shards serve several lanes."""
-        order, n_shards, smoothing = self.order, self.n_shards, self.smoothing
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, WORD_CHUNK_BYTES):
-                keys, bounds = _ngram_keys(chunk["text"], order)
-                row_numbers = chunk["row_no"].to_numpy()[owners(bounds)]
-                first_slots = order * ranges(np.zeros(len(chunk), np.int64), np.diff(bounds))
-                for n, of_order in enumerate(keys):
-                    parcels = pack(hash_range(of_order, n_shards), [of_order, row_numbers, first_slots + n])
-                    yield parcels.append_column("sender", pa.repeat(chunk["row_no"][0], len(parcels)))
+        by_hash, scores = np.argsort(words), self.smoothing.unigram_scores(commonest["count"].to_numpy())
+        return _Reader(self.order, self.smoothing, self.spark.sparkContext.broadcast((words[by_hash], scores[by_hash])))
+
+    def _read_with_broadcast(self, texts: DataFrame, reader: _Reader) -> DataFrame:
+        shards = self.spark.range(self.n_shards).toDF("shard").join(self.shards, "shard", "left")
+        shards = shards.select("shard", F.coalesce("bits", F.lit(EMPTY_SHARD)).alias("bits"))
+        words, bounds = binary_values(shards.toArrow().sort_by("shard")["bits"], np.uint64)
+        # As an array, the words would be held twice by every worker that unpickles them.
+        whole_filter = self.spark.sparkContext.broadcast(words.tobytes())
+
+        def probe(keys: np.ndarray) -> np.ndarray:
+            return bloom.read_levels(keys, np.frombuffer(whole_filter.value, np.uint64), bounds)
+
+        return texts.mapInArrow(lambda batches: reader.read(batches, probe), SUMS)
+
+    def _read_with_shuffle(self, texts: DataFrame, reader: _Reader) -> DataFrame:
+        """Texts are dealt into blocks, each of which asks the shards once about each of its n-grams.
+
+        Where one task could not answer all blocks, the shards are copied to several lanes.
+        """
+        n_blocks, n_shards, order = _text_bytes(texts) // WORD_CHUNK_BYTES + 1, self.n_shards, self.order
+        n_lanes = order * n_blocks * WORD_CHUNK_BYTES // (2 * n_shards * TEXT_BYTES_PER_SHARD)
+        n_lanes += n_blocks // BLOCKS_PER_LANE + 1
+        questions, answers = Route(n_shards * n_lanes, 2), Route(n_blocks, 2)
+
+        def ask(block: pa.Table) -> pa.Table:
+            number, parcels = block["block"][0].as_py(), []
+            for keys in _ngram_keys(block["text"].combine_chunks(), order)[0]:
+                keys = np.sort(_distinct(keys)[0])
+                lanes = hash_range(keys, n_shards) * n_lanes + number % n_lanes
+                parcels.append(questions.pack(lanes, [keys, np.full(len(keys), number)]))
+            return pa.Table.from_batches(parcels)
 
         def answer(parcels: pa.Table, shard: pa.Table) -> pa.Table:
-            keys, row_numbers, slots = unpack(parcels, 3)
-            words = np.frombuffer(shard["bits"][0].as_py() if len(shard) else bytes(8), np.uint64)
-            distinct, numbers = _distinct(keys.view(np.uint64))
-            levels = bloom.read_levels(distinct, words, np.array([0, len(words)]))[numbers]
-            homes = hash_range(run_hashes(row_numbers.view(np.uint64), 1), n_homes)
-            return pa.Table.from_batches([pack(homes, [slots, row_numbers, levels])])
-
-        def add_up(parcels: pa.Table) -> pa.Table:
-            answers = unpack(parcels, 3)
-            _, row_numbers, levels = answers[:, np.lexsort(answers[:2])]
-            bounds = run_bounds(row_numbers[::order])
-            scores = smoothing.text_scores(levels.reshape(-1, order).T, bounds)
-            return pa.table({"row_no": row_numbers[order * bounds[:-1]], "score": scores})
-
-        questions = settled(texts.mapInArrow(ask, f"{PARCELS}, sender long"))
-        n_lanes = F.ceil(F.sum("n_values") / PROBES_PER_TASK).alias("n_lanes")
-        lanes = settled(questions.groupBy("destination").agg(n_lanes))
-        n_homes = lanes.agg(F.sum("n_lanes")).first()[0] or 1
-        questions = questions.join(lanes, "destination").withColumn("lane", F.pmod(F.xxhash64("sender"), "n_lanes"))
-        shards = self.shards.join(lanes.withColumnRenamed("destination", "shard"), "shard").select(
-            "shard", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane"), "bits"
-        )
-        meetings = questions.groupBy("destination", "lane").cogroup(shards.groupBy("shard", "lane"))
-        answers = meetings.applyInArrow(answer, PARCELS)
-        return answers.groupBy("destination").applyInArrow(add_up, "row_no long, score double")
+            keys, askers = questions.unpack(parcels)
+            words = np.frombuffer(shard["bits"][0].as_py() if len(shard) else EMPTY_SHARD, np.uint64)
+            levels = bloom.read_levels(keys.view(np.uint64), words, np.array([0, len(words)]))
+            return pa.Table.from_batches([answers.pack(askers[levels > 0], [keys[levels > 0], levels[levels > 0]])])
+
+        def read(parcels: pa.Table, block: pa.Table) -> pa.Table:
+            keys, levels = answers.unpack(parcels).view(np.uint64)
+            by_key = np.argsort(keys, kind="stable")
+            present = HashIndex(keys[by_key])
+
+            def look_up(asked: np.ndarray) -> np.ndarray:
+                (found, places), answered = present.find(asked), np.zeros(len(asked), np.uint8)
+                answered[found] = levels[by_key[places]]
+                return answered
+
+            return pa.Table.from_batches(reader.read(block.to_batches(), look_up))
+
+        block_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+        texts = settled(texts.withColumn("block", block_number))
+        its_lanes = F.explode(F.sequence(F.col("shard") * n_lanes, (F.col("shard") + 1) * n_lanes - 1))
+        shards = spread(self.shards.select(its_lanes.alias("lane"), "bits"), "lane").groupBy("lane")
+        asked = questions.deliver(spread(texts, "block").groupBy("block").applyInArrow(ask, PARCELS))
+        answered = answers.deliver(asked.cogroup(shards).applyInArrow(answer, PARCELS))
+        return answered.cogroup(spread(texts, "block").groupBy("block")).applyInArrow(read, SUMS)

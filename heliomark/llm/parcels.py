@@ -4,18 +4,25 @@ A corpus has about as many shingles or n-grams as words. As Spark rows they woul
 times the size of the text; as compressed columns they take little more than their hashes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import run_bounds
+from heliomark.session import spread
 
 PARCELS = "destination long, n_values long, payload binary"
 
+# The most parcels that one batch of values is split into.
+FAN_OUT = 2048
 
-def pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+
+def _pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One row for each destination, with its values of all `columns` in their given order."""
     narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
@@ -35,7 +42,7 @@ def pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBa
     )
 
 
-def unpack(parcels: pa.Table, n_columns: int) -> np.ndarray:
+def _unpack(parcels: pa.Table, n_columns: int) -> np.ndarray:
     """The columns of some parcels, put end to end, as the rows of a matrix of signed 64-bit integers."""
     sizes = parcels["n_values"].to_pylist()
     values = np.empty((n_columns, sum(sizes), 8), np.uint8)
@@ -45,3 +52,45 @@ def unpack(parcels: pa.Table, n_columns: int) -> np.ndarray:
         values[:, filled : filled + size] = planes.reshape(n_columns, 8, size).transpose(0, 2, 1)
         filled += size
     return values.view("<i8")[..., 0]
+
+
+@dataclass(frozen=True)
+class Route:
+    """Takes rows of `n_columns` integers to destinations that are numbered from 0.
+
+    With more destinations than `FAN_OUT`, a parcel for each would hold only a few values. Parcels
+    then go to ranges of destinations first, where many are merged and split again into narrower ranges.
+    """
+
+    n_destinations: int
+    n_columns: int
+
+    def _strides(self) -> list[int]:
+        """For each hop, how many destinations one parcel stands for."""
+        strides = [1]
+        while strides[0] * FAN_OUT < self.n_destinations:
+            strides.insert(0, strides[0] * FAN_OUT)
+        return strides
+
+    def pack(self, destinations: np.ndarray, columns: Sequence[np.ndarray], hop: int = 0) -> pa.RecordBatch:
+        """Rows of `PARCELS`."""
+        stride = self._strides()[hop]
+        return _pack(destinations // stride, [*columns, destinations]) if stride > 1 else _pack(destinations, columns)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """What `pack` made, grouped by final `destination`."""
+        for hop, stride in enumerate(self._strides()[:-1], start=1):
+            laned = parcels.withColumn("lane", F.pmod(F.xxhash64("payload", F.spark_partition_id()), F.lit(stride)))
+            parcels = laned.groupBy("destination", "lane").applyInArrow(self._forwarding(hop), PARCELS)
+        return spread(parcels, "destination").groupBy("destination")
+
+    def unpack(self, delivered: pa.Table) -> np.ndarray:
+        """The columns of one destination's parcels, as the rows of a matrix."""
+        return _unpack(delivered, self.n_columns)
+
+    def _forwarding(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(parcels: pa.Table) -> pa.Table:
+            *columns, destinations = _unpack(parcels, self.n_columns + 1)
+            return pa.Table.from_batches([self.pack(destinations, columns, hop)])
+
+        return forward

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import HashIndex, binary_column, bounds_of, hash_range, mix, owners, run_bounds, sums
-from heliomark.llm.parcels import PARCELS, pack, unpack
+from heliomark.llm.parcels import PARCELS, Route
 from heliomark.llm.stages import one_row_per_id, settled
 from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, shingles, split_words
-from heliomark.session import spread
 
 POSTINGS_PER_GROUP = 1_000_000
 
@@ -102,6 +101,16 @@ class _Weighing:
     hot: np.ndarray
     hot_frequencies: np.ndarray
 
+    @property
+    def postings(self) -> Route:
+        """Rows of shingle, document and count."""
+        return Route(self.n_groups, 3)
+
+    @property
+    def answers(self) -> Route:
+        """Postings with their shingle's document frequency."""
+        return Route(self.n_groups, 4)
+
     def _group_of_document(self, doc_ids: np.ndarray) -> np.ndarray:
         return hash_range(mix(doc_ids.view(np.uint64)), self.n_groups)
 
@@ -117,11 +126,12 @@ class _Weighing:
             spread_out = hot.find(hashes)[0]
             groups[spread_out] = homes[rows[spread_out]]
             keys = np.append(hashes, np.full(len(ids), LENGTH_KEY, np.uint64))
-            yield pack(np.append(groups, homes), [keys, np.append(ids[rows], ids), np.append(counts, lengths)])
+            columns = [keys, np.append(ids[rows], ids), np.append(counts, lengths)]
+            yield self.postings.pack(np.append(groups, homes), columns)
 
     def answer_frequencies(self, parcels: pa.Table) -> pa.Table:
         """Count each shingle's rows, and send the shared shingles back to their documents."""
-        keys, doc_ids, counts = unpack(parcels, 3)
+        keys, doc_ids, counts = self.postings.unpack(parcels)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         sizes = np.diff(run_bounds(keys))
@@ -130,12 +140,12 @@ class _Weighing:
         frequencies[found] = self.hot_frequencies[places]
         wanted = (frequencies > 1) | (keys == LENGTH_KEY)
         doc_ids, counts = doc_ids[order[wanted]], counts[order[wanted]]
-        answers = pack(self._group_of_document(doc_ids), [keys[wanted], doc_ids, counts, frequencies[wanted]])
-        return pa.Table.from_batches([answers])
+        columns = [keys[wanted], doc_ids, counts, frequencies[wanted]]
+        return pa.Table.from_batches([self.answers.pack(self._group_of_document(doc_ids), columns)])
 
     def assemble_vectors(self, parcels: pa.Table) -> pa.Table:
         """Weigh each document's shingles, and keep the documents that share enough to have a partner."""
-        answers = unpack(parcels, 4)
+        answers = self.answers.unpack(parcels)
         keys, doc_ids, counts, frequencies = answers[:, np.lexsort(answers[:2])]
         distinct = run_bounds(doc_ids, keys)
         keys, doc_ids, frequencies = (column[distinct[:-1]] for column in (keys, doc_ids, frequencies))
@@ -169,7 +179,7 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float) -> DataFrame
     n_groups = n_shingles // POSTINGS_PER_GROUP + docs.sparkSession.sparkContext.defaultParallelism
     steps = _Weighing(width, min_shared, n_rows, n_groups, hot, _document_frequencies(texts, width, hot))
 
-    postings = spread(texts.mapInArrow(steps.send_postings, PARCELS), "destination").groupBy("destination")
+    postings = steps.postings.deliver(texts.mapInArrow(steps.send_postings, PARCELS))
     answers = postings.applyInArrow(lambda parcels: steps.answer_frequencies(parcels), PARCELS)
-    by_document = spread(answers, "destination").groupBy("destination")
+    by_document = steps.answers.deliver(answers)
     return settled(by_document.applyInArrow(lambda parcels: steps.assemble_vectors(parcels), VECTORS))

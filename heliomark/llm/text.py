@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliomark.llm.arrays import GOLDEN, binary_column, bounds_of, mix, ranges, run_bounds, sums
+from heliomark.llm.arrays import GOLDEN, binary_column, binary_values, bounds_of, mix, ranges, run_bounds, sums
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
 CHUNK_BYTES = 1 << 20
@@ -60,10 +60,7 @@ def per_text(
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the bounds of each text among them."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    return binary_values(texts, np.uint8)
 
 
 def string_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
