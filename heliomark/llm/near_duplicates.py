@@ -4,9 +4,10 @@ Signatures come from improved consistent weighted sampling (Ioffe, 2010): two ve
 sample with a probability equal to their similarity. Documents that agree on a whole band of
 samples share a bucket, and only they are compared, exactly.
 
-A bucket is never expanded into all its pairs. Its members are first compared with one pivot,
-which settles nearly everything. What remains are pairs from different classes; those that two
-exact bounds cannot rule out are compared as well, so no link within a bucket is lost.
+A bucket is never expanded into pairs. Its members are first compared with one pivot, which settles
+nearly everything. Those that are then outside the largest class around their pivot are compared
+with all the others, so no link within a bucket is lost. Comparisons run in tiles of bounded size,
+from which only links between different classes come out.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,20 +15,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliomark.llm.arrays import mix
+from heliomark.llm.arrays import binary_values, mix, owners, ranges
 from heliomark.llm.components import connected_components
 from heliomark.llm.shingle_weights import shingle_vectors
 from heliomark.llm.stages import one_row_per_id, settling_for, with_group_minimum
 from heliomark.operators.skew import salted_join
+from heliomark.session import spread
 
 # A similarity that equals the threshold must not miss it by a rounding error.
 ROUNDING = 1e-9
 
 VECTORS_PER_TASK = 2000
 
+# Each side of a tile has about this much shared weight, and so at most about as many shingles.
+WEIGHT_PER_BLOCK = 200_000
+
 
 class WeightedSampler:
     """Draws consistent weighted samples from vectors.
@@ -66,18 +71,6 @@ class WeightedSampler:
         return mix(mix(chosen) + self._samples.view(np.uint64))
 
 
-def _keys_and_weights(vector: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(vector["keys"], np.int64), np.frombuffer(vector["weights"], np.float64)
-
-
-def _weighted_jaccard(left: dict, right: dict) -> float:
-    (left_keys, left_weights), (right_keys, right_weights) = _keys_and_weights(left), _keys_and_weights(right)
-    places = np.minimum(np.searchsorted(right_keys, left_keys), len(right_keys) - 1)
-    overlap = np.minimum(left_weights, right_weights[places])[right_keys[places] == left_keys].sum()
-    both = sum(side["shared_weight"] + side["private_weight"] for side in (left, right))
-    return overlap / (both - overlap)
-
-
 def _buckets(vectors: DataFrame, bands: int, band_width: int) -> DataFrame:
     """One row for each vector and band. The private shingles are sampled as one key, which no other vector has."""
 
@@ -86,7 +79,7 @@ def _buckets(vectors: DataFrame, bands: int, band_width: int) -> DataFrame:
         for batch in batches:
             sampler, signatures = sampler or WeightedSampler(bands * band_width), []
             for vector in (row.as_py() for row in batch.to_struct_array()):
-                keys, weights = _keys_and_weights(vector)
+                keys, weights = np.frombuffer(vector["keys"], np.int64), np.frombuffer(vector["weights"], np.float64)
                 if vector["private_weight"]:
                     keys, weights = np.append(keys, vector["doc_id"]), np.append(weights, vector["private_weight"])
                 signatures.append(sampler.sample(keys, weights).reshape(bands, band_width).sum(axis=1))
@@ -96,20 +89,26 @@ def _buckets(vectors: DataFrame, bands: int, band_width: int) -> DataFrame:
     return vectors.mapInArrow(sign, "doc_id long, shared_weight double, private_weight double, bucket long")
 
 
-def _similarities(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-    return pa.array([_weighted_jaccard(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)], pa.float64())
-
-
-def _with_class(rows: DataFrame, classes: DataFrame, member: str) -> DataFrame:
-    joined = rows.join(classes.withColumnRenamed("node", member), member, "left")
-    return joined.withColumn("class_id", F.coalesce("root", member)).drop("root")
-
-
-def _may_be_similar(one: Column, other: Column, threshold: float) -> Column:
-    """The overlap is at most the smaller shared weight, and one minus the similarity is a metric."""
-    shared = one["shared_weight"], other["shared_weight"]
-    by_weight = F.least(*shared) >= threshold * (F.greatest(*shared) + one["private_weight"] + other["private_weight"])
-    return by_weight & (F.abs(one["similarity"] - other["similarity"]) <= 1 - threshold)
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compare every probe of a tile with every member, exactly, and return just enough links to join their classes."""
+    (keys, bounds), (weights, _) = binary_values(tile["keys"], np.int64), binary_values(tile["weights"], np.float64)
+    totals = tile["shared_weight"].to_numpy() + tile["private_weight"].to_numpy()
+    is_probe, classes, holders = tile["is_probe"].to_numpy(), tile["class_id"].to_numpy().copy(), owners(bounds)
+    postings = np.flatnonzero(~is_probe[holders])
+    postings = postings[np.argsort(keys[postings], kind="stable")]
+    posted_keys, links = keys[postings], []
+    for probe in np.flatnonzero(is_probe):
+        if (classes[~is_probe] == classes[probe]).all():
+            continue
+        own = slice(bounds[probe], bounds[probe + 1])
+        firsts, ends = (np.searchsorted(posted_keys, keys[own], side) for side in ("left", "right"))
+        hits = postings[ranges(firsts, ends - firsts)]
+        common = np.minimum(weights[hits], np.repeat(weights[own], ends - firsts))
+        overlaps = np.bincount(holders[hits], common, len(tile))
+        reached = np.unique(classes[overlaps >= threshold * (totals + totals[probe] - overlaps)])
+        links += [(classes[probe], other) for other in reached if other != classes[probe]]
+        classes[np.isin(classes, reached)] = classes[probe]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
 
 @dataclass(frozen=True)
@@ -123,54 +122,54 @@ class _Linker:
     def components(self, buckets: DataFrame) -> DataFrame:
         # The member with the least text of its own is the likeliest original of the others.
         originality = F.struct(F.col("private_weight") / F.col("shared_weight"), "doc_id")
-        with_pivot = with_group_minimum(buckets, "bucket", originality, "partner")
-        members = self.settle(with_pivot.withColumn("partner", F.col("partner.doc_id")))
-        to_pivots = self._compare(members.where(F.col("doc_id") != F.col("partner")))
-        classes = connected_components(self._links(to_pivots))
-        if (mixed := self._mixed_buckets(members, classes)) is None:
-            return classes
-        more_links = self._links(self._compare(self._unsettled_pairs(mixed, to_pivots)))
+        members = self.settle(
+            with_group_minimum(buckets, "bucket", originality, "pivot")
+            .select("doc_id", "shared_weight", "private_weight", F.col("pivot.doc_id").alias("pivot"))
+            .distinct()
+        )
+        classes = connected_components(self._links(members.withColumn("class_id", F.col("doc_id")), from_pivots=True))
+        classed = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        classed = self.settle(classed.withColumn("class_id", F.coalesce("root", "doc_id")))
+        more_links = self._links(classed, from_pivots=False)
         return connected_components(classes.union(more_links)) if more_links.count() else classes
 
-    def _links(self, compared: DataFrame) -> DataFrame:
-        return compared.where(F.col("similarity") >= self.threshold).drop("similarity")
-
-    def _compare(self, pairs: DataFrame) -> DataFrame:
-        """The exact `similarity` of each pair of `doc_id` and `partner`."""
-        pairs = self.settle(pairs.select("doc_id", "partner").distinct())
-        if pairs.isEmpty():
-            return pairs.withColumn("similarity", F.lit(0.0))
-        for side in ("doc_id", "partner"):
-            vector = F.struct("keys", "weights", "shared_weight", "private_weight").alias(f"{side}_vector")
-            pairs = salted_join(pairs, self.vectors.select(F.col("doc_id").alias(side), vector), [side])
-        similarity = F.arrow_udf(_similarities, "double")("doc_id_vector", "partner_vector")
-        return self.settle(pairs.select("doc_id", "partner", similarity.alias("similarity")))
-
-    def _mixed_buckets(self, members: DataFrame, classes: DataFrame) -> DataFrame | None:
-        """The members of the buckets that hold several classes, if any, with their own and the `largest_class`."""
-        members = self.settle(_with_class(members, classes, "doc_id"))
-        largest = F.max(F.struct("count", "class_id"))["class_id"]
-        mixed = self.settle(
-            members.groupBy("bucket", "class_id")
-            .count()
-            .groupBy("bucket")
-            .agg(largest.alias("largest_class"), F.count("*").alias("n_classes"))
-            .where(F.col("n_classes") > 1)
+    def _mixed_groups(self, members: DataFrame) -> DataFrame:
+        """The pivots whose members are of several classes, with the sizes that tell how to tile them."""
+        by_class = members.groupBy("pivot", "class_id").agg(
+            F.sum("shared_weight").alias("weight"), F.min("private_weight").alias("least_private")
+        )
+        groups = by_class.groupBy("pivot").agg(
+            F.count("*").alias("n_classes"),
+            F.sum("weight").alias("group_weight"),
+            F.max(F.struct("weight", "class_id")).alias("largest"),
+            F.min("least_private").alias("least_private"),
         )
-        return None if mixed.isEmpty() else salted_join(members, mixed, ["bucket"])
-
-    def _unsettled_pairs(self, mixed: DataFrame, to_pivots: DataFrame) -> DataFrame:
-        """Pairs within a bucket whose classes differ. One side always lies outside the bucket's largest class."""
-        mixed = self.settle(mixed.join(to_pivots, ["doc_id", "partner"], "left").fillna({"similarity": 1.0}))
-        member = F.struct("doc_id", "class_id", "shared_weight", "private_weight", "similarity")
-        outsiders = mixed.where(F.col("class_id") != F.col("largest_class")).select("bucket", member.alias("other"))
-        one, other = F.col("one"), F.col("other")
-        ids = one["doc_id"], other["doc_id"]
-        return (
-            salted_join(mixed.select("bucket", member.alias("one")), outsiders, ["bucket"])
-            .where((one["class_id"] != other["class_id"]) & _may_be_similar(one, other, self.threshold))
-            .select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("partner"))
+        return self.settle(groups.where(F.col("n_classes") > 1))
+
+    def _links(self, members: DataFrame, from_pivots: bool) -> DataFrame:
+        """The links from each pivot, or else from the members outside its largest class, to all its members."""
+        threshold, shared = self.threshold, F.col("shared_weight")
+        if from_pivots:
+            roles, probe_weight = F.array(F.col("doc_id") == F.col("pivot")), F.lit(1)
+        else:
+            roles = F.array_distinct(F.array(F.lit(False), F.col("class_id") != F.col("largest.class_id")))
+            probe_weight = F.col("group_weight") - F.col("largest.weight")
+        n_rows, n_columns = (F.ceil(weight / WEIGHT_PER_BLOCK) for weight in (probe_weight, F.col("group_weight")))
+        row, column = (F.pmod(F.xxhash64("doc_id"), n_blocks) for n_blocks in (n_rows, n_columns))
+        # Tiles are numbered row by row. A probe visits one row of them, and a member one column.
+        its_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+        its_column = F.sequence(column, column + (n_rows - 1) * n_columns, n_columns)
+        visits = (
+            salted_join(members, self._mixed_groups(members), ["pivot"])
+            # At best, a partner has all that a member shares and the least private weight of the group.
+            .where(shared >= threshold * (shared + F.col("private_weight") + F.col("least_private")))
+            .join(self.vectors.select("doc_id", "keys", "weights"), "doc_id")
+            .withColumn("is_probe", F.explode(roles))
+            .withColumn("tile", F.explode(F.when(F.col("is_probe"), its_row).otherwise(its_column)))
+            .select("pivot", "tile", "is_probe", "class_id", "keys", "weights", "shared_weight", "private_weight")
         )
+        tiles = spread(visits, "pivot", "tile").groupBy("pivot", "tile")
+        return self.settle(tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node long, root long"))
 
 
 def duplicate_classes(
