@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from heliomark.llm import bloom
 from heliomark.llm.arrays import HashIndex, binary_values, bounds_of, hash_range, list_column, ranges, run_bounds, sums
-from heliomark.llm.parcels import PARCELS, Route
+from heliomark.llm.parcels import PARCELS, Route, deliver
 from heliomark.llm.stages import settled
 from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, run_hashes, split_words
 from heliomark.operators.skew import salted_join
@@ -77,7 +77,7 @@ def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
         vocabulary = pa.MapArray.from_arrays([0, is_word.sum()], keys[is_word], counts[is_word])
         return pa.table({"shard": parcels["destination"][:1], "bits": [bits.tobytes()], "vocabulary": vocabulary})
 
-    shards = route.deliver(texts.mapInArrow(send_counts, PARCELS))
+    shards = deliver(route, texts.mapInArrow(send_counts, PARCELS))
     return settled(shards.applyInArrow(build_shard, "shard long, bits binary, vocabulary map<long, long>"))
 
 
@@ -256,6 +256,6 @@ class NgramModel:
         texts = settled(texts.withColumn("block", block_number))
         its_lanes = F.explode(F.sequence(F.col("shard") * n_lanes, (F.col("shard") + 1) * n_lanes - 1))
         shards = spread(self.shards.select(its_lanes.alias("lane"), "bits"), "lane").groupBy("lane")
-        asked = questions.deliver(spread(texts, "block").groupBy("block").applyInArrow(ask, PARCELS))
-        answered = answers.deliver(asked.cogroup(shards).applyInArrow(answer, PARCELS))
+        asked = deliver(questions, spread(texts, "block").groupBy("block").applyInArrow(ask, PARCELS))
+        answered = deliver(answers, asked.cogroup(shards).applyInArrow(answer, PARCELS))
         return answered.cogroup(spread(texts, "block").groupBy("block")).applyInArrow(read, SUMS)

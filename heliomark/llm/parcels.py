@@ -4,8 +4,9 @@ A corpus has about as many shingles or n-grams as words. As Spark rows they woul
 times the size of the text; as compressed columns they take little more than their hashes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,7 @@ PARCELS = "destination long, n_values long, payload binary"
 
 # The most parcels that one batch of values is split into.
 FAN_OUT = 2048
+VALUES_AT_ONCE = 1_000_000
 
 
 def _pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -42,7 +44,7 @@ def _pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordB
     )
 
 
-def _unpack(parcels: pa.Table, n_columns: int) -> np.ndarray:
+def _unpack(parcels: pa.Table | pa.RecordBatch, n_columns: int) -> np.ndarray:
     """The columns of some parcels, put end to end, as the rows of a matrix of signed 64-bit integers."""
     sizes = parcels["n_values"].to_pylist()
     values = np.empty((n_columns, sum(sizes), 8), np.uint8)
@@ -65,7 +67,7 @@ class Route:
     n_destinations: int
     n_columns: int
 
-    def _strides(self) -> list[int]:
+    def strides(self) -> list[int]:
         """For each hop, how many destinations one parcel stands for."""
         strides = [1]
         while strides[0] * FAN_OUT < self.n_destinations:
@@ -74,23 +76,25 @@ class Route:
 
     def pack(self, destinations: np.ndarray, columns: Sequence[np.ndarray], hop: int = 0) -> pa.RecordBatch:
         """Rows of `PARCELS`."""
-        stride = self._strides()[hop]
+        stride = self.strides()[hop]
         return _pack(destinations // stride, [*columns, destinations]) if stride > 1 else _pack(destinations, columns)
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """What `pack` made, grouped by final `destination`."""
-        for hop, stride in enumerate(self._strides()[:-1], start=1):
-            laned = parcels.withColumn("lane", F.pmod(F.xxhash64("payload", F.spark_partition_id()), F.lit(stride)))
-            parcels = laned.groupBy("destination", "lane").applyInArrow(self._forwarding(hop), PARCELS)
-        return spread(parcels, "destination").groupBy("destination")
-
     def unpack(self, delivered: pa.Table) -> np.ndarray:
         """The columns of one destination's parcels, as the rows of a matrix."""
         return _unpack(delivered, self.n_columns)
 
-    def _forwarding(self, hop: int) -> Callable[[pa.Table], pa.Table]:
-        def forward(parcels: pa.Table) -> pa.Table:
-            *columns, destinations = _unpack(parcels, self.n_columns + 1)
-            return pa.Table.from_batches([self.pack(destinations, columns, hop)])
 
-        return forward
+def _forward(route: Route, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin, end in pairwise(run_bounds(np.cumsum(batch["n_values"]) // VALUES_AT_ONCE).tolist()):
+            *columns, destinations = _unpack(batch[begin:end], route.n_columns + 1)
+            yield route.pack(destinations, columns, hop)
+
+
+def deliver(route: Route, parcels: DataFrame) -> GroupedData:
+    """What `route.pack` made, grouped by final `destination`."""
+    for hop, stride in enumerate(route.strides()[:-1], start=1):
+        # A retried task may batch its rows differently, but sends them down the same lane again.
+        lanes = parcels.repartition("destination", F.spark_partition_id() % stride).sortWithinPartitions("destination")
+        parcels = lanes.mapInArrow(partial(_forward, route, hop), PARCELS)
+    return spread(parcels, "destination").groupBy("destination")

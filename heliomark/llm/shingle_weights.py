@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import HashIndex, binary_column, bounds_of, hash_range, mix, owners, run_bounds, sums
-from heliomark.llm.parcels import PARCELS, Route
+from heliomark.llm.parcels import PARCELS, Route, deliver
 from heliomark.llm.stages import one_row_per_id, settled
 from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, shingles, split_words
 
@@ -179,7 +179,7 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float) -> DataFrame
     n_groups = n_shingles // POSTINGS_PER_GROUP + docs.sparkSession.sparkContext.defaultParallelism
     steps = _Weighing(width, min_shared, n_rows, n_groups, hot, _document_frequencies(texts, width, hot))
 
-    postings = steps.postings.deliver(texts.mapInArrow(steps.send_postings, PARCELS))
+    postings = deliver(steps.postings, texts.mapInArrow(steps.send_postings, PARCELS))
     answers = postings.applyInArrow(lambda parcels: steps.answer_frequencies(parcels), PARCELS)
-    by_document = steps.answers.deliver(answers)
+    by_document = deliver(steps.answers, answers)
     return settled(by_document.applyInArrow(lambda parcels: steps.assemble_vectors(parcels), VECTORS))

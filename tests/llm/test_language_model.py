@@ -55,7 +55,7 @@ def test_parcels_reach_their_destination_in_one_hop_or_several(spark, monkeypatc
     values, route = np.random.default_rng(0).integers(-(1 << 63), 1 << 63, size=1000), parcels.Route(20, 1)
     packed = [route.pack(part % 20, [part]) for part in np.split(values, 4)]
     assert max(map(len, packed)) <= fan_out
-    delivered = route.deliver(spark.createDataFrame(pa.Table.from_batches(packed))).applyInArrow(
+    delivered = parcels.deliver(route, spark.createDataFrame(pa.Table.from_batches(packed))).applyInArrow(
         lambda some: pa.table({"destination": some["destination"][:1], "values": route.unpack(some).tolist()}),
         "destination long, values array<long>",
     )
