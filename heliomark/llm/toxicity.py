@@ -25,6 +25,7 @@ from heliomark.session import spread
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
 SLOT_BITS = 22
+SLOTS_PER_TASK = 1 << 20
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # An n-gram's feature grows with its count per this many characters, so long texts gain nothing by chance hits.
@@ -33,6 +34,9 @@ RATE_SPAN = 1000
 # In the naive Bayes counts, a text vouches for an n-gram twice, and once more per this many characters.
 CHARACTERS_PER_VOTE = 500
 
+# A smaller log-count ratio scales a feature to almost nothing, and such features keep the solver from converging.
+MIN_RATIO = 0.5
+
 
 def _count_ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """For each text and hash slot in it, or only the `wanted` ones: text number, slot, count and the text's length."""
@@ -97,13 +101,12 @@ def _log_count_ratios(examples: DataFrame, n_features: int) -> tuple[np.ndarray,
         examples.mapInArrow(_class_counts, "slot long, clean int, toxic int")
         .groupBy("slot")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
+    ).coalesce((1 << SLOT_BITS) // SLOTS_PER_TASK)
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     clean = F.col("clean") * ((all_toxic or 1) / (all_clean or 1))
     ratio = F.log((F.col("toxic") + 1) / (clean + 1))
-    evidence = F.col("toxic") * ratio * F.abs(ratio)
-    best = counts.orderBy(evidence.desc(), "slot").limit(n_features).select("slot", ratio.alias("ratio")).toArrow()
-    best = best.sort_by("slot")
+    telling = counts.where(ratio >= MIN_RATIO).orderBy(F.desc(F.col("toxic") * ratio * ratio), "slot")
+    best = telling.limit(n_features).select("slot", ratio.alias("ratio")).toArrow().sort_by("slot")
     return best["slot"].to_numpy(), best["ratio"].to_numpy()
 
 
@@ -150,7 +153,7 @@ def train(
     weight = F.when(F.col("label") == 1, class_sizes[0] / class_sizes[1]).otherwise(1.0)
     vectors = for_many_passes(_scaled_vectors(examples, slots, ratios).withColumn("weight", weight))
     strength = penalty / (2 * class_sizes[0])
-    fitted = LogisticRegression(regParam=strength, weightCol="weight", standardization=False, maxIter=60).fit(vectors)
+    fitted = LogisticRegression(regParam=strength, weightCol="weight", standardization=False).fit(vectors)
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
