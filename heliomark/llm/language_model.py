@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from heliomark.llm import bloom
 from heliomark.llm.arrays import HashIndex, binary_values, bounds_of, hash_range, list_column, ranges, run_bounds, sums
 from heliomark.llm.parcels import PARCELS, Route, deliver
-from heliomark.llm.stages import settled
+from heliomark.llm.stages import heaviest, settled
 from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, run_hashes, split_words
 from heliomark.operators.skew import salted_join
 from heliomark.session import spread
@@ -174,7 +174,7 @@ class NgramModel:
         the exact unigram counts, in which `n_known` of the tokens occur. Null ids stay null,
         repeated rows are scored each time, and other columns are ignored.
 
-        The counts of the `frequent_words` commonest words are broadcast, and the filter if it has
+        The counts of up to `frequent_words` common words are broadcast, and the filter if it has
         at most `broadcast_bytes`. The rest is joined; neither limit changes a result.
         """
         read = self._read_with_broadcast if self.filter_bytes <= broadcast_bytes else self._read_with_shuffle
@@ -199,7 +199,7 @@ class NgramModel:
         )
 
     def _reader(self, frequent_words: int) -> _Reader:
-        commonest = self.vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+        commonest = heaviest(self.vocabulary, "count", frequent_words).toArrow()
         words = commonest["word"].to_numpy().view(np.uint64)
         by_hash, scores = np.argsort(words), self.smoothing.unigram_scores(commonest["count"].to_numpy())
         return _Reader(self.order, self.smoothing, self.spark.sparkContext.broadcast((words[by_hash], scores[by_hash])))

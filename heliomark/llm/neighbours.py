@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import bounds_of, list_column
 from heliomark.llm.kd_tree import KdCells, KdTree, depth_for
-from heliomark.llm.stages import settled
+from heliomark.llm.stages import hashed_sample, settled
 from heliomark.session import spread
 
 SAMPLE_ROWS_PER_CELL = 8
@@ -106,7 +106,7 @@ class _Index:
     def __init__(self, vectors: DataFrame, n_vectors: int, space: _Space, shard_rows: int, sample_rows: int):
         self.space, self.shard_rows = space, shard_rows
         sample_rows = min(sample_rows, max(SAMPLE_COMPONENTS // len(space.projection), 1))
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"]
+        sample = hashed_sample(vectors, "vec_id", n_vectors, sample_rows).toArrow()["embedding"]
         depth = min(depth_for(n_vectors, shard_rows), depth_for(len(sample), SAMPLE_ROWS_PER_CELL))
         self.cells = KdCells(space.project(space.matrix(sample)), depth)
         self.vectors = settled(vectors.withColumn("cell", self.home_cell()))

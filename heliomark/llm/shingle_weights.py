@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import HashIndex, binary_column, bounds_of, hash_range, mix, owners, run_bounds, sums
 from heliomark.llm.parcels import PARCELS, Route, deliver
-from heliomark.llm.stages import one_row_per_id, settled
+from heliomark.llm.stages import heaviest, one_row_per_id, settled
 from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, shingles, split_words
 
 POSTINGS_PER_GROUP = 1_000_000
@@ -61,13 +61,8 @@ def _survey(texts: DataFrame, width: int) -> tuple[int, int, np.ndarray]:
 
     counts = settled(texts.select("text").mapInArrow(count, "n_rows long, n_shingles long, hot map<long, long>"))
     n_rows, n_shingles = counts.agg(F.sum("n_rows"), F.sum("n_shingles")).first()
-    hottest = (
-        counts.select(F.explode("hot"))
-        .groupBy("key")
-        .agg(F.sum("value").alias("total"))
-        .orderBy(F.desc("total"), "key")
-        .limit(MAX_HOT_SHINGLES)
-    )
+    totals = counts.select(F.explode("hot")).groupBy("key").agg(F.sum("value").alias("total"))
+    hottest = heaviest(totals, "total", MAX_HOT_SHINGLES)
     return n_rows or 0, n_shingles or 0, np.sort(hottest.toArrow()["key"].to_numpy().view(np.uint64))
 
 

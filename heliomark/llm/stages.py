@@ -1,5 +1,6 @@
 """Spark steps that several operators share."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +50,24 @@ def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str) -> D
     return laned.join(minima, [key, "lane"]).drop("lane")
 
 
+def heaviest(table: DataFrame, count: str, limit: int) -> DataFrame:
+    """At most `limit` rows, those with the largest positive `count`, cut off between two bins of a histogram.
+
+    A sort with a limit would send that many rows from every partition to one task.
+    """
+    level, n_rows, lowest = F.floor(8 * F.log2(count)), 0, math.inf
+    for its_level, n_at_level in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if (n_rows := n_rows + n_at_level) <= limit:
+            lowest = its_level
+    return table.where(level >= lowest)
+
+
+def hashed_sample(rows: DataFrame, key: str, n_rows: int, limit: int) -> DataFrame:
+    """About `limit` of `n_rows` rows and never more, chosen by a hash of their key; all rows if they are fewer."""
+    draw = F.pmod(F.xxhash64(key), F.lit(max(n_rows, 1)))
+    return rows.where(draw < limit).orderBy(draw, key).limit(limit)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a `doc_id`, the one whose text sorts last. Texts are shuffled only if some id repeats."""
     has_id = F.col("doc_id").isNotNull()
@@ -70,8 +89,10 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 def sample_labels(labels: DataFrame, docs: DataFrame, per_label: int) -> DataFrame:
     """At most `per_label` documents of each label, chosen by a hash of their ids."""
-    present = known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = settled(known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sizes = dict(present.groupBy("label").count().collect())
     zeros, ones = (
-        present.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1)
+        hashed_sample(present.where(F.col("label") == label), "doc_id", sizes.get(label, 0), per_label)
+        for label in (0, 1)
     )
     return zeros.unionByName(ones)
