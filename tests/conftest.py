@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Keeps the package off the workers' path, as on a cluster, so that code that is not shipped shows.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Australia/Hobart",
         },
