@@ -28,6 +28,9 @@ from heliomark.session import cached, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
+# Up to this many partial sums, of about 33 KB each, are collected as they are, which saves each pass a shuffle.
+MAX_COLLECTED_SUMS = 256
+
 # Maps standardized rows, their labels and weights, and a model's coefficients to numbers that add up over rows.
 Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -68,13 +71,13 @@ def _sum_over_examples(examples: DataFrame, statistic: Statistic, models: Mappin
     for index, model in models.items():
         shared.setdefault((model.groups, model.scaling), {})[index] = model.descent.coefficients
     training_sets = [(groups, scaling.center, scaling.spread, trials) for (groups, scaling), trials in shared.items()]
-    totals = (
-        examples.mapInArrow(partial(_partition_sums, statistic, training_sets), "model long, sums array<double>")
-        .groupBy("model")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        .toArrow()
-    )
-    return dict(zip(totals["model"].to_pylist(), totals["sums"].to_numpy(), strict=True))
+    sums = examples.mapInArrow(partial(_partition_sums, statistic, training_sets), "model long, sums array<double>")
+    if len(models) * examples.rdd.getNumPartitions() > MAX_COLLECTED_SUMS:
+        sums = sums.groupBy("model").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    collected, totals = sums.toArrow(), {}
+    for index, part in zip(collected["model"].to_pylist(), collected["sums"].to_numpy(), strict=True):
+        totals[index] = totals.get(index, 0.0) + part
+    return totals
 
 
 @contextmanager

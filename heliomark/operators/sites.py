@@ -105,7 +105,8 @@ def with_local_time(rows: DataFrame, sites: DataFrame, utc: str, *attributes: st
 
 def with_holiday_flag(rows: DataFrame, holidays: DataFrame, local_date: Column) -> DataFrame:
     """Add the boolean `is_holiday` to rows that have a `holiday_region`, and drop that column."""
-    calendar = holidays.select(_region_key().alias("holiday_region"), "holiday_date").distinct()
+    # The calendar does not grow with the fleet, and in one partition its repeats go without a shuffle.
+    calendar = holidays.coalesce(1).select(_region_key().alias("holiday_region"), "holiday_date").distinct()
     keys = ["holiday_region", "holiday_date"]
     flagged = lookup(rows.withColumn("holiday_date", local_date), calendar.withColumn("is_holiday", F.lit(True)), keys)
     return flagged.withColumn("is_holiday", F.col("is_holiday").isNotNull()).drop(*keys)

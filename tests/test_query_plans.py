@@ -40,8 +40,7 @@ def plan_of(spark, awkward_dir, configure, capsys):
 )
 def test_large_tables_stay_in_the_jvm_and_are_shuffled_sparingly(plan_of, name, shuffles):
     plan = plan_of(name)
-    # The holiday calendar is not a large table, and removing its repeats takes a shuffle of its own.
-    assert len(re.findall(r"\bExchange (?!hashpartitioning\(holiday_region)", plan)) == shuffles
+    assert len(re.findall(r"\bExchange ", plan)) == shuffles
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
