@@ -157,7 +157,7 @@ def _build_automaton(segments: pa.Table) -> pa.Table:
 def train(
     docs: DataFrame, docs_per_language: int = 1000, bytes_per_language: int = 1 << 16, total_bytes: int = 1 << 19
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of documents; rows where either is null or empty teach nothing.
+    """Learn from the `text` and `lang` of documents; rows without a language or a letter teach nothing.
 
     A language's sample is made of distinct segments, chosen by hash from about
     `docs_per_language` of its documents. It has at most `bytes_per_language` bytes, and all
