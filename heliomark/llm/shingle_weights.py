@@ -48,7 +48,7 @@ def _postings(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[firsts], rows[firsts], np.diff(runs)
 
 
-def _survey(texts: DataFrame, width: int) -> tuple[int, int, np.ndarray]:
+def _size_up(texts: DataFrame, width: int) -> tuple[int, int, np.ndarray]:
     """The numbers of rows and of shingles, and the sorted hot shingles. These only steer work to tasks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +170,7 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float) -> DataFrame
     `width` words, a null or empty one too, is a single shingle. Rows without an id take no part.
     """
     texts = one_row_per_id(ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
-    n_rows, n_shingles, hot = _survey(texts, width)
+    n_rows, n_shingles, hot = _size_up(texts, width)
     n_groups = n_shingles // POSTINGS_PER_GROUP + docs.sparkSession.sparkContext.defaultParallelism
     steps = _Weighing(width, min_shared, n_rows, n_groups, hot, _document_frequencies(texts, width, hot))
 
