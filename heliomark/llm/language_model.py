@@ -78,7 +78,7 @@ def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
         return pa.table({"shard": parcels["destination"][:1], "bits": [bits.tobytes()], "vocabulary": vocabulary})
 
     shards = deliver(route, texts.mapInArrow(send_counts, PARCELS))
-    return settled(shards.applyInArrow(build_shard, "shard long, bits binary, vocabulary map<long, long>"))
+    return settled(shards.applyInArrow(build_shard, "shard int, bits binary, vocabulary map<long, long>"))
 
 
 @dataclass(frozen=True)
@@ -252,7 +252,7 @@ class NgramModel:
 
             return pa.Table.from_batches(reader.read(block.to_batches(), look_up))
 
-        block_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+        block_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).cast("int")
         texts = settled(texts.withColumn("block", block_number))
         its_lanes = F.explode(F.sequence(F.col("shard") * n_lanes, (F.col("shard") + 1) * n_lanes - 1))
         shards = spread(self.shards.select(its_lanes.alias("lane"), "bits"), "lane").groupBy("lane")

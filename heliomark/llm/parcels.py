@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from heliomark.llm.arrays import run_bounds
-from heliomark.session import spread
+from heliomark.session import useful_tasks
 
-PARCELS = "destination long, n_values long, payload binary"
+PARCELS = "destination int, n_values long, payload binary"
 
 # The most parcels that one batch of values is split into.
 FAN_OUT = 2048
 VALUES_AT_ONCE = 1_000_000
 
+# A destination gets a task of its own until that would make this many times the usual number of tasks.
+MAX_WAVES = 8
+
 
 def _pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One row for each destination, with its values of all `columns` in their given order."""
@@ -37,7 +40,7 @@ def _pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordB
     payloads = [codec.compress(planes[..., begin:end].tobytes(), asbytes=True) for begin, end in pairwise(bounds)]
     return pa.record_batch(
         {
-            "destination": pa.array(destinations[order[bounds[:-1]]], pa.int64()),
+            "destination": pa.array(destinations[order[bounds[:-1]]], pa.int32()),
             "n_values": np.diff(bounds),
             "payload": pa.array(payloads, pa.binary()),
         }
@@ -97,4 +100,6 @@ def deliver(route: Route, parcels: DataFrame) -> GroupedData:
         # A retried task may batch its rows differently, but sends them down the same lane again.
         lanes = parcels.repartition("destination", F.spark_partition_id() % stride).sortWithinPartitions("destination")
         parcels = lanes.mapInArrow(partial(_forward, route, hop), PARCELS)
-    return spread(parcels, "destination").groupBy("destination")
+    # Destinations are equally large, so dealing them out in turn is more even than hashing them.
+    n_tasks = min(route.n_destinations, MAX_WAVES * useful_tasks(parcels.sparkSession))
+    return parcels.repartitionById(n_tasks, "destination").groupBy("destination")

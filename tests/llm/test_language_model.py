@@ -57,7 +57,7 @@ def test_parcels_reach_their_destination_in_one_hop_or_several(spark, monkeypatc
     assert max(map(len, packed)) <= fan_out
     delivered = parcels.deliver(route, spark.createDataFrame(pa.Table.from_batches(packed))).applyInArrow(
         lambda some: pa.table({"destination": some["destination"][:1], "values": route.unpack(some).tolist()}),
-        "destination long, values array<long>",
+        "destination int, values array<long>",
     )
     found = {destination: sorted(its_values) for destination, its_values in delivered.collect()}
     assert found == {destination: sorted(values[values % 20 == destination]) for destination in range(20)}
