@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 from heliomark.llm.arrays import list_column, owners, run_bounds
 from heliomark.llm.stages import for_many_passes, sample_labels, settled
 from heliomark.llm.text import chunks, code_points, ids_and_texts, per_text
-from heliomark.session import spread
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
 SLOT_BITS = 22
@@ -142,9 +141,9 @@ def train(
     every text scores 0, or 1 if all examples are toxic.
     """
     sample = F.broadcast(sample_labels(labels, docs, examples_per_label))
-    examples = settled(spread(ids_and_texts(docs).join(sample, "doc_id").drop("doc_id"), "text").distinct())
+    examples = ids_and_texts(docs).join(sample, "doc_id").drop("doc_id").distinct()
     # Each task counts into a table of all slots, so there are no more tasks than cores.
-    examples = examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    examples = settled(examples.repartition(docs.sparkSession.sparkContext.defaultParallelism))
     class_sizes = dict(examples.groupBy("label").count().collect())
     slots, ratios = _log_count_ratios(examples, n_features)
     if len(class_sizes) < 2 or not len(slots):
