@@ -62,28 +62,33 @@ def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -
     return configurations
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Not through BLAS, whose threads wait on each other for every small product when the cores are busy."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def _solve_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, and fractional amounts of them, that meet the demands with the fewest sequences.
 
     This is the simplex method with the column generation of Gilmore and Gomory (1961).
     """
     basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / (capacity // sizes))
     # Groups have equal demands, and slightly unequal ones keep the method from stalling on ties.
     amounts = inverse @ (demands * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes))))
     lower_bound = demands @ sizes / capacity
     for _ in range(MAX_PRICING_ROUNDS):
         prices = inverse.sum(axis=0)
         offers = _best_configurations(sizes, prices, capacity)
-        lower_bound = max(lower_bound, amounts.sum() / (offers @ prices).max())
+        lower_bound = max(lower_bound, amounts.sum() / _times(offers, prices).max())
         if amounts.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
             break
         for _ in range(len(sizes)):
-            worth = offers @ prices
+            worth = _times(offers, prices)
             if worth.max() <= 1 + TOLERANCE:
                 break
             entering = offers[worth.argmax()]
-            direction = inverse @ entering
+            direction = _times(inverse, entering)
             leaving = np.where(direction > TOLERANCE, amounts / np.maximum(direction, TOLERANCE), np.inf).argmin()
             pivot_row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
             inverse -= np.outer(direction, pivot_row)
