@@ -6,15 +6,16 @@ probability of a token is interpolated from the unigram upwards (Jelinek and Mer
     P1 = (c(w) + 0.1) / (N + 0.1 (V + 1))
     Pn = weight * c(h w) / c(h) + (1 - weight) * Pn-1,   or just Pn-1 where c(h) is 0
 
-A corpus is mostly scored by a model of itself, in which every text would vouch for its own word
-order. So n-grams of two or more tokens count one occurrence less, as in leave-one-out estimation.
+The filter holds every n-gram with its whole count, quantized. All texts are scored alike, so one
+that the model learned from vouches for its own word order and scores higher than a new one.
 
 The filter is broadcast if its measured size allows. Otherwise the probes are shuffled to its
 shards, with the same result. Beside it, the exact word counts give a unigram baseline.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,10 @@ from pyspark.sql import functions as F
 
 from heliomark.llm import bloom
 from heliomark.llm.arrays import HashIndex, binary_values, bounds_of, hash_range, list_column, ranges, run_bounds, sums
-from heliomark.llm.parcels import PARCELS, Route, deliver
+from heliomark.llm.parcels import PARCELS, Route, by_destination, deliver
 from heliomark.llm.stages import heaviest, settled
 from heliomark.llm.text import WORD_CHUNK_BYTES, chunks, ids_and_texts, run_hashes, split_words
 from heliomark.operators.skew import salted_join
-from heliomark.session import spread
 
 ADDED_COUNT = 0.1
 
@@ -40,6 +40,9 @@ END = np.uint64(0)
 TEXT_BYTES_PER_SHARD = 8 << 20
 BLOCKS_PER_LANE = 100_000
 
+# Shuffled probes take several times the space of their texts, so only one of this many shares is on disk at a time.
+PROBE_SHARES = 6
+
 EMPTY_SHARD = bytes(8)
 
 SUMS = "doc_id long, score double, n_tokens long, n_frequent long, frequent_score double, rare_words array<long>"
@@ -73,7 +76,7 @@ def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
         by_key = np.argsort(keys, kind="stable")
         runs = run_bounds(keys[by_key])
         keys, counts, is_word = keys[by_key[runs[:-1]]], sums(counts[by_key], runs), lengths[by_key[runs[:-1]]] == 1
-        bits = bloom.build_shard(keys.view(np.uint64), np.where(is_word, counts, counts - 1))
+        bits = bloom.build_shard(keys.view(np.uint64), counts)
         vocabulary = pa.MapArray.from_arrays([0, is_word.sum()], keys[is_word], counts[is_word])
         return pa.table({"shard": parcels["destination"][:1], "bits": [bits.tobytes()], "vocabulary": vocabulary})
 
@@ -123,11 +126,11 @@ class _Reader:
     frequent: Broadcast
 
     def read(
-        self, batches: Iterator[pa.RecordBatch], levels_of: Callable[[np.ndarray], np.ndarray]
+        self, text_chunks: Iterable[pa.RecordBatch], levels_of: Callable[[np.ndarray], np.ndarray]
     ) -> Iterator[pa.RecordBatch]:
-        """Rows of `SUMS`. `levels_of` gives the filter's answers for some keys."""
+        """Rows of `SUMS`. `levels_of` gives the filter's answers for a chunk's distinct keys, order after order."""
         index, word_scores = HashIndex(self.frequent.value[0]), self.frequent.value[1]
-        for chunk in chunks(batches):
+        for chunk in text_chunks:
             keys, bounds = _ngram_keys(chunk["text"], self.order)
             distinct = [_distinct(of_order) for of_order in keys]
             levels = np.array([levels_of(each)[numbers] for each, numbers in distinct])
@@ -214,48 +217,62 @@ class NgramModel:
         def probe(keys: np.ndarray) -> np.ndarray:
             return bloom.read_levels(keys, np.frombuffer(whole_filter.value, np.uint64), bounds)
 
-        return texts.mapInArrow(lambda batches: reader.read(batches, probe), SUMS)
+        return texts.mapInArrow(lambda batches: reader.read(chunks(batches), probe), SUMS)
 
     def _read_with_shuffle(self, texts: DataFrame, reader: _Reader) -> DataFrame:
-        """Texts are dealt into blocks, each of which asks the shards once about each of its n-grams.
+        """Texts are dealt into shares of several blocks. All shares are read, one after another."""
+        text_bytes = _text_bytes(texts)
+        n_shares = min(text_bytes // WORD_CHUNK_BYTES + 1, PROBE_SHARES)
+        n_blocks = text_bytes // (n_shares * WORD_CHUNK_BYTES) + 1
+        block_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_shares * n_blocks))
+        texts = settled(texts.withColumn("block", block_number))
+        texts = texts.withColumn("destination", F.floor(F.col("block") / n_shares).cast("int"))
+        shares = (texts.where(F.col("block") % n_shares == share).drop("block") for share in range(n_shares))
+        return reduce(DataFrame.union, (settled(self._read_blocks(share, n_blocks, reader)) for share in shares))
+
+    def _read_blocks(self, texts: DataFrame, n_blocks: int, reader: _Reader) -> DataFrame:
+        """Each block, the texts of one `destination`, asks the shards once about each of its n-grams.
 
+        A block numbers its questions by order and key, so an answer needs only that number, not the key.
         Where one task could not answer all blocks, the shards are copied to several lanes.
         """
-        n_blocks, n_shards, order = _text_bytes(texts) // WORD_CHUNK_BYTES + 1, self.n_shards, self.order
+        n_shards, order = self.n_shards, self.order
         n_lanes = order * n_blocks * WORD_CHUNK_BYTES // (2 * n_shards * TEXT_BYTES_PER_SHARD)
         n_lanes += n_blocks // BLOCKS_PER_LANE + 1
-        questions, answers = Route(n_shards * n_lanes, 2), Route(n_blocks, 2)
+        questions, answers = Route(n_shards * n_lanes, 2), Route(n_blocks, 1)
 
         def ask(block: pa.Table) -> pa.Table:
-            number, parcels = block["block"][0].as_py(), []
+            asker, n_asked, parcels = block["destination"][0].as_py(), 0, []
             for keys in _ngram_keys(block["text"].combine_chunks(), order)[0]:
-                keys = np.sort(_distinct(keys)[0])
-                lanes = hash_range(keys, n_shards) * n_lanes + number % n_lanes
-                parcels.append(questions.pack(lanes, [keys, np.full(len(keys), number)]))
+                keys.sort()
+                keys = keys[run_bounds(keys)[:-1]]
+                lanes = hash_range(keys, n_shards) * n_lanes + asker % n_lanes
+                parcels.append(questions.pack(lanes, [keys, asker << 32 | np.arange(n_asked, n_asked + len(keys))]))
+                n_asked += len(keys)
             return pa.Table.from_batches(parcels)
 
         def answer(parcels: pa.Table, shard: pa.Table) -> pa.Table:
-            keys, askers = questions.unpack(parcels)
+            keys, tickets = questions.unpack(parcels)
             words = np.frombuffer(shard["bits"][0].as_py() if len(shard) else EMPTY_SHARD, np.uint64)
             levels = bloom.read_levels(keys.view(np.uint64), words, np.array([0, len(words)]))
-            return pa.Table.from_batches([answers.pack(askers[levels > 0], [keys[levels > 0], levels[levels > 0]])])
+            askers, numbers = tickets >> 32, tickets & 0xFFFFFFFF
+            return pa.Table.from_batches([answers.pack(askers, [numbers << 8 | levels])])
 
         def read(parcels: pa.Table, block: pa.Table) -> pa.Table:
-            keys, levels = answers.unpack(parcels).view(np.uint64)
-            by_key = np.argsort(keys, kind="stable")
-            present = HashIndex(keys[by_key])
+            (replies,) = answers.unpack(parcels)
+            unread = np.empty(len(replies), np.uint8)
+            unread[replies >> 8] = replies & 0xFF
 
-            def look_up(asked: np.ndarray) -> np.ndarray:
-                (found, places), answered = present.find(asked), np.zeros(len(asked), np.uint8)
-                answered[found] = levels[by_key[places]]
-                return answered
+            def next_levels(keys: np.ndarray) -> np.ndarray:
+                nonlocal unread
+                levels = np.empty(len(keys), np.uint8)
+                levels[np.argsort(keys)], unread = np.split(unread, [len(keys)])
+                return levels
 
-            return pa.Table.from_batches(reader.read(block.to_batches(), look_up))
+            return pa.Table.from_batches(reader.read(block.combine_chunks().to_batches(), next_levels))
 
-        block_number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).cast("int")
-        texts = settled(texts.withColumn("block", block_number))
         its_lanes = F.explode(F.sequence(F.col("shard") * n_lanes, (F.col("shard") + 1) * n_lanes - 1))
-        shards = spread(self.shards.select(its_lanes.alias("lane"), "bits"), "lane").groupBy("lane")
-        asked = deliver(questions, spread(texts, "block").groupBy("block").applyInArrow(ask, PARCELS))
+        shards = by_destination(questions, self.shards.select(its_lanes.alias("destination"), "bits"))
+        asked = deliver(questions, by_destination(answers, texts).applyInArrow(ask, PARCELS))
         answered = deliver(answers, asked.cogroup(shards).applyInArrow(answer, PARCELS))
-        return answered.cogroup(spread(texts, "block").groupBy("block")).applyInArrow(read, SUMS)
+        return answered.cogroup(by_destination(answers, texts)).applyInArrow(read, SUMS)

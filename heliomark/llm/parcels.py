@@ -100,6 +100,11 @@ def deliver(route: Route, parcels: DataFrame) -> GroupedData:
         # A retried task may batch its rows differently, but sends them down the same lane again.
         lanes = parcels.repartition("destination", F.spark_partition_id() % stride).sortWithinPartitions("destination")
         parcels = lanes.mapInArrow(partial(_forward, route, hop), PARCELS)
+    return by_destination(route, parcels)
+
+
+def by_destination(route: Route, rows: DataFrame) -> GroupedData:
+    """Any rows with a `destination`, grouped in the tasks to which `deliver` takes its parcels."""
     # Destinations are equally large, so dealing them out in turn is more even than hashing them.
-    n_tasks = min(route.n_destinations, MAX_WAVES * useful_tasks(parcels.sparkSession))
-    return parcels.repartitionById(n_tasks, "destination").groupBy("destination")
+    n_tasks = min(route.n_destinations, MAX_WAVES * useful_tasks(rows.sparkSession))
+    return rows.repartitionById(n_tasks, "destination").groupBy("destination")

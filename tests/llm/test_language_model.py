@@ -28,7 +28,7 @@ def trigrams(text):
 
 def exact_score(text, counts, denominator):
     def stored(ngram):
-        count = counts[END,] if ngram == (END, END) else counts[ngram] - (len(ngram) > 1)
+        count = counts[END,] if ngram == (END, END) else counts[ngram]
         return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count > 0 else 0
 
     total = 0
@@ -91,6 +91,27 @@ def test_scores_follow_the_counts_whether_broadcast_or_joined(spark, monkeypatch
     assert_same_rows(model.score(docs, broadcast_bytes=0, frequent_words=20), scored)
 
 
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0}], ids=["broadcast", "shuffled"])
+def test_ngrams_seen_once_count_for_a_new_text(spark, limits):
+    words = [f"word{n}" for n in range(200)]
+    learned, excerpt = " ".join(words), " ".join(words[50:150])
+    counts = Counter(trigram[at:] for trigram in trigrams(learned) for at in range(3))
+    row = NgramModel(documents(spark, [(1, learned)])).score(documents(spark, [(2, excerpt)]), **limits).first()
+    assert row.score == pytest.approx(exact_score(excerpt, counts, 201 + 0.1 * 202), rel=0.04)
+    assert row.score > row.base_score + row.n_tokens
+
+
+def test_every_share_of_the_probes_is_answered_through_lanes_and_hops(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 1 << 16)
+    monkeypatch.setattr(language_model, "WORD_CHUNK_BYTES", 1 << 12)
+    monkeypatch.setattr(language_model, "BLOCKS_PER_LANE", 4)
+    monkeypatch.setattr(language_model, "PROBE_SHARES", 2)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(60)])
+    model = NgramModel(docs.where("doc_id < 50"))
+    assert_same_rows(model.score(docs, broadcast_bytes=0), model.score(docs))
+
+
 def test_a_model_of_nothing_and_nothing_to_score(spark):
     model = NgramModel(documents(spark, []))
     assert tuple(model.score(documents(spark, [(1, "two words")])).first()) == (1, 3, 0, 0.0, 0.0)
