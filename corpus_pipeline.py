@@ -4,7 +4,7 @@ Toxic documents go first, then lines that recur across documents, then all but o
 near copies, then documents that hold a benchmark item. What is left is packed.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder
-with its `labels` and `benchmark` tables. All but the last return the columns that they were given.
+with its `documents`, `labels` and `benchmark` tables. All but the last return the columns that they were given.
 """
 
 from functools import partial
@@ -33,9 +33,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, leaks)
+    """Drop the documents that hold a benchmark item, or what line dedup left of one. Null and empty texts hold none."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    raw_leaks = decontamination.find_leaks(read_table(spark, sf_dir, "documents"), benchmark)
+    remnants = decontamination.find_remnants(docs, raw_leaks, benchmark)
+    # Dropping a line can also bring the parts of an item together, so the shortened texts are searched too.
+    leaks = decontamination.find_leaks(docs, benchmark).select(*remnants.columns)
+    return decontamination.drop_contaminated(docs, leaks.union(remnants))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

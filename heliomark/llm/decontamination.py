@@ -178,6 +178,10 @@ def _search(texts: DataFrame, index: _BenchmarkIndex) -> DataFrame:
     return texts.mapInArrow(search, MATCHES)
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -200,13 +204,38 @@ def find_leaks(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
+    items = _items(benchmark)
     n_parts = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // part_bytes + 1
     parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part) for part in range(n_parts))
     indexes = (_BenchmarkIndex(part.toArrow(), shingle_words, threshold, radius) for part in parts)
     return reduce(DataFrame.union, (_search(ids_and_texts(docs), index) for index in indexes))
 
 
+def find_remnants(docs: DataFrame, earlier_leaks: DataFrame, benchmark: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """The `doc_id` and `item_id` of those `earlier_leaks` of which a row of `docs` still holds at least one shingle.
+
+    Cutting lines out of a document can leave too little of an item for `find_leaks`, and still a
+    long verbatim passage. `earlier_leaks` are the leaks of the texts before they were cut. Null and
+    wordless texts and rows without an id hold no remnant, and repeated rows count each time.
+    """
+
+    def share_a_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def shingle_sets(texts: pa.Array) -> Iterator[set[int]]:
+            hashes, bounds, _ = _plain_shingles(texts, shingle_words)
+            return (set(hashes[begin:end].tolist()) for begin, end in pairwise(bounds))
+
+        for chunk in chunks(batches):
+            is_clean = map(set.isdisjoint, shingle_sets(chunk["item_text"]), shingle_sets(chunk["text"]))
+            yield chunk.select(["doc_id", "item_id"]).filter(~np.fromiter(is_clean, bool))
+
+    # An item without an id must find its text too.
+    item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
+    leaked = settled(earlier_leaks.select("doc_id", item).distinct())
+    items = _items(benchmark).select(item, "item_id", F.col("text").alias("item_text"))
+    suspects = lookup(lookup(ids_and_texts(docs), leaked, ["doc_id"], "inner"), items, ["item"], "inner")
+    return suspects.drop("item").mapInArrow(share_a_shingle, "doc_id long, item_id long")
+
+
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose id has no leak. Rows without an id stay."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))

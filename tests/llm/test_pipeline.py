@@ -36,5 +36,23 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, make_corpus, outpu
     assert sorted(corpus_pipeline.run(spark, corpus, output_dir).inputFiles()) == sorted(pieces.inputFiles())
 
 
+def test_what_line_dedup_leaves_of_an_item_is_dropped(spark, make_corpus):
+    # Made-up benchmark items, broken into lines of which the first document has some.
+    first, second, third, fourth = items = [prose(f"item {n}", 48).split() for n in range(4)]
+    advert = prose("advert", 20).split()
+    lines = {
+        0: [first[:8], second[:27], third[:24], advert],
+        1: [third[24:]],
+        2: [first[:8], first[8:]],
+        3: [second[:27], second[27:]],
+        4: [third[:24], third[24:]],
+        5: [fourth[:24], advert, fourth[24:]],
+    }
+    texts = [(n, "\n".join([prose(n, 60), *map(" ".join, its), prose(n + 10, 60)])) for n, its in lines.items()]
+    corpus = make_corpus(texts, items=zip([1, None, 3, 4], map(" ".join, items), strict=True))
+    shortened = corpus_pipeline.remove_recurring_lines(spark, documents(spark, texts), corpus)
+    assert rows(corpus_pipeline.remove_contaminated(spark, shortened, corpus), "doc_id") == [0, 1, 4]
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, make_corpus):
     assert corpus_pipeline.run(spark, make_corpus()).isEmpty()
