@@ -9,8 +9,10 @@ probability of a token is interpolated from the unigram upwards (Jelinek and Mer
 The filter holds every n-gram with its whole count, quantized. All texts are scored alike, so one
 that the model learned from vouches for its own word order and scores higher than a new one.
 
-The filter is broadcast if its measured size allows. Otherwise the probes are shuffled to its
-shards, with the same result. Beside it, the exact word counts give a unigram baseline.
+A corpus that is both learned and scored sends each n-gram to its shard once, as a count and a
+probe in one. For other texts the filter is broadcast if its measured size allows, or else the probes
+are shuffled to its shards. All three give the same result. Beside the filter, the exact word counts
+give a unigram baseline.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliomark.llm import bloom
@@ -43,8 +45,12 @@ BLOCKS_PER_LANE = 100_000
 # Shuffled probes take several times the space of their texts, so only one of this many shares is on disk at a time.
 PROBE_SHARES = 6
 
+# Likewise for counts that are also probes. These are shares of the shards, and each takes a pass over the texts.
+SHARD_SHARES = 2
+
 EMPTY_SHARD = bytes(8)
 
+SHARDS = "shard int, bits binary, vocabulary map<long, long>"
 SUMS = "doc_id long, score double, n_tokens long, n_frequent long, frequent_score double, rare_words array<long>"
 
 
@@ -59,6 +65,38 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarr
     return [run_hashes(stream, n)[places - n + 1] for n in range(1, order + 1)], bounds_of(n_tokens)
 
 
+def _distinct_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs. `keys` are sorted in place."""
+    keys.sort()
+    runs = run_bounds(keys)
+    return keys[runs[:-1]], np.diff(runs)
+
+
+class _Shard:
+    """One shard of the filter, built from partial counts of its keys."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, is_word: np.ndarray):
+        self._by_key = np.argsort(keys)
+        self._runs = run_bounds(keys[self._by_key])
+        firsts = self._by_key[self._runs[:-1]]
+        self._keys, counts = keys[firsts], sums(counts[self._by_key], self._runs)
+        self._bits = bloom.build_shard(self._keys.view(np.uint64), counts)
+        is_known = is_word[firsts] & (counts > 0)
+        self._vocabulary = pa.MapArray.from_arrays([0, is_known.sum()], self._keys[is_known], counts[is_known])
+
+    def row(self, number: int) -> pa.Table:
+        """Its row of `SHARDS`."""
+        shard = pa.array([number], pa.int32())
+        return pa.table({"shard": shard, "bits": [self._bits.tobytes()], "vocabulary": self._vocabulary})
+
+    def levels(self) -> np.ndarray:
+        """The filter's answer for each of the given keys, in their order."""
+        distinct = bloom.read_levels(self._keys.view(np.uint64), self._bits, np.array([0, len(self._bits)]))
+        levels = np.empty(len(self._by_key), np.uint8)
+        levels[self._by_key] = np.repeat(distinct, np.diff(self._runs))
+        return levels
+
+
 def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     """One row per shard that has n-grams: its filter, and the exact counts of its single tokens."""
     route = Route(n_shards, 3)
@@ -66,22 +104,54 @@ def _count_ngrams(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, WORD_CHUNK_BYTES):
             for n, keys in enumerate(_ngram_keys(chunk["text"], order)[0], start=1):
-                keys.sort()
-                runs = run_bounds(keys)
-                keys = keys[runs[:-1]]
-                yield route.pack(hash_range(keys, n_shards), [keys, np.diff(runs), np.full(len(keys), n)])
+                keys, counts = _distinct_counts(keys)
+                yield route.pack(hash_range(keys, n_shards), [keys, counts, np.full(len(keys), n)])
 
     def build_shard(parcels: pa.Table) -> pa.Table:
         keys, counts, lengths = route.unpack(parcels)
-        by_key = np.argsort(keys, kind="stable")
-        runs = run_bounds(keys[by_key])
-        keys, counts, is_word = keys[by_key[runs[:-1]]], sums(counts[by_key], runs), lengths[by_key[runs[:-1]]] == 1
-        bits = bloom.build_shard(keys.view(np.uint64), counts)
-        vocabulary = pa.MapArray.from_arrays([0, is_word.sum()], keys[is_word], counts[is_word])
-        return pa.table({"shard": parcels["destination"][:1], "bits": [bits.tobytes()], "vocabulary": vocabulary})
+        return _Shard(keys, counts, lengths == 1).row(parcels["destination"][0].as_py())
 
-    shards = deliver(route, texts.mapInArrow(send_counts, PARCELS))
-    return settled(shards.applyInArrow(build_shard, "shard int, bits binary, vocabulary map<long, long>"))
+    return settled(deliver(route, texts.mapInArrow(send_counts, PARCELS)).applyInArrow(build_shard, SHARDS))
+
+
+def _replies(answers: Route, tickets: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+    """Parcels for the blocks that asked. A ticket is the number of a block, followed by that of its question."""
+    return answers.pack(tickets >> 32, [(tickets & 0xFFFFFFFF) << 8 | levels])
+
+
+def _count_and_answer(blocks: DataFrame, answers: Route, order: int, share: range) -> DataFrame:
+    """`_count_ngrams` for a `share` of the shards, each with its `replies` about all n-grams of the blocks.
+
+    Held-out texts ask like the others, but add nothing to a count.
+    """
+    route = Route(len(share), 3)
+
+    def send_counts(block: pa.Table) -> pa.Table:
+        all_keys, bounds = _ngram_keys(block["text"].combine_chunks(), order)
+        held_out = np.flatnonzero(np.repeat(block["held_out"].to_numpy(), np.diff(bounds)))
+        place_in_share = np.full(share.stop, -1)
+        place_in_share[share.start :: share.step] = np.arange(len(share))
+        ticket, parts = block["destination"][0].as_py() << 32, []
+        for n, keys in enumerate(all_keys, start=1):
+            unlearned, surplus = _distinct_counts(keys[held_out])
+            keys, counts = _distinct_counts(keys)
+            counts[np.searchsorted(keys, unlearned)] -= surplus
+            places = place_in_share[hash_range(keys, share.stop)]
+            sent = np.flatnonzero(places >= 0)
+            parts.append((places[sent], keys[sent], counts[sent] << 1 | (n == 1), ticket + sent))
+            ticket += len(keys)
+        places, *columns = map(np.concatenate, zip(*parts, strict=True))
+        return pa.Table.from_batches([route.pack(places, columns)])
+
+    def build_and_answer(parcels: pa.Table) -> pa.Table:
+        keys, flagged_counts, tickets = route.unpack(parcels)
+        shard = _Shard(keys, flagged_counts >> 1, flagged_counts & 1 == 1)
+        replies = _replies(answers, tickets, shard.levels()).to_struct_array()
+        row = shard.row(share[parcels["destination"][0].as_py()])
+        return row.append_column("replies", list_column(replies, np.array([0, len(replies)])))
+
+    counted = deliver(route, by_destination(answers, blocks).applyInArrow(send_counts, PARCELS))
+    return settled(counted.applyInArrow(build_and_answer, f"{SHARDS}, replies array<struct<{PARCELS}>>"))
 
 
 @dataclass(frozen=True)
@@ -108,8 +178,12 @@ class _Smoothing:
         return sums(np.log10(probabilities), bounds)
 
 
+def _total_bytes() -> Column:
+    return F.sum(F.octet_length("text") + 8)
+
+
 def _text_bytes(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    return texts.agg(_total_bytes()).first()[0] or 0
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,19 +226,49 @@ class _Reader:
             )
 
 
+def _read_replies(replies: DataFrame, blocks: DataFrame, answers: Route, reader: _Reader) -> DataFrame:
+    """Rows of `SUMS` for blocks of texts, from the replies to all their questions.
+
+    A block numbers its questions by order and key, so an answer needs only that number, not the key.
+    """
+
+    def read(parcels: pa.Table, block: pa.Table) -> pa.Table:
+        (numbered,) = answers.unpack(parcels)
+        unread = np.empty(len(numbered), np.uint8)
+        unread[numbered >> 8] = numbered & 0xFF
+
+        def next_levels(keys: np.ndarray) -> np.ndarray:
+            nonlocal unread
+            levels = np.empty(len(keys), np.uint8)
+            levels[np.argsort(keys)], unread = np.split(unread, [len(keys)])
+            return levels
+
+        return pa.Table.from_batches(reader.read(block.combine_chunks().to_batches(), next_levels))
+
+    return deliver(answers, replies).cogroup(by_destination(answers, blocks)).applyInArrow(read, SUMS)
+
+
 class NgramModel:
-    """A model of the `text` of all `docs`. Null texts are empty ones, and repeated rows count each time.
+    """A model of the `text` of `docs`. Null texts are empty ones, and repeated rows count each time.
 
     Words are told apart by 64-bit hashes. Without any document, every token has probability 1.
+
+    To score the corpus itself, pass `held_out`, a condition for the rows not to learn from (null is
+    false). The filter is then probed for all `docs` while it is built, and `score(docs)` moves no
+    n-gram again. `docs` must give the same rows whenever they are read.
     """
 
-    def __init__(self, docs: DataFrame, order: int = 3, weight: float = 0.2):
+    def __init__(self, docs: DataFrame, order: int = 3, weight: float = 0.2, held_out: Column | None = None):
         if order < 1 or not 0 <= weight < 1:
             raise ValueError("the order must be 1 or more, and the weight from 0 to under 1")
-        texts = ids_and_texts(docs).select("text")
         self.spark, self.order = docs.sparkSession, order
-        self.n_shards = order * _text_bytes(texts) // TEXT_BYTES_PER_SHARD + 1
-        self.shards = _count_ngrams(texts, order, self.n_shards)
+        self._answered: DataFrame | None = None
+        if held_out is None:
+            texts = ids_and_texts(docs).select("text")
+            self.n_shards = order * _text_bytes(texts) // TEXT_BYTES_PER_SHARD + 1
+            self.shards = _count_ngrams(texts, order, self.n_shards)
+        else:
+            self._learn_and_answer(docs, F.coalesce(held_out, F.lit(False)))
         self.vocabulary = self.shards.select(F.explode("vocabulary").alias("word", "count"))
         self.n_tokens, n_words = self.vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         self.filter_bytes = self.shards.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
@@ -180,7 +284,10 @@ class NgramModel:
         The counts of up to `frequent_words` common words are broadcast, and the filter if it has
         at most `broadcast_bytes`. The rest is joined; neither limit changes a result.
         """
-        read = self._read_with_broadcast if self.filter_bytes <= broadcast_bytes else self._read_with_shuffle
+        if docs is self._answered:
+            read = self._read_answered
+        else:
+            read = self._read_with_broadcast if self.filter_bytes <= broadcast_bytes else self._read_with_shuffle
         rows = read(ids_and_texts(docs), self._reader(frequent_words))
         rows = settled(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
@@ -201,6 +308,25 @@ class NgramModel:
             )
         )
 
+    def _learn_and_answer(self, docs: DataFrame, held_out: Column) -> None:
+        texts = ids_and_texts(docs, held_out.alias("held_out"))
+        sizes = dict(texts.groupBy("held_out").agg(_total_bytes()).collect())
+        all_bytes = sum(sizes.values())
+        # A shard also receives the held-out n-grams, so there are more shards where those are the majority.
+        self.n_shards = self.order * max(sizes.get(False, 0), all_bytes // 2) // TEXT_BYTES_PER_SHARD + 1
+        self._answered, self._answers = docs, Route(all_bytes // WORD_CHUNK_BYTES + 1, 1)
+        shares = filter(None, (range(first, self.n_shards, SHARD_SHARES) for first in range(SHARD_SHARES)))
+        built = (_count_and_answer(self._in_blocks(texts), self._answers, self.order, share) for share in shares)
+        self.shards = reduce(DataFrame.union, built)
+
+    def _in_blocks(self, texts: DataFrame) -> DataFrame:
+        """A row's block follows from its content, so every pass finds the same blocks without a copy of the corpus."""
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._answers.n_destinations))
+        return texts.withColumn("destination", block.cast("int"))
+
+    def _read_answered(self, texts: DataFrame, reader: _Reader) -> DataFrame:
+        return _read_replies(self.shards.select(F.inline("replies")), self._in_blocks(texts), self._answers, reader)
+
     def _reader(self, frequent_words: int) -> _Reader:
         commonest = heaviest(self.vocabulary, "count", frequent_words).toArrow()
         words = commonest["word"].to_numpy().view(np.uint64)
@@ -233,7 +359,6 @@ class NgramModel:
     def _read_blocks(self, texts: DataFrame, n_blocks: int, reader: _Reader) -> DataFrame:
         """Each block, the texts of one `destination`, asks the shards once about each of its n-grams.
 
-        A block numbers its questions by order and key, so an answer needs only that number, not the key.
         Where one task could not answer all blocks, the shards are copied to several lanes.
         """
         n_shards, order = self.n_shards, self.order
@@ -244,8 +369,7 @@ class NgramModel:
         def ask(block: pa.Table) -> pa.Table:
             asker, n_asked, parcels = block["destination"][0].as_py(), 0, []
             for keys in _ngram_keys(block["text"].combine_chunks(), order)[0]:
-                keys.sort()
-                keys = keys[run_bounds(keys)[:-1]]
+                keys, _ = _distinct_counts(keys)
                 lanes = hash_range(keys, n_shards) * n_lanes + asker % n_lanes
                 parcels.append(questions.pack(lanes, [keys, asker << 32 | np.arange(n_asked, n_asked + len(keys))]))
                 n_asked += len(keys)
@@ -255,24 +379,9 @@ class NgramModel:
             keys, tickets = questions.unpack(parcels)
             words = np.frombuffer(shard["bits"][0].as_py() if len(shard) else EMPTY_SHARD, np.uint64)
             levels = bloom.read_levels(keys.view(np.uint64), words, np.array([0, len(words)]))
-            askers, numbers = tickets >> 32, tickets & 0xFFFFFFFF
-            return pa.Table.from_batches([answers.pack(askers, [numbers << 8 | levels])])
-
-        def read(parcels: pa.Table, block: pa.Table) -> pa.Table:
-            (replies,) = answers.unpack(parcels)
-            unread = np.empty(len(replies), np.uint8)
-            unread[replies >> 8] = replies & 0xFF
-
-            def next_levels(keys: np.ndarray) -> np.ndarray:
-                nonlocal unread
-                levels = np.empty(len(keys), np.uint8)
-                levels[np.argsort(keys)], unread = np.split(unread, [len(keys)])
-                return levels
-
-            return pa.Table.from_batches(reader.read(block.combine_chunks().to_batches(), next_levels))
+            return pa.Table.from_batches([_replies(answers, tickets, levels)])
 
         its_lanes = F.explode(F.sequence(F.col("shard") * n_lanes, (F.col("shard") + 1) * n_lanes - 1))
         shards = by_destination(questions, self.shards.select(its_lanes.alias("destination"), "bits"))
         asked = deliver(questions, by_destination(answers, texts).applyInArrow(ask, PARCELS))
-        answered = deliver(answers, asked.cogroup(shards).applyInArrow(answer, PARCELS))
-        return answered.cogroup(by_destination(answers, texts)).applyInArrow(read, SUMS)
+        return _read_replies(asked.cogroup(shards).applyInArrow(answer, PARCELS), texts, answers, reader)

@@ -124,7 +124,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model, and a unigram one, of nine tenths of the corpus."""
     held_out, docs = in_fold(0, 10), read_table(spark, data_dir, "documents")
-    model = NgramModel(docs.where(~held_out))
+    model = NgramModel(docs, held_out=held_out)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"

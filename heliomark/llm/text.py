@@ -29,8 +29,8 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
 
 
 def _chunk_slices(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:

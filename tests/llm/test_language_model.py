@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from heliomark.llm import bloom, language_model, parcels
 from heliomark.llm.language_model import NgramModel
@@ -116,3 +117,22 @@ def test_a_model_of_nothing_and_nothing_to_score(spark):
     model = NgramModel(documents(spark, []))
     assert tuple(model.score(documents(spark, [(1, "two words")])).first()) == (1, 3, 0, 0.0, 0.0)
     assert model.score(documents(spark, [])).isEmpty()
+
+
+def test_a_corpus_is_answered_while_it_is_counted_with_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 1 << 14)
+    monkeypatch.setattr(language_model, "WORD_CHUNK_BYTES", 1 << 13)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    texts = [(n, prose(n, 100)) for n in range(60)]
+    docs = documents(spark, [*texts, texts[0], texts[55], (None, "no id"), (3, None), (70, "unheard of words")])
+    held_out = F.col("doc_id") >= 50
+    apart = NgramModel(docs.where(~held_out | F.col("doc_id").isNull()))
+    expected = apart.score(docs)
+
+    monkeypatch.delattr(NgramModel, "_read_with_broadcast")
+    monkeypatch.delattr(NgramModel, "_read_with_shuffle")
+    model = NgramModel(docs, held_out=held_out)
+    assert rows(model.shards, "shard", "bits") == rows(apart.shards, "shard", "bits")
+    assert_same_rows(model.score(docs), expected)
+    nothing = documents(spark, [])
+    assert NgramModel(nothing, held_out=held_out).score(nothing).isEmpty()
