@@ -19,6 +19,8 @@ OUTAGE_HOURS = 1
 # A site should produce something when the forecast irradiance is at least this, in W/m².
 SUNNY_IRRADIANCE = 200.0
 
+ARRIVAL_DAY = ["site_id", "received_date"]
+
 
 def reporting_spans(readings: DataFrame) -> DataFrame:
     """Each site's stretches without an outage, from `first_time` to `last_time`.
@@ -70,49 +72,75 @@ def arrival_marks(deliveries: DataFrame) -> DataFrame:
 
 
 def arrival_instants(deliveries: DataFrame) -> DataFrame:
-    """One stand-in delivery per site and instant of arrival, with its newest reading. A whole backlog is one row."""
-    return deliveries.groupBy("site_id", "received_at").agg(F.max("utc_time").alias("utc_time"))
+    """One stand-in delivery per site and instant of arrival, with its newest reading. A whole backlog is one row.
 
+    It stands for `n_rows` deliveries, the oldest of which was measured at `oldest_time`.
+    """
+    return deliveries.groupBy("site_id", "received_at").agg(
+        F.max("utc_time").alias("utc_time"), F.min("utc_time").alias("oldest_time"), F.count("*").alias("n_rows")
+    )
 
-def _newest_before(instants: DataFrame) -> DataFrame:
-    """For each instant, the newest reading of its site's earlier ones.
 
-    That running maximum is taken within each hour of arrival and carried across hours from their summaries.
+def _with_newest_before(instants: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add to each instant its `received_date`, and the newest reading of its site's earlier instants.
+
+    That running maximum is taken within each day of arrival and carried across days from their
+    summaries. Rows without `n_rows` only count against later instants, and are not returned.
     """
-    instants = instants.withColumn("hour", bucket_start("received_at", 60))
+    day = F.to_date("received_at").alias("received_date")
 
-    def earlier(order: str, *group: str) -> Column:
-        in_order = Window.partitionBy(*group).orderBy(order)
+    def earlier(group: list[str], *order: Column | str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(*order)
         return F.max("utc_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    by_hour = instants.groupBy("site_id", "hour").agg(F.max("utc_time").alias("utc_time"))
-    carried = by_hour.select("site_id", "hour", earlier("hour", "site_id").alias("before_hour"))
-    newest = F.greatest("before_hour", earlier("received_at", "site_id", "hour"))
-    return instants.join(carried, ["site_id", "hour"]).select("site_id", "received_at", newest.alias("newest_before"))
+    by_day = deliveries.groupBy("site_id", day).agg(F.max("utc_time").alias("utc_time")).dropna(subset=ARRIVAL_DAY)
+    carried = by_day.withColumn("utc_time", earlier(["site_id"], "received_date"))
+    # What is carried into a day has no `received_at`, so it comes first. A mark comes after the rows of its instant.
+    newest = earlier(ARRIVAL_DAY, F.asc_nulls_first("received_at"), F.asc_nulls_last("n_rows"))
+    is_placed = F.col("site_id").isNotNull() & F.col("received_at").isNotNull()
+    return (
+        instants.select("*", day)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("newest_before", F.when(is_placed, newest))
+        .where(F.col("n_rows").isNotNull())
+    )
+
+
+def _lag(measured_at: str) -> Column:
+    return F.greatest(measured_at, "newest_before") - F.col(measured_at)
 
 
 def arrival_lags(deliveries: DataFrame, instants: DataFrame, earlier_marks: DataFrame | None = None) -> DataFrame:
     """Per site and day of arrival, how many rows came behind the site's newest reading, and by how much.
 
     A row's lag is the newest `utc_time` among its site's strictly earlier arrivals, less its own.
-    Only `instants`, the `arrival_instants` of the deliveries, are sorted; the rows look theirs up.
+    Only `instants`, the `arrival_instants` of the deliveries, are sorted. That settles each instant
+    that has one row, or none that is behind; the rows of the others look theirs up.
     `earlier_marks` are the `arrival_marks` of all that arrived before `deliveries`.
     """
+    arrived = deliveries.select("site_id", "received_at", "utc_time")
     if earlier_marks is not None:
-        instants = arrival_instants(instants.unionByName(earlier_marks))
-    lag = F.col("lag")
-    return add_up_lags(
-        lookup(deliveries, checkpointed(_newest_before(instants)), ["site_id", "received_at"])
-        .withColumn("lag", F.greatest("utc_time", "newest_before") - F.col("utc_time"))
-        .select(
-            "site_id",
-            F.to_date("received_at").alias("received_date"),
-            F.lit(1).alias("n_rows"),
-            (lag > hours(0)).cast("int").alias("n_behind"),
-            (lag > hours(24)).cast("int").alias("n_over_day"),
-            whole_seconds(lag).alias("max_lag_seconds"),
+        instants = instants.unionByName(earlier_marks, allowMissingColumns=True)
+        arrived = arrived.unionByName(earlier_marks)
+    is_late = {"n_behind": _lag("utc_time") > hours(0), "n_over_day": _lag("utc_time") > hours(24)}
+    is_open = (F.col("n_rows") > 1) & (_lag("oldest_time") > hours(0))
+    # One row per day for its settled instants, and one for each open instant.
+    totals = checkpointed(
+        _with_newest_before(instants, arrived)
+        .groupBy(*ARRIVAL_DAY, *(F.when(is_open, F.col(name)).alias(name) for name in ("received_at", "newest_before")))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *(F.sum(F.when(is_open, 0).otherwise(late.cast("int"))).alias(name) for name, late in is_late.items()),
+            F.max(whole_seconds(_lag("oldest_time"))).alias("max_lag_seconds"),
         )
     )
+    open_instants = totals.select("site_id", "received_at", "newest_before").dropna()
+    late_rows = lookup(deliveries, open_instants, ["site_id", "received_at"], "inner").select(
+        "site_id",
+        F.to_date("received_at").alias("received_date"),
+        *(late.cast("long").alias(name) for name, late in is_late.items()),
+    )
+    return add_up_lags(totals.unionByName(late_rows, allowMissingColumns=True))
 
 
 def add_up_lags(lags: DataFrame) -> DataFrame:

@@ -126,9 +126,9 @@ def track_arrival_lags(
             set_aside = judged.where("misplaced").select(*batch.columns, F.lit("out_of_arrival_order").alias("reason"))
             output.write(f"quarantine/batch={load.number}", set_aside)
             batch = judged.where("NOT misplaced").drop("misplaced")
-        with cached(feed_health.arrival_instants(batch)) as instants:
-            lags.merge(feed_health.arrival_lags(batch, instants, earlier), feed_health.add_up_lags, load)
-            marks.merge(instants, feed_health.arrival_marks, load)
+        instants = feed_health.arrival_instants(batch)
+        lags.merge(feed_health.arrival_lags(batch, instants, earlier), feed_health.add_up_lags, load)
+        marks.merge(batch, feed_health.arrival_marks, load)
 
     feeds = Feeds(FleetTables(spark, data_dir), output)
     feeds.run(feeds.deliveries(), apply_batch, every)

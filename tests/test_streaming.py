@@ -169,6 +169,25 @@ def test_a_backlog_that_arrives_in_one_instant_is_not_sorted(spark, configure):
     assert rows(feed_health.arrival_lags(deliveries, instants), "n_rows", "n_over_day") == [(1, 0), (2000, 2000)]
 
 
+def test_only_late_instants_of_several_rows_are_joined_back_to_their_rows(spark, monkeypatch):
+    joined = []
+
+    def counted_lookup(facts, dimension, *how):
+        joined.append(dimension.count())
+        return skew.lookup(facts, dimension, *how)
+
+    monkeypatch.setattr(feed_health, "lookup", counted_lookup)
+    punctual = [reading(str(at("2022-06-10 12:00") + n * MINUTE), 1.0) for n in range(61)]
+    straggler = reading("2022-06-10 12:30", 1.0, received_at=at("2022-06-12"))
+    taken = ["2022-06-09 12:59", "2022-06-09 13:00", "2022-06-10 13:00", "2022-06-13 12:00"]
+    backlog = [reading(local, 1.0, received_at=at("2022-06-14")) for local in taken]
+    deliveries = fleets.as_frame(spark, "telemetry", [*punctual, straggler, *backlog])
+    lags = feed_health.arrival_lags(deliveries, feed_health.arrival_instants(deliveries))
+    found = rows(lags, "n_rows", "n_behind", "n_over_day", "max_lag_seconds")
+    assert found == [(1, 1, 0, 1800), (4, 2, 1, 86_460), (61, 0, 0, 0)]
+    assert joined == [1]
+
+
 def test_each_export_counts_once_as_files_arrive(spark, awkward_dir, tables, tmp_path, output_dir, stopping_before):
     csv_dir = tmp_path / "csv"
     csv_dir.mkdir()
