@@ -1,13 +1,14 @@
-"""Joins and running totals that stay balanced when one key holds a large share of all rows."""
+"""Joins, aggregates and running totals that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from heliomark.functions.numeric import quoted
-from heliomark.session import checkpointed, shuffle_partitions
+from heliomark.session import checkpointed, shuffle_partitions, useful_tasks
 
 BROADCAST_BYTES_SETTING = "spark.heliomark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -15,6 +16,15 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 ROWS_PER_LANE_SETTING = "spark.heliomark.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 100_000
 
+ROWS_PER_TASK_SETTING = "spark.heliomark.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
+# Fewer rows are not worth a task, or a file, of their own.
+FEWEST_ROWS_PER_TASK = 50_000
+
+# Where the sizes of keys are only estimated, about this many rows of a full lane are counted.
+DRAWS_PER_LANE = 100
+
 # Bounds the broadcast list of hot keys. A key that is not on it holds under 1/100,000 of the rows.
 HEAVIEST_KEYS = 100_000
 
@@ -24,6 +34,10 @@ LANES_PER_PARTITION = 8
 LANE = "lane"
 
 
+def _rows_per_lane(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The size of a table of plain columns as Spark rows: eight bytes per field, plus text."""
     row_bytes = F.lit(8 * (len(table.columns) + 1))
@@ -61,7 +75,7 @@ def split_hot_keys(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -
     them; all other keys have a single lane. A fact's lane follows from the partition it is read
     from. That separates even identical rows, and a retried task assigns the same lanes again.
     """
-    rows_per_lane = int(facts.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+    rows_per_lane = _rows_per_lane(facts)
     hot_keys = checkpointed(
         facts.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_lane).alias("n_lanes"))
@@ -79,6 +93,33 @@ def split_hot_keys(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -
     )
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks must share `n_rows`, so that none gets over `spark.heliomark.rowsPerTask` and no core idles."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(math.ceil(n_rows / rows_per_task), min(int(n_rows // FEWEST_ROWS_PER_TASK), useful_tasks(spark)), 1)
+
+
+def reduced_in_ranges(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`reduce(rows)`, an aggregate by `keys`, in partitions that are bounded ranges of those keys and ready to write.
+
+    Where most keys have one row, aggregating first saves nothing and leaves the result to be
+    shuffled a second time. So rows go straight to their range and are reduced there. Only hot keys
+    are reduced before their shuffle, and follow in partitions of their own. A random draw finds
+    them and sizes the ranges; it decides where a row is reduced, never whether. `rows` are read
+    several times, so they should be cheap to compute.
+    """
+    fraction = min(DRAWS_PER_LANE / _rows_per_lane(rows), 1.0)
+    draws = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("n_drawn"))
+    n_drawn, most_of_a_key = (n or 0 for n in draws.agg(F.sum("n_drawn"), F.max("n_drawn")).first())
+    n_ranges = tasks_for(rows.sparkSession, n_drawn / fraction)
+    if most_of_a_key <= DRAWS_PER_LANE:
+        return reduce(rows.repartitionByRange(n_ranges, *keys))
+    heaviest = draws.where(F.col("n_drawn") > DRAWS_PER_LANE).orderBy(F.desc("n_drawn")).limit(HEAVIEST_KEYS)
+    hot_keys = F.broadcast(checkpointed(heaviest.select(*keys)))
+    hot, others = (rows.join(hot_keys, list(keys), how).to(rows.schema) for how in ("left_semi", "left_anti"))
+    return reduce(others.repartitionByRange(n_ranges, *keys)).unionByName(reduce(hot))
+
+
 def with_running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str) -> DataFrame:
     """Add `total_before`: the sum of `amount` over the rows of the same group with a smaller `order`.
 

@@ -38,7 +38,7 @@ def merge_deliveries(current: VersionedTable, deliveries: DataFrame) -> None:
         "received_at",
         F.col("received_at").alias("first_received_at"),
     )
-    current.merge(rows, one_per_reading)
+    current.merge_records(rows, one_per_reading)
 
 
 def telemetry_upsert(

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heliomark.operators.skew import reduced_in_ranges
 from heliomark.session import cached
 from heliomark.sources.files import Folder
 
@@ -68,6 +69,9 @@ class _Version:
         day = F.to_date(self.partition_by)
         return (day if self.period == "day" else F.trunc(day, self.period)).cast("string")
 
+    def key_of(self, rows: DataFrame) -> Sequence[str]:
+        return self.key or [name for name in rows.columns if name in ("site_id", self.partition_by)]
+
     def files(self) -> set[str]:
         return {_version_file(self.number)}.union(*self.layers.values())
 
@@ -137,6 +141,7 @@ class VersionedTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that equal a row of `wanted` in all its columns, which must include `partition_by`."""
         stored = self.near(wanted)
+        wanted = wanted.where(self._current.partition().isin(list(self._current.layers)))
         return stored.join(wanted, wanted.columns, "left_semi").to(stored.schema)
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
@@ -148,6 +153,23 @@ class VersionedTable:
                 stored = self.matching(new.select(*self._current.key))
                 self.upsert(combine(stored.unionByName(new, allowMissingColumns=True)), load)
 
+    def merge_records(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
+        """`merge` for rows that are cheap to read and seldom share a key. One shuffle both combines and files them."""
+        if self.has(load):
+            return
+        version = self._current
+        key = sorted(version.key_of(rows), key=lambda name: name != version.partition_by)
+
+        def commit(versions: DataFrame) -> None:
+            changes = reduced_in_ranges(versions, key, combine).withColumn(REMOVED, F.lit(False))
+            self._commit(changes, version.layers, load, in_ranges=True)
+
+        if not self.exists:
+            commit(rows)
+        else:
+            with cached(self.matching(rows.select(*key))) as stored:
+                commit(stored.unionByName(rows, allowMissingColumns=True))
+
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add `rows` in place of any stored rows with the same keys. Nothing is read."""
         self._commit(rows.withColumn(REMOVED, F.lit(False)), self._current.layers, load)
@@ -180,29 +202,33 @@ class VersionedTable:
         layers = [f"{write}/{name}" for write in writes for name in self._folder.names_in(write)]
         return [self._folder.path(name) for name in [*versions, *layers] if name not in needed]
 
-    def _commit(self, changes: DataFrame, below: dict[str, dict[str, int]], load: Load | None) -> None:
+    def _commit(
+        self, changes: DataFrame, below: dict[str, dict[str, int]], load: Load | None, in_ranges: bool = False
+    ) -> None:
         if self.has(load):
             return
         before = self._current
         after = replace(
             before,
-            key=before.key or [name for name in changes.columns if name in ("site_id", before.partition_by)],
+            key=before.key_of(changes),
             number=before.number + 1,
             schema=changes.drop(REMOVED).schema.toNullable().jsonValue(),
             layers={part: dict(layers) for part, layers in below.items()},
             loads=before.loads | ({load.source: load.number} if load else {}),
         )
-        self._add_layers(after, changes.withColumn(WRITTEN_BY, F.lit(after.number).cast("long")))
+        self._add_layers(after, changes.withColumn(WRITTEN_BY, F.lit(after.number).cast("long")), in_ranges)
         self._fold(after)
         self._folder.create_json(_version_file(after.number), asdict(after))
         self._written_here.add(_version_file(after.number))
         self._current = after
         self._retire()
 
-    def _add_layers(self, version: _Version, rows: DataFrame) -> None:
+    def _add_layers(self, version: _Version, rows: DataFrame, in_ranges: bool = False) -> None:
         data = f"data/{version.number:010d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        arranged = rows.withColumn("part", version.partition()).hint("rebalance", "part")
+        arranged = rows.withColumn("part", version.partition())
+        if not in_ranges:
+            # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+            arranged = arranged.hint("rebalance", "part")
         arranged = arranged.sortWithinPartitions("part", version.partition_by or "part")
         arranged.write.partitionBy("part").parquet(self._folder.path(data))
         for name in self._folder.names_in(data):
@@ -236,10 +262,11 @@ class VersionedTable:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self._folder.location}")
         version, stacks = self._current, [list(layers) for layers in partitions]
-        rows = self._scan(version, [name for stack in stacks for name in stack[:1]])
+        rows = self._scan(version, [stack[0] for stack in stacks if len(stack) == 1])
         if upper := [name for stack in stacks for name in stack[1:]]:
-            unchanged = rows.join(self._scan(version, upper), list(version.key), "left_anti")
-            rows = self._newest(version, upper).unionByName(unchanged)
+            covered = self._scan(version, [stack[0] for stack in stacks if len(stack) > 1])
+            unchanged = covered.join(self._scan(version, upper), list(version.key), "left_anti")
+            rows = self._newest(version, upper).unionByName(unchanged).unionByName(rows)
         return rows.where(~F.col(REMOVED)).drop(WRITTEN_BY, REMOVED)
 
     def _newest(self, version: _Version, layers: list[str]) -> DataFrame:

@@ -45,7 +45,7 @@ def stream_resample_telemetry(
     buckets = VersionedTable(output, "buckets", "bucket_start")
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        readings.merge(batch, telemetry.latest_versions, load)
+        readings.merge_records(batch, telemetry.latest_versions, load)
         with cached(batch.select("site_id", _bucket()).distinct()) as touched:
             nearby = readings.near(touched.withColumnRenamed("bucket_start", "utc_time")).select("*", _bucket())
             buckets.revise(touched, _generation_buckets(lookup(nearby, touched, BUCKET_KEY, "left_semi")), load)

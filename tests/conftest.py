@@ -1,8 +1,10 @@
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from heliomark.session import build_session
 from heliomark.sources.files import Folder
@@ -111,6 +113,21 @@ def stopping_before(monkeypatch):
     return expect_stop
 
 
+@pytest.fixture
+def shuffles_of_writes(monkeypatch, capsys):
+    """For each partitioned table that a test writes, the number of shuffles in its plan."""
+    counts, partition_by = [], DataFrameWriter.partitionBy
+
+    def count_and_partition(writer, *columns):
+        capsys.readouterr()
+        writer._df.explain()
+        counts.append(len(re.findall(r"\bExchange ", capsys.readouterr().out)))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", count_and_partition)
+    return counts
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -59,6 +59,16 @@ def test_results_do_not_change_when_nothing_can_be_broadcast(spark, awkward_dir,
     assert_same_rows(jobs()[name](spark, awkward_dir), defined_result(awkward_dir, name))
 
 
+def test_ranges_are_bounded_and_a_hot_key_is_reduced_apart(spark, nothing_fits, configure):
+    configure(skew.ROWS_PER_TASK_SETTING, 1000)
+    facts = spark.range(0, 6000, numPartitions=8).select(F.expr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key"))
+    counted = skew.reduced_in_ranges(facts, ["key"], lambda some: some.groupBy("key").count())
+    assert_same_rows(counted, facts.groupBy("key").count())
+    tasks = counted.withColumn("task", F.spark_partition_id()).toPandas().groupby("task")["count"]
+    *others, hot = sorted(tasks.sum())
+    assert hot == 2000 and max(others) <= 1000
+
+
 def test_running_totals_carry_over_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     table = spark.range(900).select(F.expr("int(id >= 700) AS group"), (-F.col("id")).alias("order"), "id")

@@ -110,6 +110,13 @@ def test_a_stopped_upsert_stays_readable_and_any_rerun_completes_it(spark, awkwa
     assert_same_rows(finished, defined_result(awkward_dir, "telemetry_upsert"))
 
 
+def test_deliveries_are_combined_and_filed_in_one_shuffle(spark, awkward_dir, folder, shuffles_of_writes):
+    table = VersionedTable(folder, "t", "utc_time")
+    maintenance.merge_deliveries(table, FleetTables(spark, awkward_dir).telemetry)
+    assert shuffles_of_writes == [1]
+    assert_same_rows(table.read(), defined_result(awkward_dir, "telemetry_upsert"))
+
+
 def test_a_label_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, output_dir, stopping_before):
     with stopping_before("labels/versions/0000000002"):
         maintenance.incremental_label_refresh(spark, awkward_dir, output_dir)
