@@ -17,7 +17,7 @@ from heliomark.operators.forecasts import (
     last_lead,
     with_valid_time,
 )
-from heliomark.operators.skew import LANE, lookup, split_hot_keys
+from heliomark.operators.skew import LANE, lookup, split_hot_keys, tasks_for
 from heliomark.schemas import SITE_DAY
 from heliomark.session import checkpointed
 
@@ -37,8 +37,10 @@ def with_known_forecast(
     time wins, then the latest issue, then the latest delivery. Readings and forecasts are laid
     on one timeline per site and time bucket, and a running maximum carries the winner forward,
     so no reading is paired with its candidates. Buckets last one shelf life, which puts a
-    forecast in at most two, and a bucket with too many readings is split into lanes.
+    forecast in at most two, and a bucket with too many readings is split into lanes. Rows are
+    counted first and sorted only after a shuffle, so a task's share does not grow with the tables.
     """
+    spark, n_offers = readings.sparkSession, 2 * forecasts.count()
     shelf_life = hours(shelf_life_hours)
     keys = ["site_id", "bucket"]
     usable_from = F.greatest("valid_time", "received_at")
@@ -48,8 +50,12 @@ def with_known_forecast(
         .withColumn("bucket", F.explode(F.array("bucket", F.col("bucket") + shelf_life)))
         .withColumn("utc_time", F.greatest(usable_from, "bucket"))
         .where(F.col("utc_time") < F.col("valid_time") + shelf_life)
-        .groupBy(*keys, "utc_time")
+        # The partition that a row comes from spreads the copies of one forecast.
+        .withColumn("source", F.spark_partition_id())
+        .repartition(tasks_for(spark, n_offers), *keys, "source")
+        .groupBy(*keys, "source", "utc_time")
         .agg(F.max(F.struct("valid_time", "issue_time", "received_at", *all_measured(measures))).alias("offer"))
+        .drop("source")
     )
     bucketed = readings.withColumn("bucket", bucket_start("utc_time", 60 * shelf_life_hours))
     bucketed, offers = split_hot_keys(bucketed, offers, keys)
@@ -59,6 +65,7 @@ def with_known_forecast(
     best = F.col("best")
     return (
         bucketed.unionByName(offers, allowMissingColumns=True)
+        .repartition(tasks_for(spark, readings.count() + n_offers), *keys, LANE)
         .withColumn("best", F.max("offer").over(so_far))
         .where(is_reading)
         .withColumn("best", F.when(F.col("utc_time") < best["valid_time"] + shelf_life, best))

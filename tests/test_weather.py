@@ -1,7 +1,9 @@
 from datetime import UTC, date
 from zoneinfo import ZoneInfo
 
-from heliomark.operators import forecast_history, forecasts, weather
+from pyspark.sql import functions as F
+
+from heliomark.operators import forecast_history, forecasts, skew, weather
 from heliomark.operators.sites import DEFAULT_TIME_ZONE, with_local_time
 from tests.checks import rows
 from tests.fleets import HOUR, NAN, as_frame, at, forecast
@@ -51,3 +53,13 @@ def test_a_reading_knows_only_forecasts_that_had_arrived_and_not_expired(spark):
     known = forecast_history.with_known_forecast(readings, as_frame(spark, "forecasts", issues))
     found = [(issued and issued.hour, ghi) for _, issued, ghi in rows(known, "utc_time", "issue_time", "ghi")]
     assert found == [(None, None), (0, 1.0), (0, 1.0), (1, 2.0), (1, None), (None, None)]
+
+
+def test_more_readings_take_more_tasks_to_find_their_forecasts(spark, configure):
+    configure(skew.ROWS_PER_TASK_SETTING, 100)
+    readings = as_frame(spark, "telemetry", [(site, at("2022-06-01 02:30")) for site in range(2000)])
+    copies = as_frame(spark, "forecasts", [forecast("2022-06-01 00:00", 120, 5.0)] * 50)
+    known = forecast_history.with_known_forecast(readings.drop("received_at"), copies)
+    found = known.select("site_id", "ghi", F.spark_partition_id().alias("task")).toPandas()
+    assert len(found) == 2000 and found.dropna().site_id.tolist() == [1]
+    assert found.task.value_counts().max() < 150
