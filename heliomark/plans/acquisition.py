@@ -47,13 +47,14 @@ def export_site_telemetry(
     in_range = telemetry.in_time_range(of_sites(tables.telemetry, site_ids), start, end)
     fetched = lookup(in_range, sites.select("site_id"), ["site_id"], "left_semi")
     channels = [quoted(name) for name in telemetry.all_channels(fetched)]
-    lines = with_local_time(telemetry.resample(fetched, interval_minutes), sites, "utc_time").select(
+    means = telemetry.resample(fetched, interval_minutes, in_ranges=True)
+    lines = with_local_time(means, sites, "utc_time").select(
         "site_id",
         format_zoned(F.col("local_time"), F.col("utc_time")).alias("dates"),
         *channels,
         format_utc(F.col("utc_time")).alias("time"),
     )
-    write_site_csv(lines, output.path("readings"), order="time")
+    write_site_csv(lines, output.path("readings"), order="time", in_ranges=True)
     output.write("sites", sites)
     stored = read_site_csv(spark, output.path("readings"), lines.schema)
     return stored.select("site_id", parse_own_utc(F.col("time")).alias("utc_time"), "dates", *channels)

@@ -112,13 +112,18 @@ class ExportFolder:
         return by_site(passed_over, text_ids).withColumns({"path_problem": problem, "csv_text": F.lit("")})
 
 
-def write_site_csv(rows: DataFrame, folder: str, order: str, *, split_sites: bool = False) -> None:
+def write_site_csv(
+    rows: DataFrame, folder: str, order: str, *, split_sites: bool = False, in_ranges: bool = False
+) -> None:
     """Write CSV files with headers, one folder per site, in place of what an earlier run wrote there.
 
     Each file is sorted by `order`. A site is split over tasks by its shuffled size, which suits
     distinct rows. Where there may be many copies pass `split_sites`, and sites are cut into ranges.
+    Rows that are already `in_ranges` of sites are written from where they are.
     """
-    if split_sites:
+    if in_ranges:
+        arranged = rows
+    elif split_sites:
         # The partition that a row comes from breaks the ties between copies. The number of ranges is
         # fixed because Spark would merge them by compressed size, and copies compress to almost nothing.
         arranged = rows.repartitionByRange(useful_tasks(rows.sparkSession), "site_id", order, F.spark_partition_id())

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from heliomark.cli import jobs
+from heliomark.operators import skew
+from tests.checks import assert_same_rows, defined_result
 
 
 @pytest.fixture
@@ -44,6 +46,19 @@ def test_large_tables_stay_in_the_jvm_and_are_shuffled_sparingly(plan_of, name,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_an_export_is_averaged_and_filed_in_one_shuffle(spark, awkward_dir, configure, shuffles_of_writes):
+    configure(skew.ROWS_PER_TASK_SETTING, 2000)
+    exported = jobs()["export_site_telemetry"](spark, awkward_dir)
+    assert shuffles_of_writes == [1]
+    assert_same_rows(exported, defined_result(awkward_dir, "export_site_telemetry"))
+
+
+@pytest.mark.parametrize("name", ["export_site_telemetry", "telemetry_upsert"])
+def test_readings_that_are_reduced_apart_as_hot_keys_give_the_same_rows(spark, awkward_dir, configure, name):
+    configure(skew.ROWS_PER_LANE_SETTING, 200)
+    assert_same_rows(jobs()[name](spark, awkward_dir), defined_result(awkward_dir, name))
+
+
 def test_scoring_pairs_days_with_models_without_a_cross_join(plan_of):
     assert not re.search("Cartesian|NestedLoop", plan_of("decision_threshold_sweep"))
 
