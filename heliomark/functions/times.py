@@ -16,11 +16,10 @@ CLOCK_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 OFFSET_PATTERN = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 FRACTION_PATTERN = r"(?:\.\d{1,9})?"
 
-# Other tools may write a `T` or a `Z`, or leave out the zone, the seconds or the clock. The groups
-# are the wall clock and the offset's sign, hours and minutes.
+# Other tools may write a `T` or a `Z`, or leave out the zone, the seconds or the clock.
 ANY_TIME_PATTERN = (
-    rf"\A(\d{{4}}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d(?::\d\d{FRACTION_PATTERN})?))"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
+    rf"\A\d{{4}}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d(?::\d\d{FRACTION_PATTERN})?)"
+    r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
 
 # The day key of reports and file names, such as `22-06-01`.
@@ -121,8 +120,14 @@ def parse_utc(text: Column, fractions: bool = False) -> Column:
 
 def parse_any_time(text: Column) -> Column:
     """The UTC time of a text of `ANY_TIME_PATTERN`, which is UTC if it names no zone; null unless it is a real time."""
-    clock, sign, *digits = (F.regexp_extract(text, ANY_TIME_PATTERN, group) for group in (1, 2, 3, 4))
-    return clock.try_cast("timestamp_ntz") - _offset(sign, *(F.lpad(part, 2, "0") for part in digits))
+    # The date has two hyphens, so a third is the sign of an offset.
+    clock = F.substring_index(F.substring_index(F.substring_index(text, "-", 3), "+", 1), "Z", 1)
+    zone = F.substr(text, F.octet_length(clock) + 1)
+    zone_length = F.octet_length(text) - F.octet_length(clock)
+    offset = _offset(zone.substr(1, 1), zone.substr(2, 2), F.when(zone_length > 3, text.substr(-2, 2)).otherwise("0"))
+    utc = clock.try_cast("timestamp_ntz") - F.when(zone_length > 1, offset).otherwise(minutes(0))
+    # A failing `try_cast` costs an exception, so other texts never reach it.
+    return F.when(text.rlike(ANY_TIME_PATTERN), utc)
 
 
 def format_zoned(local: Column, utc: Column) -> Column:

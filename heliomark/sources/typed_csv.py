@@ -20,9 +20,11 @@ NUMBER_TYPES = ("int", "bigint", "double")
 
 def _type_of(text: Column) -> Column:
     """The narrowest type that holds a value. A whole number beyond 64 bits is text, so that it keeps its digits."""
-    whole = F.when(text.try_cast("int").isNotNull(), "int").when(text.try_cast("bigint").isNotNull(), "bigint")
+    # A failing `try_cast` costs an exception, which trying `int` would pay for every long id.
+    number = text.try_cast("bigint")
+    whole = F.when(number.between(-(1 << 31), (1 << 31) - 1), "int").when(number.isNotNull(), "bigint")
     return (
-        F.when(text.rlike(rf"\A{WHOLE_NUMBER}\z"), whole.otherwise("string"))
+        F.when(~text.contains(".") & text.rlike(rf"\A{WHOLE_NUMBER}\z"), whole.otherwise("string"))
         .when(text.rlike(rf"\A{DECIMAL_NUMBER}\z"), "double")
         .when(parse_any_time(text).isNotNull(), "timestamp_ntz")
         .when(text.isNotNull(), "string")
@@ -35,6 +37,27 @@ def _common_type(found: list[str]) -> str:
     return found[0] if len(found) == 1 else "string"
 
 
+def _column_types(raw: DataFrame, texts: list[Column]) -> list[str]:
+    """The type of each column, from all its values.
+
+    The cells are stacked, so that one expression judges them all. With one per column, the
+    generated code grows too long for the JVM to compile.
+    """
+    cells = raw.select(F.posexplode(F.array(*texts)).alias("place", "text"))
+    found: list[list[str]] = [[] for _ in texts]
+    for place, kind in cells.select("place", _type_of(F.col("text"))).distinct().collect():
+        if kind:
+            found[place].append(kind)
+    return list(map(_common_type, found))
+
+
+def _converted(text: Column, kind: str) -> Column:
+    if kind != "timestamp_ntz":
+        return text.cast(kind)
+    # As the argument of a lambda, `text` is computed once instead of being copied into each of its many uses.
+    return F.transform(F.array(text), parse_any_time)[0]
+
+
 def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every named column of a CSV file, or of a folder of files with one header, as the type that fits all its values.
 
@@ -53,11 +76,5 @@ def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
         expected = StructType([StructField(name, StringType()) for name in header])
         raw = reader.schema(expected).csv(str(path), enforceSchema=False)
     texts = {name: F.when(~F.col(quoted(name)).isin(*MISSING_TEXTS), F.col(quoted(name))) for name in names}
-    kinds = raw.select(*(_type_of(text).alias(f"kind_{place}") for place, text in enumerate(texts.values())))
-    types = map(_common_type, kinds.agg(*map(F.collect_set, kinds.columns)).first())
-    return raw.select(
-        *(
-            (parse_any_time(text) if kind == "timestamp_ntz" else text.cast(kind)).alias(name)
-            for (name, text), kind in zip(texts.items(), types, strict=True)
-        )
-    )
+    types = _column_types(raw, list(texts.values()))
+    return raw.select(*(_converted(texts[name], kind).alias(name) for name, kind in zip(texts, types, strict=True)))

@@ -1,5 +1,6 @@
 """CSV in and out. The exports in these tests, damaged ones included, are made up."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -104,6 +105,23 @@ def test_a_foreign_file_reads_back_with_types_that_fit_all_its_values(spark, tmp
         csv_ingest.import_csv(spark, tmp_path)
 
 
+def test_a_foreign_time_is_matched_once_and_whole_numbers_widen_at_the_limits(spark, tmp_path, capsys):
+    moments = {
+        "2022-06-01": "2022-06-01 00:00",
+        "2022-06-01T06:45Z": "2022-06-01 06:45",
+        "2022-06-01 16:45:01.5+10": "2022-06-01 06:45:01.5",
+        "2022-06-01 16:45:00+0930": "2022-06-01 07:15",
+        "2022-06-01 06:45:00-00:45": "2022-06-01 07:30",
+    }
+    rest = f"{-(2**31)},{2**31 - 1},{2**31},{-(2**31) - 1},{2**63},2022-06-01+10:00,2022-06-01 06:45+24:00"
+    (tmp_path / "a.csv").write_text("moment,a,b,c,d,e,f,g\n" + "".join(f"{text},{rest}\n" for text in moments))
+    table = csv_ingest.import_csv(spark, tmp_path)
+    assert " ".join(kind for _, kind in table.dtypes) == "timestamp_ntz int int bigint bigint string string string"
+    assert rows(table, "moment") == list(map(at, moments.values()))
+    table.explain()
+    assert len(re.findall("RLIKE|regexp_extract", capsys.readouterr().out)) == 1
+
+
 def test_objects_lie_under_bucket_and_key_and_never_outside_the_store(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setenv(STORE_VARIABLE, str(tmp_path / "the store"))
     csv_ingest.object_store_csv_audit(spark, awkward_dir)
