@@ -19,7 +19,7 @@ from heliomark.operators.forecasts import (
 )
 from heliomark.operators.skew import LANE, lookup, split_hot_keys, tasks_for
 from heliomark.schemas import SITE_DAY
-from heliomark.session import checkpointed
+from heliomark.session import checkpointed, useful_tasks
 
 # A forecast speaks for the moments from its valid time until this much later.
 SHELF_LIFE_HOURS = 3
@@ -41,6 +41,9 @@ def with_known_forecast(
     counted first and sorted only after a shuffle, so a task's share does not grow with the tables.
     """
     spark, n_offers = readings.sparkSession, 2 * forecasts.count()
+    offer_tasks, timeline_tasks = (
+        max(tasks_for(spark, n_rows), useful_tasks(spark)) for n_rows in (n_offers, n_offers + readings.count())
+    )
     shelf_life = hours(shelf_life_hours)
     keys = ["site_id", "bucket"]
     usable_from = F.greatest("valid_time", "received_at")
@@ -52,7 +55,7 @@ def with_known_forecast(
         .where(F.col("utc_time") < F.col("valid_time") + shelf_life)
         # The partition that a row comes from spreads the copies of one forecast.
         .withColumn("source", F.spark_partition_id())
-        .repartition(tasks_for(spark, n_offers), *keys, "source")
+        .repartition(offer_tasks, *keys, "source")
         .groupBy(*keys, "source", "utc_time")
         .agg(F.max(F.struct("valid_time", "issue_time", "received_at", *all_measured(measures))).alias("offer"))
         .drop("source")
@@ -65,7 +68,7 @@ def with_known_forecast(
     best = F.col("best")
     return (
         bucketed.unionByName(offers, allowMissingColumns=True)
-        .repartition(tasks_for(spark, readings.count() + n_offers), *keys, LANE)
+        .repartition(timeline_tasks, *keys, LANE)
         .withColumn("best", F.max("offer").over(so_far))
         .where(is_reading)
         .withColumn("best", F.when(F.col("utc_time") < best["valid_time"] + shelf_life, best))
