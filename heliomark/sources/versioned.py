stream_resample_telemetry: derive new periods whole

Symptom: Every batch was read once more to list its buckets, even for months in which all stored readings came from that batch.
Evidence: 837,366 readings cost 4,896,688 rows read; the list was shuffled, cached and broadcast (82 MB) for a join that removed nothing.
Fix: List and look up buckets only in periods that had readings before, and aggregate a period that begins with the batch straight from its stored readings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1674 -> 878 s, shuffle 7.23 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.89 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 839 MB; at 6 GB of input CPU 8923 -> 5104 s, shuffle 43.87 -> 22.32 GB, spill 9.23 -> 5.14 GB, read 44.36 -> 17.82 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1074 -> 1476 MB; with hot keys, at 1 GB of input CPU 1635 -> 884 s, shuffle 7.23 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 839 MB.

@@ -126,8 +126,16 @@ class VersionedTable:
 
     def read_previous(self) -> DataFrame:
         """The rows as they were before the last change."""
-        before = self._current.number - 1
-        return self._rows(self._version(_version_file(before)).layers.values() if before > 0 else [])
+        return self._rows(self._previous_layers().values())
+
+    def read_new_partitions(self) -> DataFrame:
+        """The rows of the partitions that the last change began. All of them came with that change."""
+        old = self._previous_layers()
+        return self._rows(layers for part, layers in self._current.layers.items() if part not in old)
+
+    def in_old_partitions(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose partition was there before the last change. If none was, `rows` are not read."""
+        return rows.where(self._current.partition().isin(list(self._previous_layers())))
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the site buckets, or on the days, of `rows`. Other files and row groups are skipped."""
@@ -257,6 +265,10 @@ class VersionedTable:
     def _version(self, file: str) -> _Version:
         return _Version(**self._folder.read_json(file))
 
+    def _previous_layers(self) -> dict[str, dict[str, int]]:
+        before = self._current.number - 1
+        return self._version(_version_file(before)).layers if before > 0 else {}
+
     def _rows(self, partitions: Iterable[dict[str, int]]) -> DataFrame:
         """Only the upper layers, which are small beside the bottom one, are sorted to find each key's newest rows."""
         if not self.exists:

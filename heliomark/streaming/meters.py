@@ -26,7 +26,7 @@ def _bucket() -> Column:
 
 def _generation_buckets(readings: DataFrame) -> DataFrame:
     return (
-        readings.where(F.col("pv_all").isNotNull())
+        readings.where(F.col("site_id").isNotNull() & F.col("pv_all").isNotNull())
         .groupBy(*BUCKET_KEY)
         .agg(F.count("*").alias("n_readings"), F.avg("pv_all").alias("mean_pv"), F.max("pv_all").alias("max_pv"))
     )
@@ -38,7 +38,8 @@ def stream_resample_telemetry(
     """Keep `buckets`: each site's generation per five minutes, with repeats ignored and corrections applied.
 
     A correction can lower a maximum or void a reading, so the latest version of every reading is
-    kept in `readings`, and the buckets that a batch touched are derived again.
+    kept in `readings`, and the buckets that a batch touched are derived again. They are looked up
+    only in periods that had readings before; a period that begins with the batch is derived whole.
     """
     output = OutputFolder(spark, output_dir, "resample-stream")
     readings = VersionedTable(output, "readings", "utc_time")
@@ -46,9 +47,11 @@ def stream_resample_telemetry(
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
         readings.merge_records(batch, telemetry.latest_versions, load)
-        with cached(batch.select("site_id", _bucket()).distinct()) as touched:
+        new = readings.read_new_partitions().select("*", _bucket())
+        with cached(readings.in_old_partitions(batch).select("site_id", _bucket()).distinct()) as touched:
             nearby = readings.near(touched.withColumnRenamed("bucket_start", "utc_time")).select("*", _bucket())
-            buckets.revise(touched, _generation_buckets(lookup(nearby, touched, BUCKET_KEY, "left_semi")), load)
+            revised = lookup(nearby, touched, BUCKET_KEY, "left_semi")
+            buckets.revise(touched, _generation_buckets(new.unionByName(revised)), load)
 
     feeds = Feeds(FleetTables(spark, data_dir), output)
     meters = feeds.telemetry()

@@ -78,6 +78,43 @@ def test_a_delivery_of_one_row_writes_only_the_rows_that_it_changes(spark, make_
     assert 0 < rows_on_disk(output_dir) - n_before <= most_rows
 
 
+def test_buckets_are_looked_up_only_in_months_that_had_readings(
+    spark, make_fleet, output_dir, monkeypatch, stopping_before
+):
+    looked_up = []
+
+    def record_and_look_up(facts, touched, *how):
+        looked_up.append(rows(touched, "bucket_start"))
+        return skew.lookup(facts, touched, *how)
+
+    monkeypatch.setattr(meters, "lookup", record_and_look_up)
+    data_dir = make_fleet(telemetry=[reading(f"2022-07-01 09:{minute}", 5.0) for minute in (45, 50, 55)])
+    meters.stream_resample_telemetry(spark, data_dir, output_dir)
+    voided = reading("2022-07-01 09:50", None, received_at=at("2022-07-02"))
+    fleets.deliver(data_dir, "telemetry", [voided, reading("2022-07-01 09:59", 7.0), reading("2022-07-01 10:00", 9.0)])
+    with stopping_before("/buckets/versions"):
+        meters.stream_resample_telemetry(spark, data_dir, output_dir)
+    buckets = meters.stream_resample_telemetry(spark, data_dir, output_dir)
+    in_june = [at("2022-06-30 23:50"), at("2022-06-30 23:55")]
+    assert looked_up == [[], in_june, in_june]
+    assert rows(buckets, "bucket_start", "n_readings", "mean_pv") == [
+        (at("2022-06-30 23:45"), 1, 5.0),
+        (at("2022-06-30 23:55"), 2, 6.0),
+        (at("2022-07-01 00:00"), 1, 9.0),
+    ]
+
+
+def test_repeats_and_readings_without_a_site_time_or_value_add_to_no_bucket(spark, make_fleet, output_dir):
+    data_dir = make_fleet()
+    assert meters.stream_resample_telemetry(spark, data_dir, output_dir).isEmpty()
+    sound = reading("2022-06-01 12:00", 5.0)
+    faults = [{"site_id": None}, {"utc_time": None}, {"site_id": 2, "pv_1": fleets.NAN}]
+    for _ in range(2):
+        fleets.deliver(data_dir, "telemetry", [sound, sound, *(sound | fault for fault in faults)])
+        buckets = meters.stream_resample_telemetry(spark, data_dir, output_dir)
+        assert rows(buckets, *buckets.columns) == [(1, at("2022-06-01 02:00"), 1, 5.0, 5.0)]
+
+
 def test_a_stream_takes_its_feeds_channels_and_ids_and_refuses_a_new_channel(spark, tmp_path, output_dir):
     readings = [reading(f"2031-06-0{day} 12:00", 10.0, "aa-bb", pv_4=watts) for day, watts in [(1, 0.0), (2, 90.0)]]
     fleets.deliver(tmp_path, "telemetry", readings, site_id=pa.string(), pv_4=pa.float64())
