@@ -1,14 +1,16 @@
 """Joins, aggregates and running totals that stay balanced when one key holds a large share of all rows."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from heliomark.functions.numeric import quoted
-from heliomark.session import checkpointed, shuffle_partitions, useful_tasks
+from heliomark.session import checkpointed, shuffle_partitions, small_table, useful_tasks
 
 BROADCAST_BYTES_SETTING = "spark.heliomark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -31,7 +33,11 @@ HEAVIEST_KEYS = 100_000
 # Lanes are hashed to partitions, and with this many for each a key is already spread evenly over all of them.
 LANES_PER_PARTITION = 8
 
+# Bounds the broadcast list of blocks that ranges are cut from. Block numbers wrap around at this one.
+MOST_BLOCKS = 100_000
+
 LANE = "lane"
+RANGE = "_range"
 
 
 def _rows_per_lane(table: DataFrame) -> int:
@@ -99,25 +105,68 @@ def tasks_for(spark: SparkSession, n_rows: float) -> int:
     return max(math.ceil(n_rows / rows_per_task), min(int(n_rows // FEWEST_ROWS_PER_TASK), useful_tasks(spark)), 1)
 
 
-def reduced_in_ranges(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def grouped_by(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """`rows.groupBy(*keys)`, without a second shuffle for rows that `reduced_in_ranges` has arranged in blocks."""
+    return rows.groupBy(*keys, RANGE) if RANGE in rows.columns else rows.groupBy(*keys)
+
+
+def _block_sizes_and_hot_keys(rows: DataFrame, block: Column, key_hash: Column) -> tuple[dict[int, int], list[int]]:
+    """From one pass: the exact rows of each block, in order, and the hashes of the keys that a draw finds hot."""
+    not_drawn, fraction = 0, DRAWS_PER_LANE / _rows_per_lane(rows)
+    drawn = F.when(F.rand(seed=0) < fraction, key_hash).otherwise(not_drawn)
+    counts = rows.select(block.alias("block"), drawn.alias("key_hash")).groupBy("block", "key_hash").count()
+    hot_key = F.when((F.col("key_hash") != not_drawn) & (F.col("count") > DRAWS_PER_LANE), F.col("key_hash"))
+    sizes, draws = Counter(), Counter()
+    for number, key, n_rows in counts.groupBy("block", hot_key).sum("count").collect():
+        sizes[number] += n_rows
+        if key is not None:
+            draws[key] += n_rows
+    return dict(sorted(sizes.items())), [key for key, _ in draws.most_common(HEAVIEST_KEYS)]
+
+
+def _in_blocks(rows: DataFrame, block: Column, key_hash: Column, sizes: dict[int, int], n_ranges: int) -> DataFrame:
+    """Lay the blocks end to end and cut them into equal ranges. Where a cut divides a block, a key's hash decides."""
+    ends = accumulate(sizes.values())
+    spans = ({"_block": number, "_size": sizes[number], "_end": end} for number, end in zip(sizes, ends, strict=True))
+    layout = small_table(rows.sparkSession, spans, "_block long, _size long, _end long")
+    place = F.col("_end") - F.col("_size") + F.pmod(key_hash, "_size")
+    range_no = (place * n_ranges / max(sum(sizes.values()), 1)).cast("int")
+    placed = rows.join(F.broadcast(layout), block == F.col("_block"), "left").select(range_no.alias(RANGE), "*")
+    return placed.drop(*layout.columns).repartitionById(n_ranges, RANGE)
+
+
+def reduced_in_ranges(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], block: Column | None = None
+) -> DataFrame:
     """`reduce(rows)`, an aggregate by `keys`, in partitions that are bounded ranges of those keys and ready to write.
 
     Where most keys have one row, aggregating first saves nothing and leaves the result to be
     shuffled a second time. So rows go straight to their range and are reduced there. Only hot keys
-    are reduced before their shuffle, and follow in partitions of their own. A random draw finds
-    them and sizes the ranges; it decides where a row is reduced, never whether. `rows` are read
-    several times, so they should be cheap to compute.
+    are reduced before their shuffle, and follow in partitions of their own. A first pass sizes the
+    ranges and finds those keys by a random draw; it decides where a row is reduced, never whether.
+    `rows` are read several times, so they should be cheap to compute.
+
+    Spark takes a pass of its own to sample the bounds of ranges. With a `block`, they are cut from
+    the counted sizes of the blocks instead, and `reduce` should use `grouped_by`. A block is a whole
+    number that follows from the keys and is equal for rows that are filed together.
     """
-    fraction = min(DRAWS_PER_LANE / _rows_per_lane(rows), 1.0)
-    draws = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("n_drawn"))
-    n_drawn, most_of_a_key = (n or 0 for n in draws.agg(F.sum("n_drawn"), F.max("n_drawn")).first())
-    n_ranges = tasks_for(rows.sparkSession, n_drawn / fraction)
-    if most_of_a_key <= DRAWS_PER_LANE:
-        return reduce(rows.repartitionByRange(n_ranges, *keys))
-    heaviest = draws.where(F.col("n_drawn") > DRAWS_PER_LANE).orderBy(F.desc("n_drawn")).limit(HEAVIEST_KEYS)
-    hot_keys = F.broadcast(checkpointed(heaviest.select(*keys)))
-    hot, others = (rows.join(hot_keys, list(keys), how).to(rows.schema) for how in ("left_semi", "left_anti"))
-    return reduce(others.repartitionByRange(n_ranges, *keys)).unionByName(reduce(hot))
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    block_no = F.lit(0) if block is None else F.coalesce(F.pmod(block, MOST_BLOCKS), F.lit(-1))
+    sizes, hot_hashes = _block_sizes_and_hot_keys(rows, block_no, key_hash)
+    n_ranges = tasks_for(spark, sum(sizes.values()))
+
+    def in_ranges(some: DataFrame) -> DataFrame:
+        if block is None:
+            return reduce(some.repartitionByRange(n_ranges, *keys))
+        # Without the rows of hot keys the blocks have other sizes, so they are counted again.
+        own_sizes = _block_sizes_and_hot_keys(some, block_no, key_hash)[0] if hot_hashes else sizes
+        return reduce(_in_blocks(some, block_no, key_hash, own_sizes, n_ranges)).drop(RANGE)
+
+    if not hot_hashes:
+        return in_ranges(rows)
+    hot_keys = F.broadcast(small_table(spark, ({"_hash": value} for value in hot_hashes), "_hash long"))
+    hot, others = (rows.join(hot_keys, key_hash == F.col("_hash"), how) for how in ("left_semi", "left_anti"))
+    return in_ranges(others).unionByName(reduce(hot))
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str) -> DataFrame:

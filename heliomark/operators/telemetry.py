@@ -13,7 +13,7 @@ from heliomark.functions.numeric import all_measured, is_present, measured, quot
 from heliomark.functions.solar import daylight_flag
 from heliomark.functions.times import bucket_start, timestamp_literal, utc_now
 from heliomark.operators.sites import with_site
-from heliomark.operators.skew import lookup, reduced_in_ranges
+from heliomark.operators.skew import grouped_by, lookup, reduced_in_ranges
 from heliomark.schemas import SchemaError
 from heliomark.session import checkpointed
 
@@ -102,16 +102,16 @@ def in_time_range(telemetry: DataFrame, start: datetime = HISTORY_START, end: da
 def resample(telemetry: DataFrame, interval_minutes: int = INTERVAL_MINUTES, *, in_ranges: bool = False) -> DataFrame:
     """Each channel's mean per site and interval, with the interval's start as `utc_time`.
 
-    With `in_ranges`, each partition is a range of sites and times, which can be written without another shuffle.
+    With `in_ranges`, partitions are bounded and divide few sites, so they can be written without another shuffle.
     """
     channels = all_channels(telemetry)
 
     def means(readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*READING_KEY).agg(*(F.avg(quoted(name)).alias(name) for name in channels))
+        return grouped_by(readings, READING_KEY).agg(*(F.avg(quoted(name)).alias(name) for name in channels))
 
     start = bucket_start("utc_time", interval_minutes).alias("utc_time")
     bucketed = telemetry.select("site_id", start, *all_measured(channels))
-    return reduced_in_ranges(bucketed, READING_KEY, means) if in_ranges else means(bucketed)
+    return reduced_in_ranges(bucketed, READING_KEY, means, F.xxhash64("site_id")) if in_ranges else means(bucketed)
 
 
 def fetch_ranges(requests: DataFrame, telemetry: DataFrame, now: datetime | None = None) -> DataFrame:

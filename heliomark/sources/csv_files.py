@@ -119,7 +119,7 @@ def write_site_csv(
 
     Each file is sorted by `order`. A site is split over tasks by its shuffled size, which suits
     distinct rows. Where there may be many copies pass `split_sites`, and sites are cut into ranges.
-    Rows that are already `in_ranges` of sites are written from where they are.
+    Rows that are already `in_ranges`, each sorted by site and `order`, are written as they are.
     """
     if in_ranges:
         arranged = rows
@@ -129,7 +129,8 @@ def write_site_csv(
         arranged = rows.repartitionByRange(useful_tasks(rows.sparkSession), "site_id", order, F.spark_partition_id())
     else:
         arranged = rows.hint("rebalance", "site_id")
-    writer = arranged.sortWithinPartitions("site_id", order).write.mode("overwrite").partitionBy("site_id")
+    in_order = arranged if in_ranges else arranged.sortWithinPartitions("site_id", order)
+    writer = in_order.write.mode("overwrite").partitionBy("site_id")
     writer.options(partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, header=True)
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from heliomark.session import build_session
 from heliomark.sources.files import Folder
@@ -128,6 +129,22 @@ def shuffles_of_writes(monkeypatch, capsys):
     return counts
 
 
+@pytest.fixture
+def metered(spark):
+    """A table with the same rows as the given one, and a running count of the rows that are read from it."""
+
+    def attach_meter(table):
+        n_read = spark.sparkContext.accumulator(0)
+
+        def count_row():
+            n_read.add(1)
+            return True
+
+        return table.where(F.udf(count_row, "boolean").asNondeterministic()()), n_read
+
+    return attach_meter
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

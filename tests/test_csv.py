@@ -4,13 +4,16 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from heliomark.operators import skew
 from heliomark.plans import acquisition, classify, csv_ingest, labeling
 from heliomark.sources import object_store
 from heliomark.sources.csv_files import ExportFolder
 from heliomark.sources.object_store import STORE_VARIABLE
 from heliomark.sources.outputs import SettingsMismatch
+from tests import fleets
 from tests.checks import assert_same_rows, defined_result, rows
 from tests.fleets import BUSY, at
 
@@ -143,6 +146,30 @@ def test_an_export_has_a_folder_per_site_and_a_rerun_replaces_it(spark, awkward_
     assert rows(spark.read.parquet(f"{output_dir}/sites"), "config_json") == ['{"panels": 12}']
 
 
+def test_an_export_counts_repeats_and_skips_readings_without_a_site_or_time(spark, make_fleet):
+    assert acquisition.export_site_telemetry(spark, make_fleet(sites=[(1,)])).isEmpty()
+    low, high, void = (fleets.reading("2022-06-01 12:01", watts) for watts in (1.0, 4.0, fleets.NAN))
+    readings = [low, low, high, void, low | {"site_id": None}, low | {"utc_time": None}, void | {"site_id": 2}]
+    exported = acquisition.export_site_telemetry(spark, make_fleet(sites=[(1,), (2,), (None,)], telemetry=readings))
+    noon = "2022-06-01 12:00:00+10:00"
+    assert rows(exported, "site_id", "dates", "pv_1") == [(1, noon, 2.0), (2, noon, None)]
+
+
+@pytest.mark.parametrize("site_ids", [[1, 2], ["aa-bb", "cc"]])
+def test_each_file_of_an_export_is_in_order_of_time(spark, tmp_path, output_dir, configure, site_ids):
+    configure(skew.ROWS_PER_TASK_SETTING, 150)
+    moments = [str(at("2022-06-03") - 5 * n * fleets.MINUTE) for n in range(200)]
+    readings = [fleets.reading(moment, 1.0, site_id) for moment in moments for site_id in site_ids]
+    fleets.deliver(tmp_path, "telemetry", readings, site_id=pa.array(site_ids).type)
+    fleets.deliver(tmp_path, "sites", [(site_id,) for site_id in site_ids], site_id=pa.array(site_ids).type)
+    assert acquisition.export_site_telemetry(spark, tmp_path, output_dir).count() == len(readings)
+    files = list(Path(output_dir).glob("readings/*/*.csv"))
+    assert len(files) == 4
+    for file in files:
+        times = [line.rpartition(",")[2] for line in file.read_text().splitlines()[1:]]
+        assert times == sorted(times)
+
+
 def test_a_stopped_backfill_resumes_and_both_exports_feed_the_classifier(spark, awkward_dir, tmp_path, stopping_before):
     backfill_dir, export_dir = tmp_path / "backfill", tmp_path / "export"
     with stopping_before("_finished_loads/1"):

@@ -6,6 +6,7 @@ import pytest
 
 from heliomark.cli import jobs
 from heliomark.operators import skew
+from heliomark.sources.tables import FleetTables
 from tests.checks import assert_same_rows, defined_result
 
 
@@ -53,6 +54,15 @@ def test_an_export_is_averaged_and_filed_in_one_shuffle(spark, awkward_dir, conf
     assert_same_rows(exported, defined_result(awkward_dir, "export_site_telemetry"))
 
 
+def test_an_export_reads_the_telemetry_twice(spark, awkward_dir, configure, metered, monkeypatch):
+    configure(skew.ROWS_PER_TASK_SETTING, 2000)
+    stored = FleetTables(spark, awkward_dir).telemetry
+    readings, n_read = metered(stored)
+    monkeypatch.setattr(FleetTables, "telemetry", readings)
+    jobs()["export_site_telemetry"](spark, awkward_dir)
+    assert n_read.value == 2 * stored.count()
+
+
 @pytest.mark.parametrize("name", ["export_site_telemetry", "telemetry_upsert"])
 def test_readings_that_are_reduced_apart_as_hot_keys_give_the_same_rows(spark, awkward_dir, configure, name):
     configure(skew.ROWS_PER_LANE_SETTING, 200)

@@ -69,6 +69,17 @@ def test_ranges_are_bounded_and_a_hot_key_is_reduced_apart(spark, nothing_fits,
     assert hot == 2000 and max(others) <= 1000
 
 
+def test_ranges_of_blocks_are_even_and_divide_only_the_blocks_at_their_ends(spark, configure):
+    configure(skew.ROWS_PER_TASK_SETTING, 10_000)
+    keys, site = ["site", "time"], "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 101 > 0 THEN id % 101 - 50 END AS site"
+    facts = spark.range(0, 60_000, numPartitions=8).selectExpr(site, "nullif(id DIV 4, 7) AS time")
+    counted = skew.reduced_in_ranges(facts, keys, lambda some: skew.grouped_by(some, keys).count(), F.col("site"))
+    assert_same_rows(counted, facts.groupBy(*keys).count())
+    placed = counted.withColumn("task", F.spark_partition_id())
+    assert rows(placed.groupBy("task").sum("count"), "sum(count)") == pytest.approx([10_000] * 6, rel=0.05)
+    assert placed.select("site", "task").distinct().count() <= facts.select("site").distinct().count() + 5
+
+
 def test_running_totals_carry_over_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     table = spark.range(900).select(F.expr("int(id >= 700) AS group"), (-F.col("id")).alias("order"), "id")
