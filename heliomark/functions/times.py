@@ -120,12 +120,19 @@ def parse_utc(text: Column, fractions: bool = False) -> Column:
 
 def parse_any_time(text: Column) -> Column:
     """The UTC time of a text of `ANY_TIME_PATTERN`, which is UTC if it names no zone; null unless it is a real time."""
-    # The date has two hyphens, so a third is the sign of an offset.
-    clock = F.substring_index(F.substring_index(F.substring_index(text, "-", 3), "+", 1), "Z", 1)
-    zone = F.substr(text, F.octet_length(clock) + 1)
-    zone_length = F.octet_length(text) - F.octet_length(clock)
-    offset = _offset(zone.substr(1, 1), zone.substr(2, 2), F.when(zone_length > 3, text.substr(-2, 2)).otherwise("0"))
-    utc = clock.try_cast("timestamp_ntz") - F.when(zone_length > 1, offset).otherwise(minutes(0))
+
+    def with_offset(sign: str, occurrence: int) -> Column:
+        clock, digits = F.substring_index(text, sign, occurrence), F.substring_index(text, sign, -1)
+        more_minutes = F.when(F.octet_length(digits) > 2, digits.substr(-2, 2)).otherwise("0")
+        return clock.try_cast("timestamp_ntz") - _offset(F.lit(sign), digits.substr(1, 2), more_minutes)
+
+    # Spark computes a part of a branch anew for each use, so each form of zone cuts out its own clock, once.
+    # The date's ten characters hold two hyphens, so a third is the sign of an offset.
+    utc = (
+        F.when(text.contains("+"), with_offset("+", 1))
+        .when(F.locate("-", text, 11) > 0, with_offset("-", 3))
+        .otherwise(F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
+    )
     # A failing `try_cast` costs an exception, so other texts never reach it.
     return F.when(text.rlike(ANY_TIME_PATTERN), utc)
 

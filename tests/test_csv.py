@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -125,6 +126,27 @@ def test_a_foreign_time_is_matched_once_and_whole_numbers_widen_at_the_limits(sp
     assert len(re.findall("RLIKE|regexp_extract", capsys.readouterr().out)) == 1
 
 
+def test_a_foreign_clock_is_cut_out_once_whatever_its_zone(spark, tmp_path, capsys):
+    clocks = ["2022-06-01 06:45", "2022-10-02T02:30:07", "2024-02-29 23:59:59.25"]
+    zones = ["", "Z", *(sign + digits for sign in "+-" for digits in ("03", "0930", "00:45", "23:59"))]
+    texts = ["2022-06-01", *(clock + zone for clock in clocks for zone in zones)]
+    (tmp_path / "a.csv").write_text("\n".join(["moment", *texts]))
+    table = csv_ingest.import_csv(spark, tmp_path)
+    in_utc = (moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta()) for moment in map(at, texts))
+    assert rows(table, "moment") == sorted(in_utc)
+    table.explain()
+    assert sorted(re.findall(r", ([-+Z]), [13]\)", capsys.readouterr().out)) == ["+", "-", "Z"]
+
+
+def test_foreign_records_keep_their_repeats_missing_times_and_unreal_times(spark, tmp_path):
+    # Made-up times that have the right form but are on no calendar or clock.
+    unreal = ["2022-02-30 06:45+10:00", "2022-06-01 25:00-03", "2022-13-01T06:45Z"]
+    lines = [",".join([moment, *unreal]) for moment in ("", "NaN", "2022-06-01 06:45-03", "2022-06-01 06:45-03")]
+    (tmp_path / "a.csv").write_text("\n".join(["moment,a,b,c", *lines]))
+    table = csv_ingest.import_csv(spark, tmp_path)
+    assert rows(table, *table.columns) == [(None, *unreal)] * 2 + [(at("2022-06-01 09:45"), *unreal)] * 2
+
+
 def test_objects_lie_under_bucket_and_key_and_never_outside_the_store(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setenv(STORE_VARIABLE, str(tmp_path / "the store"))
     csv_ingest.object_store_csv_audit(spark, awkward_dir)
