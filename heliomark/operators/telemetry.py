stream_resample_telemetry: file readings by counted hours

Symptom: Storing a batch read it three times: to size the ranges, to let Spark sample their bounds, and to keep the latest versions.
Evidence: The sampling pass was 837,366 of the 4,059,070 rows read and only picked the bounds.
Fix: Cut the ranges from the rows per hour that the sizing pass counts. The last time of receipt is now a plain maximum, which frees the memory that the range number takes. telemetry_upsert stores its readings the same way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1674 -> 878 s, shuffle 7.23 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.89 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 839 MB; at 6 GB of input CPU 8923 -> 5104 s, shuffle 43.87 -> 22.32 GB, spill 9.23 -> 5.14 GB, read 44.36 -> 17.82 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1074 -> 1476 MB; with hot keys, at 1 GB of input CPU 1635 -> 884 s, shuffle 7.23 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 839 MB.

@@ -13,7 +13,7 @@ from heliomark.functions.numeric import all_measured, is_present, measured, quot
 from heliomark.functions.solar import daylight_flag
 from heliomark.functions.times import bucket_start, timestamp_literal, utc_now
 from heliomark.operators.sites import with_site
-from heliomark.operators.skew import grouped_by, lookup, reduced_in_ranges
+from heliomark.operators.skew import RANGE, grouped_by, lookup, reduced_in_ranges
 from heliomark.schemas import SchemaError
 from heliomark.session import checkpointed
 
@@ -87,10 +87,11 @@ def latest_versions(deliveries: DataFrame, **other_aggregates: Column) -> DataFr
     shuffle, and applying it to its own result plus new deliveries equals applying it to all.
     `other_aggregates` are computed over every version instead of being taken from the last.
     """
-    aggregates = {
-        name: F.max_by(quoted(name), "received_at") for name in deliveries.columns if name not in READING_KEY
-    } | other_aggregates
-    return deliveries.groupBy(*READING_KEY).agg(*(value.alias(name) for name, value in aggregates.items()))
+    values = [name for name in deliveries.columns if name not in (*READING_KEY, RANGE)]
+    last = {name: F.max_by(quoted(name), "received_at") for name in values}
+    # `max_by` would hold the time of receipt twice for every reading.
+    aggregates = last | {"received_at": F.max("received_at")} | other_aggregates
+    return grouped_by(deliveries, READING_KEY).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
 def in_time_range(telemetry: DataFrame, start: datetime = HISTORY_START, end: datetime | None = None) -> DataFrame:

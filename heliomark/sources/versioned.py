@@ -69,6 +69,12 @@ class _Version:
         day = F.to_date(self.partition_by)
         return (day if self.period == "day" else F.trunc(day, self.period)).cast("string")
 
+    def hour(self) -> Column | None:
+        """The number of a row's hour, counted from 1970, if the table is kept by time."""
+        if self.partition_by in (None, "site_id"):
+            return None
+        return F.unix_date(F.to_date(self.partition_by)).cast("long") * 24 + F.hour(self.partition_by)
+
     def key_of(self, rows: DataFrame) -> Sequence[str]:
         return self.key or [name for name in rows.columns if name in ("site_id", self.partition_by)]
 
@@ -162,14 +168,17 @@ class VersionedTable:
                 self.upsert(combine(stored.unionByName(new, allowMissingColumns=True)), load)
 
     def merge_records(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
-        """`merge` for rows that are cheap to read and seldom share a key. One shuffle both combines and files them."""
+        """`merge` for rows that are cheap to read and seldom share a key.
+
+        One shuffle both combines and files them, provided that `combine` groups with `skew.grouped_by`.
+        """
         if self.has(load):
             return
         version = self._current
         key = sorted(version.key_of(rows), key=lambda name: name != version.partition_by)
 
         def commit(versions: DataFrame) -> None:
-            changes = reduced_in_ranges(versions, key, combine).withColumn(REMOVED, F.lit(False))
+            changes = reduced_in_ranges(versions, key, combine, version.hour()).withColumn(REMOVED, F.lit(False))
             self._commit(changes, version.layers, load, in_ranges=True)
 
         if not self.exists:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliomark import session
+from heliomark.operators import skew
 from heliomark.plans import features, maintenance, scoring
 from heliomark.sources import versioned
 from heliomark.sources.outputs import OutputFolder, SettingsMismatch
@@ -117,6 +118,17 @@ def test_deliveries_are_combined_and_filed_in_one_shuffle(spark, awkward_dir, fo
     assert_same_rows(table.read(), defined_result(awkward_dir, "telemetry_upsert"))
 
 
+def test_a_first_load_of_records_is_read_twice_and_filed_by_time(spark, awkward_dir, folder, configure, metered):
+    configure(skew.ROWS_PER_TASK_SETTING, 2000)
+    table, stored = VersionedTable(folder, "t", "utc_time"), FleetTables(spark, awkward_dir).telemetry
+    deliveries, n_read = metered(stored)
+    maintenance.merge_deliveries(table, deliveries)
+    assert n_read.value == 2 * stored.count()
+    assert_same_rows(table.read(), defined_result(awkward_dir, "telemetry_upsert"))
+    months = [Path(file).parent for file in table.read().inputFiles()]
+    assert len(months) < len(set(months)) + skew.tasks_for(spark, stored.count())
+
+
 def test_a_label_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, output_dir, stopping_before):
     with stopping_before("labels/versions/0000000002"):
         maintenance.incremental_label_refresh(spark, awkward_dir, output_dir)
